@@ -110,3 +110,25 @@ def _point_catalog(spark: SparkSession, database: str, name: str, location: str,
             return
         spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+
+
+def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace several tables only if every new version writes successfully.
+
+    Each new version is first written under a hidden ``_pending-`` name that
+    readers ignore. Only when all writes have succeeded are they renamed into
+    place, one rename per table; a failure before that leaves every table at
+    its previous version.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    pending = {}
+    for name, df in frames.items():
+        version = new_version_name()
+        tmp_dir = _join(root, name, f"_pending-{version}")
+        df.write.mode("errorifexists").parquet(tmp_dir)
+        pending[name] = (tmp_dir, _join(root, name, version))
+    for tmp_dir, final_dir in pending.values():
+        fs, src = filesystem(tmp_dir)
+        _, dst = filesystem(final_dir)
+        fs.move(src, dst)
+    return {name: spark.read.parquet(final_dir) for name, (_tmp, final_dir) in pending.items()}
