@@ -8,13 +8,16 @@ needs. Instead both sides are packed into blocks of vectors:
 1. Each side is hash-partitioned into blocks (``pmod(xxhash64(id), n)``);
    a block is one row holding up to a few thousand (id, features) structs.
    Hashing keeps blocks balanced whatever the id distribution.
-2. Block pairs are formed with an equi-join on a block number. The smaller
-   side is broadcast when its measured size is under ``broadcast_bytes``;
-   otherwise the side whose replication moves fewer bytes is replicated and
-   the join shuffles it (the other side keeps its block partitioning).
+2. Block pairs are formed with an equi-join on a block number. The
+   candidate side is broadcast when its measured size is under
+   ``broadcast_bytes`` (it is the catalogue in every recommendation job, and
+   does not grow with users); otherwise the query side is broadcast if it
+   fits, and if neither fits, the side whose replication moves fewer bytes is
+   replicated through a shuffle (the other keeps its block partitioning).
 3. Inside Arrow tasks a block pair becomes a NumPy matrix product in float64.
    Factors are small floats, so dot products are exact or correctly rounded.
-4. For top-k queries each task keeps only k candidates per query vector:
+4. For top-k queries each task keeps only k candidates per query vector (per
+   candidate group, when candidates are grouped):
 
    * when the candidate side was broadcast (so it is bounded), one task per
      query block scans every candidate block and keeps a running top k, and
@@ -24,6 +27,8 @@ needs. Instead both sides are packed into blocks of vectors:
      its shuffle) merges them.
 
 Ties are broken by the candidate id, ascending, so results are repeatable.
+Per-query exclusions (for example movies a user already rated) are packed per
+query block and masked inside the kernel, so excluded pairs never become rows.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +45,7 @@ from pyspark.sql import types as T
 
 from ..session import ship_package
 
-DEFAULT_QUERY_BLOCK = 1024
+DEFAULT_QUERY_BLOCK = 512
 DEFAULT_CANDIDATE_BLOCK = 4096
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # Extra candidates kept per row when selecting with float32 scores.
@@ -50,7 +56,7 @@ ROW_OVERHEAD_BYTES = 48
 
 @dataclass(frozen=True)
 class Side:
-    """One side of a scoring product: a DataFrame with ``id BIGINT, features ARRAY<FLOAT>``."""
+    """One side of a scoring product: ``id BIGINT, features ARRAY<FLOAT>`` (and ``grp INT`` if grouped)."""
 
     df: DataFrame
     rows: int
@@ -61,9 +67,12 @@ class Side:
         return self.rows * (4 * self.rank + ROW_OVERHEAD_BYTES)
 
 
-def measure(df: DataFrame, id_col: str, features_col: str = "features") -> Side:
+def measure(df: DataFrame, id_col: str, features_col: str = "features", group_col: str | None = None) -> Side:
     """Normalise column names and measure a side (row count and vector length)."""
-    side = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(features_col).alias("features"))
+    cols = [F.col(id_col).cast("bigint").alias("id"), F.col(features_col).alias("features")]
+    if group_col:
+        cols.append(F.col(group_col).cast("int").alias("grp"))
+    side = df.select(*cols)
     stats = side.agg(
         F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("r"), F.min(F.size("features")).alias("r0")
     ).first()
@@ -76,12 +85,16 @@ def _n_blocks(rows: int, block: int) -> int:
     return max(1, math.ceil(rows / block))
 
 
+def _block_of(col: str, n_blocks: int):
+    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(n_blocks)).cast("int")
+
+
 def _pack(side: DataFrame, block_col: str, n_blocks: int) -> DataFrame:
-    """One row per block: ``block_col INT, vecs ARRAY<STRUCT<id, features>>``."""
+    """One row per block: ``block_col INT, <block_col>_vecs ARRAY<STRUCT<id, features[, grp]>>``."""
     return (
-        side.withColumn(block_col, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+        side.withColumn(block_col, _block_of("id", n_blocks))
         .groupBy(block_col)
-        .agg(F.collect_list(F.struct("id", "features")).alias(f"{block_col}_vecs"))
+        .agg(F.collect_list(F.struct(*side.columns)).alias(f"{block_col}_vecs"))
     )
 
 
@@ -91,13 +104,22 @@ def _block_pairs(
     query_block: int,
     cand_block: int,
     broadcast_bytes: int,
+    exclude: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Join query blocks to candidate blocks; returns the pairs and whether candidates were broadcast."""
     nq = _n_blocks(query.rows, query_block)
     nc = _n_blocks(cand.rows, cand_block)
     qb = _pack(query.df, "qb", nq)
+    if exclude is not None:
+        packed = (
+            exclude.select(F.col("qid").cast("bigint").alias("qid"), F.col("cid").cast("bigint").alias("cid"))
+            .withColumn("qb", _block_of("qid", nq))
+            .groupBy("qb")
+            .agg(F.collect_list(F.struct("qid", "cid")).alias("excl"))
+        )
+        qb = qb.join(packed, "qb", "left")
     cb = _pack(cand.df, "cb", nc)
-    if cand.bytes <= broadcast_bytes and cand.bytes <= query.bytes:
+    if cand.bytes <= broadcast_bytes:
         pairs = qb.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(nc - 1)))).join(F.broadcast(cb), "cb")
         return pairs, True
     if query.bytes <= broadcast_bytes:
@@ -115,20 +137,15 @@ def _block_pairs(
 # Arrow helpers running inside tasks
 
 
-def _unpack(vecs: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """ids (int64) and features (n x rank, float64) of one packed block."""
-    structs = vecs
-    ids = structs.field("id").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-    flat = structs.field("features").flatten().to_numpy(zero_copy_only=False)
+def _unpack(vecs: pa.StructArray, rank: int):
+    """ids (int64), features (n x rank, float64) and groups (int64 or None) of one packed block."""
+    ids = vecs.field("id").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    flat = vecs.field("features").flatten().to_numpy(zero_copy_only=False)
     feats = flat.astype(np.float64).reshape(len(ids), rank) if len(ids) else np.zeros((0, rank))
-    return ids, feats
-
-
-def _scores(q: np.ndarray, c: np.ndarray, qn: np.ndarray | None, cn: np.ndarray | None) -> np.ndarray:
-    s = q @ c.T
-    if qn is not None:
-        s = s / (qn[:, None] * cn[None, :])
-    return s
+    groups = None
+    if vecs.type.get_field_index("grp") >= 0:
+        groups = vecs.field("grp").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    return ids, feats, groups
 
 
 def _norms(x: np.ndarray) -> np.ndarray:
@@ -169,17 +186,94 @@ def _merge_top_k(ids_a, sc_a, ids_b, sc_b, k):
     return np.take_along_axis(ids, order, 1), np.take_along_axis(sc, order, 1)
 
 
-def _rows_table(qids, cids_sel, sc_sel, with_rank: bool) -> pa.Table:
-    n, k = cids_sel.shape
-    qrep = np.repeat(qids, k)
-    flat_c = cids_sel.reshape(-1)
-    flat_s = sc_sel.reshape(-1)
+def _exclusion_mask(excl, qids: np.ndarray, cids: np.ndarray):
+    """Row and column indices of excluded (query, candidate) cells present in this block pair."""
+    if excl is None or len(excl) == 0:
+        return None
+    eq = excl.field("qid").to_numpy(zero_copy_only=False)
+    ec = excl.field("cid").to_numpy(zero_copy_only=False)
+    rows = pd.Index(qids).get_indexer(eq)
+    cand_index = pd.Index(cids)
+    if cand_index.is_unique:
+        cols = cand_index.get_indexer(ec)
+        keep = (rows >= 0) & (cols >= 0)
+        return rows[keep], cols[keep]
+    # A candidate id listed in several groups occupies several columns: mask all of them.
+    pairs = pd.DataFrame({"row": rows, "cid": ec})
+    pairs = pairs[pairs["row"] >= 0]
+    cells = pairs.merge(pd.DataFrame({"cid": cids, "col": np.arange(len(cids))}), on="cid")
+    return cells["row"].to_numpy(), cells["col"].to_numpy()
+
+
+class _Kernel:
+    """Scores one query block against a candidate block and keeps the best k per (query, group)."""
+
+    def __init__(self, k, cosine, exclude_same_id, single_precision):
+        self.k = k
+        self.cosine = cosine
+        self.exclude_same_id = exclude_same_id
+        self.single_precision = single_precision
+
+    def block(self, qids, qf, cids, cf, groups, excl):
+        """Yield (group, best ids, best scores) for one candidate block."""
+        qn = _norms(qf) if self.cosine else None
+        cn = _norms(cf) if self.cosine else None
+        if self.single_precision:
+            s = qf.astype(np.float32) @ cf.astype(np.float32).T
+            if self.cosine:
+                s = s / (qn.astype(np.float32)[:, None] * cn.astype(np.float32)[None, :])
+        else:
+            s = qf @ cf.T
+            if self.cosine:
+                s = s / (qn[:, None] * cn[None, :])
+        if self.exclude_same_id:
+            s[qids[:, None] == cids[None, :]] = -np.inf
+        if excl is not None:
+            s[excl[0], excl[1]] = -np.inf
+        if groups is None:
+            segments = [(0, np.arange(len(cids)))]
+        else:
+            order = np.argsort(groups, kind="stable")
+            sorted_groups = groups[order]
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(sorted_groups)) + 1])
+            ends = np.append(starts[1:], len(order))
+            segments = [(int(sorted_groups[a]), order[a:b]) for a, b in zip(starts, ends)]
+        keep = self.k + SINGLE_PRECISION_MARGIN if self.single_precision else self.k
+        for grp, cols in segments:
+            sub = s[:, cols]
+            idx = top_k_indices(sub, cids[cols], keep)
+            chosen = cols[idx]
+            if self.single_precision:
+                exact = np.einsum("ij,ikj->ik", qf, cf[chosen])
+                if self.cosine:
+                    exact = exact / (qn[:, None] * cn[chosen])
+                exact[np.isneginf(np.take_along_axis(sub, idx, 1))] = -np.inf
+                order = np.lexsort((cids[chosen], -exact), axis=1)[:, : self.k]
+                chosen = np.take_along_axis(chosen, order, 1)
+                yield grp, cids[chosen], np.take_along_axis(exact, order, 1)
+            else:
+                yield grp, cids[chosen], np.take_along_axis(s, chosen, 1)
+
+
+def _rows(qids, grp, ids, sc, with_rank: bool, grouped: bool) -> dict:
+    n, k = ids.shape
+    flat_s = sc.reshape(-1)
     keep = ~np.isneginf(flat_s)
-    cols = {"qid": pa.array(qrep[keep], pa.int64()), "cid": pa.array(flat_c[keep], pa.int64())}
+    out = {"qid": pa.array(np.repeat(qids, k)[keep], pa.int64())}
+    if grouped:
+        out["grp"] = pa.array(np.full(int(keep.sum()), grp, dtype=np.int32), pa.int32())
     if with_rank:
-        cols["pos"] = pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), n)[keep], pa.int32())
-    cols["score"] = pa.array(flat_s[keep], pa.float64())
-    return pa.table(cols)
+        out["pos"] = pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), n)[keep], pa.int32())
+    out["cid"] = pa.array(ids.reshape(-1)[keep], pa.int64())
+    out["score"] = pa.array(flat_s[keep], pa.float64())
+    return out
+
+
+def _concat(parts: list[dict], names: list[str], types: list[pa.DataType]) -> pa.Table:
+    schema = pa.schema(list(zip(names, types)))
+    if not parts:
+        return schema.empty_table()
+    return pa.Table.from_batches([pa.RecordBatch.from_pydict(p) for p in parts]).select(names).cast(schema)
 
 
 # ---------------------------------------------------------------------------
@@ -218,10 +312,10 @@ def all_scores(
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                qids, qf = _unpack(batch.column("qb_vecs")[i].values, rank)
-                cids, cf = _unpack(batch.column("cb_vecs")[i].values, rank)
+                qids, qf, _ = _unpack(batch.column("qb_vecs")[i].values, rank)
+                cids, cf, _ = _unpack(batch.column("cb_vecs")[i].values, rank)
                 for start in range(0, len(qids), slice_rows):
-                    s = _scores(qf[start : start + slice_rows], cf, None, None)
+                    s = qf[start : start + slice_rows] @ cf.T
                     n = s.shape[0]
                     yield pa.RecordBatch.from_pydict(
                         {
@@ -242,6 +336,8 @@ def top_k_scores(
     k: int,
     *,
     features: str = "features",
+    cand_group: str | None = None,
+    exclude: DataFrame | None = None,
     cosine: bool = False,
     exclude_same_id: bool = False,
     single_precision: bool = False,
@@ -249,96 +345,84 @@ def top_k_scores(
     cand_block: int = DEFAULT_CANDIDATE_BLOCK,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The k best candidates of every query vector: ``qid, pos, cid, score``.
+    """The k best candidates of every query vector: ``qid, pos, cid, score`` (plus ``grp``).
 
     Candidates are ordered by score descending, then candidate id ascending;
-    ``pos`` runs 1..k. ``cosine`` divides each dot product by both norms
-    (zero vectors must be filtered out first). ``exclude_same_id`` drops the
-    pair of a vector with itself when both sides hold the same ids.
-
-    ``single_precision`` selects candidates with float32 products and a
-    margin of ``SINGLE_PRECISION_MARGIN`` extra candidates per row, then
-    recomputes the selected scores in float64: returned scores are exact, and
-    only candidates within float32 rounding of the cut can be missed.
+    ``pos`` runs 1..k.
+
+    * ``cand_group``: an INT column of the candidates; the k best are kept
+      per (query, group) and returned with a ``grp`` column. A candidate id
+      may appear in several groups.
+    * ``exclude``: ``qid, cid`` pairs that must not be returned.
+    * ``cosine`` divides each dot product by both norms (zero vectors must be
+      filtered out first); ``exclude_same_id`` drops the pair of a vector with
+      itself when both sides hold the same ids.
+    * ``single_precision`` selects candidates with float32 products and a
+      margin of ``SINGLE_PRECISION_MARGIN`` extra candidates, then recomputes
+      the selected scores in float64: returned scores are exact, and only
+      candidates within float32 rounding of the cut can be missed.
     """
     q = measure(query, query_id, features)
-    c = measure(candidates, cand_id, features)
-    schema = T.StructType(
-        [
-            T.StructField("qid", T.LongType()),
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("cid", T.LongType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
+    c = measure(candidates, cand_id, features, cand_group)
+    grouped = cand_group is not None
+    names = ["qid"] + (["grp"] if grouped else []) + ["pos", "cid", "score"]
+    types = [pa.int64()] + ([pa.int32()] if grouped else []) + [pa.int32(), pa.int64(), pa.float64()]
+    spark_types = {"qid": T.LongType(), "grp": T.IntegerType(), "pos": T.IntegerType(), "cid": T.LongType(),
+                   "score": T.DoubleType()}
+    schema = T.StructType([T.StructField(n, spark_types[n]) for n in names])
     if q.rows == 0 or c.rows == 0 or k <= 0:
         return query.sparkSession.createDataFrame([], schema)
     _check_rank(q, c)
     ship_package(query.sparkSession)
     rank = q.rank
-    pairs, cand_broadcast = _block_pairs(q, c, query_block, cand_block, broadcast_bytes)
-
-    def block_top(qids, qf, cids, cf):
-        qn = _norms(qf) if cosine else None
-        cn = _norms(cf) if cosine else None
-        if single_precision:
-            s32 = _scores(
-                qf.astype(np.float32),
-                cf.astype(np.float32),
-                None if qn is None else qn.astype(np.float32),
-                None if cn is None else cn.astype(np.float32),
-            )
-            if exclude_same_id:
-                s32[qids[:, None] == cids[None, :]] = -np.inf
-            idx = top_k_indices(s32, cids, k + SINGLE_PRECISION_MARGIN)
-            exact = np.einsum("ij,ikj->ik", qf, cf[idx])
-            if cosine:
-                exact = exact / (qn[:, None] * cn[idx])
-            exact[np.isneginf(np.take_along_axis(s32, idx, 1))] = -np.inf
-            order = np.lexsort((cids[idx], -exact), axis=1)[:, :k]
-            idx = np.take_along_axis(idx, order, 1)
-            return cids[idx], np.take_along_axis(exact, order, 1)
-        s = _scores(qf, cf, qn, cn)
-        if exclude_same_id:
-            s[qids[:, None] == cids[None, :]] = -np.inf
-        idx = top_k_indices(s, cids, k)
-        return cids[idx], np.take_along_axis(s, idx, 1)
+    kernel = _Kernel(k, cosine, exclude_same_id, single_precision)
+    pairs, cand_broadcast = _block_pairs(q, c, query_block, cand_block, broadcast_bytes, exclude)
+    has_excl = exclude is not None
+    cols = ["qb", "qb_vecs", "cb_vecs"] + (["excl"] if has_excl else [])
 
     if cand_broadcast:
-        # Candidates are bounded: one task per query block keeps a running top k.
+        # Candidates are bounded: one task per query block keeps a running top k per group.
         def per_query_block(table: pa.Table) -> pa.Table:
-            qids, qf = _unpack(table.column("qb_vecs").chunk(0)[0].values, rank)
-            best_ids = np.zeros((len(qids), 0), dtype=np.int64)
-            best_sc = np.zeros((len(qids), 0))
+            qids, qf, _ = _unpack(table.column("qb_vecs").chunk(0)[0].values, rank)
+            excl = None
+            if has_excl:
+                excl_list = table.column("excl").chunk(0)[0]
+                excl = excl_list.values if excl_list.is_valid else None
+            best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for chunk in table.column("cb_vecs").chunks:
                 for i in range(len(chunk)):
-                    cids, cf = _unpack(chunk[i].values, rank)
-                    ids, sc = block_top(qids, qf, cids, cf)
-                    best_ids, best_sc = _merge_top_k(best_ids, best_sc, ids, sc, k)
-            return _rows_table(qids, best_ids, best_sc, with_rank=True).select(["qid", "pos", "cid", "score"])
+                    cids, cf, groups = _unpack(chunk[i].values, rank)
+                    mask = _exclusion_mask(excl, qids, cids)
+                    for grp, ids, sc in kernel.block(qids, qf, cids, cf, groups, mask):
+                        best[grp] = _merge_top_k(*best[grp], ids, sc, k) if grp in best else (ids, sc)
+            parts = [_rows(qids, grp, ids, sc, True, grouped) for grp, (ids, sc) in sorted(best.items())]
+            return _concat(parts, names, types)
 
-        return pairs.select("qb", "qb_vecs", "cb_vecs").groupBy("qb").applyInArrow(per_query_block, schema)
+        return pairs.select(*cols).groupBy("qb").applyInArrow(per_query_block, schema)
 
     # Candidates are large: each block pair emits its own top k, a window merges them.
-    part_schema = T.StructType(
-        [T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()), T.StructField("score", T.DoubleType())]
-    )
+    part_names = [n for n in names if n != "pos"]
+    part_types = [t for n, t in zip(names, types) if n != "pos"]
+    part_schema = T.StructType([T.StructField(n, spark_types[n]) for n in part_names])
 
     def per_pair(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                qids, qf = _unpack(batch.column("qb_vecs")[i].values, rank)
-                cids, cf = _unpack(batch.column("cb_vecs")[i].values, rank)
-                ids, sc = block_top(qids, qf, cids, cf)
-                yield from _rows_table(qids, ids, sc, with_rank=False).to_batches()
-
-    partial = pairs.select("qb_vecs", "cb_vecs").mapInArrow(per_pair, part_schema)
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return (
-        partial.withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= k)
-        .select("qid", F.col("pos").cast("int").alias("pos"), "cid", "score")
-    )
+                qids, qf, _ = _unpack(batch.column("qb_vecs")[i].values, rank)
+                cids, cf, groups = _unpack(batch.column("cb_vecs")[i].values, rank)
+                mask = None
+                if has_excl and batch.column("excl")[i].is_valid:
+                    mask = _exclusion_mask(batch.column("excl")[i].values, qids, cids)
+                parts = [
+                    _rows(qids, grp, ids, sc, False, grouped)
+                    for grp, ids, sc in kernel.block(qids, qf, cids, cf, groups, mask)
+                ]
+                yield from _concat(parts, part_names, part_types).to_batches()
+
+    partial = pairs.select(*cols).mapInArrow(per_pair, part_schema)
+    keys = ["qid"] + (["grp"] if grouped else [])
+    w = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("cid").asc())
+    return partial.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k).select(*names)
 
 
 def _check_rank(q: Side, c: Side) -> None:

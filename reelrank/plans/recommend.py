@@ -205,9 +205,11 @@ def recommend_unseen_top_k(
 ) -> DataFrame:
     """Each cohort user's k best catalogue movies among those they have not rated.
 
-    The cohort bounds the scores to ``n_users`` x catalogue. Rated pairs are
-    de-duplicated map-side before the anti-join, so an account that rates one
-    movie many times sends one row per movie.
+    The movies each cohort user rated (any value, NaN included) are passed to
+    the scorer as exclusions, packed per block of users, so rated pairs are
+    masked inside the kernel and never become rows. Rated pairs are
+    de-duplicated map-side first, so an account that rates one movie many
+    times contributes one exclusion.
     """
     ratings, user_factors, movie_factors, movies = _inputs(
         spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"
@@ -215,10 +217,13 @@ def recommend_unseen_top_k(
     cohort = ranking.select_cohort(ratings, n_users)
     users = user_factors.join(cohort, "userId", "left_semi")
     candidates = ranking.catalogued_factors(movie_factors, movies)
-    scores = scoring.all_scores(users, candidates, "userId", "movieId")
-    rated = ratings.join(cohort, "userId", "left_semi").select("userId", "movieId").distinct()
-    unseen = _as_scores(scores).join(rated, ["userId", "movieId"], "left_anti")
-    return ranking.nested_top_k(unseen, movies, k)
+    rated = (
+        ratings.join(cohort, "userId", "left_semi")
+        .select(F.col("userId").alias("qid"), F.col("movieId").alias("cid"))
+        .distinct()
+    )
+    top = scoring.top_k_scores(users, candidates, "userId", "movieId", k, exclude=rated)
+    return ranking.nested_top_k(_as_scores(top), movies, k)
 
 
 DEFAULT_SINCE = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
@@ -281,16 +286,30 @@ def recommend_by_genre(
     """For each cohort user, the k best catalogue titles within each genre.
 
     A joined row belongs to each distinct element of its genres, compared
-    exactly. Rows are ranked per (userId, genre) by score, movieId and title.
+    exactly. Candidates are (movie, genre) pairs with the genre as a scoring
+    group, so the kernel keeps k movies per (user, genre); those are joined
+    to the catalogue listings of that genre and ranked per (userId, genre) by
+    score, movieId and title.
     """
     ratings, user_factors, movie_factors, movies = _inputs(
         spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"
     )
     users = cohort_factors(ratings, user_factors, n_users)
-    candidates = ranking.catalogued_factors(movie_factors, movies)
-    scores = _as_scores(scoring.all_scores(users, candidates, "userId", "movieId"))
-    by_genre = movies.select("movieId", "title", F.explode(F.array_distinct("genres")).alias("genre"))
-    joined = scores.join(by_genre, "movieId")
+    listings = movies.select("movieId", "title", F.explode(F.array_distinct("genres")).alias("genre"))
+    # Genres are catalogue vocabulary (bounded); number them for the scorer.
+    codes = (
+        listings.select("genre")
+        .distinct()
+        .withColumn("grp", F.row_number().over(Window.orderBy("genre")).cast("int"))
+    )
+    candidates = movie_factors.join(
+        listings.select("movieId", "genre").distinct().join(codes, "genre"), "movieId"
+    ).select("movieId", "grp", "features")
+    top = scoring.top_k_scores(users, candidates, "userId", "movieId", k, cand_group="grp")
+    scored = top.join(codes, "grp").select(
+        F.col("qid").alias("userId"), "genre", F.col("cid").alias("movieId"), F.col("score").alias("predicted_rating")
+    )
+    joined = scored.join(listings, ["movieId", "genre"])
     w = Window.partitionBy("userId", "genre").orderBy(
         F.col("predicted_rating").desc(), F.col("movieId").asc(), F.col("title").asc()
     )
