@@ -421,7 +421,7 @@ def release_report(sources: DataFrame, responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Fused release processing with completion markers
 
-RELEASE_MARKERS = "_releases"
+RELEASE_MARKERS = "release_markers"
 
 MARKER_SCHEMA = T.StructType(
     [
