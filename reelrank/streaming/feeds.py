@@ -21,6 +21,8 @@ nothing.
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 from ..operators import model, ranking, updates
 from ..plans.recommend import top_k_for_users
 from ..sources import csv_records as csvr
-from ..sources.tables import filesystem, read_table, replace_table
+from ..sources.tables import current_version_path, filesystem, new_version_name, read_table, replace_table
 
 FEED_SCHEMA = T.StructType(
     [
@@ -87,7 +89,9 @@ def _exists(path: str) -> bool:
 
 
 EVENTS_TABLE = "rating_events"
-RATINGS_TABLE = "ratings"
+CHANGES = "rating_changes"
+THROUGH_FILE = "_through_batch"
+DEFAULT_COMPACT_EVERY = 20
 
 
 def init_rating_state(ratings: DataFrame, root: str) -> None:
@@ -96,14 +100,55 @@ def init_rating_state(ratings: DataFrame, root: str) -> None:
         replace_table(updates.base_events(ratings), root, EVENTS_TABLE)
 
 
-def merge_batch(batch: DataFrame, root: str) -> DataFrame:
-    """Fold one batch of first deliveries into the stored events; returns the new current table.
+def _through(root: str) -> int:
+    """Last change batch folded into the current base version (-1 when none)."""
+    version = current_version_path(root, EVENTS_TABLE)
+    fs, path = filesystem(f"{version}/{THROUGH_FILE}")
+    if fs.get_file_info(path).type != pafs.FileType.File:
+        return -1
+    with fs.open_input_stream(path) as f:
+        return int(f.read().decode())
+
+
+def current_events(spark: SparkSession, root: str) -> DataFrame:
+    """Winning event per pair: the base version merged with every change batch after it."""
+    base = read_table(spark, root, EVENTS_TABLE)
+    if not _exists(f"{root}/{CHANGES}"):
+        return base
+    changes = spark.read.parquet(f"{root}/{CHANGES}").where(F.col("batch") > F.lit(_through(root)))
+    return updates.latest_events(base.unionByName(changes.select(*updates.PAIR, "ev")))
+
+
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The merged rating table: pairs whose winning event is not a removal."""
+    return updates.surviving_rows(current_events(spark, root))
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold every change batch so far into a new base version (readers switch in one step)."""
+    if not _exists(f"{root}/{CHANGES}"):
+        return
+    last = spark.read.parquet(f"{root}/{CHANGES}").agg(F.max("batch")).first()[0]
+    if last is None or last <= _through(root):
+        return
+    merged = updates.latest_events(
+        read_table(spark, root, EVENTS_TABLE).unionByName(
+            spark.read.parquet(f"{root}/{CHANGES}")
+            .where((F.col("batch") > F.lit(_through(root))) & (F.col("batch") <= F.lit(last)))
+            .select(*updates.PAIR, "ev")
+        )
+    )
+    version = f"{root}/{EVENTS_TABLE}/_pending-{uuid.uuid4().hex}"
+    merged.write.parquet(version)
+    fs, path = filesystem(f"{version}/{THROUGH_FILE}")
+    with fs.open_output_stream(path) as f:
+        f.write(str(last).encode())
+    fs.move(filesystem(version)[1], filesystem(f"{root}/{EVENTS_TABLE}/{new_version_name()}")[1])
 
-    Idempotent: replaying the batch gives the same maximum per pair.
-    """
-    spark = batch.sparkSession
-    events = read_table(spark, root, EVENTS_TABLE)
-    new_events = batch.select(
+
+def change_batch_events(batch: DataFrame) -> DataFrame:
+    """A batch of first deliveries as merge events, reduced to the winner per pair."""
+    events = batch.select(
         *updates.PAIR,
         F.struct(
             F.unix_micros("rated_at").alias("ts_us"),
@@ -113,11 +158,19 @@ def merge_batch(batch: DataFrame, root: str) -> DataFrame:
             F.unix_seconds("rated_at").alias("timestamp"),
         ).alias("ev"),
     )
-    touched = new_events.select(*updates.PAIR).distinct()
-    untouched = events.join(touched, updates.PAIR, "left_anti")
-    merged = updates.latest_events(events.join(touched, updates.PAIR, "left_semi").unionByName(new_events))
-    stored = replace_table(untouched.unionByName(merged), root, EVENTS_TABLE)
-    return replace_table(updates.surviving_rows(stored), root, RATINGS_TABLE)
+    return updates.latest_events(events)
+
+
+def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    """Append one batch of changes to the change log; every ``compact_every`` batches, compact.
+
+    The batch's folder is overwritten when the batch is replayed, and the
+    merge is a per-pair maximum, so replays cannot double-apply a change.
+    Work per batch is proportional to the batch, not to the table.
+    """
+    change_batch_events(batch).write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={batch_id}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(batch.sparkSession, root)
 
 
 def stream_rating_merge(
@@ -127,19 +180,20 @@ def stream_rating_merge(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> DataFrame:
     """Apply the feed to the ratings as a stream until it is drained; returns the current table.
 
-    Restartable: progress lives in ``checkpoint`` and the table under
+    Restartable: progress lives in ``checkpoint`` and the change log under
     ``root``; running again with the same folders continues where it stopped.
     """
     init_rating_state(ratings, root)
     changes = first_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
-    builder = (
-        changes.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: merge_batch(batch, root))
+    builder = changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: merge_batch(batch, batch_id, root, compact_every)
     )
     _run(builder, checkpoint)
-    return read_table(spark, root, RATINGS_TABLE)
+    return current_ratings(spark, root)
 
 
 # ---------------------------------------------------------------------------
@@ -270,13 +324,19 @@ RECOMMENDATIONS = "live_recommendations"
 
 
 def refresh_batch(
-    batch: DataFrame, root: str, movie_factors: DataFrame, movies: DataFrame, reg_param: float, k: int = 5
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    movie_factors: DataFrame,
+    movies: DataFrame,
+    reg_param: float,
+    k: int = 5,
 ) -> None:
     """Merge a batch of changes, refold its users' factors and replace their top-k lists."""
     spark = batch.sparkSession
     users = batch.select("userId").distinct()
-    current = merge_batch(batch, root)
-    rows = model.finite_ratings(current.join(users, "userId", "left_semi"))
+    merge_batch(batch, batch_id, root)
+    rows = model.finite_ratings(current_ratings(spark, root).join(users, "userId", "left_semi"))
     factors = model.solve_factors(rows, "userId", "movieId", movie_factors, reg_param).select(
         "userId", F.col("features").cast("array<float>")
     )
@@ -307,7 +367,7 @@ def stream_refresh_recommendations(
     init_rating_state(ratings, root)
     changes = first_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
     builder = changes.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: refresh_batch(batch, root, movie_factors, movies, reg_param)
+        lambda batch, batch_id: refresh_batch(batch, batch_id, root, movie_factors, movies, reg_param)
     )
     _run(builder, checkpoint)
     if not _exists(f"{root}/{RECOMMENDATIONS}"):

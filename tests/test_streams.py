@@ -34,15 +34,18 @@ def _release(chunks, numbers, landing: Path):
         (landing / f"feed-{n:02d}.parquet").write_bytes(chunks[n].read_bytes())
 
 
-def test_stream_merge_survives_restart(spark, sf001, feed_files, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_stream_merge_survives_restart(spark, sf001, feed_files, tmp_path, compact_every):
     landing = tmp_path / "landing"
     root, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
     ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
     _release(feed_files, [1, 2, 3], landing)
-    feeds.stream_rating_merge(spark, str(landing), ratings, root, checkpoint, max_files_per_trigger=1)
+    feeds.stream_rating_merge(spark, str(landing), ratings, root, checkpoint, 1, compact_every)
     _release(feed_files, [4, 5, 6], landing)
-    final = feeds.stream_rating_merge(spark, str(landing), ratings, root, checkpoint, max_files_per_trigger=2)
+    final = feeds.stream_rating_merge(spark, str(landing), ratings, root, checkpoint, 2, compact_every)
     assert spark_rows(final) == duck_rows(duck_views(sf001), Q.UPSERT_RATING_UPDATES_SQL)
+    feeds.compact(spark, root)
+    assert spark_rows(feeds.current_ratings(spark, root)) == spark_rows(final)
 
 
 def test_hourly_counts_survive_restart(spark, sf001, feed_files, tmp_path):
