@@ -108,28 +108,35 @@ EXACT_BELOW = 100
 def approx_user_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per movie, and overall (movieId null).
 
-    HyperLogLog++ sketches are merged map-side, so a movie holding a third of
-    all rows costs one sketch per partition. With ``rsd`` = 1% the relative
-    standard error is 1%. Movies whose estimate is small (below twice
+    One ``rollup`` pass builds a HyperLogLog++ sketch per movie and one for
+    all rows; sketches merge map-side, so a movie holding a third of all rows
+    costs one sketch per partition. With ``rsd`` = 1% the relative standard
+    error is 1%. Groups whose estimate is small (below twice
     ``EXACT_BELOW``) are recounted exactly, which makes counts under 100
-    exact; that recount only touches the rows of small movies.
+    exact; the recount reads only the rows of those movies.
     """
-    per_movie = ratings.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("approx"))
-    small = per_movie.where(F.col("approx") < 2 * EXACT_BELOW).select("movieId")
+    estimates = ratings.rollup("movieId").agg(
+        F.approx_count_distinct("userId", rsd).alias("approx"), F.grouping_id().alias("level")
+    )
+    small = estimates.where((F.col("level") == 0) & (F.col("approx") < 2 * EXACT_BELOW)).select("movieId")
     exact = (
         ratings.join(small, "movieId", "left_semi")
         .groupBy("movieId")
         .agg(F.countDistinct("userId").alias("exact"))
+        .withColumn("level", F.lit(0))
     )
-    movies_part = per_movie.join(exact, "movieId", "left").select(
-        F.col("movieId").cast("long"), F.coalesce("exact", "approx").cast("long").alias("approx_users")
+    overall_small = estimates.where((F.col("level") == 1) & (F.col("approx") < 2 * EXACT_BELOW)).limit(1).count()
+    if overall_small:
+        exact = exact.unionByName(
+            ratings.agg(F.countDistinct("userId").alias("exact"))
+            .select(F.lit(None).cast("long").alias("movieId"), "exact", F.lit(1).alias("level"))
+        )
+    e, x = estimates.alias("e"), exact.alias("x")
+    on = F.col("e.movieId").eqNullSafe(F.col("x.movieId")) & (F.col("e.level") == F.col("x.level"))
+    return e.join(x, on, "left").select(
+        F.col("e.movieId").cast("long").alias("movieId"),
+        F.coalesce(F.col("x.exact"), F.col("e.approx")).cast("long").alias("approx_users"),
     )
-    # The overall estimate is one number; when it is small, count exactly instead.
-    overall = ratings.agg(F.approx_count_distinct("userId", rsd).alias("n")).first()["n"]
-    if overall < 2 * EXACT_BELOW:
-        overall = ratings.agg(F.countDistinct("userId").alias("n")).first()["n"]
-    total = ratings.sparkSession.createDataFrame([(None, int(overall))], "movieId bigint, approx_users bigint")
-    return movies_part.unionByName(total)
 
 
 def penalty_counts(ratings: DataFrame, l2_reg: float = 9.83) -> DataFrame:

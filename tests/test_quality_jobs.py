@@ -53,3 +53,13 @@ def test_approx_user_counts_within_bounds(spark, request, tables):
         assert abs(estimate - truth) <= 0.10 * truth
         close += abs(estimate - truth) <= 0.05 * truth
     assert close >= 0.95 * len(exact)
+
+
+def test_small_tables_are_counted_exactly(spark):
+    from reelrank.operators.quality import approx_user_counts
+
+    # Made-up ratings: 150 users on movie 1, 30 on movie 2, one user rating movie 3 many times.
+    rows = [(u, 1, 4.0, 0) for u in range(150)] + [(u, 2, 3.0, 0) for u in range(30)] + [(7, 3, 1.0, t) for t in range(500)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    got = {r.movieId: r.approx_users for r in approx_user_counts(ratings).collect()}
+    assert got == {1: 150, 2: 30, 3: 1, None: 150}
