@@ -22,9 +22,10 @@ needs. Instead both sides are packed into blocks of vectors:
    * when the candidate side was broadcast (so it is bounded), one task per
      query block scans every candidate block and keeps a running top k, and
      no further shuffle is needed;
-   * otherwise each block pair emits its own top k, and a window with
+   * otherwise each task keeps a running top k per query block over the
+     block pairs it sees and emits it once, and a window with
      ``row_number() <= k`` (planned as a partial ``WindowGroupLimit`` before
-     its shuffle) merges them.
+     its shuffle) merges the lists of different tasks.
 
 Ties are broken by the candidate id, ascending, so results are repeatable.
 Per-query exclusions (for example movies a user already rated) are packed per
@@ -405,21 +406,27 @@ def top_k_scores(
     part_types = [t for n, t in zip(names, types) if n != "pos"]
     part_schema = T.StructType([T.StructField(n, spark_types[n]) for n in part_names])
 
-    def per_pair(batches):
+    def per_task(batches):
+        # Keep a running top k per query block over every block pair this task sees,
+        # and emit once at the end: one partial list per (query, group) per task.
+        best: dict[int, tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]] = {}
         for batch in batches:
             for i in range(batch.num_rows):
-                qids, qf, _ = _unpack(batch.column("qb_vecs")[i].values, rank)
+                qb = batch.column("qb")[i].as_py()
                 cids, cf, groups = _unpack(batch.column("cb_vecs")[i].values, rank)
+                if qb not in best:
+                    best[qb] = (_unpack(batch.column("qb_vecs")[i].values, rank), {})
+                (qids, qf, _), lists = best[qb]
                 mask = None
                 if has_excl and batch.column("excl")[i].is_valid:
                     mask = _exclusion_mask(batch.column("excl")[i].values, qids, cids)
-                parts = [
-                    _rows(qids, grp, ids, sc, False, grouped)
-                    for grp, ids, sc in kernel.block(qids, qf, cids, cf, groups, mask)
-                ]
-                yield from _concat(parts, part_names, part_types).to_batches()
+                for grp, ids, sc in kernel.block(qids, qf, cids, cf, groups, mask):
+                    lists[grp] = _merge_top_k(*lists[grp], ids, sc, k) if grp in lists else (ids, sc)
+        for (qids, _qf, _), lists in best.values():
+            parts = [_rows(qids, grp, ids, sc, False, grouped) for grp, (ids, sc) in sorted(lists.items())]
+            yield from _concat(parts, part_names, part_types).to_batches()
 
-    partial = pairs.select(*cols).mapInArrow(per_pair, part_schema)
+    partial = pairs.select(*cols).mapInArrow(per_task, part_schema)
     keys = ["qid"] + (["grp"] if grouped else [])
     w = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("cid").asc())
     return partial.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k).select(*names)
