@@ -14,13 +14,43 @@ from pyspark.sql import functions as F
 from ..functions.columns import nested_item
 
 
+SAMPLE_ROWS_PER_USER = 64
+
+
+def cohort_bound(ratings: DataFrame, n_users: int, user_col: str = "userId", seed: int = 17) -> int | None:
+    """An id at or above the ``n_users``-th smallest distinct user id, from a row sample; None if unknown.
+
+    The sample's ids are a subset of all ids, so its ``n_users``-th smallest
+    distinct id is never below the true one: filtering ratings to ids up to
+    it keeps every user of the exact cohort. Small tables are not sampled.
+    """
+    total = ratings.count()
+    fraction = SAMPLE_ROWS_PER_USER * n_users / max(total, 1)
+    while fraction < 0.5:
+        ids = (
+            ratings.select(user_col).sample(fraction=fraction, seed=seed).distinct()
+            .orderBy(user_col).limit(n_users).collect()
+        )
+        if len(ids) == n_users:
+            return ids[-1][0]
+        fraction *= 8
+    return None
+
+
 def select_cohort(ratings: DataFrame, n_users: int = 1000, user_col: str = "userId") -> DataFrame:
     """The ``n_users`` lowest distinct user ids that have at least one rating.
 
-    Plans as a partial + final distinct aggregate and a ``TakeOrderedAndProject``,
-    so only ``n_users`` ids per partition travel to the final step.
+    On large tables a sampled upper bound on the answer (see
+    :func:`cohort_bound`) is applied first as a filter, which Parquet can use
+    to skip row groups and which keeps all but a sliver of the ids out of the
+    shuffle. The rest plans as a partial + final distinct aggregate and a
+    ``TakeOrderedAndProject``.
     """
-    return ratings.select(user_col).distinct().orderBy(user_col).limit(n_users)
+    ids = ratings.select(user_col)
+    bound = cohort_bound(ratings, n_users, user_col) if n_users > 0 else None
+    if bound is not None:
+        ids = ids.where(F.col(user_col) <= F.lit(bound))
+    return ids.distinct().orderBy(user_col).limit(n_users)
 
 
 def catalogued_factors(movie_factors: DataFrame, movies: DataFrame) -> DataFrame:

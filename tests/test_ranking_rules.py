@@ -35,3 +35,18 @@ def test_cohort_takes_lowest_ids_including_zero(spark):
         "userId bigint, movieId bigint, rating double, timestamp bigint",
     )
     assert [r.userId for r in ranking.select_cohort(ratings, 3).collect()] == [0, 3, 5]
+
+
+def test_sampled_bound_keeps_the_exact_cohort(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up ratings: 3000 users, user 0 holding a third of the rows.
+    ratings = spark.range(0, 60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise((F.col("id") * 7919) % 3000).alias("userId"),
+        (F.col("id") % 97).alias("movieId"),
+    )
+    bound = ranking.cohort_bound(ratings, 100)
+    assert bound is not None
+    exact = [r.userId for r in ratings.select("userId").distinct().orderBy("userId").limit(100).collect()]
+    assert bound >= exact[-1]
+    assert [r.userId for r in ranking.select_cohort(ratings, 100).collect()] == exact
