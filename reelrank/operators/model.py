@@ -101,8 +101,11 @@ def train_factors(
     """
     spark = ratings.sparkSession
     train = finite_ratings(ratings)
+    counts = penalty_counts(train, l2_reg).first()
+    if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
+        raise ValueError("more distinct ids than a 32-bit index can hold")
     if reg_param is None:
-        reg_param = float(penalty_counts(train, l2_reg).first()["reg_param"])
+        reg_param = float(counts["reg_param"])
     users = dense_index(train, "userId")
     movies = dense_index(train, "movieId")
     indexed = (
@@ -110,7 +113,8 @@ def train_factors(
         .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
         .select("uidx", "midx", "rating")
     )
-    n_blocks = blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # One block per core: more blocks add shuffle work per iteration without adding parallelism.
+    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
