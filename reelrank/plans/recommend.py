@@ -387,3 +387,75 @@ def approx_similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) ->
         items, items, "movieId", "movieId", k, cosine=True, exclude_same_id=True, single_precision=True
     )
     return top.select(F.col("qid").alias("movieId"), "pos", F.col("cid").alias("neighbour"), F.col("score").alias("similarity"))
+
+
+# ---------------------------------------------------------------------------
+# Single steps of the cohort ranking
+
+DISTINCT_USERS_SQL = """
+SELECT DISTINCT userId FROM ratings
+"""
+
+
+def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with at least one rating (any value)."""
+    (ratings,) = _inputs(spark, tables_dir, "ratings")
+    return ratings.select("userId").distinct()
+
+
+TRAINING_TRIPLES_SQL = """
+SELECT userId, movieId, rating FROM ratings
+"""
+
+
+def training_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training input as the source states it: every rating row without its timestamp."""
+    (ratings,) = _inputs(spark, tables_dir, "ratings")
+    return ratings.select("userId", "movieId", "rating")
+
+
+ENRICHED_SCORES_SQL = """
+WITH cohort AS (SELECT DISTINCT userId FROM ratings ORDER BY userId LIMIT 1000),
+scores AS (
+  SELECT u.userId, m.movieId,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS predicted_rating
+  FROM cohort c JOIN user_factors u ON c.userId = u.userId CROSS JOIN movie_factors m)
+SELECT s.userId, s.movieId, s.predicted_rating, mv.title, mv.genres
+FROM scores s JOIN movies mv ON s.movieId = mv.movieId
+"""
+
+
+def enriched_scores(spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS) -> DataFrame:
+    """Every cohort score joined to the catalogue: uncatalogued movies vanish, duplicate listings repeat."""
+    ratings, user_factors, movie_factors, movies = _inputs(
+        spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"
+    )
+    scores = score_cohort(ratings, user_factors, movie_factors, n_users)
+    return scores.join(movies.select("movieId", "title", "genres"), "movieId").select(
+        "userId", "movieId", "predicted_rating", "title", "genres"
+    )
+
+
+RANKED_TOP_K_SQL = """
+WITH cohort AS (SELECT DISTINCT userId FROM ratings ORDER BY userId LIMIT 1000),
+scores AS (
+  SELECT u.userId, m.movieId,
+         list_dot_product(CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS predicted_rating
+  FROM cohort c JOIN user_factors u ON c.userId = u.userId CROSS JOIN movie_factors m),
+ranked AS (
+  SELECT s.userId, s.movieId, s.predicted_rating, mv.title, mv.genres,
+         CAST(row_number() OVER (PARTITION BY s.userId
+              ORDER BY s.predicted_rating DESC, s.movieId, mv.title, mv.genres) AS INTEGER) AS pos
+  FROM scores s JOIN movies mv ON s.movieId = mv.movieId)
+SELECT userId, pos, movieId, title, genres, predicted_rating FROM ranked WHERE pos <= 5
+"""
+
+
+def ranked_top_k(spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K) -> DataFrame:
+    """Each cohort user's k best catalogue entries as flat ranked rows (the list before nesting)."""
+    ratings, user_factors, movie_factors, movies = _inputs(
+        spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"
+    )
+    users = cohort_factors(ratings, user_factors, n_users)
+    flat = top_k_for_users(users, movie_factors, movies, k)
+    return flat.select("userId", "pos", "movieId", "title", "genres", "predicted_rating")

@@ -17,6 +17,10 @@ CASES = [
     (R.recommend_by_genre, R.BY_GENRE_TOP_K_SQL),
     (R.top_users_for_movie, R.TOP_USERS_FOR_MOVIE_SQL),
     (R.similar_movies, R.SIMILAR_MOVIES_SQL),
+    (R.distinct_users, R.DISTINCT_USERS_SQL),
+    (R.training_triples, R.TRAINING_TRIPLES_SQL),
+    (R.enriched_scores, R.ENRICHED_SCORES_SQL),
+    (R.ranked_top_k, R.RANKED_TOP_K_SQL),
 ]
 
 
