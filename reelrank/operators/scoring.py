@@ -69,17 +69,18 @@ class Side:
 
 
 def measure(df: DataFrame, id_col: str, features_col: str = "features", group_col: str | None = None) -> Side:
-    """Normalise column names and measure a side (row count and vector length)."""
+    """Normalise column names and measure a side: its row count and the length of one vector.
+
+    The count needs no feature values (column pruning leaves them unread);
+    vectors of another length are caught where blocks are unpacked.
+    """
     cols = [F.col(id_col).cast("bigint").alias("id"), F.col(features_col).alias("features")]
     if group_col:
         cols.append(F.col(group_col).cast("int").alias("grp"))
     side = df.select(*cols)
-    stats = side.agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("r"), F.min(F.size("features")).alias("r0")
-    ).first()
-    if stats["n"] and stats["r"] != stats["r0"]:
-        raise ValueError(f"factor vectors of {id_col} differ in length ({stats['r0']} to {stats['r']})")
-    return Side(side, int(stats["n"] or 0), int(stats["r"] or 0))
+    rows = side.count()
+    first = side.select(F.size("features").alias("r")).first() if rows else None
+    return Side(side, rows, int(first["r"]) if first else 0)
 
 
 def _n_blocks(rows: int, block: int) -> int:
@@ -141,7 +142,11 @@ def _block_pairs(
 def _unpack(vecs: pa.StructArray, rank: int):
     """ids (int64), features (n x rank, float64) and groups (int64 or None) of one packed block."""
     ids = vecs.field("id").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-    flat = vecs.field("features").flatten().to_numpy(zero_copy_only=False)
+    lists = vecs.field("features")
+    lengths = np.diff(lists.offsets.to_numpy(zero_copy_only=False))
+    if len(lengths) and (lengths.min() != rank or lengths.max() != rank):
+        raise ValueError(f"factor vectors must all hold {rank} numbers")
+    flat = lists.flatten().to_numpy(zero_copy_only=False)
     feats = flat.astype(np.float64).reshape(len(ids), rank) if len(ids) else np.zeros((0, rank))
     groups = None
     if vecs.type.get_field_index("grp") >= 0:
