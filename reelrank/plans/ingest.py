@@ -223,11 +223,38 @@ def ingest(
     The quarantine and the per-release report are stored beside them.
     """
     markers = stage_releases(sources, responses, root, prefix, resume=resume)
+    replace_table(arc.release_report(sources, responses), root, "release_report")
+    return load_from_markers(markers, root)
+
+
+def ingest_from_urls(
+    sources: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, resume: bool = False, timeout: float = 60.0
+) -> DataFrame:
+    """The whole pipeline fetching release bodies from their urls (http, https or file).
+
+    Each distinct url is downloaded once, streamed into its raw copy; the
+    releases are then unzipped from those copies. Failed downloads are
+    recorded in the ``downloads`` table beside the loaded tables.
+    """
+    spark = sources.sparkSession
+    releases = sources.select("url", "dataset").distinct()
+    if resume:
+        done = arc.intact_releases(arc.read_markers(spark, root))
+        releases = releases.join(done, ["url", "dataset"], "left_anti")
+    downloads = replace_table(arc.download_releases(releases, root, timeout), root, "downloads")
+    arc.stage_raw_copies(downloads, root, prefix).write.mode("overwrite").format("noop").save()
+    markers = arc.read_markers(spark, root).join(
+        sources.select("url", "dataset").distinct(), ["url", "dataset"], "left_semi"
+    )
+    return load_from_markers(markers, root)
+
+
+def load_from_markers(markers: DataFrame, root: str) -> DataFrame:
+    """Route, parse and load the staged files listed by release markers; returns the new ratings."""
     routes = csvr.route_paths(staged_manifest(markers))
     csvr.require_every_target(routes)
     parsed = parse_all(routes, root)
     replace_table(quarantine_of(parsed), root, "quarantine")
-    replace_table(arc.release_report(sources, responses), root, "release_report")
     tables = replace_tables(
         {"movies": csvr.accepted(parsed["movies"], "movies"), "ratings": csvr.accepted(parsed["ratings"], "ratings")},
         root,

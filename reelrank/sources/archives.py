@@ -445,6 +445,30 @@ def marker_path(root: str, url: str, dataset: str) -> str:
     return f"{root}/{RELEASE_MARKERS}/{key}.json"
 
 
+def _stage_release(base: dict, zf: zipfile.ZipFile | None, problem: str | None, stage_dir: str, root: str) -> list[dict]:
+    """Stage the safe CSV members of one opened release and write its completion marker last."""
+    lines = []
+    if zf is None:
+        lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": problem})
+    else:
+        with zf:
+            for info in csv_members(zf):
+                line = {**base, "member": info.filename, "path": None, "n_bytes": info.file_size,
+                        "sha256": None, "error": None}
+                if is_unsafe_member(info.filename):
+                    line["error"] = "unsafe member name"
+                else:
+                    path = f"{stage_dir}/{info.filename}"
+                    line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
+                    line["path"] = path
+                lines.append(line)
+        if not lines:
+            lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": None})
+    payload = "".join(json.dumps(line) + "\n" for line in lines).encode()
+    atomic_write_chunks(marker_path(root, base["url"], base["dataset"]), [payload])
+    return lines
+
+
 def process_releases(bodies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
     """Raw copy, unzip and staging of each release in one task pass, then a completion marker.
 
@@ -467,42 +491,125 @@ def process_releases(bodies: DataFrame, root: str, prefix: str = "tables") -> Da
         for batch in batches:
             out = []
             for i in range(batch.num_rows):
-                url = batch.column("url")[i].as_py()
-                dataset = batch.column("dataset")[i].as_py()
                 body = batch.column("content")[i].as_py()
                 raw_path = batch.column("raw_path")[i].as_py()
-                stage_dir = batch.column("stage_dir")[i].as_py()
                 raw_bytes, raw_sha = atomic_write_chunks(raw_path, [body])
-                base = {"url": url, "dataset": dataset, "raw_path": raw_path, "raw_bytes": raw_bytes,
-                        "raw_sha256": raw_sha}
-                lines = []
+                base = {"url": batch.column("url")[i].as_py(), "dataset": batch.column("dataset")[i].as_py(),
+                        "raw_path": raw_path, "raw_bytes": raw_bytes, "raw_sha256": raw_sha}
                 zf, problem = open_zip(body)
-                if zf is None:
-                    lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None,
-                                  "error": problem})
-                else:
-                    with zf:
-                        for info in csv_members(zf):
-                            line = {**base, "member": info.filename, "path": None, "n_bytes": info.file_size,
-                                    "sha256": None, "error": None}
-                            if is_unsafe_member(info.filename):
-                                line["error"] = "unsafe member name"
-                            else:
-                                path = f"{stage_dir}/{info.filename}"
-                                line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
-                                line["path"] = path
-                            lines.append(line)
-                    if not lines:
-                        lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None,
-                                      "error": None})
-                payload = "".join(json.dumps(line) + "\n" for line in lines).encode()
-                atomic_write_chunks(marker_path(root, url, dataset), [payload])
-                out.extend(lines)
+                out.extend(_stage_release(base, zf, problem, batch.column("stage_dir")[i].as_py(), root))
             yield _batch(MARKER_SCHEMA, out)
 
     return with_paths.repartition("url", "dataset").mapInArrow(run, MARKER_SCHEMA)
 
 
+_DOWNLOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("raw_path", T.StringType()),
+        T.StructField("raw_bytes", T.LongType()),
+        T.StructField("raw_sha256", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def _download_chunks(resp):
+    while True:
+        chunk = resp.read(CHUNK)
+        if not chunk:
+            return
+        yield chunk
+
+
+def download_releases(releases: DataFrame, root: str, timeout: float = 60.0) -> DataFrame:
+    """Fetch each distinct url once, streaming the body into its raw copy(ies).
+
+    ``releases`` holds ``url, dataset``. The body goes straight from the
+    connection to ``<root>/raw/<dataset>.zip`` (hidden temporary name, then a
+    rename), so its size is not bounded by memory or a binary cell; a url
+    listed under several datasets is copied file-to-file for the others.
+    Returns one row per (url, dataset): status, raw path, size, SHA-256 and
+    the failure, if any (non-200 answers and empty bodies write no copy).
+    """
+    ship_package(releases.sparkSession)
+    per_url = releases.select("url", "dataset").distinct().groupBy("url").agg(
+        F.sort_array(F.collect_set("dataset")).alias("datasets")
+    )
+
+    def run(batches):
+        import urllib.error
+        import urllib.request
+
+        for batch in batches:
+            rows = []
+            for url, datasets in zip(batch.column("url").to_pylist(), batch.column("datasets").to_pylist()):
+                paths = [f"{root}/raw/{d}.zip" for d in datasets]
+                status, size, digest, error = None, None, None, None
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as resp:
+                        status = getattr(resp, "status", None) or 200
+                        size, digest = atomic_write_chunks(paths[0], _download_chunks(resp))
+                except urllib.error.HTTPError as exc:
+                    status, error = exc.code, f"http status {exc.code}"
+                except (urllib.error.URLError, OSError, ValueError) as exc:
+                    error = f"no answer: {exc}"
+                if error is None and not size:
+                    error = "empty body"
+                for d, path in zip(datasets, paths):
+                    if error is None and path != paths[0]:
+                        fs, src = filesystem(paths[0])
+                        atomic_write_chunks(path, _file_chunks(fs, src))
+                    rows.append({"url": url, "dataset": d, "status": status,
+                                 "raw_path": path if error is None else None,
+                                 "raw_bytes": size if error is None else None,
+                                 "raw_sha256": digest if error is None else None, "error": error})
+            yield _batch(_DOWNLOAD_SCHEMA, rows)
+
+    return per_url.repartition("url").mapInArrow(run, _DOWNLOAD_SCHEMA)
+
+
+def _file_chunks(fs, path):
+    with fs.open_input_stream(path, compression=None) as src:
+        while True:
+            chunk = src.read(CHUNK)
+            if not chunk:
+                return
+            yield chunk
+
+
+def stage_raw_copies(copies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
+    """Unzip and stage releases from their raw copies (``url, dataset, raw_path, raw_bytes, raw_sha256``).
+
+    The zip is read with random access from the stored copy, so only the
+    member being written is in memory. Writes the same markers as
+    :func:`process_releases`.
+    """
+    ship_package(copies.sparkSession)
+    good = copies.where(F.col("raw_path").isNotNull()).select(
+        "url", "dataset", "raw_path", "raw_bytes", "raw_sha256",
+        stage_dir_path(root, prefix, "dataset").alias("stage_dir"),
+    )
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                base = {k: row[k] for k in ("url", "dataset", "raw_path", "raw_bytes", "raw_sha256")}
+                fs, path = filesystem(row["raw_path"])
+                with fs.open_input_file(path) as handle:
+                    try:
+                        zf, problem = zipfile.ZipFile(handle), None
+                    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError) as exc:
+                        zf, problem = None, f"not a complete zip: {exc}"
+                    out.extend(_stage_release(base, zf, problem, row["stage_dir"], root))
+            yield _batch(MARKER_SCHEMA, out)
+
+    return good.repartition("url", "dataset").mapInArrow(run, MARKER_SCHEMA)
+
+
 def read_markers(spark, root: str) -> DataFrame:
     """Lines of every completion marker under ``root`` (empty when none was written)."""
     fs, path = filesystem(f"{root}/{RELEASE_MARKERS}")

@@ -167,3 +167,31 @@ def test_resume_skips_finished_releases_and_matches_clean_run(spark, shards, tmp
     loaded = ingest.ingest(sources, responses, root, resume=True)
     assert marker.stat().st_mtime_ns == before
     assert loaded.count() == len(ratings)
+
+
+def test_ingest_from_file_urls_matches_table_served_ingest(spark, shards, tmp_path):
+    sources, responses, _, ratings = shards
+    served = tmp_path / "served"
+    served.mkdir()
+    url_of = {}
+    for url, status, body in responses.collect():
+        if status == 200:
+            target = served / url.rsplit("/", 1)[1]
+            target.write_bytes(body)
+            url_of[url] = target.as_uri()
+        else:
+            url_of[url] = (served / "absent.zip").as_uri()
+    local = spark.createDataFrame(
+        [(url_of.get(r.url, (served / "absent.zip").as_uri()), r.dataset) for r in sources.collect()],
+        "url string, dataset string",
+    )
+    root = str(tmp_path / "out")
+    loaded = ingest.ingest_from_urls(local, root)
+    got = sorted((r.userId, r.movieId, repr(r.rating), r.timestamp) for r in loaded.collect())
+    assert got == sorted((r.userId, r.movieId, repr(r.rating), r.timestamp) for r in ratings)
+    downloads = {r.dataset: r for r in read_table(spark, root, "downloads").collect()}
+    assert downloads["shard-0"].error is None and downloads["shard-5"].error
+    assert (Path(root) / "raw" / "shard-1.zip").read_bytes() == (served / "shard-1.zip").read_bytes()
+    # A rerun with resume fetches nothing new and loads the same rows.
+    again = ingest.ingest_from_urls(local, root, resume=True)
+    assert sorted((r.userId, r.movieId, repr(r.rating), r.timestamp) for r in again.collect()) == got
