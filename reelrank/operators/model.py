@@ -3,7 +3,7 @@
 Training uses MLlib's ALS, which needs 32-bit ids; :func:`dense_index` maps
 64-bit ids (including ones above 2**40) to dense indices and back.
 
-The penalty of the source model is a plain L2 term on every factor, while
+The model's penalty is a plain L2 term on every factor vector, while
 MLlib multiplies each factor's penalty by its number of ratings. The counts
 of :func:`reelrank.operators.quality.penalty_counts` rescale one into the
 other.

@@ -9,7 +9,7 @@ The pipeline, for every distinct (url, dataset) of the manifest:
 3. unzip and stage every safe '*.csv' member to
    ``<root>/<prefix>/<dataset>/<member>``, then mark the release finished;
 4. route staged files to ``movies`` and ``ratings`` by path substring and
-   parse them under the source's CSV rules, rejects going to quarantine;
+   parse them under the release files' CSV rules, rejects going to quarantine;
 5. replace both tables together, only when every step succeeded.
 
 Steps 2-3 run fused in one task pass per release and pass only paths

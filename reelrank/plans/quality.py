@@ -95,7 +95,7 @@ FROM ratings WHERE isfinite(rating)
 
 
 def penalty_counts(spark: SparkSession, tables_dir: str, l2_reg: float = 9.83) -> DataFrame:
-    """The counts that rescale the source's L2 penalty into MLlib's per-rating penalty."""
+    """The counts that rescale a plain L2 penalty weight into MLlib's per-rating penalty."""
     return quality.penalty_counts(read_input(spark, tables_dir, "ratings"), l2_reg)
 
 

@@ -409,7 +409,7 @@ SELECT userId, movieId, rating FROM ratings
 
 
 def training_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training input as the source states it: every rating row without its timestamp."""
+    """The training input: every rating row (any value, repeats kept) without its timestamp."""
     (ratings,) = _inputs(spark, tables_dir, "ratings")
     return ratings.select("userId", "movieId", "rating")
 
