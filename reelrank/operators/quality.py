@@ -115,9 +115,10 @@ def approx_user_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``EXACT_BELOW``) are recounted exactly, which makes counts under 100
     exact; the recount reads only the rows of those movies.
     """
+    # One row per movie plus one overall: small enough to store once and read twice.
     estimates = ratings.rollup("movieId").agg(
         F.approx_count_distinct("userId", rsd).alias("approx"), F.grouping_id().alias("level")
-    )
+    ).checkpoint()
     small = estimates.where((F.col("level") == 0) & (F.col("approx") < 2 * EXACT_BELOW)).select("movieId")
     exact = (
         ratings.join(small, "movieId", "left_semi")

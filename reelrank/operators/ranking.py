@@ -15,17 +15,24 @@ from ..functions.columns import nested_item
 
 
 SAMPLE_ROWS_PER_USER = 64
+# Below this many rating rows the distinct shuffle is cheap and sampling would only add latency.
+SAMPLE_MIN_ROWS = 10_000_000
 
 
-def cohort_bound(ratings: DataFrame, n_users: int, user_col: str = "userId", seed: int = 17) -> int | None:
+def cohort_bound(
+    ratings: DataFrame, n_users: int, user_col: str = "userId", seed: int = 17, min_rows: int = SAMPLE_MIN_ROWS
+) -> int | None:
     """An id at or above the ``n_users``-th smallest distinct user id, from a row sample; None if unknown.
 
     The sample's ids are a subset of all ids, so its ``n_users``-th smallest
     distinct id is never below the true one: filtering ratings to ids up to
-    it keeps every user of the exact cohort. Small tables are not sampled.
+    it keeps every user of the exact cohort. Tables under ``min_rows`` rows
+    are not sampled.
     """
     total = ratings.count()
-    fraction = SAMPLE_ROWS_PER_USER * n_users / max(total, 1)
+    if total < min_rows:
+        return None
+    fraction = SAMPLE_ROWS_PER_USER * n_users / total
     while fraction < 0.5:
         ids = (
             ratings.select(user_col).sample(fraction=fraction, seed=seed).distinct()

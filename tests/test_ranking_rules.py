@@ -45,8 +45,9 @@ def test_sampled_bound_keeps_the_exact_cohort(spark):
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise((F.col("id") * 7919) % 3000).alias("userId"),
         (F.col("id") % 97).alias("movieId"),
     )
-    bound = ranking.cohort_bound(ratings, 100)
+    bound = ranking.cohort_bound(ratings, 100, min_rows=0)
     assert bound is not None
     exact = [r.userId for r in ratings.select("userId").distinct().orderBy("userId").limit(100).collect()]
     assert bound >= exact[-1]
+    assert [r.userId for r in ratings.select("userId").where(f"userId <= {bound}").distinct().orderBy("userId").limit(100).collect()] == exact
     assert [r.userId for r in ranking.select_cohort(ratings, 100).collect()] == exact
