@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import is_finite
+from ..schemas import FACTORS
 from ..session import ship_package
 from ..sources.tables import read_table, replace_table
 from .quality import penalty_counts
@@ -134,7 +135,7 @@ def train_factors(
     movie_f = model.itemFactors.join(movies, model.itemFactors.id == movies.idx).select(
         F.lit("movie").alias("kind"), movies.id.alias("id"), model.itemFactors.features.alias("features")
     )
-    return user_f.unionByName(movie_f), reg_param
+    return user_f.unionByName(movie_f).to(FACTORS), reg_param
 
 
 def factors_table(user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def factors_table(user_factors: DataFrame, movie_factors: DataFrame) -> DataFram
     movies = movie_factors.select(
         F.lit("movie").alias("kind"), F.col("movieId").alias("id"), F.col("features").cast("array<float>")
     )
-    return users.unionByName(movies)
+    return users.unionByName(movies).to(FACTORS)
 
 
 def side(factors: DataFrame, kind: str, id_name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nested_item
+from ..schemas import NESTED_RECOMMENDATIONS
 
 
 SAMPLE_ROWS_PER_USER = 64
@@ -96,7 +97,7 @@ def nest_ranked(ranked: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct(F.col("pos"), nested_item()))),
             lambda e: e["item"],
         ).alias("recommendation")
-    )
+    ).to(NESTED_RECOMMENDATIONS)
 
 
 def nested_top_k(scores: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:

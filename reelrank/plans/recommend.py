@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ranking, scoring
+from ..schemas import SCORES
 from ..session import work_dir
 from ..sources.tables import read_input, replace_table
 
@@ -56,9 +57,7 @@ def cohort_factors(ratings: DataFrame, user_factors: DataFrame, n_users: int = D
 def score_cohort(ratings: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, n_users: int) -> DataFrame:
     """Every (cohort user, model movie) score; the cohort bounds the row count to n_users x movies."""
     scores = scoring.all_scores(cohort_factors(ratings, user_factors, n_users), movie_factors, "userId", "movieId")
-    return scores.select(
-        F.col("qid").alias("userId"), F.col("cid").alias("movieId"), F.col("score").alias("predicted_rating")
-    )
+    return _as_scores(scores).to(SCORES)
 
 
 COHORT_SCORES_SQL = """

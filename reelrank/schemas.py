@@ -51,14 +51,3 @@ FACTORS = T.StructType(
         T.StructField("features", T.ArrayType(T.FloatType())),
     ]
 )
-
-# Names of the input tables, each stored as <folder>/<name>.parquet.
-TABLE_NAMES = (
-    "movies",
-    "ratings",
-    "movie_factors",
-    "user_factors",
-    "rating_updates",
-    "sources",
-    "archives",
-)
