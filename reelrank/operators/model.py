@@ -17,8 +17,10 @@ over that key's ratings. It is the half-step of alternating least squares,
 used to fold new users into a stored model and to warm-start retraining from
 published factors. The sums are built in two steps so that no key, however
 many ratings it has, is gathered into one task: each task first reduces its
-own rows to one partial (A, b, n) per key, then partials are shuffled by key
-(at most one per input partition) and summed before the solve.
+own rows to one partial per key - the summed (A, b) when the key has at
+least ``rank`` rows there, else the rows themselves, whichever is smaller -
+then partials are shuffled by key (at most one per input batch) and summed
+before the solve.
 """
 
 from __future__ import annotations
@@ -183,6 +185,8 @@ _PARTIAL_SCHEMA = T.StructType(
         T.StructField("key", T.LongType()),
         T.StructField("a", T.ArrayType(T.DoubleType())),
         T.StructField("b", T.ArrayType(T.DoubleType())),
+        T.StructField("q", T.ArrayType(T.DoubleType())),
+        T.StructField("r", T.ArrayType(T.DoubleType())),
         T.StructField("n", T.LongType()),
     ]
 )
@@ -204,7 +208,30 @@ def _segments(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, sorted_keys[starts] if len(keys) else sorted_keys, starts
 
 
+def _list_column(m: np.ndarray) -> pa.Array:
+    n, width = m.shape
+    offsets = np.arange(0, (n + 1) * width, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(m.reshape(-1), pa.float64()))
+
+
+def _ragged_column(parts: list[np.ndarray | None]) -> pa.Array:
+    """A list<double> column from per-row arrays, null where the row has none."""
+    lengths = np.array([0 if p is None else len(p) for p in parts], dtype=np.int64)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    present = [p for p in parts if p is not None]
+    values = np.concatenate(present) if present else np.zeros(0)
+    mask = pa.array([p is None for p in parts], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float64()), mask=mask)
+
+
 def _partial_sums(rank: int):
+    """Per task, reduce each key's rows to what its normal equations need.
+
+    A key with at least ``rank`` rows in the batch sends its summed
+    (A = sum q q^T, b = sum r q); a key with fewer sends the rows themselves,
+    which is smaller than a rank x rank matrix.
+    """
+
     def run(batches):
         for batch in batches:
             if batch.num_rows == 0:
@@ -216,17 +243,26 @@ def _partial_sums(rank: int):
             order, uniq, starts = _segments(keys)
             q, r = q[order], r[order]
             ends = np.append(starts[1:], len(keys))
-            a_out = np.empty((len(uniq), rank * rank))
-            b_out = np.empty((len(uniq), rank))
-            for i, (s, e) in enumerate(zip(starts, ends)):
+            a_parts, b_parts, q_parts, r_parts = [], [], [], []
+            for s, e in zip(starts, ends):
                 qs = q[s:e]
-                a_out[i] = (qs.T @ qs).reshape(-1)
-                b_out[i] = qs.T @ r[s:e]
+                if e - s >= rank:
+                    a_parts.append((qs.T @ qs).reshape(-1))
+                    b_parts.append(qs.T @ r[s:e])
+                    q_parts.append(None)
+                    r_parts.append(None)
+                else:
+                    a_parts.append(None)
+                    b_parts.append(None)
+                    q_parts.append(qs.reshape(-1))
+                    r_parts.append(r[s:e])
             yield pa.RecordBatch.from_pydict(
                 {
                     "key": pa.array(uniq, pa.int64()),
-                    "a": _list_column(a_out),
-                    "b": _list_column(b_out),
+                    "a": _ragged_column(a_parts),
+                    "b": _ragged_column(b_parts),
+                    "q": _ragged_column(q_parts),
+                    "r": _ragged_column(r_parts),
                     "n": pa.array(ends - starts, pa.int64()),
                 }
             )
@@ -234,10 +270,25 @@ def _partial_sums(rank: int):
     return run
 
 
-def _list_column(m: np.ndarray) -> pa.Array:
-    n, width = m.shape
-    offsets = np.arange(0, (n + 1) * width, width, dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(m.reshape(-1), pa.float64()))
+def _sums_of(batch: pa.RecordBatch, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, A (rows x rank*rank), b (rows x rank) and counts of a batch of partials."""
+    keys = batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
+    n = batch.column("n").to_numpy(zero_copy_only=False).astype(np.int64)
+    a = np.zeros((len(keys), rank * rank))
+    b = np.zeros((len(keys), rank))
+    a_col, b_col = batch.column("a"), batch.column("b")
+    summed = np.asarray(a_col.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    if summed.any():
+        a[summed] = a_col.filter(pa.array(summed)).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank * rank)
+        b[summed] = b_col.filter(pa.array(summed)).flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+    if not summed.all():
+        q_col, r_col = batch.column("q"), batch.column("r")
+        for i in np.flatnonzero(~summed):
+            qs = q_col[i].values.to_numpy(zero_copy_only=False).reshape(-1, rank)
+            rs = r_col[i].values.to_numpy(zero_copy_only=False)
+            a[i] = (qs.T @ qs).reshape(-1)
+            b[i] = qs.T @ rs
+    return keys, a, b, n
 
 
 def _solve_sorted(rank: int, reg_param: float):
@@ -256,10 +307,7 @@ def _solve_sorted(rank: int, reg_param: float):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys = batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
-            a = batch.column("a").flatten().to_numpy(zero_copy_only=False).reshape(len(keys), rank * rank)
-            b = batch.column("b").flatten().to_numpy(zero_copy_only=False).reshape(len(keys), rank)
-            n = batch.column("n").to_numpy(zero_copy_only=False).astype(np.int64)
+            keys, a, b, n = _sums_of(batch, rank)
             if carry is not None:
                 keys = np.concatenate([carry[0], keys])
                 a = np.concatenate([carry[1], a])
