@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import is_finite
 from ..schemas import FACTORS
-from ..session import ship_package
+from ..session import checkpoint_root, ship_package
 from ..sources.tables import read_table, replace_table
 from .quality import penalty_counts
 
@@ -87,6 +87,19 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_finite("rating")).select("userId", "movieId", "rating")
 
 
+def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
+    """Repeatable small starting factors: each number comes from a hash of (seed, id, position)."""
+    scale = 1.0 / float(np.sqrt(rank))
+    return ids.select(id_col).distinct().select(
+        id_col,
+        F.transform(
+            F.sequence(F.lit(0), F.lit(rank - 1)),
+            lambda i: (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), i), F.lit(2**20)) / F.lit(float(2**20)))
+            * F.lit(scale),
+        ).alias("features"),
+    )
+
+
 def train_factors(
     ratings: DataFrame,
     rank: int = 34,
@@ -95,20 +108,34 @@ def train_factors(
     max_iter: int = 10,
     seed: int = 42,
     blocks: int | None = None,
+    solver: str = "mllib",
 ) -> tuple[DataFrame, float]:
     """Fit explicit-feedback ALS to every finite rating (repeats counted).
 
     Returns the factors as ``kind, id, features ARRAY<FLOAT>`` with original
     64-bit ids, and the ``regParam`` used (``reg_param`` when given, else the
     rescaled ``l2_reg``).
+
+    ``solver="mllib"`` runs MLlib's ALS on dense 32-bit indices; it keeps all
+    ratings of one user in one block, so an account holding a large share of
+    all rows becomes one long task per iteration. ``solver="alternating"``
+    runs the same objective with :func:`alternate` (per-task partial sums,
+    64-bit ids used directly), which spreads such an account over every task
+    at the cost of moving rating rows in each half-step.
     """
     spark = ratings.sparkSession
     train = finite_ratings(ratings)
     counts = penalty_counts(train, l2_reg).first()
-    if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
-        raise ValueError("more distinct ids than a 32-bit index can hold")
     if reg_param is None:
         reg_param = float(counts["reg_param"])
+    if solver == "alternating":
+        start = initial_factors(train, "movieId", rank, seed)
+        users_f, movies_f = alternate(train, start, reg_param, max_iter)
+        return factors_table(users_f, movies_f), reg_param
+    if solver != "mllib":
+        raise ValueError(f"unknown solver {solver!r}")
+    if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
+        raise ValueError("more distinct ids than a 32-bit index can hold")
     users = dense_index(train, "userId")
     movies = dense_index(train, "movieId")
     indexed = (
@@ -365,23 +392,24 @@ def solve_factors(
 
 def alternate(
     ratings: DataFrame,
-    user_factors: DataFrame,
     movie_factors: DataFrame,
     reg_param: float,
     iterations: int = 5,
     checkpoint: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Alternating least squares warm-started from given factors.
+    """Alternating least squares started from given movie factors.
 
     Each iteration solves users with movies fixed, then movies with users
     fixed, on every finite rating. Lineage is cut after every half-step with
     ``checkpoint()`` (the session's shared checkpoint folder) so a lost
     executor recomputes one step, not the whole chain.
     """
+    if checkpoint:
+        checkpoint_root(ratings.sparkSession)
     rows = finite_ratings(ratings)
     movies = movie_factors.select("movieId", "features")
-    users = user_factors.select("userId", "features")
-    for _ in range(iterations):
+    users = None
+    for _ in range(max(1, iterations)):
         users = solve_factors(rows, "userId", "movieId", movies, reg_param).select("userId", "features")
         if checkpoint:
             users = users.checkpoint()

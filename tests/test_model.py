@@ -95,3 +95,27 @@ def test_publish_round_trip(spark, sf001, tmp_path):
 def test_holdout_beats_the_mean(spark, sf001):
     row = M.evaluate_holdout_rmse(spark, sf001).first()
     assert row.n_test > 0 and row.rmse < row.baseline_rmse
+
+
+def test_alternating_solver_meets_the_training_law(spark, sf001, tmp_path):
+    stored = M.train_recommender(spark, sf001, root=str(tmp_path), solver="alternating")
+    users = model.side(stored, "user", "userId")
+    movies = model.side(stored, "movie", "movieId")
+    ratings = model.finite_ratings(spark.read.parquet(f"{sf001}/ratings.parquet"))
+    stats = model.predict(ratings, users, movies).agg(
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
+        F.stddev_pop("rating").alias("sd"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert stats["n"] == ratings.count() and stats["rmse"] < stats["sd"]
+
+
+def test_retrain_covers_every_rated_and_published_id(spark, sf001, tmp_path):
+    rows = M.retrain_with_updates(spark, sf001, iterations=2, root=str(tmp_path)).collect()
+    con = duck_views(sf001)
+    users = {r.id for r in rows if r.kind == "user"}
+    movies = {r.id for r in rows if r.kind == "movie"}
+    published_users = {u for (u,) in con.execute("SELECT userId FROM user_factors").fetchall()}
+    published_movies = {m for (m,) in con.execute("SELECT movieId FROM movie_factors").fetchall()}
+    assert published_users <= users and published_movies <= movies
+    assert all(len(r.features) == 34 and all(x == x for x in r.features) for r in rows)
