@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from ..operators import model, ranking, updates
 from ..plans.recommend import top_k_for_users
+from ..schemas import NESTED_RECOMMENDATIONS
 from ..sources import csv_records as csvr
 from ..sources.tables import current_version_path, filesystem, new_version_name, read_table, replace_table
 
@@ -332,7 +333,13 @@ def refresh_batch(
     reg_param: float,
     k: int = 5,
 ) -> None:
-    """Merge a batch of changes, refold its users' factors and replace their top-k lists."""
+    """Merge a batch of changes, refold its users' factors and write their new top-k lists.
+
+    Only the batch's users are written, to a folder named by the batch id
+    (overwritten on replay): a new list, or a null list when the user has no
+    usable rating left. :func:`live_recommendations` reads the latest entry
+    per user, so the work per batch follows the batch, not the table.
+    """
     spark = batch.sparkSession
     users = batch.select("userId").distinct()
     merge_batch(batch, batch_id, root)
@@ -341,10 +348,17 @@ def refresh_batch(
         "userId", F.col("features").cast("array<float>")
     )
     fresh = ranking.nest_ranked(top_k_for_users(factors, movie_factors, movies, k))
-    if _exists(f"{root}/{RECOMMENDATIONS}"):
-        old = read_table(spark, root, RECOMMENDATIONS).join(users, "userId", "left_anti")
-        fresh = old.unionByName(fresh)
-    replace_table(fresh, root, RECOMMENDATIONS)
+    entries = users.join(fresh, "userId", "left").withColumn("batch", F.lit(batch_id).cast("long"))
+    entries.write.mode("overwrite").parquet(f"{root}/{RECOMMENDATIONS}/batch={batch_id}")
+
+
+def live_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's list from the latest batch that refreshed them; users whose latest entry is empty drop out."""
+    if not _exists(f"{root}/{RECOMMENDATIONS}"):
+        return spark.createDataFrame([], NESTED_RECOMMENDATIONS)
+    entries = spark.read.parquet(f"{root}/{RECOMMENDATIONS}")
+    latest = entries.groupBy("userId").agg(F.max_by("recommendation", "batch").alias("recommendation"))
+    return latest.where(F.col("recommendation").isNotNull()).to(NESTED_RECOMMENDATIONS)
 
 
 def stream_refresh_recommendations(
@@ -362,7 +376,7 @@ def stream_refresh_recommendations(
 
     Per batch: merge the changes into the ratings, solve the changed users'
     factors against the fixed movie factors, rank their catalogue titles and
-    replace their lists. Users whose ratings all disappear keep no list.
+    write their lists. Users whose ratings all disappear keep no list.
     """
     init_rating_state(ratings, root)
     changes = first_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
@@ -370,6 +384,4 @@ def stream_refresh_recommendations(
         lambda batch, batch_id: refresh_batch(batch, batch_id, root, movie_factors, movies, reg_param)
     )
     _run(builder, checkpoint)
-    if not _exists(f"{root}/{RECOMMENDATIONS}"):
-        return spark.createDataFrame([], "userId bigint, recommendation array<struct<title:string,genres:array<string>,predicted_rating:double>>")
-    return read_table(spark, root, RECOMMENDATIONS)
+    return live_recommendations(spark, root)

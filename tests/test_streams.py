@@ -90,3 +90,32 @@ def test_refresh_gives_lists_to_changed_users(spark, sf001):
     for r in lists:
         scores = [e.predicted_rating for e in r.recommendation]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_refresh_equals_one_batch_refold(spark, sf001, feed_files, tmp_path):
+    from reelrank.operators import model, ranking, updates
+    from reelrank.plans.recommend import top_k_for_users
+
+    landing = tmp_path / "landing"
+    root, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    movie_factors = spark.read.parquet(f"{sf001}/movie_factors.parquet")
+    movies = spark.read.parquet(f"{sf001}/movies.parquet")
+    _release(feed_files, [1, 2], landing)
+    feeds.stream_refresh_recommendations(spark, str(landing), ratings, movie_factors, movies, root, checkpoint,
+                                         max_files_per_trigger=1)
+    _release(feed_files, [3, 4, 5, 6], landing)
+    live = feeds.stream_refresh_recommendations(spark, str(landing), ratings, movie_factors, movies, root,
+                                                checkpoint, max_files_per_trigger=2)
+    feed = spark.read.parquet(f"{sf001}/rating_updates.parquet")
+    merged = updates.upsert_rating_updates(ratings, feed)
+    rows = model.finite_ratings(merged.join(feed.select("userId").distinct(), "userId", "left_semi"))
+    factors = model.solve_factors(rows, "userId", "movieId", movie_factors, 0.284).select(
+        "userId", F.col("features").cast("array<float>")
+    )
+    expected = ranking.nest_ranked(top_k_for_users(factors, movie_factors, movies, 5))
+
+    def lists(df):
+        return {r.userId: [(e.title, round(e.predicted_rating, 9)) for e in r.recommendation] for r in df.collect()}
+
+    assert lists(live) == lists(expected)
