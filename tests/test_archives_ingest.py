@@ -195,3 +195,19 @@ def test_ingest_from_file_urls_matches_table_served_ingest(spark, shards, tmp_pa
     # A rerun with resume fetches nothing new and loads the same rows.
     again = ingest.ingest_from_urls(local, root, resume=True)
     assert sorted((r.userId, r.movieId, repr(r.rating), r.timestamp) for r in again.collect()) == got
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_release_report_on_the_tables(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    report = ingest.validate_archives(spark, tables_dir).collect()
+    sources = spark.read.parquet(f"{tables_dir}/sources.parquet")
+    assert len(report) == sources.select("url", "dataset").distinct().count()
+    assert sum(r.listed for r in report) == sources.count()
+    for r in report:
+        assert r.outcome in {"unreachable", "http_error", "empty", "not_zip", "no_ratings", "ok"}
+        assert (r.n_csv is None) == (r.outcome in {"unreachable", "http_error", "empty", "not_zip"})
+    members = ingest.list_archive_members(spark, tables_dir).collect()
+    for r in report:
+        if r.n_csv is not None:
+            assert r.n_csv == sum(1 for m in members if m.url == r.url and m.member is not None)

@@ -37,3 +37,13 @@ def test_replacing_two_tables_is_all_or_nothing(spark, tmp_path):
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), "nothing")
+
+
+def test_catalog_entry_follows_the_current_version(spark, tmp_path):
+    root = str(tmp_path)
+    replace_table(spark.range(3), root, "scores", database="films")
+    assert spark.table("films.scores").count() == 3
+    replace_table(spark.range(5), root, "scores", database="films")
+    assert spark.table("films.scores").count() == 5
+    replace_table(spark.range(2).withColumn("x", F.lit("changed")), root, "scores", database="films")
+    assert spark.table("films.scores").columns == ["id", "x"] and spark.table("films.scores").count() == 2
