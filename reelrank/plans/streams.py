@@ -12,6 +12,7 @@ continues from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_dir
 from ..sources.tables import input_path, read_input
@@ -76,3 +77,32 @@ def stream_refresh_recommendations(spark: SparkSession, tables_dir: str, root: s
         f"{root}/tables",
         f"{root}/checkpoint",
     )
+
+
+LATE_UPDATES_BY_HOUR_SQL = """
+SELECT to_timestamp(floor(epoch(rated_at) / 3600) * 3600) AS hour_start,
+       count(*) AS n_late_deliveries, count(DISTINCT update_id) AS n_updates,
+       CAST(max(epoch_us(received_at) - epoch_us(rated_at)) / 1000000 AS BIGINT) AS max_delay_seconds
+FROM rating_updates
+WHERE epoch_us(received_at) - epoch_us(rated_at) > 7200000000
+GROUP BY to_timestamp(floor(epoch(rated_at) / 3600) * 3600)
+"""
+
+
+def late_updates_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of rating changes more than two hours late, per UTC event hour.
+
+    The batch form of the hourly stream's side report: how many deliveries
+    (and distinct changes) the stream leaves out, and the longest delay.
+    """
+    updates = read_input(spark, tables_dir, "rating_updates")
+    delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
+    return (
+        updates.where(delay > F.lit(feeds.ON_TIME_MICROS))
+        .groupBy(feeds.utc_hour("rated_at").alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_late_deliveries"),
+            F.countDistinct("update_id").alias("n_updates"),
+            (F.max(delay) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+        )
+    )

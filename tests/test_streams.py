@@ -119,3 +119,11 @@ def test_refresh_equals_one_batch_refold(spark, sf001, feed_files, tmp_path):
         return {r.userId: [(e.title, round(e.predicted_rating, 9)) for e in r.recommendation] for r in df.collect()}
 
     assert lists(live) == lists(expected)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_late_report_matches_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert spark_rows(S.late_updates_by_hour(spark, tables_dir)) == duck_rows(
+        duck_views(tables_dir), S.LATE_UPDATES_BY_HOUR_SQL
+    )
