@@ -100,6 +100,13 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
     )
 
 
+def heaviest_user_share(ratings: DataFrame) -> float:
+    """The largest fraction of rating rows that belongs to a single user (partially aggregated)."""
+    per_user = ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    row = per_user.agg(F.max("n").alias("top"), F.sum("n").alias("all")).first()
+    return float(row["top"] or 0) / float(row["all"] or 1)
+
+
 def train_factors(
     ratings: DataFrame,
     rank: int = 34,
@@ -108,7 +115,7 @@ def train_factors(
     max_iter: int = 10,
     seed: int = 42,
     blocks: int | None = None,
-    solver: str = "mllib",
+    solver: str = "auto",
 ) -> tuple[DataFrame, float]:
     """Fit explicit-feedback ALS to every finite rating (repeats counted).
 
@@ -121,13 +128,18 @@ def train_factors(
     all rows becomes one long task per iteration. ``solver="alternating"``
     runs the same objective with :func:`alternate` (per-task partial sums,
     64-bit ids used directly), which spreads such an account over every task
-    at the cost of moving rating rows in each half-step.
+    at the cost of moving rating rows in each half-step. ``solver="auto"``
+    measures the largest user's share of the rows and takes the alternating
+    solver when that share exceeds two blocks' worth of work.
     """
     spark = ratings.sparkSession
     train = finite_ratings(ratings)
     counts = penalty_counts(train, l2_reg).first()
     if reg_param is None:
         reg_param = float(counts["reg_param"])
+    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    if solver == "auto":
+        solver = "alternating" if heaviest_user_share(train) > 2.0 / n_blocks else "mllib"
     if solver == "alternating":
         start = initial_factors(train, "movieId", rank, seed)
         users_f, movies_f = alternate(train, start, reg_param, max_iter)
@@ -143,8 +155,7 @@ def train_factors(
         .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
         .select("uidx", "midx", "rating")
     )
-    # One block per core: more blocks add shuffle work per iteration without adding parallelism.
-    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    # One block per core (n_blocks above): more blocks add shuffle work per iteration without adding parallelism.
     als = ALS(
         rank=rank,
         maxIter=max_iter,

@@ -119,3 +119,12 @@ def test_retrain_covers_every_rated_and_published_id(spark, sf001, tmp_path):
     published_movies = {m for (m,) in con.execute("SELECT movieId FROM movie_factors").fetchall()}
     assert published_users <= users and published_movies <= movies
     assert all(len(r.features) == 34 and all(x == x for x in r.features) for r in rows)
+
+
+def test_auto_solver_follows_the_heaviest_user(spark):
+    # Made-up ratings: one account holds half of all rows.
+    rows = [(0, m % 40, float(1 + m % 5), m) for m in range(400)] + [(u, u % 40, 3.0, u) for u in range(1, 401)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    assert abs(model.heaviest_user_share(ratings) - 0.5) < 1e-12
+    factors, _ = model.train_factors(ratings, rank=4, max_iter=3, blocks=8)
+    assert factors.where("kind = 'user'").count() == 401
