@@ -376,6 +376,7 @@ def solve_factors(
     other_factors: DataFrame,
     reg_param: float,
     rank: int | None = None,
+    broadcast_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """Least-squares factors of each ``key_col`` with the ``other_col`` side held fixed.
 
@@ -384,13 +385,22 @@ def solve_factors(
     other id has no factors are not usable and are ignored. Returns
     ``key_col, features ARRAY<DOUBLE>, n_rows``; keys without usable rows
     are absent.
+
+    The fixed side is broadcast when its counted size is under
+    ``broadcast_bytes`` (the catalogue side always is in practice), so the
+    rating rows are not shuffled to meet it; otherwise both sides are
+    shuffled by the fixed side's id.
     """
     spark = rows.sparkSession
     ship_package(spark)
+    fixed = other_factors.select(F.col(other_col), F.col("features"))
     if rank is None:
-        rank = int(other_factors.agg(F.max(F.size("features"))).first()[0] or 0)
+        first = fixed.select(F.size("features").alias("r")).first()
+        rank = int(first["r"]) if first else 0
+    if fixed.count() * (8 * rank + 48) <= broadcast_bytes:
+        fixed = F.broadcast(fixed)
     usable = rows.select(F.col(key_col).alias("key"), F.col(other_col), F.col("rating").cast("double")).join(
-        other_factors.select(F.col(other_col), F.col("features")), other_col
+        fixed, other_col
     )
     partials = usable.select("key", "rating", "features").mapInArrow(_partial_sums(rank), _PARTIAL_SCHEMA)
     solved = (
