@@ -35,12 +35,13 @@ def cohort_bound(
         return None
     fraction = SAMPLE_ROWS_PER_USER * n_users / total
     while fraction < 0.5:
-        ids = (
+        lowest = (
             ratings.select(user_col).sample(fraction=fraction, seed=seed).distinct()
-            .orderBy(user_col).limit(n_users).collect()
+            .orderBy(user_col).limit(n_users)
         )
-        if len(ids) == n_users:
-            return ids[-1][0]
+        row = lowest.agg(F.count(F.lit(1)).alias("n"), F.max(user_col).alias("bound")).first()
+        if row["n"] == n_users:
+            return row["bound"]
         fraction *= 8
     return None
 
