@@ -36,7 +36,7 @@ from ..functions.columns import is_finite
 from ..schemas import FACTORS
 from ..session import checkpoint_root, ship_package
 from ..sources.tables import read_table, replace_table
-from .quality import penalty_counts
+from .quality import rescaled_penalty
 
 INT32_LIMIT = 2**31 - 1
 
@@ -134,9 +134,17 @@ def train_factors(
     """
     spark = ratings.sparkSession
     train = finite_ratings(ratings)
-    counts = penalty_counts(train, l2_reg).first()
+    counts = train.agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.countDistinct("userId").alias("n_users"),
+        F.countDistinct("movieId").alias("n_items"),
+        F.min("userId").alias("min_user"),
+        F.max("userId").alias("max_user"),
+        F.min("movieId").alias("min_movie"),
+        F.max("movieId").alias("max_movie"),
+    ).first()
     if reg_param is None:
-        reg_param = float(counts["reg_param"])
+        reg_param = rescaled_penalty(l2_reg, counts["n_ratings"], counts["n_users"], counts["n_items"])
     n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     if solver == "auto":
         solver = "alternating" if heaviest_user_share(train) > 2.0 / n_blocks else "mllib"
@@ -148,13 +156,25 @@ def train_factors(
         raise ValueError(f"unknown solver {solver!r}")
     if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
         raise ValueError("more distinct ids than a 32-bit index can hold")
-    users = dense_index(train, "userId")
-    movies = dense_index(train, "movieId")
-    indexed = (
-        train.join(users.withColumnRenamed("id", "userId").withColumnRenamed("idx", "uidx"), "userId")
-        .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
-        .select("uidx", "midx", "rating")
+    fits = all(
+        counts[c] is not None and 0 <= counts[c] <= INT32_LIMIT
+        for c in ("min_user", "max_user", "min_movie", "max_movie")
     )
+    if fits:
+        # Every id already is a valid MLlib index: train on the ids themselves, no mapping join.
+        users = train.select(F.col("userId").alias("id"), F.col("userId").cast("int").alias("idx")).distinct()
+        movies = train.select(F.col("movieId").alias("id"), F.col("movieId").cast("int").alias("idx")).distinct()
+        indexed = train.select(
+            F.col("userId").cast("int").alias("uidx"), F.col("movieId").cast("int").alias("midx"), "rating"
+        )
+    else:
+        users = dense_index(train, "userId")
+        movies = dense_index(train, "movieId")
+        indexed = (
+            train.join(users.withColumnRenamed("id", "userId").withColumnRenamed("idx", "uidx"), "userId")
+            .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
+            .select("uidx", "midx", "rating")
+        )
     # One block per core (n_blocks above): more blocks add shuffle work per iteration without adding parallelism.
     als = ALS(
         rank=rank,

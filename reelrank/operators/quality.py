@@ -9,6 +9,8 @@ pre-aggregated rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,6 +142,11 @@ def approx_user_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def rescaled_penalty(l2_reg: float, n_ratings: int, n_users: int, n_items: int) -> float:
+    """``l2_reg * sqrt(n_users * n_items) / n_ratings``, the per-rating penalty for MLlib."""
+    return float(l2_reg) * math.sqrt(float(n_users) * float(n_items)) / float(n_ratings) if n_ratings else 0.0
+
+
 def penalty_counts(ratings: DataFrame, l2_reg: float = 9.83) -> DataFrame:
     """Counts that turn a plain L2 penalty into MLlib's per-rating ``regParam``.
 

@@ -128,3 +128,12 @@ def test_auto_solver_follows_the_heaviest_user(spark):
     assert abs(model.heaviest_user_share(ratings) - 0.5) < 1e-12
     factors, _ = model.train_factors(ratings, rank=4, max_iter=3, blocks=8)
     assert factors.where("kind = 'user'").count() == 401
+
+
+def test_small_ids_train_without_an_index(spark):
+    # Made-up ratings whose ids all fit in 32 bits.
+    rows = [(u, m, float(1 + (u * m) % 5), 0) for u in range(1, 30) for m in range(1, 20) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    factors, _ = model.train_factors(ratings, rank=4, max_iter=5, solver="mllib")
+    ids = {(r.kind, r.id) for r in factors.collect()}
+    assert ids == {("user", u) for u in range(1, 30)} | {("movie", m) for m in range(1, 20)}

@@ -63,3 +63,10 @@ def test_small_tables_are_counted_exactly(spark):
     ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
     got = {r.movieId: r.approx_users for r in approx_user_counts(ratings).collect()}
     assert got == {1: 150, 2: 30, 3: 1, None: 150}
+
+
+def test_rescaled_penalty_equals_the_job(spark, sf001):
+    from reelrank.operators.quality import rescaled_penalty
+
+    row = Q.penalty_counts(spark, sf001).first()
+    assert rescaled_penalty(9.83, row.n_ratings, row.n_users, row.n_items) == row.reg_param
