@@ -137,3 +137,22 @@ def test_small_ids_train_without_an_index(spark):
     factors, _ = model.train_factors(ratings, rank=4, max_iter=5, solver="mllib")
     ids = {(r.kind, r.id) for r in factors.collect()}
     assert ids == {("user", u) for u in range(1, 30)} | {("movie", m) for m in range(1, 20)}
+
+
+def test_fold_in_on_odd_rows_matches_numpy(spark, odd, tmp_path):
+    from collections import defaultdict
+
+    rows = M.fold_in_user_factors(spark, odd, root=str(tmp_path)).collect()
+    con = duck_views(odd)
+    movie_f = {m: np.array(f, dtype=np.float64) for m, f in con.execute("SELECT movieId, features FROM movie_factors").fetchall()}
+    known = {u for (u,) in con.execute("SELECT userId FROM user_factors").fetchall()}
+    per_user = defaultdict(list)
+    for u, m, r in con.execute("SELECT userId, movieId, rating FROM ratings WHERE isfinite(rating)").fetchall():
+        if u not in known and m in movie_f:
+            per_user[u].append((m, r))
+    got = {r.userId: np.array(r.features) for r in rows}
+    assert set(got) == set(per_user)
+    for u, lst in per_user.items():
+        q = np.array([movie_f[m] for m, _ in lst])
+        want = np.linalg.solve(q.T @ q + 0.284 * len(lst) * np.eye(34), q.T @ np.array([r for _, r in lst]))
+        assert np.allclose(got[u], want, atol=1e-9)

@@ -127,3 +127,8 @@ def test_late_report_matches_sql(spark, request, tables):
     assert spark_rows(S.late_updates_by_hour(spark, tables_dir)) == duck_rows(
         duck_views(tables_dir), S.LATE_UPDATES_BY_HOUR_SQL
     )
+
+
+def test_stream_merge_on_odd_tables(spark, odd):
+    assert spark_rows(S.stream_rating_updates(spark, odd)) == duck_rows(duck_views(odd), Q.UPSERT_RATING_UPDATES_SQL)
+    assert spark_rows(S.stream_update_counts_by_hour(spark, odd)) == duck_rows(duck_views(odd), S.STREAM_UPDATE_COUNTS_SQL)
