@@ -39,6 +39,8 @@ from ..sources.tables import read_table, replace_table
 from .quality import rescaled_penalty
 
 INT32_LIMIT = 2**31 - 1
+# Rating tables above this size store their id maps instead of recomputing them.
+STORE_MAPS_ABOVE_ROWS = 50_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -100,9 +102,20 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
     )
 
 
-def heaviest_user_share(ratings: DataFrame) -> float:
-    """The largest fraction of rating rows that belongs to a single user (partially aggregated)."""
-    per_user = ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+SHARE_SAMPLE_ROWS = 1_000_000
+
+
+def heaviest_user_share(ratings: DataFrame, total_rows: int | None = None, seed: int = 7) -> float:
+    """The largest fraction of rating rows that belongs to a single user (partially aggregated).
+
+    Above ``SHARE_SAMPLE_ROWS`` rows it is measured on a row sample of about
+    that size: only a heavy user matters here, and a heavy user's share of a
+    million sampled rows is within a fraction of a percent of its true share.
+    """
+    sample = ratings
+    if total_rows and total_rows > SHARE_SAMPLE_ROWS:
+        sample = ratings.sample(fraction=SHARE_SAMPLE_ROWS / total_rows, seed=seed)
+    per_user = sample.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
     row = per_user.agg(F.max("n").alias("top"), F.sum("n").alias("all")).first()
     return float(row["top"] or 0) / float(row["all"] or 1)
 
@@ -147,7 +160,8 @@ def train_factors(
         reg_param = rescaled_penalty(l2_reg, counts["n_ratings"], counts["n_users"], counts["n_items"])
     n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     if solver == "auto":
-        solver = "alternating" if heaviest_user_share(train) > 2.0 / n_blocks else "mllib"
+        share = heaviest_user_share(train, counts["n_ratings"])
+        solver = "alternating" if share > 2.0 / n_blocks else "mllib"
     if solver == "alternating":
         start = initial_factors(train, "movieId", rank, seed)
         users_f, movies_f = alternate(train, start, reg_param, max_iter)
@@ -170,6 +184,11 @@ def train_factors(
     else:
         users = dense_index(train, "userId")
         movies = dense_index(train, "movieId")
+        if counts["n_ratings"] > STORE_MAPS_ABOVE_ROWS:
+            # Each map is used twice (index the ratings, map factors back): on a large table store it
+            # once rather than recompute it from a second full scan of the ratings.
+            checkpoint_root(spark)
+            users, movies = users.checkpoint(), movies.checkpoint()
         indexed = (
             train.join(users.withColumnRenamed("id", "userId").withColumnRenamed("idx", "uidx"), "userId")
             .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
