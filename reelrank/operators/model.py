@@ -92,14 +92,12 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
 def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
     """Repeatable small starting factors: each number comes from a hash of (seed, id, position)."""
     scale = 1.0 / float(np.sqrt(rank))
-    return ids.select(id_col).distinct().select(
-        id_col,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(rank - 1)),
-            lambda i: (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), i), F.lit(2**20)) / F.lit(float(2**20)))
-            * F.lit(scale),
-        ).alias("features"),
-    )
+    # One plain expression per position (no lambda), so the id column can be re-resolved in self-joins.
+    numbers = [
+        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(k)), F.lit(2**20)) / F.lit(float(2**20)) * F.lit(scale)
+        for k in range(rank)
+    ]
+    return ids.select(id_col).distinct().select(id_col, F.array(*numbers).alias("features"))
 
 
 SHARE_SAMPLE_ROWS = 1_000_000
