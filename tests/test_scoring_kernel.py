@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from reelrank.operators import scoring
 
@@ -111,3 +113,37 @@ def test_top_k_indices_breaks_ties_by_id():
     ids = np.array([50, 40, 30, 20, 10])
     idx = scoring.top_k_indices(s, ids, 2)
     assert ids[idx[0]].tolist() == [20, 30]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    n_q=st.integers(1, 40),
+    n_c=st.integers(1, 60),
+    k=st.integers(1, 8),
+    q_block=st.sampled_from([3, 16, 512]),
+    c_block=st.sampled_from([5, 32, 4096]),
+    broadcast=st.booleans(),
+    seed=st.integers(0, 10_000),
+    exclude_every=st.sampled_from([0, 3]),
+)
+def test_top_k_property(spark, n_q, n_c, k, q_block, c_block, broadcast, seed, exclude_every):
+    rng = np.random.default_rng(seed)
+    # Made-up factors on a coarse grid, so ties are common.
+    q = rng.integers(-2, 3, size=(n_q, 3)) / 2
+    c = rng.integers(-2, 3, size=(n_c, 3)) / 2
+    q_ids = rng.choice(10_000, size=n_q, replace=False)
+    c_ids = rng.choice(10_000, size=n_c, replace=False)
+    exclude = set()
+    if exclude_every:
+        exclude = {(int(qi), int(ci)) for a, qi in enumerate(q_ids) for b, ci in enumerate(c_ids) if (a + b) % exclude_every == 0}
+    ex_df = spark.createDataFrame(sorted(exclude), "qid bigint, cid bigint") if exclude else None
+    top = scoring.top_k_scores(
+        _factors(spark, q_ids, q, "u"), _factors(spark, c_ids, c, "m"), "u", "m", k,
+        exclude=ex_df, query_block=q_block, cand_block=c_block,
+        broadcast_bytes=scoring.DEFAULT_BROADCAST_BYTES if broadcast else 0,
+    ).collect()
+    got: dict = {}
+    for r in sorted(top, key=lambda r: (r.qid, r.pos)):
+        got.setdefault(r.qid, []).append((r.cid, r.score))
+    want = {qi: rows for qi, rows in _brute_top_k(q_ids, q, c_ids, c, k, exclude).items() if rows}
+    assert got == want
