@@ -138,7 +138,7 @@ def route_staged_files(
     sources, responses = _inputs(spark, tables_dir)
     routes = csvr.route_paths(staged_manifest(stage_releases(sources, responses, _root(spark, root), prefix)))
     csvr.require_every_target(routes)
-    return routes
+    return routes.select("path", "target")
 
 
 def parse_all(routes: DataFrame, root: str) -> dict[str, DataFrame]:

@@ -295,11 +295,11 @@ def stream_rating_files(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(staging_dir).select("path")
+    files = reader.load(staging_dir).select("path", "length")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         routes = batch.where(F.col("path").contains(csvr.TARGET_TOKENS["ratings"])).select(
-            "path", F.lit("ratings").alias("target")
+            "path", F.lit("ratings").alias("target"), F.col("length").alias("size")
         )
         parsed = csvr.parse_routed(routes, "ratings")
         parsed.where(F.col("reason").isNull()).select("userId", "movieId", "rating", "timestamp", "path").write.mode(
