@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nested_item
 from ..schemas import NESTED_RECOMMENDATIONS
+from ..session import checkpoint_root
 
 
 SAMPLE_ROWS_PER_USER = 64
@@ -53,13 +54,16 @@ def select_cohort(ratings: DataFrame, n_users: int = 1000, user_col: str = "user
     :func:`cohort_bound`) is applied first as a filter, which Parquet can use
     to skip row groups and which keeps all but a sliver of the ids out of the
     shuffle. The rest plans as a partial + final distinct aggregate and a
-    ``TakeOrderedAndProject``.
+    ``TakeOrderedAndProject``; the (small) result is checkpointed because the
+    scoring jobs read it several times.
     """
     ids = ratings.select(user_col)
     bound = cohort_bound(ratings, n_users, user_col) if n_users > 0 else None
     if bound is not None:
         ids = ids.where(F.col(user_col) <= F.lit(bound))
-    return ids.distinct().orderBy(user_col).limit(n_users)
+    # At most n_users rows, used several times downstream: store it once rather than rescan the ratings.
+    checkpoint_root(ratings.sparkSession)
+    return ids.distinct().orderBy(user_col).limit(n_users).checkpoint()
 
 
 def catalogued_factors(movie_factors: DataFrame, movies: DataFrame) -> DataFrame:

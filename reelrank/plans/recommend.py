@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ranking, scoring
 from ..schemas import SCORES
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources.tables import read_input, replace_table
 
 DEFAULT_N_USERS = 1000
@@ -248,7 +248,10 @@ FROM ranked WHERE pos <= 5 GROUP BY userId
 def recent_raters(rating_updates: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Distinct users with a rating change (removals included) at or after ``since`` (UTC)."""
     since_us = int(since.astimezone(dt.timezone.utc).timestamp() * 1_000_000)
-    return rating_updates.where(F.unix_micros("rated_at") >= F.lit(since_us)).select("userId").distinct()
+    recent = rating_updates.where(F.unix_micros("rated_at") >= F.lit(since_us)).select("userId").distinct()
+    # Read several times by the scorer: store the id list once instead of rescanning the feed.
+    checkpoint_root(rating_updates.sparkSession)
+    return recent.checkpoint()
 
 
 def recommend_for_recent_raters(
