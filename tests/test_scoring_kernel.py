@@ -62,7 +62,8 @@ def test_exclusions_are_never_returned(spark, small):
     assert got == _brute_top_k(q_ids, q, c_ids, c, 4, exclude)
 
 
-def test_grouped_candidates_keep_k_per_group(spark, small):
+@pytest.mark.parametrize("broadcast_bytes", [scoring.DEFAULT_BROADCAST_BYTES, 0])
+def test_grouped_candidates_keep_k_per_group(spark, small, broadcast_bytes):
     q_ids, q, c_ids, c = small
     rows = []
     for n, (ci, cv) in enumerate(zip(c_ids, c)):
@@ -70,7 +71,8 @@ def test_grouped_candidates_keep_k_per_group(spark, small):
             rows.append((int(ci), g, [float(x) for x in cv]))
     cand = spark.createDataFrame(rows, "m bigint, g int, features array<float>")
     top = scoring.top_k_scores(
-        _factors(spark, q_ids, q, "u"), cand, "u", "m", 3, cand_group="g", query_block=16, cand_block=32
+        _factors(spark, q_ids, q, "u"), cand, "u", "m", 3, cand_group="g", query_block=16, cand_block=32,
+        broadcast_bytes=broadcast_bytes,
     ).collect()
     for g in range(4):
         members = [(ci, cv) for ci, gg, cv in rows if gg == g]
