@@ -22,7 +22,12 @@ SAMPLE_MIN_ROWS = 10_000_000
 
 
 def cohort_bound(
-    ratings: DataFrame, n_users: int, user_col: str = "userId", seed: int = 17, min_rows: int = SAMPLE_MIN_ROWS
+    ratings: DataFrame,
+    n_users: int,
+    user_col: str = "userId",
+    seed: int = 17,
+    min_rows: int = SAMPLE_MIN_ROWS,
+    total: int | None = None,
 ) -> int | None:
     """An id at or above the ``n_users``-th smallest distinct user id, from a row sample; None if unknown.
 
@@ -31,7 +36,7 @@ def cohort_bound(
     it keeps every user of the exact cohort. Tables under ``min_rows`` rows
     are not sampled.
     """
-    total = ratings.count()
+    total = ratings.count() if total is None else total
     if total < min_rows:
         return None
     fraction = SAMPLE_ROWS_PER_USER * n_users / total
@@ -54,16 +59,20 @@ def select_cohort(ratings: DataFrame, n_users: int = 1000, user_col: str = "user
     :func:`cohort_bound`) is applied first as a filter, which Parquet can use
     to skip row groups and which keeps all but a sliver of the ids out of the
     shuffle. The rest plans as a partial + final distinct aggregate and a
-    ``TakeOrderedAndProject``; the (small) result is checkpointed because the
-    scoring jobs read it several times.
+    ``TakeOrderedAndProject``; on large tables the (small) result is
+    checkpointed because the scoring jobs read it several times.
     """
     ids = ratings.select(user_col)
-    bound = cohort_bound(ratings, n_users, user_col) if n_users > 0 else None
+    total = ratings.count()
+    bound = cohort_bound(ratings, n_users, user_col, total=total) if n_users > 0 else None
     if bound is not None:
         ids = ids.where(F.col(user_col) <= F.lit(bound))
-    # At most n_users rows, used several times downstream: store it once rather than rescan the ratings.
+    cohort = ids.distinct().orderBy(user_col).limit(n_users)
+    if total < SAMPLE_MIN_ROWS:
+        return cohort
+    # At most n_users rows, read several times downstream: store it once rather than rescan the ratings.
     checkpoint_root(ratings.sparkSession)
-    return ids.distinct().orderBy(user_col).limit(n_users).checkpoint()
+    return cohort.checkpoint()
 
 
 def catalogued_factors(movie_factors: DataFrame, movies: DataFrame) -> DataFrame:
