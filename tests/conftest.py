@@ -36,9 +36,11 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoint = str(tmp_path_factory.mktemp("checkpoint"))
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = (
         SparkSession.builder.master("local[*]")
         .appName("reelrank-tests")
+        .config("spark.sql.warehouse.dir", warehouse)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
