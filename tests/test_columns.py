@@ -41,3 +41,32 @@ def test_output_schemas(spark, sf0001):
     assert shape(model.publish_model(spark, sf0001)) == FACTORS.simpleString()
     assert shape(ingest.parse_movies_csv(spark, sf0001)) == MOVIES.simpleString()
     assert shape(ingest.parse_ratings_csv(spark, sf0001)) == RATINGS.simpleString()
+
+
+def test_time_rules_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from reelrank.plans.recommend import recent_raters
+    from reelrank.streaming.feeds import utc_hour
+
+    utc = dt.timezone.utc
+    # Made-up changes around the cut-off instant and an hour boundary.
+    rows = [
+        (1, dt.datetime(2017, 2, 28, 23, 59, 59, tzinfo=utc)),
+        (2, dt.datetime(2017, 3, 1, 0, 0, 0, tzinfo=utc)),
+        (3, dt.datetime(2017, 3, 1, 5, 45, 0, tzinfo=utc)),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, "userId bigint, rated_at timestamp")
+            assert sorted(r.userId for r in recent_raters(df).collect()) == [2, 3]
+            hours = df.select("userId", F.unix_seconds(utc_hour("rated_at")).alias("h")).collect()
+            assert {r.userId: r.h for r in hours} == {
+                1: int(dt.datetime(2017, 2, 28, 23, tzinfo=utc).timestamp()),
+                2: int(dt.datetime(2017, 3, 1, 0, tzinfo=utc).timestamp()),
+                3: int(dt.datetime(2017, 3, 1, 5, tzinfo=utc).timestamp()),
+            }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
