@@ -1,8 +1,7 @@
 """Data-quality reports and clean-ups of the loaded catalogue and rating tables.
 
 All of these are aggregations keyed so that a hot key cannot pin one task:
-per-pair work is partially aggregated before its shuffle (an account that
-rates one movie thousands of times sends one partial row per partition), and
+per-pair work is partially aggregated before its shuffle, and
 report-level groupings (four reasons, one overall row) only ever see
 pre-aggregated rows.
 """
@@ -23,14 +22,22 @@ def dedupe_latest(ratings: DataFrame) -> DataFrame:
     """One row per (userId, movieId): the latest rating, plus ``n_rows`` it replaced.
 
     The kept row has the largest timestamp; among equal timestamps the
-    largest rating, NaN above every number (Spark orders NaN last ascending).
-    Values are kept whatever they are. ``max(struct)`` is a partial aggregate,
-    so repeated pairs collapse map-side.
+    largest rating, NaN above every number (Spark's ordering of doubles).
+    Values are kept whatever they are.
+
+    Two hash aggregations, both partial before their shuffle: first the
+    largest rating per (pair, timestamp), then per pair the rating at the
+    largest timestamp (timestamps are unique by then, so ``max_by`` is
+    exact). A pair rated thousands of times spreads over the first shuffle
+    by timestamp and is collapsed map-side before the second.
     """
-    return (
-        ratings.groupBy(*PAIR)
-        .agg(F.max(F.struct("timestamp", "rating")).alias("w"), F.count(F.lit(1)).alias("n_rows"))
-        .select(*PAIR, F.col("w.rating").alias("rating"), F.col("w.timestamp").alias("timestamp"), "n_rows")
+    per_instant = ratings.groupBy(*PAIR, "timestamp").agg(
+        F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")
+    )
+    return per_instant.groupBy(*PAIR).agg(
+        F.max_by("rating", "timestamp").alias("rating"),
+        F.max("timestamp").alias("timestamp"),
+        F.sum("n").alias("n_rows"),
     )
 
 
