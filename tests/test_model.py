@@ -156,3 +156,12 @@ def test_fold_in_on_odd_rows_matches_numpy(spark, odd, tmp_path):
         q = np.array([movie_f[m] for m, _ in lst])
         want = np.linalg.solve(q.T @ q + 0.284 * len(lst) * np.eye(34), q.T @ np.array([r for _, r in lst]))
         assert np.allclose(got[u], want, atol=1e-9)
+
+
+def test_holdout_split_holds_out_each_users_latest(spark):
+    # Made-up ratings: ties on the latest timestamp go to the larger movieId; single-row users stay in training.
+    rows = [(1, 10, 3.0, 5), (1, 11, 4.0, 9), (1, 12, 2.0, 9), (2, 10, 1.0, 1), (3, 10, 5.0, 2), (3, 13, float("nan"), 7)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    train, test = M.holdout_split(ratings)
+    assert sorted((r.userId, r.movieId) for r in test.collect()) == [(1, 12)]
+    assert sorted((r.userId, r.movieId) for r in train.collect()) == [(1, 10), (1, 11), (2, 10), (3, 10)]
