@@ -35,6 +35,7 @@ HIGHEST = 254
 # Log-likelihood by which the wanted similarity may fall short of the best one: four and a half standard deviations.
 SLACK = 10.0
 BLOCK = 2048
+_COLUMNS = 512
 _CACHED_SETS = 4000
 _ODDS = np.random.default_rng(7).integers(0, 1 << 31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _MASKS = np.random.default_rng(8).integers(0, 1 << 32, REGISTERS, dtype=np.uint32)[:, None]
@@ -44,9 +45,10 @@ def set_registers(shingles: np.ndarray) -> np.ndarray:
     """The registers of a set of 64-bit hashes."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), BLOCK):
-        hashed = (short[i : i + BLOCK] ^ _MASKS) * _ODDS
-        least = np.minimum(least, (hashed ^ (hashed >> np.uint32(15))).min(axis=1))
+    for i in range(0, len(short), _COLUMNS):
+        hashed = short[i : i + _COLUMNS] ^ _MASKS
+        hashed *= _ODDS
+        least = np.minimum(least, hashed.min(axis=1))
     smallest = -np.log1p(-(least + 0.5) / 2.0**32) / RATE
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, HIGHEST).astype(np.uint8)
 
@@ -162,8 +164,46 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     )
 
 
-def _across(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Plausible pairs within a bucket whose documents are not yet connected: all of them, or each document's nearest.
+def _short_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and its shingle set as packed 32-bit hashes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [shingle_set(hashes.of(lower_words(t)), width) for t in batch.column("text").to_pylist()]
+            packed = pa.array([np.unique(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "shingles"])
+
+    return docs.mapInArrow(shorten, "doc_id long, shingles binary")
+
+
+def joining_links(root: np.ndarray, shingles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between rows that join their components, one for each two components that a link joins.
+
+    ``root`` names the component of each row. Rows of the largest one are only looked at from the others.
+    """
+    root = root.copy()
+    words, flat = np.unique(np.concatenate(shingles), return_inverse=True)
+    size = np.array([len(s) for s in shingles])
+    starts = np.cumsum(size) - size
+    names, counts = np.unique(root, return_counts=True)
+    found, present = [], np.zeros(len(words), bool)
+    for i in np.flatnonzero(root != names[counts.argmax()]):
+        own = flat[starts[i] : starts[i] + size[i]]
+        present[own] = True
+        common = np.add.reduceat(present[flat], starts, dtype=np.int64)
+        present[own] = False
+        linked = (100 * common >= percent * (size + size[i] - common)) & (root != root[i])
+        while linked.any():
+            j = int(linked.argmax())
+            found.append((int(i), j))
+            linked &= root != root[j]
+            root[root == root[j]] = root[i]
+    return found
+
+
+def _remaining_links(docs: DataFrame, members: DataFrame, roots: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents that share a bucket but are not yet connected, as far as they join components.
 
     Buckets are split into blocks, and each pair of blocks is compared in one
     task, so a bucket's size bounds no task. Buckets whose documents all hang together are left out.
@@ -171,40 +211,29 @@ def _across(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int,
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id")
     )
-    open_buckets = rooted.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")
+    parted = (
+        rooted.groupBy("bucket")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+        # In a bucket of two, the only pair has been looked at.
+        .filter("low <> high and n > 2")
+        .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
-    # In a bucket of two, the only pair has been looked at.
-    open_buckets = open_buckets.filter("low <> high and n > 2").select("bucket", "blocks")
-    dealt = (
-        rooted.join(open_buckets, "bucket")
+    dealt = stored(
+        rooted.join(parted, "bucket")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "doc_id", "root")
-        .join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
+        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "root")
     )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = _short_sets(texts.join(dealt.select("doc_id").distinct(), "doc_id"), width)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        shingles = [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
+        ids = rows["doc_id"].to_numpy()
+        links = joining_links(rows["root"].to_numpy(), shingles, percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        registers, size = _registers(rows["registers"]), rows["n_shingles"].to_numpy()
-        ids, root, own = rows["doc_id"].to_numpy(), rows["root"].to_numpy(), rows["own"].to_numpy()
-        # Each pair has a document outside the largest component, and is found from there.
-        roots_here, counts = np.unique(root, return_counts=True)
-        largest = root == roots_here[counts.argmax()]
-        found = []
-        for i in np.flatnonzero(~largest):
-            other = (root != root[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
-            if key[1] != key[2]:
-                other &= own != own[i]
-            if nearest:
-                j = np.where(other, np.count_nonzero(registers == registers[i], axis=1), -1).argmax(keepdims=True)
-                j = j[other[j]]
-            else:
-                j = np.flatnonzero(other & (largest | (ids > ids[i])))
-            j = j[possible(registers[j], np.broadcast_to(registers[i], (len(j), REGISTERS)), size[j], np.full(len(j), size[i]), percent)]
-            found += [(max(ids[i], ids[k]), min(ids[i], ids[k])) for k in j]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return dealt.groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.join(sets, "doc_id").groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
 
 
 def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -233,13 +262,8 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     # Every document is compared with the first of its buckets; that connects most groups at once.
     pairs = members.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()
     links = stored(confirmed(_plausible(pairs, sets, percent), docs, width, percent))
-    # A group holds together by few of its links. Once the nearest partners have met, little is left to compare.
-    for nearest in (True, False):
-        rest = stored(
-            _across(members, sets, smallest_reachable(links), percent, nearest).join(pairs, ["a", "b"], "left_anti")
-        )
-        links = stored(links.union(confirmed(rest, docs, width, percent)))
-        pairs = pairs.union(rest)
+    # What is not connected by then is compared with everything else in its buckets.
+    links = links.union(_remaining_links(docs, members, smallest_reachable(links), width, percent))
 
     named = sets.select("set_name", F.col("doc_id").alias("node")).join(smallest_reachable(links), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
