@@ -87,10 +87,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     without an id has no next document: its edited form just lacks the last quarter. Among
     rows that share the next id, the first text in order counts.
     """
-    texts = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "anchors")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    nothing = F.array().cast("array<bigint>")
+    # Both joins below are inner joins on the id, so that Spark shuffles the texts once for the two.
+    texts = with_anchors(docs.filter("doc_id is not null"), "text", "anchors")
+    without_id = with_anchors(docs.filter("doc_id is null"), "text", "anchors")
     links = next_ids(docs)
     quarter = F.floor(F.length("text") / 4).cast("int")
-    wanted = docs.groupBy("doc_id").agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 4)).cast("int").alias("_most"))
+    wanted = docs.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 4)).cast("int").alias("_most"))
     starts = (
         links.join(wanted, "doc_id")
         .select(F.col("doc_id").alias("_owner"), "next_id", "_most")
@@ -98,14 +102,16 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         .groupBy("_owner")
         .agg(F.min(F.struct(F.expr("substring(text, 1, _most)").alias("start"), "anchors")).alias("_next"))
     )
-    joined = texts.join(starts, F.col("doc_id") == F.col("_owner"), "left").select(
+    followed = texts.join(starts, F.col("doc_id") == F.col("_owner")).select(
+        "doc_id", "text", "anchors", F.col("_next.start").alias("_start"), F.col("_next.anchors").alias("_next_anchors")
+    )
+    joined = followed.union(without_id.select("doc_id", "text", "anchors", F.lit(""), nothing)).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         "anchors",
-        F.coalesce("_next.anchors", F.array().cast("array<bigint>")).alias("_next_anchors"),
+        "_next_anchors",
         F.concat(
-            F.substring("text", F.lit(1), F.length("text") - quarter),
-            F.substring(F.coalesce("_next.start", F.lit("")), F.lit(1), quarter),
+            F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("_start", F.lit(1), quarter)
         ).alias("_edited"),
     )
     return with_anchors(joined, "_edited", "_edited_anchors").select(

@@ -20,7 +20,7 @@ from .tables import small_side, stored, uniform
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
-_CELLS = 1 << 16
+_CELLS = 1 << 12
 
 
 def _with_draw(docs: DataFrame, seed: int) -> DataFrame:
