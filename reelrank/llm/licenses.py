@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
+from .tables import drawn
 
 # Usual wordings of public licence notices, by family.
 NOTICES = {
@@ -202,11 +203,11 @@ def _vary(text: str, corpus: list[str], rng: random.Random) -> str:
 
 
 def corpus_paragraphs(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Up to ten paragraphs, spread by hash, of each of ``documents`` texts drawn by hash."""
+    """Up to ten paragraphs, spread by hash, of each of about ``documents`` texts drawn by hash."""
     lines = F.filter(F.split("text", "\n"), lambda p: p != "")
     some = F.slice(F.array_sort(lines, lambda a, b: F.when(F.xxhash64(a) < F.xxhash64(b), -1).when(F.xxhash64(a) > F.xxhash64(b), 1).otherwise(0)), 1, 10)
-    ids = docs.filter("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    return [p[:2000] for row in ids.select(some.alias("p")).collect() for p in row["p"]]
+    texts = drawn(docs.filter("text is not null"), documents, "doc_id")
+    return sorted(p[:2000] for row in texts.select(some.alias("p")).collect() for p in row["p"])
 
 
 def find_licenses(docs: DataFrame, classifier: NoticeClassifier) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
+from .tables import drawn
 
 PIVOTS = 128
 ORDERED = 128
@@ -45,14 +46,14 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
 
     So a crowd of like vectors, however large, supplies one pivot and not many that order everything alike.
     """
-    rows = vectors.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
-    drawn = np.array([r["vector"] for r in rows])
+    rows = drawn(vectors, 4 * pivots, "vec_id").collect()
+    sample = np.array([r["vector"] for r in sorted(rows)])
     chosen: list[int] = []
-    nearest = np.full(len(drawn), np.inf)
-    while len(chosen) < min(pivots, len(drawn)) and nearest.max() > 0:
+    nearest = np.full(len(sample), np.inf)
+    while len(chosen) < min(pivots, len(sample)) and nearest.max() > 0:
         chosen.append(int(nearest.argmax()))
-        nearest = np.minimum(nearest, ((drawn - drawn[chosen[-1]]) ** 2).sum(axis=1))
-    return drawn[chosen]
+        nearest = np.minimum(nearest, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+    return sample[chosen]
 
 
 def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, ordered: int = ORDERED) -> np.ndarray:

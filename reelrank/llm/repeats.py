@@ -26,8 +26,9 @@ from .words import mix
 
 SPAN = 50
 ANCHOR = 16
-BUCKET_BYTES = 16 << 20
-SUFFIXES_AT_ONCE = 200_000
+BUCKET_BYTES = 8 << 20
+TEXT_AT_ONCE = 4 << 20
+SUFFIXES_AT_ONCE = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64(63)
 # A stretch is a run of starts of SPAN-byte strings with one anchor: it covers the bytes from first to last + SPAN.
@@ -78,23 +79,30 @@ def _settle(anchor, content, doc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _dealt(texts: DataFrame, buckets: int) -> DataFrame:
-    """All stretches of the texts in arrays by bucket, with those already settled among a batch's documents apart."""
+    """All stretches of the texts in arrays by bucket, with those already settled among documents read together apart."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            parts = []
+        for batch in batches:
+            parts, size = [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if doc_id is not None and text.is_valid:
-                    anchor, content, first, last = stretches(text.as_buffer().to_pybytes())
+                    data = text.as_buffer().to_pybytes()
+                    anchor, content, first, last = stretches(data)
                     parts.append((anchor, content, np.full(len(first), doc_id), first, last))
-            if not parts:
-                continue
-            columns = [np.concatenate(c) for c in zip(*parts)]
-            order, settled, _ = _settle(*columns[:3])
-            columns = [c[order] for c in columns]
-            # Settled stretches only pass through, so they may go anywhere.
-            bucket = np.where(settled, np.uint64(number), columns[0]) % np.uint64(buckets)
-            yield from _packed(bucket.astype(np.int64) * 2 + settled, columns)
+                    size += len(data)
+                if size >= TEXT_AT_ONCE:
+                    yield from deal(parts)
+                    parts, size = [], 0
+            if parts:
+                yield from deal(parts)
+
+    def deal(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        order, settled, _ = _settle(*columns[:3])
+        columns = [c[order] for c in columns]
+        # Settled stretches only pass through, so they may go anywhere.
+        bucket = np.where(settled, columns[1], columns[0]) % np.uint64(buckets)
+        return _packed(bucket.astype(np.int64) * 2 + settled, columns)
 
     return texts.mapInArrow(cut, STRETCHES)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
-from .tables import stored, uniform
+from .tables import drawn, stored, uniform
 from .words import WordHashes, mix
 
 BUCKETS = 10_000
@@ -47,15 +47,9 @@ def hashed_ngrams(text: str | None, hashes: WordHashes, buckets: int = BUCKETS)
 
 
 def labelled_sample(labels: DataFrame, rows: int = LABELLED_ROWS) -> pd.DataFrame:
-    """At most ``rows`` labelled document ids, drawn by hash; a document is good if none of its labels says poor."""
-    return (
-        labels.filter("doc_id is not null and quality is not null")
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-        .toPandas()
-    )
+    """About ``rows`` labelled document ids, drawn by hash; a document is good if none of its labels says poor."""
+    known = labels.filter("doc_id is not null and quality is not null")
+    return drawn(known, rows, "doc_id").groupBy("doc_id").agg(F.min("quality").alias("good")).toPandas()
 
 
 def fit_log_ratios(docs: DataFrame, good_ids: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
@@ -156,7 +150,7 @@ class Resampler:
         self.seed = seed
         self.log_ratios = fit_log_ratios(docs, sample["doc_id"].to_numpy()[good])
         self.scores = stored(self.score(docs.select("doc_id", "text")).drop("text"))
-        # The sample has at most ``rows`` rows, so it is small enough to broadcast and its weights to collect.
+        # The sample has about ``rows`` rows, so it is small enough to broadcast and its weights to collect.
         known = spark.createDataFrame(
             [(int(d), bool(g)) for d, g in zip(sample["doc_id"], good)], "known_id long, good boolean"
         )

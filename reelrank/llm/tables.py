@@ -25,3 +25,8 @@ def uniform(*columns, seed: int = 0):
     """A number in (0, 1) fixed by the columns' values, so that a rerun draws the same."""
     bits = F.xxhash64(F.lit(seed), *columns).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def drawn(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows (all, if there are fewer), chosen by a hash of ``keys``; no task returns more than its share."""
+    return df.filter(uniform(*keys, seed=1) < F.lit(rows / max(1, df.count())))

@@ -7,7 +7,7 @@ from hashlib import blake2b
 import numpy as np
 
 # A task's word cache is emptied at this size, so its memory does not grow with the input.
-CACHE_LIMIT = 400_000
+CACHE_LIMIT = 200_000
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_C = np.uint64(0x94D049BB133111EB)
