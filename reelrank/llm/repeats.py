@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
-from .tables import stored
+from .tables import written
 from .words import mix
 
 SPAN = 50
@@ -32,7 +32,7 @@ SUFFIXES_AT_ONCE = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64(63)
 # A stretch is a run of starts of SPAN-byte strings with one anchor: it covers the bytes from first to last + SPAN.
-STRETCHES = "bucket long, settled boolean, anchor array<long>, content array<long>, doc array<long>, first array<int>, last array<int>"
+STRETCHES = "bucket long, settled boolean, anchor array<int>, content array<long>, doc array<long>, first array<int>, last array<int>"
 
 
 def _eights(data: bytes) -> np.ndarray:
@@ -108,18 +108,25 @@ def _dealt(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _packed(key: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row for each key (bucket * 2 + settled), holding its stretches in order of document and place."""
+    """One row for each key (bucket * 2 + settled), holding its stretches in order of document and place.
+
+    Hashes hardly compress, so settled stretches, which are not compared again, leave them out.
+    """
     order = np.lexsort((columns[3], columns[2], key))
     key = key[order]
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, int)
-    offsets = pa.array(np.r_[starts, len(key)], pa.int32())
-    types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    lists = [
-        pa.ListArray.from_arrays(offsets, pa.array(c[order].view(np.int64) if c.dtype == np.uint64 else c[order]).cast(t))
-        for c, t in zip(columns, types)
-    ]
+    held = np.diff(np.r_[starts, len(key)])
+    settled = key[starts] % 2 == 1
+    lists = []
+    for column, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32())):
+        column, sizes = column[order], held
+        if len(lists) < 2:
+            column, sizes = column[key % 2 == 0].view(np.int64), np.where(settled, 0, held)
+        if not lists:
+            column = column.astype(np.uint32).view(np.int32)  # unequal anchors may share a number: contents are compared
+        lists.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(column).cast(kind)))
     names = ["bucket", "settled", "anchor", "content", "doc", "first", "last"]
-    yield pa.RecordBatch.from_arrays([pa.array(key[starts] // 2), pa.array(key[starts] % 2 == 1), *lists], names=names)
+    yield pa.RecordBatch.from_arrays([pa.array(key[starts] // 2), pa.array(settled), *lists], names=names)
 
 
 def _doc_bucket(doc_id, buckets: int):
@@ -143,9 +150,11 @@ def _compare_stretches(table: pa.Table, by_doc: int) -> pa.Table:
     """Stretches that lie wholly in a smaller document, and those that share only their anchor with another document."""
     done = _flat(table.filter(table.column("settled")))
     columns = _flat(table.filter(pc.invert(table.column("settled"))))
+    columns[0] = columns[0].astype(np.int64)
     order, settled, _ = _settle(*columns[:3])
     columns = [c[order] for c in columns]
-    done = [np.concatenate([d, c[settled]]) for d, c in zip(done, columns)]
+    done = [np.concatenate([d, c[settled]]) for d, c in zip(done[2:], columns[2:])]
+    done = [np.zeros(len(done[0]), np.int64)] * 2 + done
     columns = [c[~settled] for c in columns]
     anchor, doc = columns[0], columns[2]
     if len(anchor):
@@ -213,7 +222,7 @@ def _pieces(texts: pa.Table, open_stretches: pa.Table, buckets: int) -> pa.Table
             pieces += [data[f : e + SPAN] for f, e in zip(first[low:high].tolist(), last[low:high].tolist())]
             rows.append(np.arange(low, high))
     rows = np.concatenate(rows) if rows else np.empty(0, int)
-    bucket = (anchor[rows].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    bucket = anchor[rows].astype(np.int64) % buckets
     order = np.argsort(bucket, kind="stable")
     rows, bucket = rows[order], bucket[order]
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.empty(0, int)
@@ -284,12 +293,12 @@ def _with_spans(docs: DataFrame, handle, schema) -> DataFrame:
         order = np.argsort(doc, kind="stable")
         return handle(rows.drop_columns("_bucket"), doc[order], first[order], last[order] + SPAN)
 
-    compared = stored(_dealt(texts, buckets).groupBy("bucket").applyInArrow(compare, STRETCHES))
+    compared = written(_dealt(texts, buckets).groupBy("bucket").applyInArrow(compare, STRETCHES))
     pieces = (
         _bucketed(texts, buckets)
         .groupBy("_bucket")
         .cogroup(compared.filter("not settled").groupBy("bucket"))
-        .applyInArrow(cut, "bucket long, anchor array<long>, doc array<long>, first array<int>, piece array<binary>")
+        .applyInArrow(cut, "bucket long, anchor array<int>, doc array<long>, first array<int>, piece array<binary>")
     )
     spans = compared.filter("settled").union(pieces.groupBy("bucket").applyInArrow(search, STRETCHES))
     return _bucketed(docs, buckets).groupBy("_bucket").cogroup(spans.groupBy("bucket")).applyInArrow(finish, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_dir
 
 BROADCAST_ROWS = 200_000
 
@@ -16,6 +16,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a compressed table, which takes less room when rows hold long arrays."""
+    path = work_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it is counted to have at most ``rows`` narrow rows, else as it is."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
