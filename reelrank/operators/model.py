@@ -39,8 +39,6 @@ from ..sources.tables import read_table, replace_table
 from .quality import rescaled_penalty
 
 INT32_LIMIT = 2**31 - 1
-# Rating tables above this size store their id maps instead of recomputing them.
-STORE_MAPS_ABOVE_ROWS = 50_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -59,11 +57,14 @@ def dense_index(ids: DataFrame, id_col: str, partitions: int | None = None) -> D
     spark = ids.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = ids.select(F.col(id_col).cast("long").alias("id")).distinct()
+    checkpoint_root(spark)
+    # Stored, because the numbers hold only for one and the same partitioning.
     numbered = (
         distinct.repartitionByRange(n_parts, "id")
         .sortWithinPartitions("id")
         .withColumn("part", F.spark_partition_id())
         .withColumn("mono", F.monotonically_increasing_id())
+        .checkpoint()
     )
     sizes = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,24 +101,6 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
     return ids.select(id_col).distinct().select(id_col, F.array(*numbers).alias("features"))
 
 
-SHARE_SAMPLE_ROWS = 1_000_000
-
-
-def heaviest_user_share(ratings: DataFrame, total_rows: int | None = None, seed: int = 7) -> float:
-    """The largest fraction of rating rows that belongs to a single user (partially aggregated).
-
-    Above ``SHARE_SAMPLE_ROWS`` rows it is measured on a row sample of about
-    that size: only a heavy user matters here, and a heavy user's share of a
-    million sampled rows is within a fraction of a percent of its true share.
-    """
-    sample = ratings
-    if total_rows and total_rows > SHARE_SAMPLE_ROWS:
-        sample = ratings.sample(fraction=SHARE_SAMPLE_ROWS / total_rows, seed=seed)
-    per_user = sample.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
-    row = per_user.agg(F.max("n").alias("top"), F.sum("n").alias("all")).first()
-    return float(row["top"] or 0) / float(row["all"] or 1)
-
-
 def train_factors(
     ratings: DataFrame,
     rank: int = 34,
@@ -126,7 +109,6 @@ def train_factors(
     max_iter: int = 10,
     seed: int = 42,
     blocks: int | None = None,
-    solver: str = "auto",
 ) -> tuple[DataFrame, float]:
     """Fit explicit-feedback ALS to every finite rating (repeats counted).
 
@@ -134,14 +116,8 @@ def train_factors(
     64-bit ids, and the ``regParam`` used (``reg_param`` when given, else the
     rescaled ``l2_reg``).
 
-    ``solver="mllib"`` runs MLlib's ALS on dense 32-bit indices; it keeps all
-    ratings of one user in one block, so an account holding a large share of
-    all rows becomes one long task per iteration. ``solver="alternating"``
-    runs the same objective with :func:`alternate` (per-task partial sums,
-    64-bit ids used directly), which spreads such an account over every task
-    at the cost of moving rating rows in each half-step. ``solver="auto"``
-    measures the largest user's share of the rows and takes the alternating
-    solver when that share exceeds two blocks' worth of work.
+    MLlib trains on 32-bit indices and keeps all ratings of one user in one
+    block, so an account with a large share of all rows makes one long task per iteration.
     """
     spark = ratings.sparkSession
     train = finite_ratings(ratings)
@@ -157,15 +133,6 @@ def train_factors(
     if reg_param is None:
         reg_param = rescaled_penalty(l2_reg, counts["n_ratings"], counts["n_users"], counts["n_items"])
     n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
-    if solver == "auto":
-        share = heaviest_user_share(train, counts["n_ratings"])
-        solver = "alternating" if share > 2.0 / n_blocks else "mllib"
-    if solver == "alternating":
-        start = initial_factors(train, "movieId", rank, seed)
-        users_f, movies_f = alternate(train, start, reg_param, max_iter)
-        return factors_table(users_f, movies_f), reg_param
-    if solver != "mllib":
-        raise ValueError(f"unknown solver {solver!r}")
     if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
         raise ValueError("more distinct ids than a 32-bit index can hold")
     fits = all(
@@ -180,13 +147,9 @@ def train_factors(
             F.col("userId").cast("int").alias("uidx"), F.col("movieId").cast("int").alias("midx"), "rating"
         )
     else:
-        users = dense_index(train, "userId")
-        movies = dense_index(train, "movieId")
-        if counts["n_ratings"] > STORE_MAPS_ABOVE_ROWS:
-            # Each map is used twice (index the ratings, map factors back): on a large table store it
-            # once rather than recompute it from a second full scan of the ratings.
-            checkpoint_root(spark)
-            users, movies = users.checkpoint(), movies.checkpoint()
+        # Each map is used twice: to index the ratings, and to map the factors back.
+        users = dense_index(train, "userId").checkpoint()
+        movies = dense_index(train, "movieId").checkpoint()
         indexed = (
             train.join(users.withColumnRenamed("id", "userId").withColumnRenamed("idx", "uidx"), "userId")
             .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")

@@ -33,7 +33,11 @@ def base_events(ratings: DataFrame) -> DataFrame:
     return latest.select(
         *PAIR,
         F.struct(
-            (F.col("timestamp") * F.lit(1_000_000)).alias("ts_us"),
+            # A time beyond the range of microseconds is later, or earlier, than any change.
+            F.coalesce(
+                F.try_multiply(F.col("timestamp"), F.lit(1_000_000).cast("long")),
+                F.when(F.col("timestamp") > 0, F.lit(2**63 - 1)).when(F.col("timestamp") < 0, F.lit(-(2**63) + 1)),
+            ).alias("ts_us"),
             F.lit(0).alias("is_change"),
             F.lit(None).cast("long").alias("update_id"),
             F.col("rating"),

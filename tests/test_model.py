@@ -97,19 +97,6 @@ def test_holdout_beats_the_mean(spark, sf001):
     assert row.n_test > 0 and row.rmse < row.baseline_rmse
 
 
-def test_alternating_solver_meets_the_training_law(spark, sf001, tmp_path):
-    stored = M.train_recommender(spark, sf001, root=str(tmp_path), solver="alternating")
-    users = model.side(stored, "user", "userId")
-    movies = model.side(stored, "movie", "movieId")
-    ratings = model.finite_ratings(spark.read.parquet(f"{sf001}/ratings.parquet"))
-    stats = model.predict(ratings, users, movies).agg(
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
-        F.stddev_pop("rating").alias("sd"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    assert stats["n"] == ratings.count() and stats["rmse"] < stats["sd"]
-
-
 def test_retrain_covers_every_rated_and_published_id(spark, sf001, tmp_path):
     rows = M.retrain_with_updates(spark, sf001, iterations=2, root=str(tmp_path)).collect()
     con = duck_views(sf001)
@@ -121,20 +108,21 @@ def test_retrain_covers_every_rated_and_published_id(spark, sf001, tmp_path):
     assert all(len(r.features) == 34 and all(x == x for x in r.features) for r in rows)
 
 
-def test_auto_solver_follows_the_heaviest_user(spark):
-    # Made-up ratings: one account holds half of all rows.
-    rows = [(0, m % 40, float(1 + m % 5), m) for m in range(400)] + [(u, u % 40, 3.0, u) for u in range(1, 401)]
-    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
-    assert abs(model.heaviest_user_share(ratings) - 0.5) < 1e-12
-    factors, _ = model.train_factors(ratings, rank=4, max_iter=3, blocks=8)
-    assert factors.where("kind = 'user'").count() == 401
+def test_dense_index_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = model.dense_index(spark.range(0, 3_000_000, 7), "id", partitions=16)
+        count = rows.count()
+        assert rows.select("idx").distinct().count() == count == len(range(0, 3_000_000, 7))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_small_ids_train_without_an_index(spark):
     # Made-up ratings whose ids all fit in 32 bits.
     rows = [(u, m, float(1 + (u * m) % 5), 0) for u in range(1, 30) for m in range(1, 20) if (u + m) % 3]
     ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
-    factors, _ = model.train_factors(ratings, rank=4, max_iter=5, solver="mllib")
+    factors, _ = model.train_factors(ratings, rank=4, max_iter=5)
     ids = {(r.kind, r.id) for r in factors.collect()}
     assert ids == {("user", u) for u in range(1, 30)} | {("movie", m) for m in range(1, 20)}
 
