@@ -26,7 +26,7 @@ from .words import mix
 
 SPAN = 50
 ANCHOR = 16
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 TEXT_AT_ONCE = 4 << 20
 SUFFIXES_AT_ONCE = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, work_dir
 
 BROADCAST_ROWS = 200_000
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,9 +19,16 @@ def stored(df: DataFrame) -> DataFrame:
 
 def written(df: DataFrame) -> DataFrame:
     """Like ``stored``, but as a compressed table, which takes less room when rows hold long arrays."""
-    path = work_dir(df.sparkSession, "corpus")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, "corpus")
+    # The rows are read from the table from now on, so Spark may drop the shuffle files behind them at once.
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
