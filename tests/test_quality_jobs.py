@@ -70,3 +70,14 @@ def test_rescaled_penalty_equals_the_job(spark, sf001):
 
     row = Q.penalty_counts(spark, sf001).first()
     assert rescaled_penalty(9.83, row.n_ratings, row.n_users, row.n_items) == row.reg_param
+
+
+def test_distant_timestamps_do_not_stop_the_merge(spark):
+    from reelrank.operators.updates import base_events
+
+    # Made-up ratings whose times exceed the range of microseconds.
+    ratings = spark.createDataFrame(
+        [(1, 1, 3.0, 2**62), (1, 2, 3.0, -(2**62)), (1, 3, 3.0, 5)], "userId bigint, movieId bigint, rating double, timestamp bigint"
+    )
+    times = {r.movieId: r.ev.ts_us for r in base_events(ratings).collect()}
+    assert times[2] < times[3] == 5_000_000 < times[1]
