@@ -4,7 +4,7 @@ The merge is a per-pair maximum over events, which makes it order-free and
 idempotent: every base row and every change delivery becomes an event keyed
 by (userId, movieId) and ordered by
 
-    (event time in microseconds, is_change, update_id)
+    (event time in microseconds, is_change, update_id, -arrival time)
 
 so the latest event wins, a change beats a base row at the same instant, and
 between changes at the same instant the larger update_id wins. Each
@@ -24,8 +24,6 @@ from .quality import dedupe_latest
 
 PAIR = ["userId", "movieId"]
 
-EVENT_FIELDS = ["ts_us", "is_change", "update_id", "rating", "timestamp"]
-
 
 def base_events(ratings: DataFrame) -> DataFrame:
     """The current rating of each pair (after de-duplication) as merge events."""
@@ -40,6 +38,7 @@ def base_events(ratings: DataFrame) -> DataFrame:
             ).alias("ts_us"),
             F.lit(0).alias("is_change"),
             F.lit(None).cast("long").alias("update_id"),
+            F.lit(None).cast("long").alias("before_us"),
             F.col("rating"),
             F.col("timestamp"),
         ).alias("ev"),
@@ -60,14 +59,15 @@ def first_deliveries(rating_updates: DataFrame) -> DataFrame:
     return first.select("update_id", "d.userId", "d.movieId", "d.rating", "d.rated_at", "d.received_at")
 
 
-def change_events(rating_updates: DataFrame) -> DataFrame:
-    """Each change (first delivery of each update_id) as a merge event."""
-    return first_deliveries(rating_updates).select(
+def change_events(deliveries: DataFrame) -> DataFrame:
+    """Deliveries of changes as merge events; of one change delivered twice, the earlier delivery ranks higher."""
+    return deliveries.select(
         *PAIR,
         F.struct(
             F.unix_micros("rated_at").alias("ts_us"),
             F.lit(1).alias("is_change"),
             F.col("update_id"),
+            F.negative(F.unix_micros("received_at")).alias("before_us"),
             F.col("rating"),
             F.unix_seconds("rated_at").alias("timestamp"),
         ).alias("ev"),
@@ -92,5 +92,5 @@ def surviving_rows(latest: DataFrame) -> DataFrame:
 
 def upsert_rating_updates(ratings: DataFrame, rating_updates: DataFrame) -> DataFrame:
     """One up-to-date rating per pair after applying every change of the feed."""
-    events = base_events(ratings).unionByName(change_events(rating_updates))
+    events = base_events(ratings).unionByName(change_events(first_deliveries(rating_updates)))
     return surviving_rows(latest_events(events))

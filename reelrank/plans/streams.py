@@ -59,9 +59,7 @@ def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, root: str |
     root = _root(spark, root, "stream-files")
     sources, responses = read_input(spark, tables_dir, "sources"), read_input(spark, tables_dir, "archives")
     ingest.stage_releases(sources, responses, root, ingest.DEFAULT_PREFIX)
-    return feeds.stream_rating_files(
-        spark, f"{root}/{ingest.DEFAULT_PREFIX}", f"{root}/tables", f"{root}/checkpoint"
-    )
+    return feeds.stream_rating_files(spark, root, f"{root}/appended", f"{root}/checkpoint")
 
 
 def stream_refresh_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

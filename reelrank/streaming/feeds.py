@@ -1,22 +1,20 @@
 """Structured Streaming jobs over the rating-change feed and the staging area.
 
-Common pattern: a file source (parquet feed files, or staged CSV files) read
-as a stream, stateful deduplication where deliveries repeat, and a
-``foreachBatch`` sink whose effect is idempotent, so that replaying a batch
-after a restart (Structured Streaming gives at-least-once batches with
-stable batch ids) cannot double-count:
+Common pattern: a file source (parquet feed files, or the markers of staged
+releases) read as a stream, and a ``foreachBatch`` sink whose effect is
+idempotent, so that replaying a batch after a restart (Structured Streaming
+gives at-least-once batches with stable batch ids) cannot double-count:
 
 * the rating merge is a per-pair maximum over events, so applying a batch
   twice changes nothing;
 * appends are written to a folder named after the batch id in overwrite
   mode, so a replayed batch replaces its own output.
 
-First deliveries: repeated deliveries of one update_id are collapsed by a
-streaming ``groupBy(update_id)`` keeping the minimum
-``(received_at, ...)`` struct in update mode. The watermark on
-``received_at`` bounds that state; the feed arrives in ``received_at``
-order and repeats come within two hours, so a three-hour delay drops
-nothing.
+Repeated deliveries of one update_id need no streaming state: within a batch
+they are collapsed before the write, and across batches the merge and the
+hourly counts rank the earlier delivery of a change first. Nothing grows with
+the age of the stream, and no delivery is dropped for arriving out of order.
+The rating merge relies on a repeat naming the same user, movie and time.
 """
 
 from __future__ import annotations
@@ -32,6 +30,7 @@ from ..operators import model, ranking, updates
 from ..plans.recommend import top_k_for_users
 from ..schemas import NESTED_RECOMMENDATIONS
 from ..sources import csv_records as csvr
+from ..sources.archives import MARKER_SCHEMA, RELEASE_MARKERS
 from ..sources.tables import current_version_path, filesystem, new_version_name, read_table, replace_table
 
 FEED_SCHEMA = T.StructType(
@@ -46,7 +45,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-REPEAT_WINDOW = "3 hours"
 ON_TIME_MICROS = 2 * 3600 * 1_000_000
 
 
@@ -62,16 +60,6 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def first_deliveries(feed: DataFrame, delay: str = REPEAT_WINDOW) -> DataFrame:
-    """Stream of the first delivery of each update_id (re-emitted unchanged when a repeat arrives)."""
-    first = (
-        feed.withWatermark("received_at", delay)
-        .groupBy("update_id")
-        .agg(F.min(F.struct("received_at", "userId", "movieId", "rating", "rated_at")).alias("d"))
-    )
-    return first.select("update_id", "d.userId", "d.movieId", "d.rating", "d.rated_at", "d.received_at")
-
-
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -147,21 +135,6 @@ def compact(spark: SparkSession, root: str) -> None:
     fs.move(filesystem(version)[1], filesystem(f"{root}/{EVENTS_TABLE}/{new_version_name()}")[1])
 
 
-def change_batch_events(batch: DataFrame) -> DataFrame:
-    """A batch of first deliveries as merge events, reduced to the winner per pair."""
-    events = batch.select(
-        *updates.PAIR,
-        F.struct(
-            F.unix_micros("rated_at").alias("ts_us"),
-            F.lit(1).alias("is_change"),
-            F.col("update_id"),
-            F.col("rating"),
-            F.unix_seconds("rated_at").alias("timestamp"),
-        ).alias("ev"),
-    )
-    return updates.latest_events(events)
-
-
 def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
     """Append one batch of changes to the change log; every ``compact_every`` batches, compact.
 
@@ -169,7 +142,7 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int =
     merge is a per-pair maximum, so replays cannot double-apply a change.
     Work per batch is proportional to the batch, not to the table.
     """
-    change_batch_events(batch).write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={batch_id}")
+    updates.latest_events(updates.change_events(updates.first_deliveries(batch))).write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(batch.sparkSession, root)
 
@@ -189,8 +162,8 @@ def stream_rating_merge(
     ``root``; running again with the same folders continues where it stopped.
     """
     init_rating_state(ratings, root)
-    changes = first_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
-    builder = changes.writeStream.outputMode("update").foreachBatch(
+    changes = read_feed(spark, feed_path, max_files_per_trigger)
+    builder = changes.writeStream.foreachBatch(
         lambda batch, batch_id: merge_batch(batch, batch_id, root, compact_every)
     )
     _run(builder, checkpoint)
@@ -222,25 +195,22 @@ def stream_update_counts(
 ) -> DataFrame:
     """Count changes per movie and event hour, ignoring deliveries more than two hours late.
 
-    Each on-time first delivery is appended to ``counted_changes`` and each
+    Each on-time change is appended to ``counted_changes`` and each
     late delivery to ``late_deliveries`` (one folder per batch, overwritten on
-    replay). The counts are an aggregation over the counted changes, with
-    ``count(distinct update_id)`` absorbing the re-emission of an update
-    whose repeat arrives in a later batch.
+    replay). The counts are an aggregation over the counted changes, each taken
+    from its earliest delivery.
     """
     feed = read_feed(spark, feed_path, max_files_per_trigger)
     latency = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    on_time = first_deliveries(feed.where(latency <= F.lit(ON_TIME_MICROS)))
+    on_time = feed.where(latency <= F.lit(ON_TIME_MICROS))
 
     def sink_counted(batch: DataFrame, batch_id: int) -> None:
-        batch.select("update_id", "userId", "movieId", "rating", "rated_at").write.mode("overwrite").parquet(
-            f"{root}/{COUNTED}/batch={batch_id}"
-        )
+        updates.first_deliveries(batch).write.mode("overwrite").parquet(f"{root}/{COUNTED}/batch={batch_id}")
 
     def sink_late(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/{LATE}/batch={batch_id}")
 
-    _run(on_time.writeStream.outputMode("update").foreachBatch(sink_counted), f"{checkpoint}/counted")
+    _run(on_time.writeStream.foreachBatch(sink_counted), f"{checkpoint}/counted")
     _run(feed.where(latency > F.lit(ON_TIME_MICROS)).writeStream.foreachBatch(sink_late), f"{checkpoint}/late")
     return hourly_counts(spark, root)
 
@@ -250,7 +220,7 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     if not _exists(f"{root}/{COUNTED}"):
         schema = "movieId bigint, hour_start timestamp, n_changes bigint, n_removals bigint, n_users bigint"
         return spark.createDataFrame([], schema)
-    counted = spark.read.parquet(f"{root}/{COUNTED}").dropDuplicates(["update_id"])
+    counted = updates.first_deliveries(spark.read.parquet(f"{root}/{COUNTED}"))
     return counted.groupBy("movieId", utc_hour("rated_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count(F.when(F.col("rating").isNull(), F.lit(1))).alias("n_removals"),
@@ -275,31 +245,32 @@ STREAM_QUARANTINE = "streamed_quarantine"
 
 def stream_rating_files(
     spark: SparkSession,
-    staging_dir: str,
+    staging_root: str,
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Watch the staging area and append the parsed rows of each new ratings file exactly once.
-
-    The file source remembers every path it has read (in ``checkpoint``), so
-    a file staged again under the same path is not read twice; hidden
-    temporary files of an unfinished staging write are never listed. Each
-    batch parses its files with the exact CSV rules and writes accepted rows
-    (tagged with their path) and rejects to folders named after the batch.
+    """Watch the releases staged under ``staging_root`` and append the rows of each new ratings file exactly once.
+
+    The stream reads the completion markers, which name every staged file:
+    Spark's own file listing would leave out names that start with a dot or an
+    underscore. It remembers the markers it has read (in ``checkpoint``), so a
+    release staged again is not read twice, and an unfinished release has no
+    marker yet. Each batch parses its files with the exact CSV rules and writes
+    accepted rows (tagged with their path) and rejects to folders named after
+    the batch.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-    )
+    markers = f"{staging_root}/{RELEASE_MARKERS}"
+    fs, path = filesystem(markers)
+    fs.create_dir(path, recursive=True)
+    reader = spark.readStream.schema(MARKER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(staging_dir).select("path", "length")
+    files = reader.json(markers).select("path", "n_bytes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         routes = batch.where(F.col("path").contains(csvr.TARGET_TOKENS["ratings"])).select(
-            "path", F.lit("ratings").alias("target"), F.col("length").alias("size")
+            "path", F.lit("ratings").alias("target"), F.col("n_bytes").alias("size")
         )
         parsed = csvr.parse_routed(routes, "ratings")
         parsed.where(F.col("reason").isNull()).select("userId", "movieId", "rating", "timestamp", "path").write.mode(
@@ -379,8 +350,8 @@ def stream_refresh_recommendations(
     write their lists. Users whose ratings all disappear keep no list.
     """
     init_rating_state(ratings, root)
-    changes = first_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
-    builder = changes.writeStream.outputMode("update").foreachBatch(
+    changes = read_feed(spark, feed_path, max_files_per_trigger)
+    builder = changes.writeStream.foreachBatch(
         lambda batch, batch_id: refresh_batch(batch, batch_id, root, movie_factors, movies, reg_param)
     )
     _run(builder, checkpoint)

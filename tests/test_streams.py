@@ -71,15 +71,13 @@ def test_rating_files_appended_once_across_restarts(spark, sf001, tmp_path):
     releases = sorted({(r.url, r.dataset) for r in sources.collect()})
     root = str(tmp_path / "stage")
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    staging = f"{root}/{ingest.DEFAULT_PREFIX}"
     for url, dataset in releases:
         one = sources.where((F.col("url") == url) & (F.col("dataset") == dataset))
         ingest.stage_releases(one, responses, root)
-        Path(staging).mkdir(parents=True, exist_ok=True)
-        feeds.stream_rating_files(spark, staging, out, checkpoint)
+        feeds.stream_rating_files(spark, root, out, checkpoint)
     # Staging the same release again rewrites the same paths: nothing is appended twice.
     ingest.stage_releases(sources, responses, root)
-    appended = feeds.stream_rating_files(spark, staging, out, checkpoint)
+    appended = feeds.stream_rating_files(spark, root, out, checkpoint)
     expected = ingest.parse_ratings_csv(spark, sf001)
     assert sorted(r[:4] for r in spark_rows(appended)) == sorted(spark_rows(expected))
 
@@ -132,3 +130,36 @@ def test_late_report_matches_sql(spark, request, tables):
 def test_stream_merge_on_odd_tables(spark, odd):
     assert spark_rows(S.stream_rating_updates(spark, odd)) == duck_rows(duck_views(odd), Q.UPSERT_RATING_UPDATES_SQL)
     assert spark_rows(S.stream_update_counts_by_hour(spark, odd)) == duck_rows(duck_views(odd), S.STREAM_UPDATE_COUNTS_SQL)
+
+
+def test_streamed_rejects_equal_the_batch_quarantine(spark, odd, tmp_path):
+    """Files with hidden names count: the odd releases hold ratings files that start with a dot."""
+    S.stream_ingest_rating_files(spark, odd, str(tmp_path))
+    streamed = spark.read.parquet(f"{tmp_path}/appended/{feeds.STREAM_QUARANTINE}").drop("batch", "path")
+    batch = ingest.quarantine_csv_rows(spark, odd).where(F.col("target") == "ratings").select(*streamed.columns)
+    assert spark_rows(streamed) == spark_rows(batch) != []
+
+
+def test_files_out_of_order_lose_nothing(spark, sf001, feed_files, tmp_path):
+    landing = tmp_path / "landing"
+    root, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    for numbers in ([5, 6], [1, 2, 3, 4]):
+        _release(feed_files, numbers, landing)
+        final = feeds.stream_rating_merge(spark, str(landing), ratings, root, checkpoint)
+    assert spark_rows(final) == duck_rows(duck_views(sf001), Q.UPSERT_RATING_UPDATES_SQL)
+
+
+def test_a_repeat_in_a_later_batch_does_not_change_the_first_delivery(spark, tmp_path):
+    """A made-up change delivered with rating 2 and again, in the next file, with rating 5."""
+    ratings = spark.createDataFrame([(7, 8, 1.0, 5)], "userId long, movieId long, rating double, timestamp long")
+    feed, root, checkpoint = (str(tmp_path / n) for n in ("feed", "out", "ckpt"))
+    for rating, received in ((2.0, 10200), (5.0, 11400)):
+        delivery = spark.createDataFrame([(1, 7, 8, rating)], "update_id long, userId long, movieId long, rating double")
+        delivery.select("*", F.timestamp_seconds(F.lit(9000)).alias("rated_at"),
+                        F.timestamp_seconds(F.lit(received)).alias("received_at"),
+                        F.lit("web").alias("origin")).write.mode("append").parquet(feed)
+        merged = feeds.stream_rating_merge(spark, feed, ratings, f"{root}/merge", f"{checkpoint}/merge")
+        counts = feeds.stream_update_counts(spark, feed, f"{root}/counts", f"{checkpoint}/counts")
+        assert [r.rating for r in merged.collect()] == [2.0]
+        assert [r.n_changes for r in counts.collect()] == [1]
