@@ -48,6 +48,9 @@ from ..session import ship_package
 
 DEFAULT_QUERY_BLOCK = 512
 DEFAULT_CANDIDATE_BLOCK = 4096
+# Scores a block pair yields when every score is kept; each pair is one task up to MAX_SCORE_TASKS.
+DEFAULT_SCORES_PER_BLOCK = 250_000
+MAX_SCORE_TASKS = 20_000
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # Extra candidates kept per row when selecting with float32 scores.
 SINGLE_PRECISION_MARGIN = 5
@@ -295,6 +298,7 @@ def all_scores(
     features: str = "features",
     query_block: int = DEFAULT_QUERY_BLOCK,
     cand_block: int = DEFAULT_CANDIDATE_BLOCK,
+    scores_per_block: int = DEFAULT_SCORES_PER_BLOCK,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every (query, candidate) dot product as ``qid, cid, score`` rows.
@@ -312,24 +316,27 @@ def all_scores(
     _check_rank(q, c)
     ship_package(query.sparkSession)
     rank = q.rank
+    cand_block = min(cand_block, c.rows)
+    query_block = max(1, min(query_block, scores_per_block // cand_block))
     pairs, _ = _block_pairs(q, c, query_block, cand_block, broadcast_bytes)
-    slice_rows = max(1, 1_000_000 // max(1, min(c.rows, cand_block)))
+    # The output is far larger than the vectors: deal the pairs out evenly, a bounded number of scores to a task.
+    nq, nc = _n_blocks(q.rows, query_block), _n_blocks(c.rows, cand_block)
+    tasks = min(nq * nc, MAX_SCORE_TASKS)
+    number = F.col("qb").cast("long") * F.lit(nc) + F.col("cb")
+    pairs = pairs.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 qids, qf, _ = _unpack(batch.column("qb_vecs")[i].values, rank)
                 cids, cf, _ = _unpack(batch.column("cb_vecs")[i].values, rank)
-                for start in range(0, len(qids), slice_rows):
-                    s = qf[start : start + slice_rows] @ cf.T
-                    n = s.shape[0]
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "qid": pa.array(np.repeat(qids[start : start + n], len(cids)), pa.int64()),
-                            "cid": pa.array(np.tile(cids, n), pa.int64()),
-                            "score": pa.array(s.reshape(-1), pa.float64()),
-                        }
-                    )
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "qid": pa.array(np.repeat(qids, len(cids)), pa.int64()),
+                        "cid": pa.array(np.tile(cids, len(qids)), pa.int64()),
+                        "score": pa.array((qf @ cf.T).reshape(-1), pa.float64()),
+                    }
+                )
 
     return pairs.select("qb_vecs", "cb_vecs").mapInArrow(run, schema)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelrank.operators import scoring
 
@@ -149,3 +150,10 @@ def test_top_k_property(spark, n_q, n_c, k, q_block, c_block, broadcast, seed, e
         got.setdefault(r.qid, []).append((r.cid, r.score))
     want = {qi: rows for qi, rows in _brute_top_k(q_ids, q, c_ids, c, k, exclude).items() if rows}
     assert got == want
+
+
+def test_all_scores_are_written_by_many_tasks(spark):
+    vectors = spark.range(400).select("id", F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("features"))
+    scores = scoring.all_scores(vectors, vectors, "id", "id", scores_per_block=10_000)
+    per_task = scores.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 160_000 and len(per_task) >= 8
