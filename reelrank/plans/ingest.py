@@ -3,8 +3,8 @@
 The pipeline, for every distinct (url, dataset) of the manifest:
 
 1. take the release body (fetched over HTTP by
-   :func:`reelrank.sources.archives.fetch_http`, or served from a table of
-   responses, as here);
+   :func:`reelrank.sources.archives.download_releases`, or served from a
+   table of responses, as here);
 2. keep a byte-exact raw copy at ``<root>/raw/<dataset>.zip``;
 3. unzip and stage every safe '*.csv' member to
    ``<root>/<prefix>/<dataset>/<member>``, then mark the release finished;
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, work_dir
 from ..sources import archives as arc
 from ..sources import csv_records as csvr
-from ..sources.tables import read_input, read_table, replace_table, replace_tables
+from ..sources.tables import read_input, replace_table, replace_tables
 
 DEFAULT_PREFIX = "tables"
 
@@ -97,24 +97,30 @@ def validate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Staging, routing and parsing
 
 
+RELEASE = ["url", "dataset", "raw_sha256"]
+
+
 def stage_releases(
     sources: DataFrame, responses: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, resume: bool = False
 ) -> DataFrame:
-    """Raw-copy and stage every good release; returns the lines of all completion markers.
+    """Raw-copy and stage every good release; returns the marker lines of the releases served now.
 
-    With ``resume``, releases whose marker exists and whose files are intact
-    are neither fetched nor staged again; only the rest is processed.
+    With ``resume``, releases are neither copied nor staged again when their
+    marker matches the body served now and their files are intact. Markers of
+    an earlier run whose release has since failed or changed are left out.
     """
     spark = sources.sparkSession
     releases = sources.select("url", "dataset").distinct()
+    served = releases.join(arc.answers_of(responses).where("status = 200 AND raw_sha256 IS NOT NULL"), "url")
+    # Stored once: it decides what to stage and, afterwards, which markers count.
+    served = replace_table(served.select(*RELEASE), root, "served_releases")
+    todo = served
     if resume:
-        done = arc.intact_releases(arc.read_markers(spark, root))
-        releases = releases.join(done, ["url", "dataset"], "left_anti")
-    bodies = arc.good_bodies(releases, responses)
-    written = arc.process_releases(bodies, root, prefix)
+        todo = served.join(arc.intact_releases(arc.read_markers(spark, root)), RELEASE, "left_anti")
+    written = arc.process_releases(arc.good_bodies(todo, responses), root, prefix)
     # Run the release pass once; everything after it reads the durable markers.
     written.write.mode("overwrite").format("noop").save()
-    return arc.read_markers(spark, root).join(sources.select("url", "dataset").distinct(), ["url", "dataset"], "left_semi")
+    return arc.read_markers(spark, root).join(served, RELEASE, "left_semi")
 
 
 def staged_manifest(markers: DataFrame) -> DataFrame:
@@ -214,42 +220,60 @@ def load_ratings_table(
 
 
 def ingest(
-    sources: DataFrame, responses: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, resume: bool = False
+    sources: DataFrame,
+    responses: DataFrame,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    resume: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """The whole pipeline on given manifest and responses; returns the new rating table.
 
     Both tables are replaced together and only at the end; any failure before
     that (no file routed to a table, a write error) leaves the old tables.
-    The quarantine and the per-release report are stored beside them.
+    The quarantine and the per-release report are stored beside them. With
+    ``database``, both tables are also found there under their names.
     """
     markers = stage_releases(sources, responses, root, prefix, resume=resume)
-    replace_table(arc.release_report(sources, responses), root, "release_report")
-    return load_from_markers(markers, root)
+    replace_table(arc.staged_report(sources, arc.answers_of(responses), markers), root, "release_report")
+    return load_from_markers(markers, root, database)
 
 
 def ingest_from_urls(
-    sources: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, resume: bool = False, timeout: float = 60.0
+    sources: DataFrame,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    resume: bool = False,
+    timeout: float = 60.0,
+    database: str | None = None,
 ) -> DataFrame:
     """The whole pipeline fetching release bodies from their urls (http, https or file).
 
     Each distinct url is downloaded once, streamed into its raw copy; the
-    releases are then unzipped from those copies. Failed downloads are
-    recorded in the ``downloads`` table beside the loaded tables.
+    releases are then unzipped from those copies. Downloads, failed ones too,
+    are recorded in the ``downloads`` table, and the per-release report in
+    ``release_report``. With ``resume``, finished releases whose files are
+    intact are not requested again, so a body changed at its url since then is
+    only seen by a run without it.
     """
     spark = sources.sparkSession
     releases = sources.select("url", "dataset").distinct()
+    finished = None
     if resume:
-        done = arc.intact_releases(arc.read_markers(spark, root))
-        releases = releases.join(done, ["url", "dataset"], "left_anti")
+        finished = arc.intact_releases(arc.read_markers(spark, root)).join(releases, ["url", "dataset"], "left_semi")
+        finished = replace_table(finished, root, "finished_releases")
+        releases = releases.join(finished, ["url", "dataset"], "left_anti")
     downloads = replace_table(arc.download_releases(releases, root, timeout), root, "downloads")
     arc.stage_raw_copies(downloads, root, prefix).write.mode("overwrite").format("noop").save()
-    markers = arc.read_markers(spark, root).join(
-        sources.select("url", "dataset").distinct(), ["url", "dataset"], "left_semi"
-    )
-    return load_from_markers(markers, root)
+    answers = downloads.select(*RELEASE, "status")
+    if finished is not None:
+        answers = answers.unionByName(finished.withColumn("status", F.lit(200)))
+    markers = arc.read_markers(spark, root).join(answers, RELEASE, "left_semi")
+    replace_table(arc.staged_report(sources, answers, markers), root, "release_report")
+    return load_from_markers(markers, root, database)
 
 
-def load_from_markers(markers: DataFrame, root: str) -> DataFrame:
+def load_from_markers(markers: DataFrame, root: str, database: str | None = None) -> DataFrame:
     """Route, parse and load the staged files listed by release markers; returns the new ratings."""
     routes = csvr.route_paths(staged_manifest(markers))
     csvr.require_every_target(routes)
@@ -258,6 +282,7 @@ def load_from_markers(markers: DataFrame, root: str) -> DataFrame:
     tables = replace_tables(
         {"movies": csvr.accepted(parsed["movies"], "movies"), "ratings": csvr.accepted(parsed["ratings"], "ratings")},
         root,
+        database,
     )
     return tables["ratings"]
 
@@ -279,8 +304,3 @@ def resume_ingest(spark: SparkSession, tables_dir: str, root: str, prefix: str =
     """
     sources, responses = _inputs(spark, tables_dir)
     return ingest(sources, responses, root, prefix, resume=True)
-
-
-def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The current movies and ratings tables under ``root``."""
-    return {name: read_table(spark, root, name) for name in ("movies", "ratings")}

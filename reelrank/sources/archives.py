@@ -2,7 +2,7 @@
 
 A release is a zip served at a URL. The manifest (``url, dataset``) drives
 everything; bodies are either fetched over HTTP(S)/file URLs by
-:func:`fetch_http` or read from a table of already-fetched responses
+:func:`download_releases` or read from a table of already-fetched responses
 (``url, status, content``), which is how a crawl cache or a test serves them.
 
 Bodies and members are handled inside Arrow tasks, one task per group of
@@ -16,11 +16,16 @@ stopped task never leaves a half-written file under the final name.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import io
 import json
 import re
+import time
+import urllib.error
+import urllib.request
 import uuid
 import zipfile
+import zlib
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -34,6 +39,9 @@ from .tables import filesystem
 
 CHUNK = 1 << 20
 CSV_SUFFIX = ".csv"
+UNSAFE_NAME = "unsafe member name"
+# What reading a damaged, encrypted or oddly compressed member raises; a failed write raises OSError instead.
+DAMAGED_MEMBER = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
 
 
 # ---------------------------------------------------------------------------
@@ -62,18 +70,26 @@ def open_zip(body: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
 
 
 def atomic_write_chunks(path: str, chunks) -> tuple[int, str]:
-    """Write byte chunks to ``path`` via a hidden temporary file and a rename; returns (size, sha256)."""
+    """Write byte chunks to ``path`` via a hidden temporary file and a rename; returns (size, sha256).
+
+    When the chunks or the write fail, the temporary file is removed and ``path`` stays as it was.
+    """
     fs, fpath = filesystem(path)
     parent, name = fpath.rsplit("/", 1)
     fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}"
     digest = hashlib.sha256()
     size = 0
-    with fs.open_output_stream(tmp) as out:
-        for chunk in chunks:
-            digest.update(chunk)
-            size += len(chunk)
-            out.write(chunk)
+    try:
+        with fs.open_output_stream(tmp) as out:
+            for chunk in chunks:
+                digest.update(chunk)
+                size += len(chunk)
+                out.write(chunk)
+    except Exception:
+        if fs.get_file_info(tmp).type == pafs.FileType.File:
+            fs.delete_file(tmp)
+        raise
     fs.move(tmp, fpath)
     return size, digest.hexdigest()
 
@@ -153,54 +169,6 @@ def fetch_status(sources: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select("url", "status", "n_bytes", "sha256", error.alias("error"))
 
 
-_HTTP_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("content", T.BinaryType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def fetch_http(urls: DataFrame, timeout: float = 60.0, partitions: int | None = None) -> DataFrame:
-    """Download each distinct url (http, https or file) inside tasks: ``url, status, content, error``.
-
-    Unlike a bare GET, a failed or non-200 answer is recorded in ``error``
-    instead of being passed on as an archive. Parallelism comes from spreading
-    the urls over ``partitions`` tasks.
-    """
-    ship_package(urls.sparkSession)
-    distinct = urls.select("url").distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
-
-    def run(batches):
-        import urllib.error
-        import urllib.request
-
-        for batch in batches:
-            rows = []
-            for url in batch.column("url").to_pylist():
-                row = {"url": url, "status": None, "content": None, "error": None}
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        row["status"] = getattr(resp, "status", None) or 200
-                        row["content"] = resp.read()
-                except urllib.error.HTTPError as exc:
-                    row["status"] = exc.code
-                    row["content"] = exc.read() or b""
-                    row["error"] = f"http status {exc.code}"
-                except (urllib.error.URLError, OSError, ValueError) as exc:
-                    row["error"] = f"no answer: {exc}"
-                if row["error"] is None and not row["content"]:
-                    row["error"] = "empty body"
-                rows.append(row)
-            yield _batch(_HTTP_SCHEMA, rows)
-
-    return distinct.mapInArrow(run, _HTTP_SCHEMA)
-
-
 def good_bodies(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct (url, dataset) pairs whose response is status 200 with a non-empty body, with the body."""
     releases = sources.select("url", "dataset").distinct()
@@ -288,7 +256,7 @@ def list_members(responses: DataFrame) -> DataFrame:
                         try:
                             n, digest = _member_digest(zf, info)
                             rows.append({"url": url, "member": info.filename, "n_bytes": n, "sha256": digest, "error": None})
-                        except (zipfile.BadZipFile, OSError, EOFError, RuntimeError) as exc:
+                        except DAMAGED_MEMBER as exc:
                             rows.append(
                                 {"url": url, "member": info.filename, "n_bytes": None, "sha256": None, "error": f"unreadable member: {exc}"}
                             )
@@ -297,63 +265,6 @@ def list_members(responses: DataFrame) -> DataFrame:
     return bodies.repartition("url").mapInArrow(run, _MEMBERS_SCHEMA)
 
 
-_STAGED_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("n_bytes", T.LongType()),
-        T.StructField("sha256", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def stage_members(sources: DataFrame, responses: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
-    """Write each CSV member of every good release unchanged to ``<root>/<prefix>/<dataset>/<member>``.
-
-    One row per member considered: ``url, dataset, member, path, n_bytes,
-    sha256, error``. Unsafe names (absolute, or with a '..' segment) are not
-    written: their path is null and ``error`` says why. Releases whose body is
-    not a zip give no rows here (see :func:`release_report`).
-    """
-    ship_package(sources.sparkSession)
-    bodies = good_bodies(sources, responses).withColumn("stage_dir", stage_dir_path(root, prefix, "dataset"))
-
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for i in range(batch.num_rows):
-                url = batch.column("url")[i].as_py()
-                dataset = batch.column("dataset")[i].as_py()
-                stage_dir = batch.column("stage_dir")[i].as_py()
-                zf, _problem = open_zip(batch.column("content")[i].as_py())
-                if zf is None:
-                    continue
-                with zf:
-                    for info in csv_members(zf):
-                        row = {"url": url, "dataset": dataset, "member": info.filename, "path": None,
-                               "n_bytes": info.file_size, "sha256": None, "error": None}
-                        if is_unsafe_member(info.filename):
-                            row["error"] = "unsafe member name"
-                        else:
-                            path = f"{stage_dir}/{info.filename}"
-                            try:
-                                row["n_bytes"], row["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
-                                row["path"] = path
-                            except (zipfile.BadZipFile, OSError, EOFError, RuntimeError) as exc:
-                                row["error"] = f"write failed: {exc}"
-                        rows.append(row)
-            yield _batch(_STAGED_SCHEMA, rows)
-
-    return (
-        bodies.select("url", "dataset", "stage_dir", "content")
-        .repartition("url", "dataset")
-        .mapInArrow(run, _STAGED_SCHEMA)
-    )
-
-
 # ---------------------------------------------------------------------------
 # Release report
 
@@ -397,16 +308,8 @@ def inspect_bodies(responses: DataFrame) -> DataFrame:
     return bodies.repartition("url").mapInArrow(run, _INSPECT_SCHEMA)
 
 
-def release_report(sources: DataFrame, responses: DataFrame) -> DataFrame:
-    """Whether each distinct (url, dataset) of the manifest can be ingested, and why not.
-
-    ``outcome`` is the first of: unreachable, http_error, empty, not_zip,
-    no_ratings, ok. ``n_csv`` and ``unsafe`` are null unless the zip opens.
-    """
-    releases = sources.groupBy("url", "dataset").agg(F.count(F.lit(1)).alias("listed"))
-    status = responses.select("url", F.col("status").cast("int").alias("status"))
-    inspected = inspect_bodies(responses)
-    joined = releases.join(status, "url", "left").join(inspected, "url", "left")
+def _report(releases: DataFrame) -> DataFrame:
+    """The report's columns; ``outcome`` is the first of the failures that holds, else ok."""
     outcome = (
         F.when(F.col("status").isNull(), F.lit("unreachable"))
         .when(F.col("status") != 200, F.lit("http_error"))
@@ -415,7 +318,49 @@ def release_report(sources: DataFrame, responses: DataFrame) -> DataFrame:
         .when(~F.col("has_ratings"), F.lit("no_ratings"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select("url", "dataset", "listed", "status", outcome.alias("outcome"), "n_csv", "unsafe")
+    return releases.select("url", "dataset", "listed", "status", outcome.alias("outcome"), "n_csv", "unsafe")
+
+
+def _listed(sources: DataFrame) -> DataFrame:
+    return sources.groupBy("url", "dataset").agg(F.count(F.lit(1)).alias("listed"))
+
+
+def release_report(sources: DataFrame, responses: DataFrame) -> DataFrame:
+    """Whether each distinct (url, dataset) of the manifest can be ingested, and why not.
+
+    ``outcome`` is the first of: unreachable, http_error, empty, not_zip,
+    no_ratings, ok. ``n_csv`` and ``unsafe`` are null unless the zip opens.
+    """
+    status = responses.select("url", F.col("status").cast("int").alias("status"))
+    return _report(_listed(sources).join(status, "url", "left").join(inspect_bodies(responses), "url", "left"))
+
+
+def staged_report(sources: DataFrame, answers: DataFrame, markers: DataFrame) -> DataFrame:
+    """The same report for releases already staged, from their markers: no body is read again.
+
+    ``answers`` holds ``url, status, raw_sha256`` (null for an empty body), and
+    ``dataset`` when a url was asked once per dataset.
+    """
+    asked = [c for c in ("url", "dataset") if c in answers.columns]
+    staged = markers.groupBy("url", "dataset").agg(
+        F.max(F.col("member").isNotNull() | F.col("error").isNull()).alias("opens"),
+        F.count("member").alias("members"),
+        F.count_if(F.col("error") == UNSAFE_NAME).alias("unsafe_members"),
+        F.coalesce(F.max(F.col("member").contains("ratings.csv")), F.lit(False)).alias("has_ratings"),
+    )
+    return _report(
+        _listed(sources)
+        .join(answers.withColumn("empty", F.col("raw_sha256").isNull()), asked, "left")
+        .join(staged, ["url", "dataset"], "left")
+        .withColumn("n_csv", F.when(F.col("opens"), F.col("members")))
+        .withColumn("unsafe", F.when(F.col("opens"), F.col("unsafe_members")))
+    )
+
+
+def answers_of(responses: DataFrame) -> DataFrame:
+    """``url, status, raw_sha256`` of each response; the digest is null for an empty body."""
+    digest = F.when(F.length("content") > 0, F.sha2("content", 256))
+    return responses.select("url", F.col("status").cast("int").alias("status"), digest.alias("raw_sha256"))
 
 
 # ---------------------------------------------------------------------------
@@ -446,7 +391,11 @@ def marker_path(root: str, url: str, dataset: str) -> str:
 
 
 def _stage_release(base: dict, zf: zipfile.ZipFile | None, problem: str | None, stage_dir: str, root: str) -> list[dict]:
-    """Stage the safe CSV members of one opened release and write its completion marker last."""
+    """Stage the safe CSV members of one opened release and write its completion marker last.
+
+    A damaged member is recorded with its reason and the others are staged; a
+    write that fails ends the task, so that Spark runs it again.
+    """
     lines = []
     if zf is None:
         lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": problem})
@@ -456,11 +405,14 @@ def _stage_release(base: dict, zf: zipfile.ZipFile | None, problem: str | None,
                 line = {**base, "member": info.filename, "path": None, "n_bytes": info.file_size,
                         "sha256": None, "error": None}
                 if is_unsafe_member(info.filename):
-                    line["error"] = "unsafe member name"
+                    line["error"] = UNSAFE_NAME
                 else:
                     path = f"{stage_dir}/{info.filename}"
-                    line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
-                    line["path"] = path
+                    try:
+                        line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
+                        line["path"] = path
+                    except DAMAGED_MEMBER as exc:
+                        line["error"] = f"damaged member: {exc}"
                 lines.append(line)
         if not lines:
             lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": None})
@@ -517,14 +469,57 @@ _DOWNLOAD_SCHEMA = T.StructType(
 
 
 def _download_chunks(resp):
+    """The body in chunks; raises EOFError when the connection breaks or ends before the announced length."""
+    announced = resp.headers.get("Content-Length")
+    size = 0
     while True:
-        chunk = resp.read(CHUNK)
+        try:
+            chunk = resp.read(CHUNK)
+        except (http.client.HTTPException, OSError) as exc:
+            raise EOFError(f"connection broke after {size} bytes: {exc}") from exc
         if not chunk:
-            return
+            break
+        size += len(chunk)
         yield chunk
+    if announced is not None and size != int(announced):
+        raise EOFError(f"{size} of {announced} bytes arrived")
+
+
+def _download_once(url: str, path: str, timeout: float) -> tuple[int | None, int | None, str | None, str | None]:
+    try:
+        resp = urllib.request.urlopen(url, timeout=timeout)
+    except urllib.error.HTTPError as exc:
+        return exc.code, None, None, f"http status {exc.code}"
+    except (http.client.HTTPException, OSError, ValueError) as exc:
+        return None, None, None, f"no answer: {exc}"
+    with resp:
+        status = getattr(resp, "status", None) or 200
+        if status != 200:
+            return status, None, None, f"http status {status}"
+        try:
+            size, digest = atomic_write_chunks(path, _download_chunks(resp))
+        except EOFError as exc:
+            return None, None, None, f"cut off: {exc}"
+    return (status, size, digest, None) if size else (status, None, None, "empty body")
+
+
+def download(url: str, path: str, timeout: float, attempts: int) -> tuple[int | None, int | None, str | None, str | None]:
+    """(status, size, sha256, error) of one url streamed into ``path``.
+
+    Connection faults, cut-off bodies and server errors (5xx) are tried again,
+    after 1, 2, 4... seconds; other answers are final. A failed write raises.
+    """
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(2 ** (attempt - 1))
+        answer = _download_once(url, path, timeout)
+        status, error = answer[0], answer[3]
+        if error is None or (status is not None and status < 500):
+            break
+    return answer
 
 
-def download_releases(releases: DataFrame, root: str, timeout: float = 60.0) -> DataFrame:
+def download_releases(releases: DataFrame, root: str, timeout: float = 60.0, attempts: int = 3) -> DataFrame:
     """Fetch each distinct url once, streaming the body into its raw copy(ies).
 
     ``releases`` holds ``url, dataset``. The body goes straight from the
@@ -532,7 +527,7 @@ def download_releases(releases: DataFrame, root: str, timeout: float = 60.0) ->
     rename), so its size is not bounded by memory or a binary cell; a url
     listed under several datasets is copied file-to-file for the others.
     Returns one row per (url, dataset): status, raw path, size, SHA-256 and
-    the failure, if any (non-200 answers and empty bodies write no copy).
+    the failure, if any. Failed and cut-off downloads leave no copy behind.
     """
     ship_package(releases.sparkSession)
     per_url = releases.select("url", "dataset").distinct().groupBy("url").agg(
@@ -540,24 +535,11 @@ def download_releases(releases: DataFrame, root: str, timeout: float = 60.0) ->
     )
 
     def run(batches):
-        import urllib.error
-        import urllib.request
-
         for batch in batches:
             rows = []
             for url, datasets in zip(batch.column("url").to_pylist(), batch.column("datasets").to_pylist()):
                 paths = [f"{root}/raw/{d}.zip" for d in datasets]
-                status, size, digest, error = None, None, None, None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status = getattr(resp, "status", None) or 200
-                        size, digest = atomic_write_chunks(paths[0], _download_chunks(resp))
-                except urllib.error.HTTPError as exc:
-                    status, error = exc.code, f"http status {exc.code}"
-                except (urllib.error.URLError, OSError, ValueError) as exc:
-                    error = f"no answer: {exc}"
-                if error is None and not size:
-                    error = "empty body"
+                status, size, digest, error = download(url, paths[0], timeout, attempts)
                 for d, path in zip(datasets, paths):
                     if error is None and path != paths[0]:
                         fs, src = filesystem(paths[0])
@@ -619,30 +601,39 @@ def read_markers(spark, root: str) -> DataFrame:
 
 
 _CHECK_SCHEMA = T.StructType(
-    [T.StructField("url", T.StringType()), T.StructField("dataset", T.StringType()), T.StructField("intact", T.BooleanType())]
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("raw_sha256", T.StringType()),
+        T.StructField("intact", T.BooleanType()),
+    ]
 )
 
 
+def _holds(path: str, digest: str) -> bool:
+    """Whether the file at ``path`` exists and has the SHA-256 ``digest``."""
+    fs, fpath = filesystem(path)
+    if fs.get_file_info(fpath).type != pafs.FileType.File:
+        return False
+    found = hashlib.sha256()
+    for chunk in _file_chunks(fs, fpath):
+        found.update(chunk)
+    return found.hexdigest() == digest
+
+
 def intact_releases(markers: DataFrame) -> DataFrame:
-    """Finished releases whose raw copy and staged files still exist with the recorded sizes."""
+    """``url, dataset, raw_sha256`` of finished releases whose raw copy and staged files still hold the recorded bytes."""
     ship_package(markers.sparkSession)
-    files = markers.select("url", "dataset", "raw_path", "raw_bytes", "path", "n_bytes")
+    release = ["url", "dataset", "raw_sha256"]
+    staged = markers.where(F.col("path").isNotNull()).select(*release, "path", "sha256")
+    copies = markers.select(*release, F.col("raw_path").alias("path"), F.col("raw_sha256").alias("sha256")).distinct()
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                ok = True
-                for p, n in ((r["raw_path"], r["raw_bytes"]), (r["path"], r["n_bytes"])):
-                    if p is None:
-                        continue
-                    fs, fpath = filesystem(p)
-                    info = fs.get_file_info(fpath)
-                    ok = ok and info.size is not None and info.size == n
-                rows.append({"url": r["url"], "dataset": r["dataset"], "intact": ok})
-            yield _batch(_CHECK_SCHEMA, rows)
-
-    checked = files.mapInArrow(run, _CHECK_SCHEMA)
-    return checked.groupBy("url", "dataset").agg(F.min(F.col("intact").cast("int")).alias("ok")).where(
-        F.col("ok") == 1
-    ).select("url", "dataset")
+            rows = batch.to_pylist()
+            yield _batch(
+                _CHECK_SCHEMA, [{**{k: r[k] for k in release}, "intact": _holds(r["path"], r["sha256"])} for r in rows]
+            )
+
+    checked = copies.unionByName(staged).mapInArrow(run, _CHECK_SCHEMA)
+    return checked.groupBy(*release).agg(F.min("intact").alias("intact")).where("intact").select(*release)

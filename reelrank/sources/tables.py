@@ -10,12 +10,20 @@ replacement therefore never shows a half-written table, and a failed write
 leaves the previous version as the current one. Old versions stay in place;
 removing them is left to the operator's retention policy.
 
+Tables replaced together are written to ``g-*`` folders, which readers do not
+look for, and become current through one small file that names them all::
+
+    <root>/_published/<sortable time>-<random>.json
+
+No folder is renamed, so this holds on object stores too.
+
 Filesystem metadata (listing versions) goes through ``pyarrow.fs``, which
 speaks to local disks, HDFS and object stores alike.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from urllib.parse import urlparse
@@ -24,6 +32,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v-"
+GROUP_PREFIX = "g-"
+PUBLISHED = "_published"
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -49,8 +59,13 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def _stamp() -> str:
+    """A name that sorts by time and is not given twice."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_version_name() -> str:
-    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return VERSION_PREFIX + _stamp()
 
 
 def committed_versions(table_dir: str) -> list[str]:
@@ -67,11 +82,27 @@ def committed_versions(table_dir: str) -> list[str]:
     return [n for n in names if fs.get_file_info(_join(path, n, COMMIT_MARKER)).type == pafs.FileType.File]
 
 
+def _published_with(root: str, name: str) -> tuple[str, str] | None:
+    """Time stamp and folder of ``name`` in the newest joint replacement that holds it."""
+    fs, path = filesystem(_join(root, PUBLISHED))
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return None
+    files = [i for i in fs.get_file_info(pafs.FileSelector(path)) if i.base_name.endswith(".json")]
+    for info in sorted((i for i in files if not i.base_name.startswith(".")), key=lambda i: i.base_name, reverse=True):
+        with fs.open_input_stream(info.path) as f:
+            folders = json.loads(f.read())
+        if name in folders:
+            return info.base_name.removesuffix(".json"), folders[name]
+    return None
+
+
 def current_version_path(root: str, name: str) -> str | None:
-    """Folder of the newest committed version of table ``name``, or None when there is none."""
+    """Folder of the newest visible version of table ``name``, or None when there is none."""
     table_dir = _join(root, name)
-    versions = committed_versions(table_dir)
-    return _join(table_dir, versions[-1]) if versions else None
+    versions = [(v.removeprefix(VERSION_PREFIX), v) for v in committed_versions(table_dir)[-1:]]
+    joint = _published_with(root, name)
+    newest = max(versions + ([joint] if joint else []), default=None)
+    return _join(table_dir, newest[1]) if newest else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,23 +143,27 @@ def _point_catalog(spark: SparkSession, database: str, name: str, location: str,
     spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
 
 
-def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Replace several tables only if every new version writes successfully.
+def replace_tables(frames: dict[str, DataFrame], root: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Replace several tables in one step, and only if every new version writes successfully.
 
-    Each new version is first written under a hidden ``_pending-`` name that
-    readers ignore. Only when all writes have succeeded are they renamed into
-    place, one rename per table; a failure before that leaves every table at
-    its previous version.
+    The new versions are written where readers do not see them. One file naming
+    them all is then renamed into place, which switches every table at once; a
+    stop at any moment before leaves all tables at their previous versions.
+    Catalog entries in ``database``, if given, follow afterwards one by one.
     """
     spark = next(iter(frames.values())).sparkSession
-    pending = {}
+    folders = {}
     for name, df in frames.items():
-        version = new_version_name()
-        tmp_dir = _join(root, name, f"_pending-{version}")
-        df.write.mode("errorifexists").parquet(tmp_dir)
-        pending[name] = (tmp_dir, _join(root, name, version))
-    for tmp_dir, final_dir in pending.values():
-        fs, src = filesystem(tmp_dir)
-        _, dst = filesystem(final_dir)
-        fs.move(src, dst)
-    return {name: spark.read.parquet(final_dir) for name, (_tmp, final_dir) in pending.items()}
+        folders[name] = GROUP_PREFIX + _stamp()
+        df.write.mode("errorifexists").parquet(_join(root, name, folders[name]))
+    fs, path = filesystem(_join(root, PUBLISHED))
+    fs.create_dir(path, recursive=True)
+    stamp = _stamp()
+    with fs.open_output_stream(_join(path, f".{stamp}.json")) as out:
+        out.write(json.dumps(folders).encode())
+    fs.move(_join(path, f".{stamp}.json"), _join(path, f"{stamp}.json"))
+    stored = {name: spark.read.parquet(_join(root, name, folder)) for name, folder in folders.items()}
+    if database:
+        for name, df in stored.items():
+            _point_catalog(spark, database, name, _join(root, name, folders[name]), df)
+    return stored

@@ -92,7 +92,7 @@ def test_ingest_round_trip_reproduces_tables(spark, shards, tmp_path):
 
 def test_staging_rejects_unsafe_names_and_skips_other_members(spark, shards, tmp_path):
     sources, responses, _, _ = shards
-    staged = arc.stage_members(sources, responses, str(tmp_path)).collect()
+    staged = ingest.stage_releases(sources, responses, str(tmp_path)).where("member IS NOT NULL").collect()
     members = {r.member for r in staged}
     assert members == {"data/movies.csv", "data/ratings.csv", "data/tags.csv", "../outside.csv"}
     unsafe = [r for r in staged if r.member == "../outside.csv"]
@@ -148,13 +148,72 @@ def test_list_members_and_fetch_status(spark, shards):
     assert status["https://example.test/shard-1.zip"].error is None
 
 
-def test_fetch_http_reads_file_urls(spark, tmp_path):
-    good = tmp_path / "a.zip"
-    good.write_bytes(_zip({"x/ratings.csv": b"h\n1,2,3,4\n"}))
-    urls = spark.createDataFrame([(good.as_uri(),), ((tmp_path / "missing.zip").as_uri(),)], "url string")
-    got = {r.url: r for r in arc.fetch_http(urls).collect()}
-    assert got[good.as_uri()].content == good.read_bytes() and got[good.as_uri()].error is None
-    assert got[(tmp_path / "missing.zip").as_uri()].error
+class _Answer(io.BytesIO):
+    """An HTTP answer made up for the test: ``announced`` bytes promised, ``body`` delivered."""
+
+    def __init__(self, body: bytes, announced: int):
+        super().__init__(body)
+        self.status, self.headers = 200, {"Content-Length": str(announced)}
+
+
+def test_download_repeats_cut_off_bodies_and_leaves_no_partial_file(tmp_path, monkeypatch):
+    answers = [_Answer(b"abc", 6), _Answer(b"abcdef", 6)]
+    monkeypatch.setattr(arc.urllib.request, "urlopen", lambda url, timeout: answers.pop(0))
+    monkeypatch.setattr(arc.time, "sleep", lambda seconds: None)
+    target = tmp_path / "raw" / "a.zip"
+    assert arc.download("https://example.test/a.zip", str(target), 1.0, 2)[:2] == (200, 6)
+    assert target.read_bytes() == b"abcdef"
+    answers.append(_Answer(b"abc", 6))
+    other = tmp_path / "raw" / "b.zip"
+    assert "3 of 6 bytes" in arc.download("https://example.test/b.zip", str(other), 1.0, 1)[3]
+    assert [p.name for p in other.parent.iterdir()] == ["a.zip"]
+
+
+def _release_of(rows: str, extra: dict[str, bytes] | None = None) -> bytes:
+    return _zip({"d/movies.csv": b"movieId,title,genres\n1,a,b\n",
+                 "d/ratings.csv": b"userId,movieId,rating,timestamp\n" + rows.encode()} | (extra or {}))
+
+
+def _damaged(body: bytes, member: bytes) -> bytes:
+    """Deliberately corrupted for the test: a changed byte in the stored data of ``member``."""
+    at = body.index(member) + len(member) + 2
+    return body[:at] + bytes([body[at] ^ 0xFF]) + body[at + 1 :]
+
+
+@pytest.mark.parametrize("resume", [False, True])
+def test_only_releases_good_in_this_run_are_loaded(spark, tmp_path, resume):
+    """The second run sees one release gone, one changed to another body of equal length and one unchanged."""
+    root = str(tmp_path)
+    urls = [f"https://example.test/{n}.zip" for n in "abc"]
+    sources = spark.createDataFrame([(u, u[-5]) for u in urls], "url string, dataset string")
+    first = [(u, 200, _release_of(f"{i},1,3.0,9\n")) for i, u in enumerate(urls, 1)]
+    ingest.ingest(sources, spark.createDataFrame(first, RESPONSES), root)
+    second = [(urls[0], 404, b"gone"), (urls[1], 200, _release_of("7,1,3.0,9\n")), first[2]]
+    assert len(second[1][2]) == len(first[1][2])
+    loaded = ingest.ingest(sources, spark.createDataFrame(second, RESPONSES), root, resume=resume)
+    assert sorted(r.userId for r in loaded.collect()) == [3, 7]
+    report = {r.dataset: r.outcome for r in read_table(spark, root, "release_report").collect()}
+    assert report == {"a": "http_error", "b": "ok", "c": "ok"}
+
+
+def test_a_damaged_member_is_rejected_and_the_rest_is_loaded(spark, tmp_path):
+    body = _damaged(_release_of("1,1,3.0,9\n", {"d/old_ratings.csv": b"userId\n" + b"5,1,2.0,4\n" * 50}), b"d/old_ratings.csv")
+    sources = spark.createDataFrame([("https://example.test/a.zip", "a")], "url string, dataset string")
+    responses = spark.createDataFrame([("https://example.test/a.zip", 200, body)], RESPONSES)
+    loaded = ingest.ingest(sources, responses, str(tmp_path))
+    assert [r.userId for r in loaded.collect()] == [1]
+    staged = {r.member: r for r in arc.read_markers(spark, str(tmp_path)).collect()}
+    assert staged["d/old_ratings.csv"].path is None and "damaged" in staged["d/old_ratings.csv"].error
+    assert {p.name for p in (tmp_path / "tables" / "a" / "d").iterdir() if p.suffix != ".crc"} == {"movies.csv", "ratings.csv"}
+
+
+def test_report_from_markers_equals_report_from_bodies(spark, shards, odd, tmp_path):
+    sources, responses, _, _ = shards
+    tables = (spark.read.parquet(f"{odd}/{n}.parquet") for n in ("sources", "archives"))
+    for n, (src, served) in enumerate([(sources, responses), tuple(tables)]):
+        markers = ingest.stage_releases(src, served, f"{tmp_path}/{n}")
+        staged = arc.staged_report(src, arc.answers_of(served), markers)
+        assert sorted(map(repr, staged.collect())) == sorted(map(repr, arc.release_report(src, served).collect()))
 
 
 def test_resume_skips_finished_releases_and_matches_clean_run(spark, shards, tmp_path):

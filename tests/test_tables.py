@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.sources import tables
 from reelrank.sources.tables import read_table, replace_table, replace_tables
 
 
@@ -34,6 +36,31 @@ def test_replacing_two_tables_is_all_or_nothing(spark, tmp_path):
     assert read_table(spark, root, "a").count() == 1 and read_table(spark, root, "b").count() == 2
 
 
+def test_tables_switch_together_and_later_single_replacements_win(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    replace_tables({"a": spark.range(1), "b": spark.range(1)}, root)
+
+    class Stopped:
+        """A file system on which the run is stopped at the publishing step."""
+
+        def __getattr__(self, name):
+            return getattr(pafs.LocalFileSystem(), name)
+
+        def move(self, *_):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "filesystem", lambda uri: (Stopped(), uri))
+        with pytest.raises(KeyboardInterrupt):
+            replace_tables({"a": spark.range(5), "b": spark.range(5)}, root)
+    assert [read_table(spark, root, n).count() for n in "ab"] == [1, 1]
+    replace_table(spark.range(3), root, "a")
+    assert [read_table(spark, root, n).count() for n in "ab"] == [3, 1]
+    replace_tables({"a": spark.range(7), "b": spark.range(7)}, root, database="joint")
+    assert [read_table(spark, root, n).count() for n in "ab"] == [7, 7]
+    assert spark.table("joint.b").count() == 7
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), "nothing")
