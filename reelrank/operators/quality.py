@@ -42,6 +42,27 @@ def dedupe_latest(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs whose current rating differs between two rating tables: added, removed or changed.
+
+    Both sides are reduced to each pair's latest rating first. NaN equals NaN.
+    """
+    values = ["rating", "timestamp"]
+    sides = [
+        dedupe_latest(df).select(*PAIR, *(F.col(v).alias(f"{name}_{v}") for v in values), F.lit(True).alias(name))
+        for name, df in (("old", old), ("new", new))
+    ]
+    alike = F.col("old_rating").eqNullSafe(F.col("new_rating")) & F.col("old_timestamp").eqNullSafe(F.col("new_timestamp"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~alike, "changed")
+    return (
+        sides[0]
+        .join(sides[1], PAIR, "full_outer")
+        .withColumn("change", change)
+        .where("change IS NOT NULL")
+        .select(*PAIR, "change", *(f"{name}_{v}" for v in values for name in ("old", "new")))
+    )
+
+
 VALIDATION_REASONS = ("not_finite", "off_scale", "unknown_movie", "repeated_row")
 
 

@@ -26,10 +26,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import quality
 from ..session import checkpoint_root, work_dir
 from ..sources import archives as arc
 from ..sources import csv_records as csvr
-from ..sources.tables import read_input, replace_table, replace_tables
+from ..sources.tables import read_input, read_table, replace_table, replace_tables
 
 DEFAULT_PREFIX = "tables"
 
@@ -226,16 +227,26 @@ def ingest(
     prefix: str = DEFAULT_PREFIX,
     resume: bool = False,
     database: str | None = None,
+    on_error: str = "skip",
 ) -> DataFrame:
     """The whole pipeline on given manifest and responses; returns the new rating table.
 
     Both tables are replaced together and only at the end; any failure before
     that (no file routed to a table, a write error) leaves the old tables.
     The quarantine and the per-release report are stored beside them. With
-    ``database``, both tables are also found there under their names.
+    ``database``, both tables are also found there under their names. A member that
+    cannot be read whole is recorded and left out (``on_error`` 'skip'), or
+    ends the job before any table changes ('fail'). What each member gave is
+    found by :func:`member_report`.
     """
+    if on_error not in ("skip", "fail"):
+        raise ValueError(f"on_error is 'skip' or 'fail', not {on_error!r}")
     markers = stage_releases(sources, responses, root, prefix, resume=resume)
     replace_table(arc.staged_report(sources, arc.answers_of(responses), markers), root, "release_report")
+    if on_error == "fail":
+        damaged = markers.where(F.col("error").startswith(arc.DAMAGED)).select("url", "member").first()
+        if damaged:
+            raise ValueError(f"{damaged['url']} holds a damaged member, {damaged['member']}; tables left unchanged")
     return load_from_markers(markers, root, database)
 
 
@@ -246,13 +257,17 @@ def ingest_from_urls(
     resume: bool = False,
     timeout: float = 60.0,
     database: str | None = None,
+    attempts: int = 3,
+    open_url=None,
+    pause: float = 1.0,
 ) -> DataFrame:
     """The whole pipeline fetching release bodies from their urls (http, https or file).
 
-    Each distinct url is downloaded once, streamed into its raw copy; the
+    Each distinct url is downloaded once, in at most ``attempts`` attempts (see
+    :func:`reelrank.sources.archives.download_releases`), streamed into its raw copy; the
     releases are then unzipped from those copies. Downloads, failed ones too,
-    are recorded in the ``downloads`` table, and the per-release report in
-    ``release_report``. With ``resume``, finished releases whose files are
+    are recorded in the ``downloads`` table, the outcome per release in
+    ``release_report``, and what each brought in ``download_report``. With ``resume``, finished releases whose files are
     intact are not requested again, so a body changed at its url since then is
     only seen by a run without it.
     """
@@ -263,14 +278,71 @@ def ingest_from_urls(
         finished = arc.intact_releases(arc.read_markers(spark, root)).join(releases, ["url", "dataset"], "left_semi")
         finished = replace_table(finished, root, "finished_releases")
         releases = releases.join(finished, ["url", "dataset"], "left_anti")
-    downloads = replace_table(arc.download_releases(releases, root, timeout), root, "downloads")
+    downloads = replace_table(
+        arc.download_releases(releases, root, timeout, attempts, open_url, pause), root, "downloads"
+    )
     arc.stage_raw_copies(downloads, root, prefix).write.mode("overwrite").format("noop").save()
-    answers = downloads.select(*RELEASE, "status")
+    # A body that never came whole counts as no answer.
+    whole = F.when(~F.coalesce(F.col("error").startswith(arc.CUT_OFF), F.lit(False)), F.col("status"))
+    answers = downloads.select(*RELEASE, whole.alias("status"))
     if finished is not None:
         answers = answers.unionByName(finished.withColumn("status", F.lit(200)))
     markers = arc.read_markers(spark, root).join(answers, RELEASE, "left_semi")
     replace_table(arc.staged_report(sources, answers, markers), root, "release_report")
-    return load_from_markers(markers, root, database)
+    ratings = load_from_markers(markers, root, database)
+    replace_table(download_report(downloads, markers, root), root, "download_report")
+    return ratings
+
+
+def _records_per_path(spark: SparkSession, root: str) -> DataFrame:
+    """``path, n_movies, n_ratings, n_rejected`` of the files parsed by the latest load in ``root``."""
+    counts = [
+        read_table(spark, root, f"parsed_{target}").select("path", F.lit(target).alias("target"), "reason")
+        for target in ("movies", "ratings")
+    ]
+    taken = F.col("reason").isNull()
+    return counts[0].unionByName(counts[1]).groupBy("path").agg(
+        F.count_if(taken & (F.col("target") == "movies")).alias("n_movies"),
+        F.count_if(taken & (F.col("target") == "ratings")).alias("n_ratings"),
+        F.count_if(~taken).alias("n_rejected"),
+    )
+
+
+def member_report(markers: DataFrame, root: str) -> DataFrame:
+    """What became of each CSV member of the loaded releases: staged, unsafe or damaged, and the records it gave."""
+    outcome = (
+        F.when(F.col("error") == arc.UNSAFE_NAME, "unsafe").when(F.col("error").isNotNull(), "damaged").otherwise("staged")
+    )
+    members = markers.where(F.col("member").isNotNull())
+    return members.join(_records_per_path(markers.sparkSession, root), "path", "left").select(
+        "url",
+        "dataset",
+        "member",
+        outcome.alias("outcome"),
+        *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_movies", "n_ratings")),
+    )
+
+
+def download_report(downloads: DataFrame, markers: DataFrame, root: str) -> DataFrame:
+    """Per release: the attempts, its last answer, whether it was ingested, and the records taken and rejected."""
+    counts = ("n_movies", "n_ratings", "n_rejected")
+    staged = (
+        markers.join(_records_per_path(markers.sparkSession, root), "path", "left")
+        .groupBy("url", "dataset")
+        .agg(
+            F.max(F.col("member").isNotNull() | F.col("error").isNull()).alias("opens"),
+            *(F.sum(n).alias(n) for n in counts),
+        )
+    )
+    return downloads.join(staged, ["url", "dataset"], "left").select(
+        "url",
+        "dataset",
+        "attempts",
+        "status",
+        "n_bytes",
+        F.coalesce("opens", F.lit(False)).alias("ingested"),
+        *(F.coalesce(n, F.lit(0)).alias(n) for n in counts),
+    )
 
 
 def load_from_markers(markers: DataFrame, root: str, database: str | None = None) -> DataFrame:
@@ -304,3 +376,42 @@ def resume_ingest(spark: SparkSession, tables_dir: str, root: str, prefix: str =
     """
     sources, responses = _inputs(spark, tables_dir)
     return ingest(sources, responses, root, prefix, resume=True)
+
+
+# ---------------------------------------------------------------------------
+# Previews and tags
+
+
+def preview_ratings_refresh(
+    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Ratings that a full refresh from the current releases would add, remove or change; no table is replaced."""
+    fresh = parse_ratings_csv(spark, tables_dir, root, prefix)
+    return quality.rating_changes(read_input(spark, tables_dir, "ratings"), fresh)
+
+
+def tag_counts(tags: DataFrame) -> DataFrame:
+    """Per movie and tag: the users who gave it and when it was last used; case and white space make no difference."""
+    plain = F.trim(F.regexp_replace(F.lower("tag"), r"(?U)\s+", " "))
+    return (
+        tags.withColumn("tag", plain)
+        .where("tag <> ''")
+        .groupBy("movieId", "tag")
+        .agg(F.countDistinct("userId").alias("n_users"), F.max("timestamp").alias("last_used"))
+    )
+
+
+def load_movie_tags(
+    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "tags"
+) -> DataFrame:
+    """Replace the tags table with all staged tag files' records and return the counts per movie and tag.
+
+    Rejected records go to ``<table>_quarantine``. Without a tag file the old table stays.
+    """
+    root = _root(spark, root)
+    sources, responses = _inputs(spark, tables_dir)
+    staged = staged_manifest(stage_releases(sources, responses, root, prefix))
+    routes = csvr.route_paths(staged, csvr.TAGS_TOKEN)
+    parsed = replace_table(csvr.parse_routed(routes, "tags"), root, "parsed_tags")
+    replace_table(csvr.rejected(parsed, "tags"), root, f"{table}_quarantine")
+    return tag_counts(load_table(csvr.accepted(parsed, "tags"), routes, "tags", root, table))

@@ -21,6 +21,15 @@ RATINGS = T.StructType(
     ]
 )
 
+TAGS = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("movieId", T.LongType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("timestamp", T.LongType()),
+    ]
+)
+
 SCORES = T.StructType(
     [
         T.StructField("userId", T.LongType()),

@@ -26,6 +26,7 @@ import urllib.request
 import uuid
 import zipfile
 import zlib
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -40,6 +41,8 @@ from .tables import filesystem
 CHUNK = 1 << 20
 CSV_SUFFIX = ".csv"
 UNSAFE_NAME = "unsafe member name"
+DAMAGED = "damaged member"
+CUT_OFF = "cut off"
 # What reading a damaged, encrypted or oddly compressed member raises; a failed write raises OSError instead.
 DAMAGED_MEMBER = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
 
@@ -412,7 +415,7 @@ def _stage_release(base: dict, zf: zipfile.ZipFile | None, problem: str | None,
                         line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
                         line["path"] = path
                     except DAMAGED_MEMBER as exc:
-                        line["error"] = f"damaged member: {exc}"
+                        line["error"] = f"{DAMAGED}: {exc}"
                 lines.append(line)
         if not lines:
             lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": None})
@@ -459,7 +462,9 @@ _DOWNLOAD_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
         T.StructField("dataset", T.StringType()),
+        T.StructField("attempts", T.IntegerType()),
         T.StructField("status", T.IntegerType()),
+        T.StructField("n_bytes", T.LongType()),
         T.StructField("raw_path", T.StringType()),
         T.StructField("raw_bytes", T.LongType()),
         T.StructField("raw_sha256", T.StringType()),
@@ -468,66 +473,87 @@ _DOWNLOAD_SCHEMA = T.StructType(
 )
 
 
+class CutOff(EOFError):
+    """A body that ended, or whose connection broke, after ``size`` bytes and before the announced length."""
+
+    def __init__(self, size: int, reason: str):
+        super().__init__(reason)
+        self.size = size
+
+
+class Answer(NamedTuple):
+    """What one request brought: ``size`` is the body's length; ``sha256`` is given only for a body that was kept."""
+
+    status: int | None
+    size: int | None
+    sha256: str | None
+    error: str | None
+    again: bool = False
+
+
 def _download_chunks(resp):
-    """The body in chunks; raises EOFError when the connection breaks or ends before the announced length."""
+    """The body in chunks; raises CutOff when the connection breaks or ends before the announced length."""
     announced = resp.headers.get("Content-Length")
     size = 0
     while True:
         try:
             chunk = resp.read(CHUNK)
         except (http.client.HTTPException, OSError) as exc:
-            raise EOFError(f"connection broke after {size} bytes: {exc}") from exc
+            raise CutOff(size, f"connection broke after {size} bytes: {exc}") from exc
         if not chunk:
             break
         size += len(chunk)
         yield chunk
     if announced is not None and size != int(announced):
-        raise EOFError(f"{size} of {announced} bytes arrived")
+        raise CutOff(size, f"{size} of {announced} bytes arrived")
 
 
-def _download_once(url: str, path: str, timeout: float) -> tuple[int | None, int | None, str | None, str | None]:
+def _download_once(url: str, path: str, timeout: float, open_url) -> Answer:
     try:
-        resp = urllib.request.urlopen(url, timeout=timeout)
+        resp = open_url(url, timeout=timeout)
     except urllib.error.HTTPError as exc:
-        return exc.code, None, None, f"http status {exc.code}"
+        resp = exc  # an answer as well, with a status and a body
     except (http.client.HTTPException, OSError, ValueError) as exc:
-        return None, None, None, f"no answer: {exc}"
+        return Answer(None, None, None, f"no answer: {exc}", again=True)
     with resp:
         status = getattr(resp, "status", None) or 200
-        if status != 200:
-            return status, None, None, f"http status {status}"
         try:
+            if status != 200:
+                size = sum(map(len, _download_chunks(resp)))
+                return Answer(status, size, None, f"http status {status}", again=status >= 500)
             size, digest = atomic_write_chunks(path, _download_chunks(resp))
-        except EOFError as exc:
-            return None, None, None, f"cut off: {exc}"
-    return (status, size, digest, None) if size else (status, None, None, "empty body")
+        except CutOff as exc:
+            return Answer(status, exc.size, None, f"{CUT_OFF}: {exc}", again=True)
+    return Answer(status, size, digest, None if size else "empty body")
 
 
-def download(url: str, path: str, timeout: float, attempts: int) -> tuple[int | None, int | None, str | None, str | None]:
-    """(status, size, sha256, error) of one url streamed into ``path``.
+def download(url: str, path: str, timeout: float, attempts: int, open_url=None, pause: float = 1.0) -> tuple[int, Answer]:
+    """Streams one url into ``path``; returns the attempts made and the last answer.
 
     Connection faults, cut-off bodies and server errors (5xx) are tried again,
-    after 1, 2, 4... seconds; other answers are final. A failed write raises.
+    after ``pause`` seconds and twice as long each time; other answers are final. A failed write raises.
     """
-    for attempt in range(attempts):
-        if attempt:
-            time.sleep(2 ** (attempt - 1))
-        answer = _download_once(url, path, timeout)
-        status, error = answer[0], answer[3]
-        if error is None or (status is not None and status < 500):
+    for attempt in range(1, attempts + 1):
+        answer = _download_once(url, path, timeout, open_url or urllib.request.urlopen)
+        if not answer.again or attempt == attempts:
             break
-    return answer
+        time.sleep(pause * 2 ** (attempt - 1))
+    return attempt, answer
 
 
-def download_releases(releases: DataFrame, root: str, timeout: float = 60.0, attempts: int = 3) -> DataFrame:
+def download_releases(
+    releases: DataFrame, root: str, timeout: float = 60.0, attempts: int = 3, open_url=None, pause: float = 1.0
+) -> DataFrame:
     """Fetch each distinct url once, streaming the body into its raw copy(ies).
 
     ``releases`` holds ``url, dataset``. The body goes straight from the
     connection to ``<root>/raw/<dataset>.zip`` (hidden temporary name, then a
     rename), so its size is not bounded by memory or a binary cell; a url
     listed under several datasets is copied file-to-file for the others.
-    Returns one row per (url, dataset): status, raw path, size, SHA-256 and
+    Returns one row per (url, dataset): the attempts made, status and body
+    length of the last answer, the raw copy with its size and SHA-256, and
     the failure, if any. Failed and cut-off downloads leave no copy behind.
+    ``open_url`` takes (url, timeout) and answers like ``urllib.request.urlopen``, the default.
     """
     ship_package(releases.sparkSession)
     per_url = releases.select("url", "dataset").distinct().groupBy("url").agg(
@@ -539,12 +565,12 @@ def download_releases(releases: DataFrame, root: str, timeout: float = 60.0, att
             rows = []
             for url, datasets in zip(batch.column("url").to_pylist(), batch.column("datasets").to_pylist()):
                 paths = [f"{root}/raw/{d}.zip" for d in datasets]
-                status, size, digest, error = download(url, paths[0], timeout, attempts)
+                made, (status, size, digest, error, _) = download(url, paths[0], timeout, attempts, open_url, pause)
                 for d, path in zip(datasets, paths):
                     if error is None and path != paths[0]:
                         fs, src = filesystem(paths[0])
                         atomic_write_chunks(path, _file_chunks(fs, src))
-                    rows.append({"url": url, "dataset": d, "status": status,
+                    rows.append({"url": url, "dataset": d, "attempts": made, "status": status, "n_bytes": size,
                                  "raw_path": path if error is None else None,
                                  "raw_bytes": size if error is None else None,
                                  "raw_sha256": digest if error is None else None, "error": error})

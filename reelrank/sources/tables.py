@@ -15,7 +15,8 @@ look for, and become current through one small file that names them all::
 
     <root>/_published/<sortable time>-<random>.json
 
-No folder is renamed, so this holds on object stores too.
+Nothing is renamed to publish them, so this holds on object stores too (given a
+Spark committer for that store, which writes data files without renaming them).
 
 Filesystem metadata (listing versions) goes through ``pyarrow.fs``, which
 speaks to local disks, HDFS and object stores alike.
@@ -88,9 +89,12 @@ def _published_with(root: str, name: str) -> tuple[str, str] | None:
     if fs.get_file_info(path).type != pafs.FileType.Directory:
         return None
     files = [i for i in fs.get_file_info(pafs.FileSelector(path)) if i.base_name.endswith(".json")]
-    for info in sorted((i for i in files if not i.base_name.startswith(".")), key=lambda i: i.base_name, reverse=True):
+    for info in sorted(files, key=lambda i: i.base_name, reverse=True):
         with fs.open_input_stream(info.path) as f:
-            folders = json.loads(f.read())
+            try:
+                folders = json.loads(f.read())
+            except json.JSONDecodeError:
+                continue  # still being written, or left behind by a stop
         if name in folders:
             return info.base_name.removesuffix(".json"), folders[name]
     return None
@@ -146,9 +150,10 @@ def _point_catalog(spark: SparkSession, database: str, name: str, location: str,
 def replace_tables(frames: dict[str, DataFrame], root: str, database: str | None = None) -> dict[str, DataFrame]:
     """Replace several tables in one step, and only if every new version writes successfully.
 
-    The new versions are written where readers do not see them. One file naming
-    them all is then renamed into place, which switches every table at once; a
-    stop at any moment before leaves all tables at their previous versions.
+    The new versions are written where readers do not see them. One small file
+    naming them all is written last, which switches every table at once; a
+    stop at any moment before leaves all tables at their previous versions, which
+    stay in place for readers that began on them.
     Catalog entries in ``database``, if given, follow afterwards one by one.
     """
     spark = next(iter(frames.values())).sparkSession
@@ -158,10 +163,8 @@ def replace_tables(frames: dict[str, DataFrame], root: str, database: str | None
         df.write.mode("errorifexists").parquet(_join(root, name, folders[name]))
     fs, path = filesystem(_join(root, PUBLISHED))
     fs.create_dir(path, recursive=True)
-    stamp = _stamp()
-    with fs.open_output_stream(_join(path, f".{stamp}.json")) as out:
+    with fs.open_output_stream(_join(path, f"{_stamp()}.json")) as out:
         out.write(json.dumps(folders).encode())
-    fs.move(_join(path, f".{stamp}.json"), _join(path, f"{stamp}.json"))
     stored = {name: spark.read.parquet(_join(root, name, folder)) for name, folder in folders.items()}
     if database:
         for name, df in stored.items():

@@ -161,11 +161,12 @@ def test_download_repeats_cut_off_bodies_and_leaves_no_partial_file(tmp_path, mo
     monkeypatch.setattr(arc.urllib.request, "urlopen", lambda url, timeout: answers.pop(0))
     monkeypatch.setattr(arc.time, "sleep", lambda seconds: None)
     target = tmp_path / "raw" / "a.zip"
-    assert arc.download("https://example.test/a.zip", str(target), 1.0, 2)[:2] == (200, 6)
+    attempts, answer = arc.download("https://example.test/a.zip", str(target), 1.0, 2)
+    assert (attempts, answer.status, answer.size) == (2, 200, 6)
     assert target.read_bytes() == b"abcdef"
     answers.append(_Answer(b"abc", 6))
     other = tmp_path / "raw" / "b.zip"
-    assert "3 of 6 bytes" in arc.download("https://example.test/b.zip", str(other), 1.0, 1)[3]
+    assert "3 of 6 bytes" in arc.download("https://example.test/b.zip", str(other), 1.0, 1)[1].error
     assert [p.name for p in other.parent.iterdir()] == ["a.zip"]
 
 
@@ -207,6 +208,20 @@ def test_a_damaged_member_is_rejected_and_the_rest_is_loaded(spark, tmp_path):
     assert {p.name for p in (tmp_path / "tables" / "a" / "d").iterdir() if p.suffix != ".crc"} == {"movies.csv", "ratings.csv"}
 
 
+def test_a_damaged_member_can_end_the_job_and_keep_the_old_tables(spark, tmp_path):
+    root, url = str(tmp_path), "https://example.test/a.zip"
+    sources = spark.createDataFrame([(url, "a")], "url string, dataset string")
+    ingest.ingest(sources, spark.createDataFrame([(url, 200, _release_of("1,1,3.0,9\n"))], RESPONSES), root)
+    body = _damaged(_release_of("2,1,3.0,9\n", {"d/old_ratings.csv": b"userId\n" + b"5,1,2.0,4\n" * 50}), b"d/old_ratings.csv")
+    responses = spark.createDataFrame([(url, 200, body)], RESPONSES)
+    with pytest.raises(ValueError, match="old_ratings.csv"):
+        ingest.ingest(sources, responses, root, on_error="fail")
+    assert [r.userId for r in read_table(spark, root, "ratings").collect()] == [1]
+    ingest.ingest(sources, responses, root, on_error="skip")
+    report = {r.member: (r.outcome, r.n_movies, r.n_ratings) for r in ingest.member_report(arc.read_markers(spark, root), root).collect()}
+    assert report == {"d/movies.csv": ("staged", 1, 0), "d/ratings.csv": ("staged", 0, 1), "d/old_ratings.csv": ("damaged", 0, 0)}
+
+
 def test_report_from_markers_equals_report_from_bodies(spark, shards, odd, tmp_path):
     sources, responses, _, _ = shards
     tables = (spark.read.parquet(f"{odd}/{n}.parquet") for n in ("sources", "archives"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.fs as pafs
 import pytest
 from pyspark.sql import functions as F
@@ -46,9 +48,13 @@ def test_tables_switch_together_and_later_single_replacements_win(spark, tmp_pat
         def __getattr__(self, name):
             return getattr(pafs.LocalFileSystem(), name)
 
-        def move(self, *_):
+        def open_output_stream(self, path):
+            Path(path).write_text('{"a": "g-')  # part of the file has arrived
             raise KeyboardInterrupt
 
+        def move(self, *_):
+            raise AssertionError("object stores cannot rename")
+
     with monkeypatch.context() as patched:
         patched.setattr(tables, "filesystem", lambda uri: (Stopped(), uri))
         with pytest.raises(KeyboardInterrupt):
