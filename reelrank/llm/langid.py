@@ -9,7 +9,6 @@ network is trained in NumPy on a bounded, stratified sample of labelled text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +28,14 @@ TEXTS_PER_LANGUAGE = 500
 WINDOWS_PER_TEXT = 6
 UNKNOWN = "und"
 SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double"
-_LETTER = re.compile(r"[^\W\d_]").search
 _BATCH = 128
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter in Unicode's sense; fractions and raised digits are not."""
+    return any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """The lower-cased text's UTF-8 bytes in rows of WINDOW, the last one filled up with spaces."""
     data = text.lower().encode("utf-8", "replace")
@@ -133,7 +136,7 @@ def training_texts(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
         uniform("doc_id", "text", seed=99) < F.col("_share")
     )
     rows = drawn.select("lang", F.array_distinct(F.array(*parts)).alias("parts")).collect()
-    return sorted((r["lang"], part) for r in rows for part in r["parts"] if part and _LETTER(part))
+    return sorted((r["lang"], part) for r in rows for part in r["parts"] if part and has_letter(part))
 
 
 def train_language_net(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ByteConvNet:
@@ -154,7 +157,7 @@ def identify_texts(net: ByteConvNet, texts: list[str | None]) -> tuple[list[str]
     langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
     if not net.labels:
         return langs, scores
-    known = [i for i, t in enumerate(texts) if t and _LETTER(t)]
+    known = [i for i, t in enumerate(texts) if t and has_letter(t)]
     for i in known:
         rows = windows(texts[i])
         held = np.full(len(rows), WINDOW, float)

@@ -209,3 +209,9 @@ def test_pipeline_on_odd_rows(spark, docs, labels):
         stage_docs = result
     assert stage_docs.count() > 0
     assert resampling.keep_good_documents(docs, labels).columns == docs.columns
+
+
+def test_texts_without_letters_have_no_language():
+    net = langid.ByteConvNet(["de", "en"])
+    langs, scores = langid.identify_texts(net, ["² ½ 42 !", None, "", "é"])
+    assert langs[:3] == ["und"] * 3 and scores[:3] == [0.0] * 3 and langs[3] in net.labels
