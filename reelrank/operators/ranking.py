@@ -17,29 +17,17 @@ from ..session import checkpoint_root
 
 
 SAMPLE_ROWS_PER_USER = 64
-# Below this many rating rows the distinct shuffle is cheap and sampling would only add latency.
-SAMPLE_MIN_ROWS = 10_000_000
-
-
-def cohort_bound(
-    ratings: DataFrame,
-    n_users: int,
-    user_col: str = "userId",
-    seed: int = 17,
-    min_rows: int = SAMPLE_MIN_ROWS,
-    total: int | None = None,
-) -> int | None:
+
+
+def cohort_bound(ratings: DataFrame, n_users: int, user_col: str = "userId", seed: int = 17) -> int | None:
     """An id at or above the ``n_users``-th smallest distinct user id, from a row sample; None if unknown.
 
     The sample's ids are a subset of all ids, so its ``n_users``-th smallest
     distinct id is never below the true one: filtering ratings to ids up to
-    it keeps every user of the exact cohort. Tables under ``min_rows`` rows
-    are not sampled.
+    it keeps every user of the exact cohort. A sample of half the rows or
+    more would save nothing and is not drawn.
     """
-    total = ratings.count() if total is None else total
-    if total < min_rows:
-        return None
-    fraction = SAMPLE_ROWS_PER_USER * n_users / total
+    fraction = SAMPLE_ROWS_PER_USER * n_users / max(1, ratings.count())
     while fraction < 0.5:
         lowest = (
             ratings.select(user_col).sample(fraction=fraction, seed=seed).distinct()
@@ -55,24 +43,19 @@ def cohort_bound(
 def select_cohort(ratings: DataFrame, n_users: int = 1000, user_col: str = "userId") -> DataFrame:
     """The ``n_users`` lowest distinct user ids that have at least one rating.
 
-    On large tables a sampled upper bound on the answer (see
-    :func:`cohort_bound`) is applied first as a filter, which Parquet can use
+    A sampled upper bound on the answer (see :func:`cohort_bound`) is applied
+    first as a filter, which Parquet can use
     to skip row groups and which keeps all but a sliver of the ids out of the
     shuffle. The rest plans as a partial + final distinct aggregate and a
-    ``TakeOrderedAndProject``; on large tables the (small) result is
+    ``TakeOrderedAndProject``. The (small) result is
     checkpointed because the scoring jobs read it several times.
     """
     ids = ratings.select(user_col)
-    total = ratings.count()
-    bound = cohort_bound(ratings, n_users, user_col, total=total) if n_users > 0 else None
+    bound = cohort_bound(ratings, n_users, user_col) if n_users > 0 else None
     if bound is not None:
         ids = ids.where(F.col(user_col) <= F.lit(bound))
-    cohort = ids.distinct().orderBy(user_col).limit(n_users)
-    if total < SAMPLE_MIN_ROWS:
-        return cohort
-    # At most n_users rows, read several times downstream: store it once rather than rescan the ratings.
     checkpoint_root(ratings.sparkSession)
-    return cohort.checkpoint()
+    return ids.distinct().orderBy(user_col).limit(n_users).checkpoint()
 
 
 def catalogued_factors(movie_factors: DataFrame, movies: DataFrame) -> DataFrame:

@@ -249,9 +249,7 @@ def recent_raters(rating_updates: DataFrame, since: dt.datetime = DEFAULT_SINCE)
     """Distinct users with a rating change (removals included) at or after ``since`` (UTC)."""
     since_us = int(since.astimezone(dt.timezone.utc).timestamp() * 1_000_000)
     recent = rating_updates.where(F.unix_micros("rated_at") >= F.lit(since_us)).select("userId").distinct()
-    if rating_updates.count() < ranking.SAMPLE_MIN_ROWS:
-        return recent
-    # Read several times by the scorer: on a large feed store the id list once instead of rescanning it.
+    # Read several times by the scorer: stored once instead of rescanning the feed.
     checkpoint_root(rating_updates.sparkSession)
     return recent.checkpoint()
 

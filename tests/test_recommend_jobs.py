@@ -32,18 +32,15 @@ def test_job_matches_sql(spark, request, tables, job, sql):
 
 
 @pytest.mark.parametrize(
-    "approx,exact,key",
-    [
-        (R.approx_recommend_top_k, R.ALL_USERS_TOP_K_SQL, "userId"),
-        (R.approx_similar_movies, R.SIMILAR_MOVIES_SQL, "movieId"),
-    ],
+    "approx,exact,share",
+    [(R.approx_recommend_top_k, R.ALL_USERS_TOP_K_SQL, 0.95), (R.approx_similar_movies, R.SIMILAR_MOVIES_SQL, 0.9)],
 )
-def test_approximate_jobs_meet_their_bounds(spark, sf001, approx, exact, key):
+def test_approximate_jobs_meet_their_bounds(spark, sf001, approx, exact, share):
     got = approx(spark, sf001).collect()
     truth = duck_views(sf001).execute(exact).fetchall()
     truth_pairs = {(r[0], r[2]) for r in truth}
     got_pairs = {(r[0], r[2]) for r in got}
-    assert len(got_pairs & truth_pairs) >= 0.9 * len(truth_pairs)
+    assert len(got_pairs & truth_pairs) >= share * len(truth_pairs)
     assert {r[0] for r in truth} <= {r[0] for r in got}
     # Every returned score is the true one, and positions run best first.
     exact_scores = {(r[0], r[2]): r[-1] for r in truth}
