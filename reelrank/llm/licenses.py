@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,9 +123,21 @@ class NoticeClassifier:
         self._fit(x[:cut], y[:cut])
         self.sharpness, self.level = 1.0, 0.5
         self._calibrate(x[cut:], y[cut:])
-        common = {w for p in corpus for w in _WORDS(p.lower())}
-        # A paragraph without any of these words holds too little of every notice to be confirmed.
-        self.cues = {g.encode() for g in grams if " " not in g and g not in common} | {b"license", b"licensed", b"cc"}
+        self.cues = self._cue_words(corpus)
+
+    def _cue_words(self, corpus: list[str]) -> set[bytes]:
+        """Words of which every text that can be confirmed has one: what a notice holds without them is too little.
+
+        The corpus only decides which words are taken: the rarest, so that few other texts have them.
+        """
+        seen = Counter(w for p in corpus for w in set(_WORDS(p.lower())))
+        cues: set[str] = set()
+        for grams in (t for notices in self.templates.values() for t in notices):
+            for word in sorted((g for g in grams if " " not in g), key=lambda w: (seen[w], w)):
+                if sum(cues.isdisjoint(g.split()) for g in grams) / len(grams) < TEMPLATE_SHARE:
+                    break
+                cues.add(word)
+        return {w.encode() for w in cues}
 
     def _best_share(self, grams: set[str]) -> float:
         return max(len(t & grams) / len(t) for notices in self.templates.values() for t in notices)
@@ -184,7 +197,7 @@ class NoticeClassifier:
         return found
 
 
-_SIGNS_TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_SIGNS_TO_SPACE = bytes(b if b < 128 and chr(b).isalnum() else 32 for b in range(256))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -190,6 +190,15 @@ def test_licence_notices_are_named(docs):
     assert licenses.find_licenses(docs, classifier).filter("license is not null").count() == 0
 
 
+def test_licence_notices_are_found_in_a_corpus_full_of_them():
+    notices = [(family, n) for family in licenses.NOTICES for n in licenses.NOTICES[family]]
+    prose = [_prose(random.Random(i), 12) for i in range(200)]
+    classifier = licenses.NoticeClassifier(prose + [n for _, n in notices] * 3)
+    for family, notice in notices:
+        for text in (notice, notice.replace('"', "\u201c")):
+            assert [f["family"] for f in classifier.find(f"Some words.\n\n{text}\n\nMore.")] == [family]
+
+
 def test_language_of_held_out_texts(spark, sf001):
     found = langid.document_languages(spark, sf001).filter("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.filter("lang_pred = lang").count() >= 0.97 * found.count()
