@@ -177,24 +177,54 @@ class NoticeClassifier:
         return family, float(probability[best]), share
 
     def find(self, text: str) -> list[dict]:
-        """The confirmed notices of a text, one at most for each family in a paragraph (a line of the text)."""
+        """The confirmed notices of a text, each with the paragraph (line of the text) that it starts in.
+
+        Families are told apart within a line, and a notice may go on over line ends up to an empty line. Where findings
+        of one family overlap, the most complete one counts, and of equal ones the shortest. The same holds for
+        findings of two families if one lacks no less of its notice than it has beyond the words of the other.
+        """
         if self.cues.isdisjoint(text.lower().encode("utf-8", "replace").translate(_SIGNS_TO_SPACE).split()):
             return []
         found = []
-        for number, paragraph in enumerate(text.split("\n")):
-            if self.cues.isdisjoint(paragraph.lower().encode("utf-8", "replace").translate(_SIGNS_TO_SPACE).split()):
+        lines = [_WORDS(line.lower()) for line in text.split("\n")]
+        for first, last, words in _readings(lines):
+            if self.cues.isdisjoint(w.encode() for w in words):
                 continue
-            best: dict[str, dict] = {}
-            words = paragraph.split()
-            # Long paragraphs are read in overlapping windows, so that prose around a notice doesn't hide it.
-            for start in range(0, max(1, len(words) - WINDOW_WORDS // 2), WINDOW_WORDS // 2):
-                family, probability, share = self.classify(" ".join(words[start : start + WINDOW_WORDS]))
-                if family != UNKNOWN and share > best.get(family, {"template_share": 0})["template_share"]:
-                    best[family] = {
-                        "paragraph": number, "family": family, "probability": probability, "template_share": share
-                    }
-            found += best.values()
-        return found
+            family, probability, share = self.classify(" ".join(words))
+            if family != UNKNOWN:
+                grams = word_ngrams(" ".join(words))
+                closest = max(self.templates[family], key=lambda t: len(t & grams) / len(t))
+                notice = {"paragraph": first, "family": family, "probability": probability, "template_share": share}
+                found.append((notice, last, closest & grams, len(closest - grams)))
+        found.sort(key=lambda f: (-f[0]["template_share"], f[1] - f[0]["paragraph"], -f[0]["probability"]))
+        kept: list[tuple] = []
+        for notice, last, held, lacking in found:
+            if not any(
+                notice["paragraph"] <= end
+                and other["paragraph"] <= last
+                and (notice["family"] == other["family"] or len(held - grams) <= lacking)
+                for other, end, grams in kept
+            ):
+                kept.append((notice, last, held))
+        return sorted((k[0] for k in kept), key=lambda n: (n["paragraph"], n["family"]))
+
+
+def _readings(lines: list[list[str]]) -> Iterator[tuple[int, int, list[str]]]:
+    """First line, last line and words of all that is read together: windows within lines, and the words around line ends.
+
+    Both hold every notice of up to half a window whole, without so much prose around it that it is hidden.
+    """
+    half = WINDOW_WORDS // 2
+    for first, line in enumerate(lines):
+        for start in range(0, max(1, len(line) - half), half):
+            yield first, first, line[start : start + WINDOW_WORDS]
+        words = line[-half:]
+        most = len(words) + half
+        for last in range(first + 1, len(lines)):
+            if not words or not lines[last] or len(words) >= most:
+                break
+            words = words + lines[last][: most - len(words)]
+            yield first, last, words
 
 
 _SIGNS_TO_SPACE = bytes(b if b < 128 and chr(b).isalnum() else 32 for b in range(256))

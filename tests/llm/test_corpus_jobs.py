@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import textwrap
 from collections import Counter
 from hashlib import sha256
 
@@ -199,6 +200,34 @@ def test_licence_notices_are_found_in_a_corpus_full_of_them():
             assert [f["family"] for f in classifier.find(f"Some words.\n\n{text}\n\nMore.")] == [family]
 
 
+BSD_HEADER = """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+GPL_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_wrapped_licence_notices_are_found_whole():
+    prose = [_prose(random.Random(i), 12) for i in range(200)]
+    classifier = licenses.NoticeClassifier(prose)
+
+    def found(text: str) -> list[tuple]:
+        return [(f["paragraph"], f["family"]) for f in classifier.find(text)]
+
+    assert found(BSD_HEADER) == [(1, "BSD")] and found(GPL_HEADER) == [(1, "GPL")]
+    assert found(f"{prose[0]}{BSD_HEADER}{prose[1]}{GPL_HEADER}{prose[2]}") == [(1, "BSD"), (4, "GPL")]
+    for family, notices in licenses.NOTICES.items():
+        for notice in notices:
+            for width in (25, 40, 72):
+                wrapped = textwrap.fill(notice, width)
+                assert [f for _, f in found(f"Some words.\n\n{wrapped}\n\nMore.")] == [family], (wrapped, found(wrapped))
+
+
 def test_language_of_held_out_texts(spark, sf001):
     found = langid.document_languages(spark, sf001).filter("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.filter("lang_pred = lang").count() >= 0.97 * found.count()
