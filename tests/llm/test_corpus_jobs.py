@@ -151,6 +151,23 @@ def test_fingerprints(docs, rows):
     assert got[0].fingerprint == got[30].fingerprint
 
 
+def test_fingerprints_show_a_short_passage_shared_by_long_texts(spark):
+    rng = random.Random(3)
+    shared = _prose(rng, 100)
+    texts = [f"{_prose(rng, before)} {shared} {_prose(rng, 9900 - before)}" for before in (2000, 7000)]
+    got = fingerprints.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    one, other = got.orderBy("doc_id").collect()
+    assert 0 < one.near_next < 0.02 and one.near_next == other.near_next
+
+    def places(fingerprint: str) -> dict[str, int]:
+        return {fingerprint[i : i + 8]: int(fingerprint[i + 8 : i + 16], 16) for i in range(0, len(fingerprint), 16)}
+
+    a, b = places(one.fingerprint), places(other.fingerprint)
+    assert len(a) > 4000
+    common = [h for h in a.keys() & b.keys() if b[h] - a[h] == 5000]
+    assert len(common) > 30 and all(2000 <= a[h] <= 2095 for h in common)
+
+
 def test_token_counts_match_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
