@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
+from .near_duplicates import duplicate_groups
+from .tables import small_side, stored
 
 SEQUENCE_WORDS = 2048
 PER_SOURCE = 4
@@ -32,7 +34,7 @@ _SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
 def pack(lengths: list[int], sources: list, clusters: list, capacity: int, per_source: int = PER_SOURCE) -> list[int]:
-    """Bin number of each piece, for pieces in the order they are to be placed.
+    """Bin number of each piece, for pieces in the order they are to be placed; ``clusters`` lists those each is in.
 
     No bin holds more than ``capacity``, two pieces of one cluster, or more
     than ``per_source`` pieces of one source.
@@ -45,7 +47,9 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int, per_s
     # One bitmap for each piece that a source may have: the first is set before the second, and so on.
     held_sources: list[list[int]] = []
     for length, source, cluster in zip(lengths, sources, clusters):
-        s, c = source_bit[source], cluster_bit[cluster]
+        s, c = source_bit[source], 0
+        for name in cluster:
+            c |= cluster_bit[name]
         at = bisect_left(open_bins, (length, -1))
         while at < len(open_bins):
             number = open_bins[at][1]
@@ -94,11 +98,24 @@ def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE) -> DataFrame:
+def _with_groups(pieces: DataFrame, duplicates: DataFrame | None) -> DataFrame:
+    """Adds ``near``, the smallest id of a document's near-duplicates; without any, its own (or its text's hash)."""
+    own = F.coalesce("doc_id", "cluster")
+    if duplicates is None:
+        return pieces.withColumn("near", own)
+    linked = duplicates.filter("component_id <> doc_id").groupBy("doc_id").agg(F.min("component_id").alias("_first"))
+    linked = small_side(stored(linked.withColumnRenamed("doc_id", "_linked")))
+    return pieces.join(linked, F.col("doc_id") == F.col("_linked"), "left").withColumn("near", F.coalesce("_first", own)).drop("_linked", "_first")
+
+
+def pack_documents(
+    docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE, duplicates: DataFrame | None = None
+) -> DataFrame:
     """One row per training sequence: its words, the document pieces in it, and their joined text.
 
     Copies of a text (but for case and white space) and pieces of one document never
-    share a sequence, so a repeated row ends up in another one. At most
+    share a sequence, so a repeated row ends up in another one. Nor do near-duplicates, if ``duplicates`` gives
+    their groups (``doc_id``, ``component_id``); documents already freed of them need none. At most
     ``per_source`` pieces of a source do; a null source counts as one.
     Documents that are null or have no words are in no sequence. An empty table gives no sequences.
     """
@@ -111,7 +128,8 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source:
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_words", "cluster", "doc_id", "piece"], ascending=[False, True, True, True])
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
-        bins = pack(rows["n_words"].tolist(), sources.tolist(), rows["cluster"].tolist(), capacity, per_source)
+        clusters = [(("text", c), ("near", n)) for c, n in zip(rows["cluster"].tolist(), rows["near"].tolist())]
+        bins = pack(rows["n_words"].tolist(), sources.tolist(), clusters, capacity, per_source)
         packed = defaultdict(list)
         for number, row in zip(bins, rows[["doc_id", "piece", "n_words", "text"]].itertuples(index=False)):
             packed[number].append(row)
@@ -133,9 +151,11 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source:
 
     # Copies are spread by their row's id, not by their text, so that a large cluster is dealt over all groups.
     group = F.pmod(F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(groups))
-    return _pieces(docs, capacity).withColumn("_group", group).groupBy("_group").applyInPandas(pack_group, SEQUENCES_SCHEMA)
+    pieces = _with_groups(_pieces(docs, capacity), duplicates)
+    return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack_group, SEQUENCES_SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(read_input(spark, tables_dir, "documents"))
+    """All documents packed into training sequences, near-duplicates apart."""
+    docs = read_input(spark, tables_dir, "documents")
+    return pack_documents(docs, duplicates=duplicate_groups(docs))

@@ -139,6 +139,17 @@ def test_packing_keeps_every_word_and_rule(docs, rows):
         assert len(set(held)) == len(held)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = _prose(random.Random(9), 100).split()
+    copies = [" ".join([*words[: 10 * i], "changed", *words[10 * i + 1 :]]) for i in range(8)]
+    others = [_prose(random.Random(i), 100) for i in range(8)]
+    made = [(i, t, "a", f"s{i}", len(t), "k", 1) for i, t in enumerate(copies + others)]
+    spark.createDataFrame(made, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = packing.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id for r in got for p in r.parts) == list(range(16))
+    assert all(sum(p.doc_id < 8 for p in r.parts) <= 1 for r in got)
+
+
 def test_fingerprints(docs, rows):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect() if r.doc_id is not None}
     ordered = sorted((r[0], r[1] or "") for r in rows if r[0] is not None)
