@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_genres(col: Column | str) -> Column:
-    """Literal split of a pipe-separated genre field; empty pieces stay (``''`` gives ``['']``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.split(F.coalesce(c, F.lit("")), "[|]", -1)
-
-
 def nested_item() -> Column:
     """One element of a nested recommendation list, in its field order."""
     return F.struct(F.col("title"), F.col("genres"), F.col("predicted_rating")).alias("item")

@@ -25,6 +25,9 @@ before the solve.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -35,7 +38,7 @@ from pyspark.sql import types as T
 from ..functions.columns import is_finite
 from ..schemas import FACTORS
 from ..session import checkpoint_root, ship_package
-from ..sources.tables import read_table, replace_table
+from ..sources.tables import Snapshot, read_table, replace_table
 from .quality import rescaled_penalty
 
 INT32_LIMIT = 2**31 - 1
@@ -90,15 +93,14 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_finite("rating")).select("userId", "movieId", "rating")
 
 
-def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
-    """Repeatable small starting factors: each number comes from a hash of (seed, id, position)."""
-    scale = 1.0 / float(np.sqrt(rank))
-    # One plain expression per position (no lambda), so the id column can be re-resolved in self-joins.
-    numbers = [
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(k)), F.lit(2**20)) / F.lit(float(2**20)) * F.lit(scale)
-        for k in range(rank)
-    ]
-    return ids.select(id_col).distinct().select(id_col, F.array(*numbers).alias("features"))
+# MLlib's factors depend on how ids are dealt into blocks, so the number follows from the data alone.
+RATINGS_PER_BLOCK = 2_000_000
+MIN_BLOCKS, MAX_BLOCKS = 8, 1024
+
+
+def training_blocks(n_ratings: int) -> int:
+    """Blocks that users and movies are dealt into for training: the same on every cluster."""
+    return max(MIN_BLOCKS, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
 
 
 def train_factors(
@@ -132,7 +134,7 @@ def train_factors(
     ).first()
     if reg_param is None:
         reg_param = rescaled_penalty(l2_reg, counts["n_ratings"], counts["n_users"], counts["n_items"])
-    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    n_blocks = blocks or training_blocks(counts["n_ratings"])
     if max(counts["n_users"], counts["n_items"]) > INT32_LIMIT:
         raise ValueError("more distinct ids than a 32-bit index can hold")
     fits = all(
@@ -155,7 +157,6 @@ def train_factors(
             .join(movies.withColumnRenamed("id", "movieId").withColumnRenamed("idx", "midx"), "movieId")
             .select("uidx", "midx", "rating")
         )
-    # One block per core (n_blocks above): more blocks add shuffle work per iteration without adding parallelism.
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -194,24 +195,37 @@ def side(factors: DataFrame, kind: str, id_name: str) -> DataFrame:
     return factors.where(F.col("kind") == kind).select(F.col("id").alias(id_name), "features")
 
 
+def _model_table(name: str) -> str:
+    return f"models/{name}"
+
+
 def store_model(factors: DataFrame, root: str, name: str) -> DataFrame:
     """Store a model's factors under ``name``, replacing the previous version in one step."""
-    return replace_table(factors, f"{root.rstrip('/')}/models", name)
+    return replace_table(factors, root, _model_table(name))
 
 
 def load_model(spark, root: str, name: str) -> DataFrame:
     """The current version of a stored model."""
-    return read_table(spark, f"{root.rstrip('/')}/models", name)
+    return read_table(spark, root, _model_table(name))
 
 
-def predict(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
-    """Add ``prediction`` (dot product of the pair's factors) to rows with userId and movieId."""
+def sides(factors: DataFrame) -> dict[str, DataFrame]:
+    """A model as the two tables that ranking jobs read."""
+    return {"user_factors": side(factors, "user", "userId"), "movie_factors": side(factors, "movie", "movieId")}
+
+
+def with_model(tables: Snapshot, name: str) -> Snapshot:
+    """The snapshot with the model stored beside its tables as ``user_factors`` and ``movie_factors``."""
+    return tables.adding(**sides(tables.read(_model_table(name))))
+
+
+def predict(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, rank: int) -> DataFrame:
+    """Add ``prediction`` (dot product of the pair's ``rank`` factors) to rows with userId and movieId."""
     u = user_factors.select("userId", F.col("features").alias("uf"))
     m = movie_factors.select("movieId", F.col("features").alias("mf"))
-    dot = F.aggregate(
-        F.zip_with("uf", "mf", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda a, x: a + x
-    )
-    return pairs.join(u, "userId").join(m, "movieId").withColumn("prediction", dot).drop("uf", "mf")
+    # One product per position: written out, Spark compiles it; a lambda over the arrays it would interpret.
+    products = [F.col("uf")[i].cast("double") * F.col("mf")[i].cast("double") for i in range(rank)]
+    return pairs.join(u, "userId").join(m, "movieId").withColumn("prediction", reduce(add, products)).drop("uf", "mf")
 
 
 # ---------------------------------------------------------------------------

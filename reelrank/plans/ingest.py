@@ -30,7 +30,7 @@ from ..operators import quality
 from ..session import checkpoint_root, work_dir
 from ..sources import archives as arc
 from ..sources import csv_records as csvr
-from ..sources.tables import read_input, read_table, replace_table, replace_tables
+from ..sources.tables import Tables, read_input, read_table, replace_table, replace_tables
 
 DEFAULT_PREFIX = "tables"
 
@@ -40,7 +40,7 @@ def _root(spark: SparkSession, root: str | None) -> str:
     return root or work_dir(spark, "ingest")
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, tables_dir: Tables) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, tables_dir, "sources"), read_input(spark, tables_dir, "archives")
 
 
@@ -49,7 +49,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def build_source_manifest(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """One row per distinct release with its listing count, raw-copy path and staging folder."""
     sources, _ = _inputs(spark, tables_dir)
@@ -69,26 +69,26 @@ FROM u LEFT JOIN s ON u.url = s.url
 """
 
 
-def fetch_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_archives(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Per distinct manifest url: served status, body size and SHA-256, and the failure if any."""
     sources, responses = _inputs(spark, tables_dir)
     return arc.fetch_status(sources, responses)
 
 
-def archive_raw_copies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def archive_raw_copies(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
     """Byte-exact copy of each good release body at ``<root>/raw/<dataset>.zip``, one row per copy."""
     sources, responses = _inputs(spark, tables_dir)
     root = _root(spark, root)
     return replace_table(arc.raw_copies(sources, responses, root), root, "raw_copies")
 
 
-def list_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_archive_members(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """CSV members of every fetched zip with uncompressed size and checksum, without staging them."""
     _, responses = _inputs(spark, tables_dir)
     return arc.list_members(responses)
 
 
-def validate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_archives(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Whether each distinct release of the manifest can be ingested, and why not."""
     sources, responses = _inputs(spark, tables_dir)
     return arc.release_report(sources, responses)
@@ -130,7 +130,7 @@ def staged_manifest(markers: DataFrame) -> DataFrame:
 
 
 def stage_csv_members(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Write each CSV member of every good release to the staging area; returns staged files and rejects."""
     sources, responses = _inputs(spark, tables_dir)
@@ -139,7 +139,7 @@ def stage_csv_members(
 
 
 def route_staged_files(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Target table of each staged CSV file by path substring; fails when a target gets no file."""
     sources, responses = _inputs(spark, tables_dir)
@@ -156,19 +156,19 @@ def parse_all(routes: DataFrame, root: str) -> dict[str, DataFrame]:
     return parsed
 
 
-def _routes(spark: SparkSession, tables_dir: str, root: str, prefix: str) -> DataFrame:
+def _routes(spark: SparkSession, tables_dir: Tables, root: str, prefix: str) -> DataFrame:
     sources, responses = _inputs(spark, tables_dir)
     return csvr.route_paths(staged_manifest(stage_releases(sources, responses, root, prefix)))
 
 
-def parse_movies_csv(spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def parse_movies_csv(spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Typed catalogue rows parsed from every staged movies file."""
     root = _root(spark, root)
     parsed = replace_table(csvr.parse_routed(_routes(spark, tables_dir, root, prefix), "movies"), root, "parsed_movies")
     return csvr.accepted(parsed, "movies")
 
 
-def parse_ratings_csv(spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def parse_ratings_csv(spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Typed rating rows parsed from every staged ratings file."""
     root = _root(spark, root)
     parsed = replace_table(csvr.parse_routed(_routes(spark, tables_dir, root, prefix), "ratings"), root, "parsed_ratings")
@@ -180,7 +180,7 @@ def quarantine_of(parsed: dict[str, DataFrame]) -> DataFrame:
 
 
 def quarantine_csv_rows(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Every staged CSV record the movies or ratings parser rejects, with its origin and a reason."""
     root = _root(spark, root)
@@ -201,7 +201,7 @@ def load_table(rows: DataFrame, routes: DataFrame, target: str, root: str, table
 
 
 def load_movies_table(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "movies"
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "movies"
 ) -> DataFrame:
     """Replace the catalogue table with freshly parsed movies and return its rows after the load."""
     root = _root(spark, root)
@@ -211,7 +211,7 @@ def load_movies_table(
 
 
 def load_ratings_table(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "ratings"
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "ratings"
 ) -> DataFrame:
     """Replace the rating table with freshly parsed ratings and return its rows after the load."""
     root = _root(spark, root)
@@ -360,14 +360,14 @@ def load_from_markers(markers: DataFrame, root: str, database: str | None = None
 
 
 def ingest_archives(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Ingest every release of the manifest and return the new rating table."""
     sources, responses = _inputs(spark, tables_dir)
     return ingest(sources, responses, _root(spark, root), prefix)
 
 
-def resume_ingest(spark: SparkSession, tables_dir: str, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def resume_ingest(spark: SparkSession, tables_dir: Tables, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Finish an interrupted ingest in ``root``: finished releases are skipped, the rest processed.
 
     Ends with the same tables as one uninterrupted run: releases already
@@ -383,7 +383,7 @@ def resume_ingest(spark: SparkSession, tables_dir: str, root: str, prefix: str =
 
 
 def preview_ratings_refresh(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Ratings that a full refresh from the current releases would add, remove or change; no table is replaced."""
     fresh = parse_ratings_csv(spark, tables_dir, root, prefix)
@@ -402,7 +402,7 @@ def tag_counts(tags: DataFrame) -> DataFrame:
 
 
 def load_movie_tags(
-    spark: SparkSession, tables_dir: str, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "tags"
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, prefix: str = DEFAULT_PREFIX, table: str = "tags"
 ) -> DataFrame:
     """Replace the tags table with all staged tag files' records and return the counts per movie and tag.
 

@@ -16,7 +16,7 @@ from ..functions.columns import on_star_scale
 from ..operators import ranking, scoring, updates
 from ..operators.quality import dedupe_latest
 from ..session import checkpoint_root
-from ..sources.tables import read_input
+from ..sources.tables import Tables, read_input
 
 # Ratings from 4 to 5 stars count as liking a movie.
 LIKED = (4.0, 5.0)
@@ -39,7 +39,7 @@ SELECT genre, pos, movieId, title, n AS n_ratings, score FROM ranked WHERE pos <
 """
 
 
-def top_rated_by_genre(spark: SparkSession, tables_dir: str, k: int = 10, weight: float = 50.0) -> DataFrame:
+def top_rated_by_genre(spark: SparkSession, tables_dir: Tables, k: int = 10, weight: float = 50.0) -> DataFrame:
     """The k best-rated catalogue titles of each genre, as flat ranked rows.
 
     Each movie's mean rating is drawn towards the mean of all ratings as if
@@ -97,7 +97,7 @@ SELECT movieId, pos, other, n_both, overlap FROM ranked WHERE pos <= 10
 LIKES_PER_PART = 1000
 
 
-def movies_liked_together(spark: SparkSession, tables_dir: str, k: int = 10, min_users: int = 3) -> DataFrame:
+def movies_liked_together(spark: SparkSession, tables_dir: Tables, k: int = 10, min_users: int = 3) -> DataFrame:
     """For each movie, the k others most often liked by the same users, by the Jaccard overlap of their likers.
 
     Movies with fewer than ``min_users`` likers are in no pair and are left
@@ -195,7 +195,7 @@ def newly_liked(ratings: DataFrame, rating_updates: DataFrame, movies: DataFrame
     )
 
 
-def backtest_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def backtest_recommendations(spark: SparkSession, tables_dir: Tables, k: int = 5) -> DataFrame:
     """Whether the model recommends what users went on to like, beside recommending popular movies.
 
     Both recommenders give every tested user (known to the model, and with a

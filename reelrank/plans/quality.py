@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality, updates
 from ..session import work_dir
-from ..sources.tables import read_input, replace_table
+from ..sources.tables import Tables, read_input, replace_table
 
 DEDUPE_LATEST_SQL = """
 SELECT userId, movieId, rating, timestamp, n_rows FROM (
@@ -22,7 +22,7 @@ WHERE rn = 1
 """
 
 
-def dedupe_ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_ratings_latest(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """One current rating per (userId, movieId): the most recent, with the count of rows it replaced."""
     return quality.dedupe_latest(read_input(spark, tables_dir, "ratings"))
 
@@ -46,7 +46,7 @@ GROUP BY reasons.reason
 """
 
 
-def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_ratings(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Counts of loaded ratings that training and ranking cannot use as they are, by reason."""
     return quality.validate_ratings(read_input(spark, tables_dir, "ratings"), read_input(spark, tables_dir, "movies"))
 
@@ -59,7 +59,7 @@ FROM movies GROUP BY movieId HAVING count(*) >= 2
 """
 
 
-def catalogue_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalogue_duplicates(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Catalogue ids listed more than once: each extra listing multiplies that movie's recommendations."""
     return quality.catalogue_duplicates(read_input(spark, tables_dir, "movies"))
 
@@ -75,14 +75,14 @@ WHERE f.movieId IS NULL OR c.movieId IS NULL
 """
 
 
-def uncatalogued_model_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def uncatalogued_model_movies(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Movies only the model knows and catalogue movies the model cannot score."""
     return quality.uncatalogued_model_movies(
         read_input(spark, tables_dir, "movie_factors"), read_input(spark, tables_dir, "movies")
     )
 
 
-def approx_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_user_counts(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Estimated distinct raters per movie and overall (movieId null), exact below 100."""
     return quality.approx_user_counts(read_input(spark, tables_dir, "ratings"))
 
@@ -94,7 +94,7 @@ FROM ratings WHERE isfinite(rating)
 """
 
 
-def penalty_counts(spark: SparkSession, tables_dir: str, l2_reg: float = 9.83) -> DataFrame:
+def penalty_counts(spark: SparkSession, tables_dir: Tables, l2_reg: float = 9.83) -> DataFrame:
     """The counts that rescale a plain L2 penalty weight into MLlib's per-rating penalty."""
     return quality.penalty_counts(read_input(spark, tables_dir, "ratings"), l2_reg)
 
@@ -125,7 +125,7 @@ WHERE rn = 1 AND NOT (is_change = 1 AND rating IS NULL)
 
 
 def upsert_rating_updates(
-    spark: SparkSession, tables_dir: str, root: str | None = None, table: str = "ratings"
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, table: str = "ratings"
 ) -> DataFrame:
     """Merge the rating feed into the current ratings and store the result as the new rating table."""
     merged = updates.upsert_rating_updates(

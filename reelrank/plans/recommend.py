@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from ..operators import ranking, scoring
 from ..schemas import SCORES
 from ..session import checkpoint_root, work_dir
-from ..sources.tables import read_input, replace_table
+from ..sources.tables import Tables, read_input, replace_table
 
 DEFAULT_N_USERS = 1000
 DEFAULT_K = 5
 
 
-def _inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+def _inputs(spark: SparkSession, tables_dir: Tables, *names: str) -> list[DataFrame]:
     return [read_input(spark, tables_dir, n) for n in names]
 
 
@@ -43,7 +43,7 @@ SELECT DISTINCT userId FROM ratings ORDER BY userId LIMIT 1000
 """
 
 
-def select_user_cohort(spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS) -> DataFrame:
+def select_user_cohort(spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS) -> DataFrame:
     """The users to score: the lowest ``n_users`` distinct user ids with at least one rating."""
     (ratings,) = _inputs(spark, tables_dir, "ratings")
     return ranking.select_cohort(ratings, n_users)
@@ -70,7 +70,7 @@ FROM cohort c JOIN user_factors u ON c.userId = u.userId CROSS JOIN movie_factor
 
 def generate_recommendations(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: Tables,
     n_users: int = DEFAULT_N_USERS,
     root: str | None = None,
     table: str = "recommendations",
@@ -122,7 +122,7 @@ def top_k_for_users(
 
 
 def format_recommendations(
-    spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K
+    spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K
 ) -> DataFrame:
     """Each cohort user's k best catalogue titles as one nested, best-first list."""
     ratings, user_factors, movie_factors, movies = _inputs(
@@ -132,11 +132,6 @@ def format_recommendations(
     return ranking.nest_ranked(top_k_for_users(users, movie_factors, movies, k))
 
 
-def format_stored_scores(scores: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The nesting step over a stored scores table (``userId, movieId, predicted_rating``)."""
-    return ranking.nested_top_k(scores, movies, k)
-
-
 # ---------------------------------------------------------------------------
 # Every user
 
@@ -154,14 +149,14 @@ SELECT userId, pos, movieId, title, predicted_rating FROM ranked WHERE pos <= 5
 """
 
 
-def score_all_users_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def score_all_users_top_k(spark: SparkSession, tables_dir: Tables, k: int = DEFAULT_K) -> DataFrame:
     """Every user the model knows with their k best catalogue movies, as flat ranked rows."""
     user_factors, movie_factors, movies = _inputs(spark, tables_dir, "user_factors", "movie_factors", "movies")
     flat = top_k_for_users(user_factors, movie_factors, movies, k)
     return flat.select("userId", "pos", "movieId", "title", "predicted_rating")
 
 
-def approx_recommend_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def approx_recommend_top_k(spark: SparkSession, tables_dir: Tables, k: int = DEFAULT_K) -> DataFrame:
     """Fast top k for every user: candidates are chosen with single-precision scores.
 
     Selection runs in float32 (half the memory traffic of the exact path) and
@@ -200,7 +195,7 @@ FROM ranked WHERE pos <= 5 GROUP BY userId
 
 
 def recommend_unseen_top_k(
-    spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K
+    spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K
 ) -> DataFrame:
     """Each cohort user's k best catalogue movies among those they have not rated.
 
@@ -255,7 +250,7 @@ def recent_raters(rating_updates: DataFrame, since: dt.datetime = DEFAULT_SINCE)
 
 
 def recommend_for_recent_raters(
-    spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE, k: int = DEFAULT_K
+    spark: SparkSession, tables_dir: Tables, since: dt.datetime = DEFAULT_SINCE, k: int = DEFAULT_K
 ) -> DataFrame:
     """Nested top k titles for every user who changed a rating since ``since``; no cap on users."""
     updates, user_factors, movie_factors, movies = _inputs(
@@ -283,7 +278,7 @@ SELECT userId, genre, pos, movieId, title, predicted_rating FROM ranked WHERE po
 
 
 def recommend_by_genre(
-    spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS, k: int = 3
+    spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS, k: int = 3
 ) -> DataFrame:
     """For each cohort user, the k best catalogue titles within each genre.
 
@@ -338,7 +333,7 @@ SELECT movieId, pos, userId, predicted_rating FROM ranked WHERE pos <= 10
 """
 
 
-def top_users_for_movie(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_users_for_movie(spark: SparkSession, tables_dir: Tables, k: int = 10) -> DataFrame:
     """For each catalogue movie the model knows, the k users with the highest predicted rating."""
     user_factors, movie_factors, movies = _inputs(spark, tables_dir, "user_factors", "movie_factors", "movies")
     items = ranking.catalogued_factors(movie_factors, movies)
@@ -368,7 +363,7 @@ def _nonzero_factors(movie_factors: DataFrame) -> DataFrame:
     return movie_factors.where(F.exists("features", lambda x: x != F.lit(0.0)))
 
 
-def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def similar_movies(spark: SparkSession, tables_dir: Tables, k: int = 10) -> DataFrame:
     """For each model movie, the k other movies with the highest factor cosine (ties: smaller id)."""
     (movie_factors,) = _inputs(spark, tables_dir, "movie_factors")
     items = _nonzero_factors(movie_factors)
@@ -376,7 +371,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return top.select(F.col("qid").alias("movieId"), "pos", F.col("cid").alias("neighbour"), F.col("score").alias("similarity"))
 
 
-def approx_similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def approx_similar_movies(spark: SparkSession, tables_dir: Tables, k: int = 10) -> DataFrame:
     """Near neighbours by factor cosine, selected with single-precision arithmetic.
 
     Candidates are picked in float32 with a margin and their similarities
@@ -399,7 +394,7 @@ SELECT DISTINCT userId FROM ratings
 """
 
 
-def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_users(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Users with at least one rating (any value)."""
     (ratings,) = _inputs(spark, tables_dir, "ratings")
     return ratings.select("userId").distinct()
@@ -410,7 +405,7 @@ SELECT userId, movieId, rating FROM ratings
 """
 
 
-def training_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_triples(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """The training input: every rating row (any value, repeats kept) without its timestamp."""
     (ratings,) = _inputs(spark, tables_dir, "ratings")
     return ratings.select("userId", "movieId", "rating")
@@ -427,7 +422,7 @@ FROM scores s JOIN movies mv ON s.movieId = mv.movieId
 """
 
 
-def enriched_scores(spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS) -> DataFrame:
+def enriched_scores(spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS) -> DataFrame:
     """Every cohort score joined to the catalogue: uncatalogued movies vanish, duplicate listings repeat."""
     ratings, user_factors, movie_factors, movies = _inputs(
         spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"
@@ -453,7 +448,7 @@ SELECT userId, pos, movieId, title, genres, predicted_rating FROM ranked WHERE p
 """
 
 
-def ranked_top_k(spark: SparkSession, tables_dir: str, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K) -> DataFrame:
+def ranked_top_k(spark: SparkSession, tables_dir: Tables, n_users: int = DEFAULT_N_USERS, k: int = DEFAULT_K) -> DataFrame:
     """Each cohort user's k best catalogue entries as flat ranked rows (the list before nesting)."""
     ratings, user_factors, movie_factors, movies = _inputs(
         spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies"

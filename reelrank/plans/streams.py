@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_dir
-from ..sources.tables import input_path, read_input
+from ..sources.tables import Tables, input_path, read_input
 from ..streaming import feeds
 from . import ingest
 
@@ -37,7 +37,7 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
     return root or work_dir(spark, job)
 
 
-def stream_rating_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_rating_updates(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
     """Apply the rating feed as a stream to the current ratings; ends equal to the batch merge."""
     root = _root(spark, root, "stream-ratings")
     ratings = read_input(spark, tables_dir, "ratings")
@@ -46,7 +46,7 @@ def stream_rating_updates(spark: SparkSession, tables_dir: str, root: str | None
     )
 
 
-def stream_update_counts_by_hour(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_update_counts_by_hour(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
     """Per movie and UTC event hour, changes counted as a stream; deliveries over two hours late are left out."""
     root = _root(spark, root, "stream-counts")
     return feeds.stream_update_counts(
@@ -54,7 +54,7 @@ def stream_update_counts_by_hour(spark: SparkSession, tables_dir: str, root: str
     )
 
 
-def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_ingest_rating_files(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
     """Stage the releases, then append every staged ratings file's rows once through a file stream."""
     root = _root(spark, root, "stream-files")
     sources, responses = read_input(spark, tables_dir, "sources"), read_input(spark, tables_dir, "archives")
@@ -62,7 +62,7 @@ def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, root: str |
     return feeds.stream_rating_files(spark, root, f"{root}/appended", f"{root}/checkpoint")
 
 
-def stream_refresh_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_refresh_recommendations(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
     """Keep changed users' five best titles current while the rating feed streams in."""
     root = _root(spark, root, "stream-refresh")
     ratings, movie_factors, movies = (read_input(spark, tables_dir, n) for n in ("ratings", "movie_factors", "movies"))
@@ -87,7 +87,7 @@ GROUP BY to_timestamp(floor(epoch(rated_at) / 3600) * 3600)
 """
 
 
-def late_updates_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_updates_by_hour(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Deliveries of rating changes more than two hours late, per UTC event hour.
 
     The batch form of the hourly stream's side report: how many deliveries

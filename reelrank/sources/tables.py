@@ -1,25 +1,22 @@
-"""Reading input tables and replacing stored tables in one step.
+"""Reading input tables, and stored tables that are replaced in one step.
 
-A stored table is a folder of committed versions::
+A version of a stored table is a list of its data files. The list is written last, in
+one small file, which makes the version current; a file can list several tables,
+which then change together::
 
-    <root>/<name>/v-<sortable time>-<random>/part-*.parquet, _SUCCESS
+    <root>/<table>/<sortable time>-<random>/<random>.parquet
+    <root>/_versions/<sortable time>-<random>.<table>+<table>.json
 
-A version is visible only once Spark's commit protocol has written its
-``_SUCCESS`` marker, and readers always take the newest visible version. A
-replacement therefore never shows a half-written table, and a failed write
-leaves the previous version as the current one. Old versions stay in place;
-removing them is left to the operator's retention policy.
+Data files are written under their final names, so nothing is ever renamed and
+this works on object stores as they are. Files that a failed task or a stopped
+run leaves behind are in no list, so no reader sees them. Old versions stay in place for
+readers that began on them; removing them is left to the operator's retention policy.
 
-Tables replaced together are written to ``g-*`` folders, which readers do not
-look for, and become current through one small file that names them all::
+A :class:`Snapshot` fixes one version of every table in a folder. Every job takes one in place of
+its folder of input tables.
 
-    <root>/_published/<sortable time>-<random>.json
-
-Nothing is renamed to publish them, so this holds on object stores too (given a
-Spark committer for that store, which writes data files without renaming them).
-
-Filesystem metadata (listing versions) goes through ``pyarrow.fs``, which
-speaks to local disks, HDFS and object stores alike.
+Files and folders are reached through ``pyarrow.fs``, which speaks to local disks, HDFS
+and object stores alike.
 """
 
 from __future__ import annotations
@@ -27,25 +24,22 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from urllib.parse import urlparse
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from urllib.parse import quote, unquote, urlparse
 
+import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v-"
-GROUP_PREFIX = "g-"
-PUBLISHED = "_published"
-COMMIT_MARKER = "_SUCCESS"
-
-
-def input_path(tables_dir: str, name: str) -> str:
-    """Path of one input table in a folder of ``<name>.parquet`` files."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
+from ..session import ship_package
 
-def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a folder of ``<name>.parquet`` files."""
-    return spark.read.parquet(input_path(tables_dir, name))
+VERSIONS = "_versions"
+# Rows are held until they fill a row group of about this size.
+ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -65,108 +59,167 @@ def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def new_version_name() -> str:
-    return VERSION_PREFIX + _stamp()
+# ---------------------------------------------------------------------------
+# Reading
 
 
-def committed_versions(table_dir: str) -> list[str]:
-    """Committed version folders of a stored table, oldest first."""
-    fs, path = filesystem(table_dir)
-    info = fs.get_file_info(path)
-    if info.type != pafs.FileType.Directory:
-        return []
-    names = sorted(
-        i.base_name
-        for i in fs.get_file_info(pafs.FileSelector(path))
-        if i.type == pafs.FileType.Directory and i.base_name.startswith(VERSION_PREFIX)
-    )
-    return [n for n in names if fs.get_file_info(_join(path, n, COMMIT_MARKER)).type == pafs.FileType.File]
+@dataclass(frozen=True)
+class Version:
+    """One version of a stored table: its folder, its data files in it, its schema, and what its writer noted."""
 
+    folder: str
+    files: list[str]
+    schema: str
+    note: dict
 
-def _published_with(root: str, name: str) -> tuple[str, str] | None:
-    """Time stamp and folder of ``name`` in the newest joint replacement that holds it."""
-    fs, path = filesystem(_join(root, PUBLISHED))
-    if fs.get_file_info(path).type != pafs.FileType.Directory:
-        return None
-    files = [i for i in fs.get_file_info(pafs.FileSelector(path)) if i.base_name.endswith(".json")]
-    for info in sorted(files, key=lambda i: i.base_name, reverse=True):
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of every table stored under a folder, fixed at the time it was taken.
+
+    Tables replaced together are seen together, and replacements that come later are not seen.
+    """
+
+    spark: SparkSession
+    root: str
+    versions: dict[str, Version]
+    frames: dict[str, DataFrame] = field(default_factory=dict)
+
+    def version(self, name: str) -> Version:
+        if name not in self.versions:
+            raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
+        return self.versions[name]
+
+    def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        version = self.version(name)
+        schema = StructType.fromJson(json.loads(version.schema))
+        return self.spark.read.schema(schema).parquet(*[_join(self.root, version.folder, f) for f in version.files])
+
+    def adding(self, **frames: DataFrame) -> Snapshot:
+        """The same snapshot with further tables, or others in their place."""
+        return replace(self, frames={**self.frames, **frames})
+
+
+# What every job takes: a folder of ``<name>.parquet`` files, or a snapshot of stored tables.
+Tables = str | Snapshot
+
+
+def take_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """The current version of every table under ``root``, found in one listing."""
+    fs, path = filesystem(_join(root, VERSIONS))
+    listed = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    found: dict[str, Version] = {}
+    for info in sorted(listed, key=lambda i: i.base_name, reverse=True):
+        names = {unquote(n) for n in info.base_name.removesuffix(".json").partition(".")[2].split("+")}
+        if names <= found.keys():
+            continue
         with fs.open_input_stream(info.path) as f:
             try:
-                folders = json.loads(f.read())
-            except json.JSONDecodeError:
+                tables = json.loads(f.read())
+            except ValueError:
                 continue  # still being written, or left behind by a stop
-        if name in folders:
-            return info.base_name.removesuffix(".json"), folders[name]
-    return None
+        found = {**{name: Version(**version) for name, version in tables.items()}, **found}
+    return Snapshot(spark, root, found)
+
 
+def input_path(tables: Tables, name: str) -> str:
+    """Folder or file of one input table."""
+    if isinstance(tables, Snapshot):
+        return _join(tables.root, tables.version(name).folder)
+    return f"{tables.rstrip('/')}/{name}.parquet"
 
-def current_version_path(root: str, name: str) -> str | None:
-    """Folder of the newest visible version of table ``name``, or None when there is none."""
-    table_dir = _join(root, name)
-    versions = [(v.removeprefix(VERSION_PREFIX), v) for v in committed_versions(table_dir)[-1:]]
-    joint = _published_with(root, name)
-    newest = max(versions + ([joint] if joint else []), default=None)
-    return _join(table_dir, newest[1]) if newest else None
+
+def read_input(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """One input table, of a folder of ``<name>.parquet`` files or of a snapshot of stored tables."""
+    return tables.read(name) if isinstance(tables, Snapshot) else spark.read.parquet(input_path(tables, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a stored table; fails when the table was never stored."""
-    path = current_version_path(root, name)
-    if path is None:
-        raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    return spark.read.parquet(path)
+    return take_snapshot(spark, root).read(name)
 
 
-def replace_table(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
-    """Store ``df`` as the new version of table ``name`` and return the stored rows.
+# ---------------------------------------------------------------------------
+# Writing
 
-    Readers see the old version until the write has committed. When
-    ``database`` is given, the session catalog entry ``database.name`` is
-    pointed at the new version after the commit (created when missing,
-    re-created when the schema changed).
-    """
-    spark = df.sparkSession
-    version_dir = _join(root, name, new_version_name())
-    df.write.mode("errorifexists").parquet(version_dir)
-    stored = spark.read.parquet(version_dir)
-    if database:
-        _point_catalog(spark, database, name, version_dir, stored)
-    return stored
 
+def write_version(df: DataFrame, root: str, name: str, note: dict | None = None) -> Version:
+    """Write the rows of ``df`` as data files of a new version of table ``name``, which no reader sees yet.
 
-def _point_catalog(spark: SparkSession, database: str, name: str, location: str, stored: DataFrame) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    qualified = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        old_schema = spark.table(f"{database}.{name}").schema
-        if old_schema == stored.schema:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(f"{database}.{name}")
-            return
-        spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+    Every task attempt writes a file of its own name and reports it when it is complete, so repeated tasks do no harm.
+    """
+    ship_package(df.sparkSession)
+    version = Version(f"{name}/{_stamp()}", [], df.schema.json(), note or {})
+    folder = _join(root, version.folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = filesystem(folder)
+        file, writer, held, size = f"{uuid.uuid4().hex}.parquet", None, [], 0
+
+        def flush() -> None:
+            writer.write_table(pa.Table.from_batches(held))
+            held.clear()
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if writer is None:
+                fs.create_dir(path, recursive=True)
+                writer = pq.ParquetWriter(_join(path, file), batch.schema, filesystem=fs, compression="zstd")
+            held.append(batch)
+            size += batch.nbytes
+            if size >= ROW_GROUP_BYTES:
+                flush()
+                size = 0
+        if writer is not None:
+            if held:
+                flush()
+            writer.close()
+            yield pa.RecordBatch.from_pydict({"file": [file]})
+
+    version.files.extend(sorted(row.file for row in df.mapInArrow(write, "file string").collect()))
+    fs, path = filesystem(folder)
+    if not version.files:
+        version.files.append("empty.parquet")
+        fs.create_dir(path, recursive=True)
+        pq.write_table(to_arrow_schema(df.schema).empty_table(), _join(path, "empty.parquet"), filesystem=fs)
+    # A name in a catalogue stands for the whole folder, so what failed tasks of this run left there is removed.
+    for info in fs.get_file_info(pafs.FileSelector(path)):
+        if info.base_name not in version.files:
+            fs.delete_file(info.path)
+    return version
+
+
+def publish(versions: dict[str, Version], root: str) -> None:
+    """Make written versions current, all in one step."""
+    fs, path = filesystem(_join(root, VERSIONS))
+    fs.create_dir(path, recursive=True)
+    names = "+".join(quote(name, safe="") for name in versions)
+    with fs.open_output_stream(_join(path, f"{_stamp()}.{names}.json")) as out:
+        out.write(json.dumps({name: vars(version) for name, version in versions.items()}).encode())
 
 
 def replace_tables(frames: dict[str, DataFrame], root: str, database: str | None = None) -> dict[str, DataFrame]:
-    """Replace several tables in one step, and only if every new version writes successfully.
+    """Replace several tables in one step, and only if every new version is written whole; returns the stored rows.
 
-    The new versions are written where readers do not see them. One small file
-    naming them all is written last, which switches every table at once; a
-    stop at any moment before leaves all tables at their previous versions, which
-    stay in place for readers that began on them.
-    Catalog entries in ``database``, if given, follow afterwards one by one.
+    A stop at any moment before leaves all tables at their previous versions. With
+    ``database``, each table is also found there under its name. Those names follow afterwards one by one: readers that need
+    tables of one version take a snapshot.
     """
+    versions = {name: write_version(df, root, name) for name, df in frames.items()}
+    publish(versions, root)
     spark = next(iter(frames.values())).sparkSession
-    folders = {}
-    for name, df in frames.items():
-        folders[name] = GROUP_PREFIX + _stamp()
-        df.write.mode("errorifexists").parquet(_join(root, name, folders[name]))
-    fs, path = filesystem(_join(root, PUBLISHED))
-    fs.create_dir(path, recursive=True)
-    with fs.open_output_stream(_join(path, f"{_stamp()}.json")) as out:
-        out.write(json.dumps(folders).encode())
-    stored = {name: spark.read.parquet(_join(root, name, folder)) for name, folder in folders.items()}
     if database:
-        for name, df in stored.items():
-            _point_catalog(spark, database, name, _join(root, name, folders[name]), df)
-    return stored
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, version in versions.items():
+            folder = _join(root, version.folder)
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
+    stored = Snapshot(spark, root, versions)
+    return {name: stored.read(name) for name in frames}
+
+
+def replace_table(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
+    """Replace one table; see :func:`replace_tables`."""
+    return replace_tables({name: df}, root, database)[name]

@@ -19,8 +19,6 @@ The rating merge relies on a repeat naming the same user, movie and time.
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ from ..plans.recommend import top_k_for_users
 from ..schemas import NESTED_RECOMMENDATIONS
 from ..sources import csv_records as csvr
 from ..sources.archives import MARKER_SCHEMA, RELEASE_MARKERS
-from ..sources.tables import current_version_path, filesystem, new_version_name, read_table, replace_table
+from ..sources.tables import filesystem, publish, replace_table, take_snapshot, write_version
 
 FEED_SCHEMA = T.StructType(
     [
@@ -79,33 +77,29 @@ def _exists(path: str) -> bool:
 
 EVENTS_TABLE = "rating_events"
 CHANGES = "rating_changes"
-THROUGH_FILE = "_through_batch"
+THROUGH = "through_batch"
 DEFAULT_COMPACT_EVERY = 20
 
 
 def init_rating_state(ratings: DataFrame, root: str) -> None:
     """Store the base ratings as merge events, once per output folder."""
-    if not _exists(f"{root}/{EVENTS_TABLE}"):
+    if EVENTS_TABLE not in take_snapshot(ratings.sparkSession, root).versions:
         replace_table(updates.base_events(ratings), root, EVENTS_TABLE)
 
 
-def _through(root: str) -> int:
-    """Last change batch folded into the current base version (-1 when none)."""
-    version = current_version_path(root, EVENTS_TABLE)
-    fs, path = filesystem(f"{version}/{THROUGH_FILE}")
-    if fs.get_file_info(path).type != pafs.FileType.File:
-        return -1
-    with fs.open_input_stream(path) as f:
-        return int(f.read().decode())
+def _changes_since(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame | None]:
+    """The base version of the events, and the change batches that are not in it yet."""
+    tables = take_snapshot(spark, root)
+    if not _exists(f"{root}/{CHANGES}"):
+        return tables.read(EVENTS_TABLE), None
+    through = tables.version(EVENTS_TABLE).note.get(THROUGH, -1)
+    return tables.read(EVENTS_TABLE), spark.read.parquet(f"{root}/{CHANGES}").where(F.col("batch") > F.lit(through))
 
 
 def current_events(spark: SparkSession, root: str) -> DataFrame:
     """Winning event per pair: the base version merged with every change batch after it."""
-    base = read_table(spark, root, EVENTS_TABLE)
-    if not _exists(f"{root}/{CHANGES}"):
-        return base
-    changes = spark.read.parquet(f"{root}/{CHANGES}").where(F.col("batch") > F.lit(_through(root)))
-    return updates.latest_events(base.unionByName(changes.select(*updates.PAIR, "ev")))
+    base, changes = _changes_since(spark, root)
+    return base if changes is None else updates.latest_events(base.unionByName(changes.select(*updates.PAIR, "ev")))
 
 
 def current_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -114,25 +108,14 @@ def current_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Fold every change batch so far into a new base version (readers switch in one step)."""
-    if not _exists(f"{root}/{CHANGES}"):
+    """Fold every change batch so far into a new base version, which notes the last one (readers switch in one step)."""
+    base, changes = _changes_since(spark, root)
+    last = None if changes is None else changes.agg(F.max("batch")).first()[0]
+    if last is None:
         return
-    last = spark.read.parquet(f"{root}/{CHANGES}").agg(F.max("batch")).first()[0]
-    if last is None or last <= _through(root):
-        return
-    merged = updates.latest_events(
-        read_table(spark, root, EVENTS_TABLE).unionByName(
-            spark.read.parquet(f"{root}/{CHANGES}")
-            .where((F.col("batch") > F.lit(_through(root))) & (F.col("batch") <= F.lit(last)))
-            .select(*updates.PAIR, "ev")
-        )
-    )
-    version = f"{root}/{EVENTS_TABLE}/_pending-{uuid.uuid4().hex}"
-    merged.write.parquet(version)
-    fs, path = filesystem(f"{version}/{THROUGH_FILE}")
-    with fs.open_output_stream(path) as f:
-        f.write(str(last).encode())
-    fs.move(filesystem(version)[1], filesystem(f"{root}/{EVENTS_TABLE}/{new_version_name()}")[1])
+    folded = changes.where(F.col("batch") <= F.lit(last)).select(*updates.PAIR, "ev")
+    merged = updates.latest_events(base.unionByName(folded))
+    publish({EVENTS_TABLE: write_version(merged, root, EVENTS_TABLE, note={THROUGH: last})}, root)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:

@@ -10,12 +10,6 @@ from reelrank.functions import columns as C
 from reelrank.schemas import FACTORS, MOVIES, NESTED_RECOMMENDATIONS, RATINGS, SCORES
 
 
-def test_split_keeps_empty_pieces(spark):
-    df = spark.createDataFrame([("x||y|",), ("",), (None,), ("(no genres listed)",)], "g string")
-    got = [r.s for r in df.select(C.split_genres("g").alias("s")).collect()]
-    assert got == [["x", "", "y", ""], [""], [""], ["(no genres listed)"]]
-
-
 def test_rating_predicates(spark):
     values = [0.5, 5.0, 4.25, 0.0, -1.0, 10.0, math.nan, math.inf, 3.0]
     df = spark.createDataFrame([(v,) for v in values], "r double")

@@ -68,7 +68,7 @@ def test_training_laws_and_storage(spark, sf001, tmp_path):
     users = model.side(stored, "user", "userId")
     movies = model.side(stored, "movie", "movieId")
     ratings = model.finite_ratings(spark.read.parquet(f"{sf001}/ratings.parquet"))
-    scored = model.predict(ratings, users, movies)
+    scored = model.predict(ratings, users, movies, rank=34)
     stats = scored.agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
         F.stddev_pop("rating").alias("sd"),
