@@ -5,12 +5,15 @@ everything; bodies are either fetched over HTTP(S)/file URLs by
 :func:`download_releases` or read from a table of already-fetched responses
 (``url, status, content``), which is how a crawl cache or a test serves them.
 
-Bodies and members are handled inside Arrow tasks, one task per group of
-releases: the Catalyst optimiser cannot look into a zip, so the CSV-suffix
-test is applied while listing members and skipped members are never
-inflated. Every file is written under a hidden temporary name in its target
-folder and renamed into place, so a rerun replaces a file in one step and a
-stopped task never leaves a half-written file under the final name.
+Bodies and members are handled inside Arrow tasks: the Catalyst optimiser cannot look
+into a zip, so the CSV-suffix test is applied while listing members and skipped members
+are never inflated. Staging first reads only each archive's directory, at its
+end; the members are then dealt out over all tasks, each of which reads the byte ranges of
+its own, so one large archive is unzipped by many tasks.
+
+Where a file can be seen while it is written (local disks, HDFS), it is written under a
+hidden temporary name and renamed into place, so a stopped task never leaves a half-written file under the
+final name. Object stores show a file only once it is complete, and get it under its final name at once.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import raw_copy_path, stage_dir_path
-from ..session import ship_package
+from ..session import checkpoint_root, ship_package
 from .tables import filesystem
 
 CHUNK = 1 << 20
@@ -43,6 +46,11 @@ CSV_SUFFIX = ".csv"
 UNSAFE_NAME = "unsafe member name"
 DAMAGED = "damaged member"
 CUT_OFF = "cut off"
+# An archive up to this size has no room for a member.
+SMALLEST_MEMBER = 98
+SHOWS_UNFINISHED = (pafs.LocalFileSystem, pafs.HadoopFileSystem)
+# A task unzips about this much, unless there are fewer bytes than that for every core.
+BYTES_PER_TASK = 256 << 20
 # What reading a damaged, encrypted or oddly compressed member raises; a failed write raises OSError instead.
 DAMAGED_MEMBER = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
 
@@ -73,14 +81,15 @@ def open_zip(body: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
 
 
 def atomic_write_chunks(path: str, chunks) -> tuple[int, str]:
-    """Write byte chunks to ``path`` via a hidden temporary file and a rename; returns (size, sha256).
+    """Write byte chunks to ``path`` in one step; returns (size, sha256).
 
-    When the chunks or the write fail, the temporary file is removed and ``path`` stays as it was.
+    When the chunks or the write fail, what was written is removed.
     """
     fs, fpath = filesystem(path)
     parent, name = fpath.rsplit("/", 1)
     fs.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}"
+    renamed = isinstance(fs, SHOWS_UNFINISHED)
+    tmp = f"{parent}/.{name}.tmp-{uuid.uuid4().hex}" if renamed else fpath
     digest = hashlib.sha256()
     size = 0
     try:
@@ -93,7 +102,8 @@ def atomic_write_chunks(path: str, chunks) -> tuple[int, str]:
         if fs.get_file_info(tmp).type == pafs.FileType.File:
             fs.delete_file(tmp)
         raise
-    fs.move(tmp, fpath)
+    if renamed:
+        fs.move(tmp, fpath)
     return size, digest.hexdigest()
 
 
@@ -393,69 +403,128 @@ def marker_path(root: str, url: str, dataset: str) -> str:
     return f"{root}/{RELEASE_MARKERS}/{key}.json"
 
 
-def _stage_release(base: dict, zf: zipfile.ZipFile | None, problem: str | None, stage_dir: str, root: str) -> list[dict]:
-    """Stage the safe CSV members of one opened release and write its completion marker last.
+_COPY_FIELDS = ("url", "dataset", "raw_path", "raw_bytes", "raw_sha256")
+_COPY_SCHEMA = T.StructType([f for f in MARKER_SCHEMA.fields if f.name in _COPY_FIELDS])
+# A marker line with the member's place in the archive (null when there is nothing to write).
+_ENTRY_SCHEMA = T.StructType([*MARKER_SCHEMA.fields, T.StructField("place", T.LongType())])
 
-    A damaged member is recorded with its reason and the others are staged; a
-    write that fails ends the task, so that Spark runs it again.
+
+def process_releases(bodies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
+    """Raw copy of each release's body (``url, dataset, content``), then its staging from that copy.
+
+    See :func:`stage_raw_copies` for the result.
     """
-    lines = []
-    if zf is None:
-        lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": problem})
-    else:
-        with zf:
-            for info in csv_members(zf):
-                line = {**base, "member": info.filename, "path": None, "n_bytes": info.file_size,
-                        "sha256": None, "error": None}
-                if is_unsafe_member(info.filename):
-                    line["error"] = UNSAFE_NAME
-                else:
-                    path = f"{stage_dir}/{info.filename}"
+    ship_package(bodies.sparkSession)
+    with_paths = bodies.select("url", "dataset", "content", raw_copy_path(root, "dataset").alias("raw_path"))
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for url, dataset, content, raw_path in zip(*batch.columns):
+                raw_bytes, raw_sha = atomic_write_chunks(raw_path.as_py(), [content.as_py()])
+                values = (url.as_py(), dataset.as_py(), raw_path.as_py(), raw_bytes, raw_sha)
+                rows.append(dict(zip(_COPY_FIELDS, values)))
+            yield _batch(_COPY_SCHEMA, rows)
+
+    return stage_raw_copies(with_paths.repartition("url", "dataset").mapInArrow(run, _COPY_SCHEMA), root, prefix)
+
+
+def member_entries(copies: DataFrame) -> DataFrame:
+    """The CSV members in the directory of each raw copy, one row each; no member is read.
+
+    A copy that does not open or holds no CSV member has one row without a member.
+    """
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                base = {**dict.fromkeys(_ENTRY_SCHEMA.names), **row}
+                fs, path = filesystem(row["raw_path"])
+                with fs.open_input_file(path) as handle:
                     try:
-                        line["n_bytes"], line["sha256"] = atomic_write_chunks(path, _member_chunks(zf, info))
-                        line["path"] = path
-                    except DAMAGED_MEMBER as exc:
-                        line["error"] = f"{DAMAGED}: {exc}"
-                lines.append(line)
-        if not lines:
-            lines.append({**base, "member": None, "path": None, "n_bytes": None, "sha256": None, "error": None})
-    payload = "".join(json.dumps(line) + "\n" for line in lines).encode()
-    atomic_write_chunks(marker_path(root, base["url"], base["dataset"]), [payload])
-    return lines
+                        # zipfile looks for a longer directory before the start of an archive that holds nothing.
+                        source = handle if handle.size() > SMALLEST_MEMBER else io.BytesIO(handle.read())
+                        members = csv_members(zipfile.ZipFile(source))
+                    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError) as exc:
+                        rows.append({**base, "error": f"not a complete zip: {exc}" if row["raw_bytes"] else "empty body"})
+                        continue
+                for place, info in enumerate(members):
+                    unsafe = UNSAFE_NAME if is_unsafe_member(info.filename) else None
+                    rows.append({**base, "member": info.filename, "n_bytes": info.file_size, "error": unsafe, "place": place})
+                if not members:
+                    rows.append(base)
+            yield _batch(_ENTRY_SCHEMA, rows)
 
+    return copies.select(*_COPY_FIELDS).mapInArrow(run, _ENTRY_SCHEMA)
 
-def process_releases(bodies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
-    """Raw copy, unzip and staging of each release in one task pass, then a completion marker.
-
-    ``bodies`` holds ``url, dataset, content`` of good responses. Each release
-    writes its raw copy (always) and its staged CSV members (when the body
-    opens as a zip), then a JSON-lines marker listing what it wrote. The
-    marker is written last and atomically, so its presence proves the
-    release finished. Returns one row per marker line (see
-    ``MARKER_SCHEMA``); a release with no CSV member has one line with a
-    null member.
+
+def stage_members(entries: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
+    """Write every safe member of the entries to the staging area, each archive's dealt out over many tasks.
+
+    Returns the entries with path, size and digest of what was written. A damaged member is recorded with its reason and the
+    others are staged; a write that fails ends the task, so that Spark runs it again.
     """
-    ship_package(bodies.sparkSession)
-    with_paths = bodies.select(
-        "url", "dataset", "content",
-        raw_copy_path(root, "dataset").alias("raw_path"),
-        stage_dir_path(root, prefix, "dataset").alias("stage_dir"),
+    spark = entries.sparkSession
+    total = entries.agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes")).first()
+    wanted = max(spark.sparkContext.defaultParallelism, (total["bytes"] or 0) // BYTES_PER_TASK)
+    release = ["url", "dataset"]
+    dealt = (
+        entries.withColumn("stage_dir", stage_dir_path(root, prefix, "dataset"))
+        # Members of one name go to one task, in their order, so that the last one stays.
+        .repartition(max(1, min(total["n"], wanted)), *release, "member")
+        .sortWithinPartitions(*release, "place")
     )
 
     def run(batches):
+        opened, handle, members = None, None, []
         for batch in batches:
-            out = []
-            for i in range(batch.num_rows):
-                body = batch.column("content")[i].as_py()
-                raw_path = batch.column("raw_path")[i].as_py()
-                raw_bytes, raw_sha = atomic_write_chunks(raw_path, [body])
-                base = {"url": batch.column("url")[i].as_py(), "dataset": batch.column("dataset")[i].as_py(),
-                        "raw_path": raw_path, "raw_bytes": raw_bytes, "raw_sha256": raw_sha}
-                zf, problem = open_zip(body)
-                out.extend(_stage_release(base, zf, problem, batch.column("stage_dir")[i].as_py(), root))
-            yield _batch(MARKER_SCHEMA, out)
+            lines = []
+            for row in batch.to_pylist():
+                stage_dir = row.pop("stage_dir")
+                if row["member"] is not None and row["error"] is None:
+                    if opened != row["raw_path"]:
+                        if handle is not None:
+                            handle.close()
+                        fs, path = filesystem(row["raw_path"])
+                        opened, handle = row["raw_path"], fs.open_input_file(path)
+                        zf = zipfile.ZipFile(handle)
+                        members = csv_members(zf)
+                    path = f"{stage_dir}/{row['member']}"
+                    try:
+                        row["n_bytes"], row["sha256"] = atomic_write_chunks(path, _member_chunks(zf, members[row["place"]]))
+                        row["path"] = path
+                    except DAMAGED_MEMBER as exc:
+                        row["error"] = f"{DAMAGED}: {exc}"
+                lines.append(row)
+            yield _batch(_ENTRY_SCHEMA, lines)
+        if handle is not None:
+            handle.close()
 
-    return with_paths.repartition("url", "dataset").mapInArrow(run, MARKER_SCHEMA)
+    return dealt.mapInArrow(run, _ENTRY_SCHEMA)
+
+
+def stage_raw_copies(copies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
+    """Unzip and stage releases from their raw copies (``url, dataset, raw_path, raw_bytes, raw_sha256``).
+
+    When all members of a release are staged, its completion marker is written, in one step: JSON lines of
+    what was written, in the archive's order. Its presence proves that the release is finished.
+    Returns one row per marker line (see ``MARKER_SCHEMA``); a release with no CSV member has one line with a null member.
+    """
+    spark = copies.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    # Kept, so that copying and listing happen once.
+    entries = member_entries(copies.where(F.col("raw_path").isNotNull())).checkpoint()
+
+    def mark(lines: pa.Table) -> pa.Table:
+        lines = lines.sort_by("place").select(MARKER_SCHEMA.names)
+        rows = lines.to_pylist()
+        payload = "".join(json.dumps(row) + "\n" for row in rows).encode()
+        atomic_write_chunks(marker_path(root, rows[0]["url"], rows[0]["dataset"]), [payload])
+        return lines
+
+    return stage_members(entries, root, prefix).groupBy("url", "dataset").applyInArrow(mark, MARKER_SCHEMA)
 
 
 _DOWNLOAD_SCHEMA = T.StructType(
@@ -588,36 +657,6 @@ def _file_chunks(fs, path):
             yield chunk
 
 
-def stage_raw_copies(copies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
-    """Unzip and stage releases from their raw copies (``url, dataset, raw_path, raw_bytes, raw_sha256``).
-
-    The zip is read with random access from the stored copy, so only the
-    member being written is in memory. Writes the same markers as
-    :func:`process_releases`.
-    """
-    ship_package(copies.sparkSession)
-    good = copies.where(F.col("raw_path").isNotNull()).select(
-        "url", "dataset", "raw_path", "raw_bytes", "raw_sha256",
-        stage_dir_path(root, prefix, "dataset").alias("stage_dir"),
-    )
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                base = {k: row[k] for k in ("url", "dataset", "raw_path", "raw_bytes", "raw_sha256")}
-                fs, path = filesystem(row["raw_path"])
-                with fs.open_input_file(path) as handle:
-                    try:
-                        zf, problem = zipfile.ZipFile(handle), None
-                    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError) as exc:
-                        zf, problem = None, f"not a complete zip: {exc}"
-                    out.extend(_stage_release(base, zf, problem, row["stage_dir"], root))
-            yield _batch(MARKER_SCHEMA, out)
-
-    return good.repartition("url", "dataset").mapInArrow(run, MARKER_SCHEMA)
-
-
 def read_markers(spark, root: str) -> DataFrame:
     """Lines of every completion marker under ``root`` (empty when none was written)."""
     fs, path = filesystem(f"{root}/{RELEASE_MARKERS}")
