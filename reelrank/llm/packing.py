@@ -2,8 +2,9 @@
 
 Long documents are cut into pieces of the sequence length. Pieces are dealt by
 hash into groups of a few thousand, and each group is packed on its own,
-longest piece first. Open sequences are kept in order of the room they have
-left; each carries bitmaps of the sources and duplicate clusters in it. A piece
+longest piece first. Near-duplicates are found within the group, as a sequence never holds pieces of two.
+Open sequences are kept in order of the room they have left; each carries bitmaps of the
+duplicate clusters in it and of the sources that have had their share. A piece
 goes to the tightest sequence that has room and no conflict: the search starts
 at the smallest sufficient room and moves on until one is compatible.
 """
@@ -11,41 +12,47 @@ at the smallest sufficient room and moves on until one is compatible.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
+from math import ceil
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_input
-from .near_duplicates import duplicate_groups
-from .tables import small_side, stored
+from .near_duplicates import PERCENT, SHINGLE_WORDS, joining_links
+from .words import WordHashes, lower_words, mix, shingle_set
 
 SEQUENCE_WORDS = 2048
-PER_SOURCE = 4
+# A source may take this many times its even share of a sequence's pieces, and one more.
+SOURCE_SHARE = 1.5
 GROUP_PIECES = 4096
 SEQUENCES_SCHEMA = (
     "sequence_id string, n_words long, parts array<struct<doc_id: long, piece: int, n_words: int>>, text string"
 )
-# A word with the white space around it, so that the pieces of a text join to the text.
-_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+# What counts as a word: up to 16 characters without white space (two in scripts written without it, from U+2E80 on),
+# with the white space behind. Together, the words of a text are the text.
+_WORD = r"(?:[^\x20\x09-\x0D\x{2E80}-\x{10FFFF}]{1,16}|[\x{2E80}-\x{10FFFF}]{1,2})[\x20\x09-\x0D]{0,16}|[\x20\x09-\x0D]{1,16}"
 _SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
-def pack(lengths: list[int], sources: list, clusters: list, capacity: int, per_source: int = PER_SOURCE) -> list[int]:
+def pack(lengths: list[int], sources: list, clusters: list, capacity: int, share: float = SOURCE_SHARE) -> list[int]:
     """Bin number of each piece, for pieces in the order they are to be placed; ``clusters`` lists those each is in.
 
-    No bin holds more than ``capacity``, two pieces of one cluster, or more
-    than ``per_source`` pieces of one source.
+    No bin holds more than ``capacity`` or two pieces of one cluster. A source's pieces are
+    spread: a bin holds at most ``share`` times as many as there would be in each if they were dealt out evenly, rounded up, and one more.
     """
+    least_bins = max(1, -(-sum(lengths) // capacity))
+    limit = {source: 1 + ceil(share * n / least_bins) for source, n in Counter(sources).items()}
     source_bit: dict = defaultdict(lambda: 1 << len(source_bit))
     cluster_bit: dict = defaultdict(lambda: 1 << len(cluster_bit))
     open_bins: list[tuple[int, int]] = []
     in_bin: list[int] = []
     held_clusters: list[int] = []
-    # One bitmap for each piece that a source may have: the first is set before the second, and so on.
-    held_sources: list[list[int]] = []
+    full_sources: list[int] = []
+    held: list[Counter] = []
     for length, source, cluster in zip(lengths, sources, clusters):
         s, c = source_bit[source], 0
         for name in cluster:
@@ -53,83 +60,108 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int, per_s
         at = bisect_left(open_bins, (length, -1))
         while at < len(open_bins):
             number = open_bins[at][1]
-            if not (held_clusters[number] & c or held_sources[number][-1] & s):
+            if not (held_clusters[number] & c or full_sources[number] & s):
                 break
             at += 1
         if at < len(open_bins):
             room, number = open_bins.pop(at)
         else:
-            room, number = capacity, len(held_clusters)
+            room, number = capacity, len(held)
             held_clusters.append(0)
-            held_sources.append([0] * per_source)
+            full_sources.append(0)
+            held.append(Counter())
         in_bin.append(number)
         held_clusters[number] |= c
-        level = next(i for i, bits in enumerate(held_sources[number]) if not bits & s)
-        held_sources[number][level] |= s
+        held[number][source] += 1
+        if held[number][source] >= limit[source]:
+            full_sources[number] |= s
         if room > length:
             insort(open_bins, (room - length, number))
     return in_bin
 
 
+def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """A number for each set, equal for sets linked by a Jaccard similarity of ``percent`` / 100 or more.
+
+    Two such sets share one of the rarest elements of each, so only sets that meet there are compared, and then in full.
+    """
+    size = np.array([len(s) for s in sets], np.int64)
+    root = np.arange(len(sets))
+    if not size.any():
+        return root
+    # Equal sets are one: all but the first of them take its number.
+    names = np.array([(s.sum(), mix(s).sum()) if len(s) else (i, 0) for i, s in enumerate(sets)], np.uint64)
+    _, first, same = np.unique(names, axis=0, return_index=True, return_inverse=True)
+    root = first[same.ravel()]
+    first = first[size[first] > 0]
+    owner = np.repeat(first, size[first])
+    _, element, count = np.unique(np.concatenate([sets[i] for i in first]), return_inverse=True, return_counts=True)
+    # Sets with enough elements of their own have no partner.
+    reach = size - -(-percent * size // 100) + 1
+    own = np.bincount(owner[count[element] == 1], minlength=len(sets))
+    open_ = (own < reach)[owner]
+    owner, element = owner[open_], element[open_]
+    order = np.lexsort((element, count[element], owner))
+    owner, element = owner[order], element[order]
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    rare = (place < reach[owner]) & (count[element] > 1)
+    owner, element = owner[rare], element[rare]
+    order = np.lexsort((owner, element))
+    owner, element = owner[order], element[order]
+    starts = np.flatnonzero(np.diff(element, prepend=-1))
+    seen = set()
+    for members in np.split(owner, starts[1:]):
+        if len(members) < 2 or members.tobytes() in seen:
+            continue
+        seen.add(members.tobytes())
+        roots = root[members]
+        if (roots != roots[0]).any():
+            for i, j in joining_links(roots, [sets[m] for m in members], percent):
+                root[root == root[members[j]]] = root[members[i]]
+    return root
+
+
 def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
     """Documents with words, cut into pieces of at most ``capacity`` words."""
-    words = docs.select(
+    # A text of no more characters than that needs no cut.
+    n_words = F.when(F.length("text") <= capacity, 1).otherwise(F.regexp_count("text", F.lit(_WORD)))
+    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    starts = F.sequence(F.lit(0), F.floor((F.size(words) - 1) / capacity).cast("int"))
+    cut = F.transform(starts, lambda i: F.array_join(F.slice(words, i * capacity + 1, F.lit(capacity)), ""))
+    return docs.filter(F.length(F.translate("text", _SPACE, "")) > 0).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64(F.lower(F.translate("text", _SPACE, ""))).alias("cluster"),
-        "text",
-        F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)).alias("words"),
-    ).filter(F.size("words") > 0)
-    starts = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / capacity).cast("int"))
-    cut = F.transform(starts, lambda i: F.array_join(F.slice("words", i * capacity + 1, F.lit(capacity)), ""))
-    return words.select(
-        "doc_id",
-        "source",
-        "cluster",
-        F.size("words").alias("_all"),
-        F.posexplode(F.when(F.size("words") <= capacity, F.array("text")).otherwise(cut)).alias("piece", "text"),
-    ).select(
-        "doc_id",
-        "source",
-        "cluster",
-        "piece",
-        F.least(F.lit(capacity), F.col("_all") - F.col("piece") * capacity).alias("n_words"),
-        "text",
-    )
-
-
-def _with_groups(pieces: DataFrame, duplicates: DataFrame | None) -> DataFrame:
-    """Adds ``near``, the smallest id of a document's near-duplicates; without any, its own (or its text's hash)."""
-    own = F.coalesce("doc_id", "cluster")
-    if duplicates is None:
-        return pieces.withColumn("near", own)
-    linked = duplicates.filter("component_id <> doc_id").groupBy("doc_id").agg(F.min("component_id").alias("_first"))
-    linked = small_side(stored(linked.withColumnRenamed("doc_id", "_linked")))
-    return pieces.join(linked, F.col("doc_id") == F.col("_linked"), "left").withColumn("near", F.coalesce("_first", own)).drop("_linked", "_first")
-
-
-def pack_documents(
-    docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE, duplicates: DataFrame | None = None
-) -> DataFrame:
+        F.posexplode(F.when(n_words <= capacity, F.array("text")).otherwise(cut)).alias("piece", "text"),
+    ).withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
+
+
+def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, share: float = SOURCE_SHARE) -> DataFrame:
     """One row per training sequence: its words, the document pieces in it, and their joined text.
 
-    Copies of a text (but for case and white space) and pieces of one document never
-    share a sequence, so a repeated row ends up in another one. Nor do near-duplicates, if ``duplicates`` gives
-    their groups (``doc_id``, ``component_id``); documents already freed of them need none. At most
-    ``per_source`` pieces of a source do; a null source counts as one.
-    Documents that are null or have no words are in no sequence. An empty table gives no sequences.
+    A document of up to ``capacity`` words is one piece. Two pieces whose sets of five-word shingles have a
+    similarity of 80% or more never share a sequence; nor do copies of a text (but for case and
+    white space) or pieces of one document, so a repeated row ends up in another one. A source's pieces are spread over the sequences
+    by its share of all (see :func:`pack`); a null source counts as one. Very long words, and text
+    written without spaces, count as several words, so a sequence is bounded in characters too.
+    Documents that are null or have no words are in no sequence. An empty table gives no sequences; other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    # The count bounds each group; a document is no shorter than one word, so longer ones add pieces in proportion.
+    # The count bounds each group; a word has two characters or more, but for a few.
     length = F.coalesce(F.length("text"), F.lit(0))
-    pieces = docs.agg(F.sum(1 + F.floor(length / (capacity * 4)))).first()[0] or 1
+    pieces = docs.agg(F.sum(1 + F.floor(length / (capacity * 2)))).first()[0] or 1
     groups = -(-pieces // GROUP_PIECES)
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["n_words", "cluster", "doc_id", "piece"], ascending=[False, True, True, True])
+        hashes = WordHashes()
+        near = similar_groups([shingle_set(hashes.of(lower_words(t)), SHINGLE_WORDS) for t in rows["text"]])
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
-        clusters = [(("text", c), ("near", n)) for c, n in zip(rows["cluster"].tolist(), rows["near"].tolist())]
-        bins = pack(rows["n_words"].tolist(), sources.tolist(), clusters, capacity, per_source)
+        own = rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None)
+        clusters = [
+            (("text", c), ("near", n), ("document", c if d is None else d)) for c, n, d in zip(rows["cluster"], near.tolist(), own)
+        ]
+        bins = pack(rows["n_words"].tolist(), sources.tolist(), clusters, capacity, share)
         packed = defaultdict(list)
         for number, row in zip(bins, rows[["doc_id", "piece", "n_words", "text"]].itertuples(index=False)):
             packed[number].append(row)
@@ -151,11 +183,9 @@ def pack_documents(
 
     # Copies are spread by their row's id, not by their text, so that a large cluster is dealt over all groups.
     group = F.pmod(F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(groups))
-    pieces = _with_groups(_pieces(docs, capacity), duplicates)
-    return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack_group, SEQUENCES_SCHEMA)
+    return _pieces(docs, capacity).withColumn("_group", group).groupBy("_group").applyInPandas(pack_group, SEQUENCES_SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences, near-duplicates apart."""
-    docs = read_input(spark, tables_dir, "documents")
-    return pack_documents(docs, duplicates=duplicate_groups(docs))
+    return pack_documents(read_input(spark, tables_dir, "documents"))

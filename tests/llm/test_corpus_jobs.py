@@ -129,7 +129,7 @@ def test_targets_are_met(docs, rows):
 
 
 def test_packing_keeps_every_word_and_rule(docs, rows):
-    got = packing.pack_documents(docs, capacity=500, per_source=2).collect()
+    got = packing.pack_documents(docs, capacity=500).collect()
     words = Counter(w for r in got for w in r.text.split())
     assert words == Counter(w for r in rows for w in (r[1] or "").split())
     text = {r[0]: "".join((r[1] or "").lower().split()) for r in rows}
@@ -150,6 +150,43 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert all(sum(p.doc_id < 8 for p in r.parts) <= 1 for r in got)
 
 
+def test_similar_groups_match_all_pairs():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 1 << 60, rng.integers(1, 60), dtype=np.uint64)) for _ in range(60)]
+    common = rng.integers(0, 1 << 60, 30, dtype=np.uint64)
+    for base in sets[:25]:
+        changed = base.copy()
+        changed[: len(base) // 9] = rng.integers(0, 1 << 60, len(base) // 9)
+        sets += [np.unique(changed), np.unique(np.append(base, common)), base]
+    sets += [np.array([], np.uint64)] * 2
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            if both and 100 * both >= 80 * (len(a) + len(b) - both):
+                root = [root[i] if r == root[j] else r for r in root]
+    got = packing.similar_groups(sets).tolist()
+    assert len(set(zip(root, got))) == len(set(root)) == len(set(got)) < len(sets) - 25
+
+
+@pytest.mark.parametrize("sources", [["one"], ["most"] * 3 + ["b", "c"], [f"s{i}" for i in range(20)]])
+def test_sequences_are_full_whatever_the_sources(spark, sources):
+    rng = random.Random(7)
+    made = [(i, _prose(rng, rng.choice([20, 90, 250, 600])), "a", sources[i % len(sources)], 1, "k", 1) for i in range(900)]
+    got = packing.pack_documents(spark.createDataFrame(made, SCHEMA)).collect()
+    full = sum(r.n_words for r in got) / (packing.SEQUENCE_WORDS * len(got))
+    assert full > 0.95
+
+
+def test_text_without_spaces_is_bounded(spark):
+    texts = ["\u6c34\U00020000" * 6000, "x" * 90000, "\n" * 50000 + "end"]
+    rows = [(i, t, "a", "s", 1, None, None) for i, t in enumerate(texts)]
+    got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=100).collect()
+    assert max(len(r.text) for r in got) <= 3200 and all(r.n_words <= 100 for r in got)
+    pieces = {(p.doc_id, p.piece): r.text for r in got for p in r.parts if len(r.parts) == 1}
+    assert "".join(t for (doc, _), t in sorted(pieces.items()) if doc == 0) == texts[0][: sum(len(t) for (d, _), t in pieces.items() if d == 0)]
+
+
 def test_fingerprints(docs, rows):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect() if r.doc_id is not None}
     ordered = sorted((r[0], r[1] or "") for r in rows if r[0] is not None)
