@@ -13,10 +13,14 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from hashlib import blake2b
 from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +33,12 @@ SEQUENCE_WORDS = 2048
 # A source may take this many times its even share of a sequence's pieces, and one more.
 SOURCE_SHARE = 1.5
 GROUP_PIECES = 4096
+_PIECE_COLUMNS = ["doc_id", "source", "text", "piece"]
 SEQUENCES_SCHEMA = (
     "sequence_id string, n_words long, parts array<struct<doc_id: long, piece: int, n_words: int>>, text string"
 )
-# What counts as a word: up to 16 characters without white space (two in scripts written without it, from U+2E80 on),
-# with the white space behind. Together, the words of a text are the text.
-_WORD = r"(?:[^\x20\x09-\x0D\x{2E80}-\x{10FFFF}]{1,16}|[\x{2E80}-\x{10FFFF}]{1,2})[\x20\x09-\x0D]{0,16}|[\x20\x09-\x0D]{1,16}"
-_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
+# Text whose words are longer than this on average counts a word for as many bytes.
+WORD_BYTES = 8
 
 
 def pack(lengths: list[int], sources: list, clusters: list, capacity: int, share: float = SOURCE_SHARE) -> list[int]:
@@ -121,19 +124,59 @@ def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray
     return root
 
 
+def n_words(words: int, n_bytes: int) -> int:
+    """Length of a text for packing: its words, but at least one for every eight bytes, as in scripts without spaces."""
+    return max(words, -(-n_bytes // WORD_BYTES))
+
+
+def cut_text(text: str, capacity: int) -> list[str]:
+    """The text in pieces of at most ``capacity`` words, cut before a word wherever one starts in reach."""
+    data = text.encode("utf-8", "replace")
+    codes = np.frombuffer(data, np.uint8)
+    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+    pieces, at = [], 0
+    while at < len(data):
+        word = np.searchsorted(starts, at)
+        end = int(starts[word + capacity]) if word + capacity < len(starts) else len(data)
+        reach = at + capacity * WORD_BYTES
+        if end > reach:
+            last = int(starts[np.searchsorted(starts, reach, "right") - 1]) if len(starts) else 0
+            end = last if at < last <= reach else reach
+            while codes[end] & 0xC0 == 0x80:  # inside a character
+                end -= 1
+        pieces.append(data[at:end].decode())
+        at = end
+    return pieces
+
+
 def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """Documents with words, cut into pieces of at most ``capacity`` words."""
-    # A text of no more characters than that needs no cut.
-    n_words = F.when(F.length("text") <= capacity, 1).otherwise(F.regexp_count("text", F.lit(_WORD)))
-    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
-    starts = F.sequence(F.lit(0), F.floor((F.size(words) - 1) / capacity).cast("int"))
-    cut = F.transform(starts, lambda i: F.array_join(F.slice(words, i * capacity + 1, F.lit(capacity)), ""))
-    return docs.filter(F.length(F.translate("text", _SPACE, "")) > 0).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64(F.lower(F.translate("text", _SPACE, ""))).alias("cluster"),
-        F.posexplode(F.when(n_words <= capacity, F.array("text")).otherwise(cut)).alias("piece", "text"),
-    ).withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
+    """Documents cut into pieces of at most ``capacity`` words; white space alone is no piece."""
+    # Half of a text's characters bound its words, and four times as many its bytes.
+    short = 2 * capacity
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_short = pc.less_equal(pc.utf8_length(batch.column("text")), short)
+            whole = batch.filter(is_short)
+            yield pa.RecordBatch.from_arrays([*whole.columns, pa.array(np.zeros(len(whole), np.int32))], names=_PIECE_COLUMNS)
+            for doc_id, source, text in zip(*batch.filter(pc.invert(is_short)).columns):
+                pieces = cut_text(text.as_py(), capacity)
+                # A very long text leaves in several batches.
+                for at in range(0, len(pieces), 1000):
+                    some = pieces[at : at + 1000]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([doc_id.as_py()] * len(some), pa.int64()),
+                            pa.array([source.as_py()] * len(some), pa.string()),
+                            pa.array(some, pa.string()),
+                            pa.array(np.arange(at, at + len(some), dtype=np.int32)),
+                        ],
+                        names=_PIECE_COLUMNS,
+                    )
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").filter("text is not null")
+    return rows.mapInArrow(cut, "doc_id long, source string, text string, piece int")
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, share: float = SOURCE_SHARE) -> DataFrame:
@@ -143,7 +186,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, share: float
     similarity of 80% or more never share a sequence; nor do copies of a text (but for case and
     white space) or pieces of one document, so a repeated row ends up in another one. A source's pieces are spread over the sequences
     by its share of all (see :func:`pack`); a null source counts as one. Very long words, and text
-    written without spaces, count as several words, so a sequence is bounded in characters too.
+    written without spaces, count as several words, so a sequence is bounded in bytes too.
     Documents that are null or have no words are in no sequence. An empty table gives no sequences; other columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -153,13 +196,17 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, share: float
     groups = -(-pieces // GROUP_PIECES)
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_words", "cluster", "doc_id", "piece"], ascending=[False, True, True, True])
+        words = [lower_words(t) for t in rows["text"]]
+        rows["n_words"] = [n_words(len(w), len(t.encode("utf-8", "replace"))) for w, t in zip(words, rows["text"])]
         hashes = WordHashes()
-        near = similar_groups([shingle_set(hashes.of(lower_words(t)), SHINGLE_WORDS) for t in rows["text"]])
+        rows["near"] = similar_groups([shingle_set(hashes.of(w), SHINGLE_WORDS) for w in words])
+        plain = ("".join(t.lower().split()).encode("utf-8", "replace") for t in rows["text"])
+        rows["copy"] = [blake2b(t, digest_size=16).digest() for t in plain]
+        rows = rows[[len(w) > 0 for w in words]].sort_values(["n_words", "copy", "doc_id", "piece"], ascending=[False, True, True, True])
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
         own = rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None)
         clusters = [
-            (("text", c), ("near", n), ("document", c if d is None else d)) for c, n, d in zip(rows["cluster"], near.tolist(), own)
+            (("text", c), ("near", n), ("document", c if d is None else d)) for c, n, d in zip(rows["copy"], rows["near"], own)
         ]
         bins = pack(rows["n_words"].tolist(), sources.tolist(), clusters, capacity, share)
         packed = defaultdict(list)

@@ -129,12 +129,12 @@ def test_targets_are_met(docs, rows):
 
 
 def test_packing_keeps_every_word_and_rule(docs, rows):
-    got = packing.pack_documents(docs, capacity=500).collect()
+    got = packing.pack_documents(docs, capacity=700).collect()
     words = Counter(w for r in got for w in r.text.split())
     assert words == Counter(w for r in rows for w in (r[1] or "").split())
     text = {r[0]: "".join((r[1] or "").lower().split()) for r in rows}
     for r in got:
-        assert r.n_words == sum(p.n_words for p in r.parts) <= 500
+        assert r.n_words == sum(p.n_words for p in r.parts) <= 700
         held = [text[p.doc_id] for p in r.parts if p.doc_id is not None]
         assert len(set(held)) == len(held)
 
@@ -179,12 +179,15 @@ def test_sequences_are_full_whatever_the_sources(spark, sources):
 
 
 def test_text_without_spaces_is_bounded(spark):
-    texts = ["\u6c34\U00020000" * 6000, "x" * 90000, "\n" * 50000 + "end"]
+    texts = ["\u6c34\U00020000" * 6000, "x" * 90000, "\n" * 50000 + "end", "a b " * 3000, "word " * 99 + "\u6c34" * 3000]
+    for text in texts:
+        pieces = packing.cut_text(text, 100)
+        assert "".join(pieces) == text
+        assert all(packing.n_words(len(p.split()), len(p.encode())) <= 100 for p in pieces)
     rows = [(i, t, "a", "s", 1, None, None) for i, t in enumerate(texts)]
     got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), capacity=100).collect()
-    assert max(len(r.text) for r in got) <= 3200 and all(r.n_words <= 100 for r in got)
-    pieces = {(p.doc_id, p.piece): r.text for r in got for p in r.parts if len(r.parts) == 1}
-    assert "".join(t for (doc, _), t in sorted(pieces.items()) if doc == 0) == texts[0][: sum(len(t) for (d, _), t in pieces.items() if d == 0)]
+    assert all(r.n_words <= 100 and len(r.text.encode()) <= 100 * (packing.WORD_BYTES + 2) for r in got)
+    assert Counter("".join("".join(r.text.split()) for r in got)) == Counter("".join("".join(t.split()) for t in texts))
 
 
 def test_fingerprints(docs, rows):
