@@ -17,10 +17,8 @@ over that key's ratings. It is the half-step of alternating least squares,
 used to fold new users into a stored model and to warm-start retraining from
 published factors. The sums are built in two steps so that no key, however
 many ratings it has, is gathered into one task: each task first reduces its
-own rows to one partial per key - the summed (A, b) when the key has at
-least ``rank`` rows there, else the rows themselves, whichever is smaller -
-then partials are shuffled by key (at most one per input batch) and summed
-before the solve.
+own rows - to one summed (A, b) for a key with many rows, else to the rows themselves,
+whichever is smaller - then partials are shuffled by key and summed before the solve.
 """
 
 from __future__ import annotations
@@ -276,15 +274,29 @@ def _ragged_column(parts: list[np.ndarray | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float64()), mask=mask)
 
 
+# Summed keys that a task holds at once: with 34 factors, about 90 MB.
+HELD_SUMS = 10_000
+
+
 def _partial_sums(rank: int):
     """Per task, reduce each key's rows to what its normal equations need.
 
-    A key with at least ``rank`` rows in the batch sends its summed
-    (A = sum q q^T, b = sum r q); a key with fewer sends the rows themselves,
-    which is smaller than a rank x rank matrix.
+    A key that has at least ``rank`` rows in a batch is summed from there on
+    (A = sum q q^T, b = sum r q) and sent once, at the end of the task; a key with fewer sends
+    the rows themselves, which is smaller than a rank x rank matrix.
     """
 
+    def partial(keys, a, b, q, r, n):
+        columns = [pa.array(keys, pa.int64()), *(_ragged_column(part) for part in (a, b, q, r)), pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=_PARTIAL_SCHEMA.names)
+
+    def summed(held: dict[int, list]):
+        none = [None] * len(held)
+        a, b, n = zip(*held.values())
+        return partial(list(held), [x.reshape(-1) for x in a], b, none, none, n)
+
     def run(batches):
+        held: dict[int, list] = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -294,30 +306,23 @@ def _partial_sums(rank: int):
             q = q.reshape(len(keys), rank)
             order, uniq, starts = _segments(keys)
             q, r = q[order], r[order]
-            ends = np.append(starts[1:], len(keys))
-            a_parts, b_parts, q_parts, r_parts = [], [], [], []
-            for s, e in zip(starts, ends):
-                qs = q[s:e]
-                if e - s >= rank:
-                    a_parts.append((qs.T @ qs).reshape(-1))
-                    b_parts.append(qs.T @ r[s:e])
-                    q_parts.append(None)
-                    r_parts.append(None)
-                else:
-                    a_parts.append(None)
-                    b_parts.append(None)
-                    q_parts.append(qs.reshape(-1))
-                    r_parts.append(r[s:e])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": pa.array(uniq, pa.int64()),
-                    "a": _ragged_column(a_parts),
-                    "b": _ragged_column(b_parts),
-                    "q": _ragged_column(q_parts),
-                    "r": _ragged_column(r_parts),
-                    "n": pa.array(ends - starts, pa.int64()),
-                }
-            )
+            few = []
+            for key, s, e in zip(uniq.tolist(), starts, np.append(starts[1:], len(keys))):
+                qs, rs = q[s:e], r[s:e]
+                if e - s < rank and key not in held:
+                    few.append((key, qs.reshape(-1), rs, e - s))
+                    continue
+                a, b, n = held.get(key, (0.0, 0.0, 0))
+                held[key] = [a + qs.T @ qs, b + qs.T @ rs, n + e - s]
+            if few:
+                ids, rows, ratings, counts = zip(*few)
+                none = [None] * len(few)
+                yield partial(ids, none, none, rows, ratings, counts)
+            if len(held) >= HELD_SUMS:
+                yield summed(held)
+                held = {}
+        if held:
+            yield summed(held)
 
     return run
 

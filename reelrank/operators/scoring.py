@@ -264,6 +264,31 @@ class _Kernel:
                 yield grp, cids[chosen], np.take_along_axis(s, chosen, 1)
 
 
+def search_by_length(kernel: _Kernel, qids, qf, cids, cf, excl, step: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The best ids and scores of every query, and the number of products it took; ``excl`` lists excluded pairs.
+
+    Candidates come in blocks, longest vectors first. No product exceeds that of the two lengths, so a
+    query is done when the next block's longest vector cannot reach its k-th best score.
+    """
+    lengths = _norms(cf)
+    order = np.argsort(-lengths, kind="stable")
+    # Above any rounding error of the products, so that ties are always looked at.
+    reach = _norms(qf) * (1 + 1e-9)
+    ids = np.zeros((len(qids), kernel.k), np.int64)
+    scores = np.full((len(qids), kernel.k), -np.inf)
+    n_products = 0
+    for start in range(0, len(order), step):
+        block = order[start : start + step]
+        left = np.flatnonzero(reach * lengths[block[0]] >= scores[:, -1])
+        if not len(left):
+            break
+        n_products += len(left) * len(block)
+        mask = _exclusion_mask(excl, qids[left], cids[block])
+        for _, found, score in kernel.block(qids[left], qf[left], cids[block], cf[block], None, mask):
+            ids[left], scores[left] = _merge_top_k(ids[left], scores[left], found, score, kernel.k)
+    return ids, scores, n_products
+
+
 def _rows(qids, grp, ids, sc, with_rank: bool, grouped: bool) -> dict:
     n, k = ids.shape
     flat_s = sc.reshape(-1)
@@ -401,6 +426,11 @@ def top_k_scores(
             if has_excl:
                 excl_list = table.column("excl").chunk(0)[0]
                 excl = excl_list.values if excl_list.is_valid else None
+            if not grouped and not cosine:
+                blocks = [_unpack(v.values, rank) for chunk in table.column("cb_vecs").chunks for v in chunk]
+                cids, cf = (np.concatenate([b[i] for b in blocks]) for i in (0, 1))
+                ids, sc, _ = search_by_length(kernel, qids, qf, cids, cf, excl, cand_block)
+                return _concat([_rows(qids, 0, ids, sc, True, False)], names, types)
             best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for chunk in table.column("cb_vecs").chunks:
                 for i in range(len(chunk)):

@@ -4,7 +4,7 @@ A version of a stored table is a list of its data files. The list is written las
 one small file, which makes the version current; a file can list several tables,
 which then change together::
 
-    <root>/<table>/<sortable time>-<random>/<random>.parquet
+    <root>/<table>/<sortable time>-<random>/<partition>-<random>.parquet
     <root>/_versions/<sortable time>-<random>.<table>+<table>.json
 
 Data files are written under their final names, so nothing is ever renamed and
@@ -31,6 +31,7 @@ from urllib.parse import quote, unquote, urlparse
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,12 +91,16 @@ class Snapshot:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
         return self.versions[name]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: set[int] | None = None) -> DataFrame:
+        """A table, or only the files that certain partitions of it were written to."""
         if name in self.frames:
             return self.frames[name]
         version = self.version(name)
         schema = StructType.fromJson(json.loads(version.schema))
-        return self.spark.read.schema(schema).parquet(*[_join(self.root, version.folder, f) for f in version.files])
+        files = [f for f in version.files if partitions is None or int(f.partition("-")[0]) in partitions]
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[_join(self.root, version.folder, f) for f in files])
 
     def adding(self, **frames: DataFrame) -> Snapshot:
         """The same snapshot with further tables, or others in their place."""
@@ -156,7 +161,8 @@ def write_version(df: DataFrame, root: str, name: str, note: dict | None = None)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = filesystem(folder)
-        file, writer, held, size = f"{uuid.uuid4().hex}.parquet", None, [], 0
+        file = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.parquet"
+        writer, held, size = None, [], 0
 
         def flush() -> None:
             writer.write_table(pa.Table.from_batches(held))
@@ -182,9 +188,9 @@ def write_version(df: DataFrame, root: str, name: str, note: dict | None = None)
     version.files.extend(sorted(row.file for row in df.mapInArrow(write, "file string").collect()))
     fs, path = filesystem(folder)
     if not version.files:
-        version.files.append("empty.parquet")
+        version.files.append("000000-empty.parquet")
         fs.create_dir(path, recursive=True)
-        pq.write_table(to_arrow_schema(df.schema).empty_table(), _join(path, "empty.parquet"), filesystem=fs)
+        pq.write_table(to_arrow_schema(df.schema).empty_table(), _join(path, version.files[0]), filesystem=fs)
     # A name in a catalogue stands for the whole folder, so what failed tasks of this run left there is removed.
     for info in fs.get_file_info(pafs.FileSelector(path)):
         if info.base_name not in version.files:

@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from ..operators import model, ranking, updates
 from ..plans.recommend import top_k_for_users
 from ..schemas import NESTED_RECOMMENDATIONS
+from ..session import checkpoint_root
 from ..sources import csv_records as csvr
 from ..sources.archives import MARKER_SCHEMA, RELEASE_MARKERS
-from ..sources.tables import filesystem, publish, replace_table, take_snapshot, write_version
+from ..sources.tables import filesystem, publish, take_snapshot, write_version
 
 FEED_SCHEMA = T.StructType(
     [
@@ -78,33 +79,68 @@ def _exists(path: str) -> bool:
 EVENTS_TABLE = "rating_events"
 CHANGES = "rating_changes"
 THROUGH = "through_batch"
+BUCKETS = "buckets"
 DEFAULT_COMPACT_EVERY = 20
 
 
+EVENTS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+# A bucket's rows lie in this many files by movie, so that one user's rows are never in one task.
+BUCKET_FILES = 4
+
+
+def _store_base(events: DataFrame, root: str, through: int) -> None:
+    """A new base version of the events, dealt into buckets by user; it notes the last change batch in it."""
+    checkpoint_root(events.sparkSession)
+    events = events.checkpoint()
+    buckets = max(MIN_BUCKETS, -(-events.count() // EVENTS_PER_BUCKET))
+    file = _bucket(buckets) * BUCKET_FILES + F.pmod(F.xxhash64("movieId"), F.lit(BUCKET_FILES))
+    dealt = events.repartitionById(buckets * BUCKET_FILES, file.cast("int"))
+    version = write_version(dealt, root, EVENTS_TABLE, note={THROUGH: through, BUCKETS: buckets})
+    publish({EVENTS_TABLE: version}, root)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("userId"), F.lit(buckets))
+
+
 def init_rating_state(ratings: DataFrame, root: str) -> None:
     """Store the base ratings as merge events, once per output folder."""
     if EVENTS_TABLE not in take_snapshot(ratings.sparkSession, root).versions:
-        replace_table(updates.base_events(ratings), root, EVENTS_TABLE)
+        _store_base(updates.base_events(ratings), root, through=-1)
 
 
-def _changes_since(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame | None]:
-    """The base version of the events, and the change batches that are not in it yet."""
+def _changes_since(spark: SparkSession, root: str, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The base version of the events, and the change batches that are not in it yet; with ``users``, only theirs."""
     tables = take_snapshot(spark, root)
+    note, files = tables.version(EVENTS_TABLE).note, None
+    if users is not None:
+        buckets = [row.bucket for row in users.select(_bucket(note[BUCKETS]).alias("bucket")).distinct().collect()]
+        files = {bucket * BUCKET_FILES + i for bucket in buckets for i in range(BUCKET_FILES)}
+    base = tables.read(EVENTS_TABLE, files)
     if not _exists(f"{root}/{CHANGES}"):
-        return tables.read(EVENTS_TABLE), None
-    through = tables.version(EVENTS_TABLE).note.get(THROUGH, -1)
-    return tables.read(EVENTS_TABLE), spark.read.parquet(f"{root}/{CHANGES}").where(F.col("batch") > F.lit(through))
+        changes = None
+    else:
+        changes = spark.read.parquet(f"{root}/{CHANGES}").where(F.col("batch") > F.lit(note[THROUGH]))
+    if users is not None:
+        base = base.join(users, "userId", "left_semi")
+        if changes is not None:
+            changes = changes.join(users, "userId", "left_semi")
+    return base, changes
 
 
-def current_events(spark: SparkSession, root: str) -> DataFrame:
+def current_events(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
     """Winning event per pair: the base version merged with every change batch after it."""
-    base, changes = _changes_since(spark, root)
+    base, changes = _changes_since(spark, root, users)
     return base if changes is None else updates.latest_events(base.unionByName(changes.select(*updates.PAIR, "ev")))
 
 
-def current_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """The merged rating table: pairs whose winning event is not a removal."""
-    return updates.surviving_rows(current_events(spark, root))
+def current_ratings(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
+    """The merged rating table: pairs whose winning event is not a removal.
+
+    With ``users`` (a column ``userId``), only theirs: of the base table, no more than their buckets are read.
+    """
+    return updates.surviving_rows(current_events(spark, root, users))
 
 
 def compact(spark: SparkSession, root: str) -> None:
@@ -115,7 +151,7 @@ def compact(spark: SparkSession, root: str) -> None:
         return
     folded = changes.where(F.col("batch") <= F.lit(last)).select(*updates.PAIR, "ev")
     merged = updates.latest_events(base.unionByName(folded))
-    publish({EVENTS_TABLE: write_version(merged, root, EVENTS_TABLE, note={THROUGH: last})}, root)
+    _store_base(merged, root, through=last)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
@@ -297,7 +333,7 @@ def refresh_batch(
     spark = batch.sparkSession
     users = batch.select("userId").distinct()
     merge_batch(batch, batch_id, root)
-    rows = model.finite_ratings(current_ratings(spark, root).join(users, "userId", "left_semi"))
+    rows = model.finite_ratings(current_ratings(spark, root, users))
     factors = model.solve_factors(rows, "userId", "movieId", movie_factors, reg_param).select(
         "userId", F.col("features").cast("array<float>")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import duck_views
@@ -50,6 +51,22 @@ def test_solve_factors_matches_normal_equations_with_a_hot_key(spark):
         assert np.allclose(got[u][0], want, atol=1e-9)
 
 
+def test_a_hot_user_is_sent_once_per_task():
+    rng = np.random.default_rng(1)
+    # Made-up ratings in many small batches: user 0 fills the first and appears in all.
+    batches, q_all, r_all = [], [], []
+    for n in range(50):
+        keys = np.array([0] * (10 if n == 0 else 1) + [n + 1, n + 2])
+        q, r = rng.random((len(keys), 3)), rng.random(len(keys))
+        q_all.append(q[keys == 0])
+        r_all.append(r[keys == 0])
+        batches.append(pa.RecordBatch.from_pydict({"key": keys, "rating": r, "features": q.tolist()}))
+    sent = [row for batch in model._partial_sums(3)(iter(batches)) for row in batch.to_pylist() if row["key"] == 0]
+    q, r = np.concatenate(q_all), np.concatenate(r_all)
+    assert len(sent) == 1 and sent[0]["n"] == len(r) == 59
+    assert np.allclose(sent[0]["a"], (q.T @ q).ravel()) and np.allclose(sent[0]["b"], q.T @ r)
+
+
 def test_fold_in_covers_new_users_only(spark, sf001, tmp_path):
     rows = M.fold_in_user_factors(spark, sf001, root=str(tmp_path)).collect()
     con = duck_views(sf001)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -157,3 +158,21 @@ def test_all_scores_are_written_by_many_tasks(spark):
     scores = scoring.all_scores(vectors, vectors, "id", "id", scores_per_block=10_000)
     per_task = scores.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 160_000 and len(per_task) >= 8
+
+
+@pytest.mark.parametrize("single_precision", [False, True])
+def test_search_by_length_ends_early_and_misses_nothing(single_precision):
+    rng = np.random.default_rng(8)
+    # Lengths as a trained model has them: a few popular movies stand out. Whole numbers make ties.
+    cf = np.round(rng.normal(size=(4000, 8)) * rng.pareto(2, size=(4000, 1)) * 4) / 4
+    qf, cids, qids = rng.integers(-3, 4, (300, 8)).astype(float), rng.permutation(4000), np.arange(300)
+    excl = pa.StructArray.from_arrays([pa.array(np.repeat(qids, 20)), pa.array(rng.integers(0, 4000, 6000))], ["qid", "cid"])
+    kernel = scoring._Kernel(5, False, False, single_precision)
+    ids, scores, n_products = scoring.search_by_length(kernel, qids, qf, cids, cf, excl, 100)
+    full = qf @ cf.T
+    place = np.argsort(cids)
+    full[excl.field("qid").to_numpy(), place[excl.field("cid").to_numpy()]] = -np.inf
+    for q in qids:
+        best = np.lexsort((cids, -full[q]))[:5]
+        assert np.allclose(scores[q], full[q][best]) and (single_precision or ids[q].tolist() == cids[best].tolist())
+    assert n_products < full.size / 2

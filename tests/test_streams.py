@@ -12,6 +12,7 @@ from conftest import duck_rows, duck_views, spark_rows
 from reelrank.plans import ingest
 from reelrank.plans import quality as Q
 from reelrank.plans import streams as S
+from reelrank.sources.tables import take_snapshot
 from reelrank.streaming import feeds
 
 
@@ -119,6 +120,21 @@ def test_refresh_equals_one_batch_refold(spark, sf001, feed_files, tmp_path):
     assert lists(live) == lists(expected)
 
 
+def test_a_few_users_are_read_from_their_buckets(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    ratings, feed = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("ratings", "rating_updates"))
+    feeds.init_rating_state(ratings, root)
+    for compacting in (0, 1):
+        feeds.merge_batch(feed.where(F.pmod("update_id", F.lit(2)) == compacting), compacting, root, compact_every=2)
+        # The import account, whose rows lie in several files, and another user.
+        users = spark.createDataFrame([(0,), (ratings.agg(F.max("userId")).first()[0],)], "userId long")
+        some = feeds.current_ratings(spark, root, users)
+        assert spark_rows(some) == spark_rows(feeds.current_ratings(spark, root).join(users, "userId", "left_semi"))
+        base = take_snapshot(spark, root)
+        read = {f for f in some.inputFiles() if feeds.EVENTS_TABLE in f}
+        assert 0 < len(read) <= 2 * feeds.BUCKET_FILES < len(base.version(feeds.EVENTS_TABLE).files)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_late_report_matches_sql(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
