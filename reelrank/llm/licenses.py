@@ -26,6 +26,11 @@ from .tables import drawn
 
 # Usual wordings of public licence notices, by family.
 NOTICES = {
+    "AGPL": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -46,6 +51,14 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -55,11 +68,21 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "Dedicated to the public domain under CC0 1.0 Universal.",
     ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ),
+    "EUPL": ("Licensed under the European Union Public License, version 1.2.", "Licensed under the EUPL-1.2 or later."),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
+    ),
     "LGPL": (
         "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
         "Licensed under the GNU Lesser General Public License, version 3.",
@@ -75,6 +98,26 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
     ),
 }
+# What tells a licence from others that share most of its wording. A notice that holds one of its family's names is only
+# confirmed where one of these stands in the text, word for word.
+NAMES = {
+    "AGPL": ("gnu affero general public license", "identifier agpl"),
+    "Apache-2.0": ("apache license version 2 0", "identifier apache 2 0"),
+    "BSD": ("bsd license", "bsd style license", "identifier bsd"),
+    "CC-BY": ("cc by 4 0", "creative commons attribution 4 0"),
+    "CC-BY-NC": ("cc by nc 4 0", "creative commons attribution noncommercial 4 0"),
+    "CC-BY-NC-ND": ("cc by nc nd 4 0", "creative commons attribution noncommercial noderivatives 4 0"),
+    "CC-BY-ND": ("cc by nd 4 0", "creative commons attribution noderivatives 4 0"),
+    "CC-BY-SA": ("cc by sa 4 0", "creative commons attribution sharealike 4 0", "creative commons attribution sharealike license"),
+    "CC0": ("cc0",),
+    "EPL": ("eclipse public license",),
+    "EUPL": ("european union public license", "eupl"),
+    "GPL": ("gnu general public license", "identifier gpl"),
+    "ISC": ("isc license", "identifier isc"),
+    "LGPL": ("gnu lesser general public license",),
+    "MIT": ("mit license", "identifier mit"),
+    "MPL-2.0": ("mozilla public license",),
+}
 # Sentences that speak of licences, rights or permission without naming a family; they train the unknown class.
 OTHER_MENTIONS = (
     "All rights reserved.",
@@ -110,6 +153,7 @@ class NoticeClassifier:
         rng = random.Random(seed)
         self.families = [*sorted(NOTICES), UNKNOWN]
         self.templates = {f: [word_ngrams(n) for n in NOTICES[f]] for f in NOTICES}
+        self.named = {f: [_holds_name(n, f) for n in NOTICES[f]] for f in NOTICES}
         grams = sorted({g for notices in self.templates.values() for t in notices for g in t})
         self.index = {g: i for i, g in enumerate(grams)}
         unknown = [p for p in corpus if self._best_share(word_ngrams(p)) < TEMPLATE_SHARE / 2] + 20 * list(OTHER_MENTIONS)
@@ -171,7 +215,12 @@ class NoticeClassifier:
         probability = _softmax(self.sharpness * (self._features([paragraph]) @ self.weights))[0]
         best = int(probability[:-1].argmax())
         family, grams = self.families[best], word_ngrams(paragraph)
-        share = max(len(t & grams) / len(t) for t in self.templates[family])
+        # Without the licence's name, only notices that don't give it can be confirmed.
+        name_found = _holds_name(paragraph, family)
+        share = max(
+            (len(t & grams) / len(t) for t, named in zip(self.templates[family], self.named[family]) if name_found or not named),
+            default=0.0,
+        )
         if probability[best] < self.level or share < TEMPLATE_SHARE:
             return UNKNOWN, float(probability[-1]), share
         return family, float(probability[best]), share
@@ -209,6 +258,11 @@ class NoticeClassifier:
         return sorted((k[0] for k in kept), key=lambda n: (n["paragraph"], n["family"]))
 
 
+def _holds_name(text: str, family: str) -> bool:
+    words = f" {' '.join(_WORDS(text.lower()))} "
+    return any(f" {name} " in words for name in NAMES[family])
+
+
 def _readings(lines: list[list[str]]) -> Iterator[tuple[int, int, list[str]]]:
     """First line, last line and words of all that is read together: windows within lines, and the words around line ends.
 
@@ -246,7 +300,10 @@ def _vary(text: str, corpus: list[str], rng: random.Random) -> str:
 
 
 def corpus_paragraphs(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Up to ten paragraphs, spread by hash, of each of about ``documents`` texts drawn by hash."""
+    """Up to ten paragraphs, spread by hash, of each of about ``documents`` texts drawn by hash.
+
+    They train the unknown class; of a longer paragraph, the first 2,000 characters are enough for that.
+    """
     lines = F.filter(F.split("text", "\n"), lambda p: p != "")
     some = F.slice(F.array_sort(lines, lambda a, b: F.when(F.xxhash64(a) < F.xxhash64(b), -1).when(F.xxhash64(a) > F.xxhash64(b), 1).otherwise(0)), 1, 10)
     texts = drawn(docs.filter("text is not null"), documents, "doc_id")

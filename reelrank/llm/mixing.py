@@ -23,10 +23,18 @@ MOST_COPIES = 3
 _CELLS = 1 << 12
 
 
-def _with_draw(docs: DataFrame, seed: int) -> DataFrame:
-    return docs.withColumn("_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
-        "_draw", uniform("doc_id", "text", seed=seed)
-    )
+def _with_draw(docs: DataFrame, seed: int, *more) -> DataFrame:
+    """Id, source, words and random number of each document, and ``more`` columns."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", words.alias("_words"), uniform("doc_id", "text", seed=seed).alias("_draw"), *more)
+
+
+def _inclusion():
+    """A document's chance of one copy more: its source's share of words still to take, by the root of its length.
+
+    Long texts are preferred, but not so much that short ones are left out. From 1 on, the copy is certain.
+    """
+    return F.least(F.lit(1.0), F.col("lean") * F.sqrt("_words"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
@@ -72,18 +80,19 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float =
 
     These are the documents whose key does not exceed ``cut``, and the one with key ``closing``.
     """
-    sizes = sized.groupBy("source").agg(F.sum("_words").alias("source_size"))
+    sizes = stored(sized.groupBy("source").agg(F.sum("_words").alias("source_size"), F.sum(F.pow("_words", F.lit(1.5))).alias("_spread")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = stored(
-        source_targets(sizes, weights, most)
+        source_targets(sizes.drop("_spread"), weights, most)
+        .join(F.broadcast(sizes.select(F.col("source").alias("_named"), "_spread")), F.col("source").eqNullSafe(F.col("_named")))
         .withColumn("whole", F.floor(rate))
-        .withColumn("inclusion", rate - F.floor(rate))
+        .withColumn("lean", F.when(F.col("_spread") > 0, (rate - F.floor(rate)) * F.col("source_size") / F.col("_spread")).otherwise(0.0))
         .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     keyed = (
         sized.withColumnRenamed("source", "_source")
-        .join(small_side(plan.filter("inclusion > 0")), F.col("_source").eqNullSafe(F.col("source")))
-        .select("source", "missing", "_words", _sampling_key(F.col("inclusion"), F.col("_draw")).alias("_key"))
+        .join(small_side(plan.filter("lean > 0")), F.col("_source").eqNullSafe(F.col("source")))
+        .select("source", "missing", "_words", _sampling_key(_inclusion(), F.col("_draw")).alias("_key"))
         .withColumn("_cell", F.floor(F.col("_key") * _CELLS))
     )
     in_order = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +139,7 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float =
             "source_size",
             "target",
             "whole",
-            "inclusion",
+            "lean",
             F.coalesce("cut", F.lit(-1.0)).alias("cut"),
             F.coalesce("closing", F.lit(-1.0)).alias("closing"),
         )
@@ -140,8 +149,8 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float =
 def _apply_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds the plan's columns and ``copies``, the times that the mix takes the document."""
     plan = plan.withColumnRenamed("source", "_plan_source")
-    key = _sampling_key(F.col("inclusion"), F.col("_draw"))
-    drawn = (F.col("inclusion") > 0) & ((key <= F.col("cut")) | (key == F.col("closing")))
+    key = _sampling_key(_inclusion(), F.col("_draw"))
+    drawn = (F.col("lean") > 0) & ((key <= F.col("cut")) | (key == F.col("closing")))
     return (
         sized.join(small_side(plan), F.col("source").eqNullSafe(F.col("_plan_source")))
         .withColumn("copies", F.col("whole") + F.when(drawn, 1).otherwise(0))
@@ -156,7 +165,7 @@ def mix_report(docs: DataFrame, weights=WEIGHTS, most=MOST_COPIES, seed: int = 0
     order. Repeated rows draw the same number and so are taken alike. An
     empty table gives an empty result.
     """
-    sized = stored(_with_draw(docs.select("doc_id", "source", "text"), seed).drop("text"))
+    sized = stored(_with_draw(docs, seed))
     return _apply_plan(sized, plan_mix(sized, weights, most)).select(
         "doc_id",
         F.col("_words").alias("size"),
@@ -169,11 +178,14 @@ def mix_report(docs: DataFrame, weights=WEIGHTS, most=MOST_COPIES, seed: int = 0
 
 
 def mix_documents(docs: DataFrame, weights=WEIGHTS, most=MOST_COPIES, seed: int = 0) -> DataFrame:
-    """The mixed corpus: the rows of ``docs`` with all their columns, each as often as the mix takes it."""
-    sized = stored(_with_draw(docs.select("doc_id", "source", "text"), seed).drop("text"))
-    plan = plan_mix(sized, weights, most)
-    taken = _apply_plan(_with_draw(docs, seed), plan).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    """The mixed corpus: the rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+    Columns may have any names. For nulls, repeated rows and an empty table, see :func:`mix_report`.
+    """
+    plan = plan_mix(stored(_with_draw(docs, seed)), weights, most)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row")
+    taken = _apply_plan(_with_draw(docs, seed, row), plan).filter("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,9 +183,10 @@ def resampled(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the sample keeps."""
+    """The rows of ``docs``, with all their columns, that the sample keeps; columns may have any names."""
     model = Resampler(docs, labels, seed)
-    return model.score(docs).filter(model.keeps()).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row")
+    return model.score(docs.select("doc_id", "text", row)).filter(model.keeps()).select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

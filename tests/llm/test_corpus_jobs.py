@@ -15,6 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelrank.llm import (
@@ -190,6 +191,38 @@ def test_text_without_spaces_is_bounded(spark):
     assert Counter("".join("".join(r.text.split()) for r in got)) == Counter("".join("".join(t.split()) for t in texts))
 
 
+CLASHING = ("target", "cut", "copies", "_words", "log_weight", "sample_key", "whole", "lean", "source_size", "closing")
+
+
+def test_stages_keep_columns_of_any_name(spark, docs, labels):
+    named = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in CLASHING])
+    for stage in (
+        lambda d: resampling.keep_good_documents(d, labels),
+        near_duplicates.drop_duplicates,
+        repeats.remove_repeats,
+        mixing.mix_documents,
+    ):
+        kept = stage(named)
+        assert kept.columns == named.columns and kept.count() > 0
+        for name in CLASHING:
+            assert kept.filter(F.col(f"`{name}`") != F.concat(F.lit(name), F.col("doc_id"))).isEmpty()
+    assert packing.pack_documents(named).count() == packing.pack_documents(docs).count()
+
+
+def test_mix_prefers_long_texts_as_stated(spark):
+    rng = random.Random(11)
+    lengths = [(16, 3000), (64, 3000), (256, 1500)]
+    made = [(i, "w " * n, "a", "s1", 1, "k", 1) for i, n in enumerate(n for n, count in lengths for _ in range(count))]
+    made += [(-1 - i, _prose(rng, 200), "a", "s2", 1, "k", 1) for i in range(1500)]
+    got = [r for r in mixing.mix_report(spark.createDataFrame(made, SCHEMA)).collect() if r.source == "s1"]
+    size, target = got[0].source_size, got[0].target
+    assert 0 < target < size and abs(sum(r.taken for r in got) - target) < 256
+    spread = sum(count * n**1.5 for n, count in lengths)
+    for n, count in lengths:
+        share = sum(r.copies for r in got if r.size == n) / count
+        assert abs(share - min(1, target / spread * n**0.5)) < 0.05
+
+
 def test_fingerprints(docs, rows):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect() if r.doc_id is not None}
     ordered = sorted((r[0], r[1] or "") for r in rows if r[0] is not None)
@@ -259,6 +292,27 @@ def test_licence_notices_are_named(docs):
     assert licenses.find_licenses(docs, classifier).filter("license is not null").count() == 0
 
 
+# Licences that share most of their wording with another family, and texts that name a licence there is no notice for.
+LOOKALIKES = {
+    "under the terms of the GNU Affero General Public License as published by the Free Software Foundation": {"AGPL"},
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.": {"AGPL"},
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": {"CC-BY-ND"},
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": {"CC-BY-NC-ND"},
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": set(),
+    "Licensed under the Eclipse Public License, v. 2.0.": {"EPL"},
+    "Licensed under the European Union Public License, version 1.2.": {"EUPL"},
+    "Licensed under the Open Public License, version 2.0.": set(),
+    "SPDX-License-Identifier: ISC": {"ISC"},
+    "SPDX-License-Identifier: Zlib": set(),
+}
+
+
+@pytest.mark.parametrize("text", LOOKALIKES)
+def test_similar_licences_are_not_mixed_up(text):
+    classifier = licenses.NoticeClassifier([_prose(random.Random(i), 12) for i in range(200)])
+    assert {f["family"] for f in classifier.find(f"Some words.\n\n{text}\n\nMore.")} <= LOOKALIKES[text]
+
+
 def test_licence_notices_are_found_in_a_corpus_full_of_them():
     notices = [(family, n) for family in licenses.NOTICES for n in licenses.NOTICES[family]]
     prose = [_prose(random.Random(i), 12) for i in range(200)]
