@@ -17,7 +17,7 @@ whatever the batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .quality import dedupe_latest
@@ -94,3 +94,26 @@ def upsert_rating_updates(ratings: DataFrame, rating_updates: DataFrame) -> Data
     """One up-to-date rating per pair after applying every change of the feed."""
     events = base_events(ratings).unionByName(change_events(first_deliveries(rating_updates)))
     return surviving_rows(latest_events(events))
+
+
+def rating_history(ratings: DataFrame, rating_updates: DataFrame) -> DataFrame:
+    """Every value each rating has had: one row per (userId, movieId, version), with the seconds from and to which it held.
+
+    At one instant, loaded ratings come before changes, and changes in order of their ids. Equal
+    values in a row stay separate versions; a removal is one with a null rating. The last version of each pair is the merge's.
+    """
+    second = F.unix_seconds("rated_at")
+    loaded = ratings.groupBy(*PAIR, F.col("timestamp").alias("valid_from")).agg(F.max("rating").alias("rating"))
+    loaded = loaded.select(*PAIR, "rating", "valid_from", F.lit(0).alias("micros"), F.lit(None).cast("long").alias("update_id"))
+    changes = first_deliveries(rating_updates).select(
+        *PAIR, "rating", second.alias("valid_from"), (F.unix_micros("rated_at") - second * 1_000_000).alias("micros"), "update_id"
+    )
+    in_order = Window.partitionBy(*PAIR).orderBy("valid_from", "micros", F.col("update_id").asc_nulls_first())
+    return loaded.unionByName(changes).select(
+        *PAIR,
+        F.row_number().over(in_order).alias("version"),
+        "rating",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        "update_id",
+    )

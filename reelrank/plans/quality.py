@@ -8,10 +8,11 @@ the tests; jobs whose result is an estimate or an open mapping have none.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import quality, updates
+from ..operators import films, quality, updates
 from ..session import work_dir
-from ..sources.tables import Tables, read_input, replace_table
+from ..sources.tables import Tables, read_input, replace_table, replace_tables
 
 DEDUPE_LATEST_SQL = """
 SELECT userId, movieId, rating, timestamp, n_rows FROM (
@@ -132,3 +133,67 @@ def upsert_rating_updates(
         read_input(spark, tables_dir, "ratings"), read_input(spark, tables_dir, "rating_updates")
     )
     return replace_table(merged, root or work_dir(spark, "warehouse"), table)
+
+
+RATING_HISTORY_SQL = """
+WITH events AS (
+  SELECT userId, movieId, max(rating) AS rating, timestamp AS valid_from, 0 AS micros, CAST(NULL AS BIGINT) AS update_id
+  FROM ratings GROUP BY userId, movieId, timestamp
+  UNION ALL
+  SELECT userId, movieId, rating, epoch_us(rated_at) // 1000000, epoch_us(rated_at) % 1000000, update_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at) AS delivery FROM rating_updates) d
+  WHERE delivery = 1)
+SELECT userId, movieId, CAST(row_number() OVER w AS INTEGER) AS version, rating, valid_from,
+       lead(valid_from) OVER w AS valid_to, update_id
+FROM events
+WINDOW w AS (PARTITION BY userId, movieId ORDER BY valid_from, micros, update_id NULLS FIRST)
+"""
+
+
+def build_rating_history(
+    spark: SparkSession, tables_dir: Tables, root: str | None = None, table: str = "rating_history"
+) -> DataFrame:
+    """Every value each rating has had and when it held, stored as a table: any past state can be rebuilt from it."""
+    history = updates.rating_history(
+        read_input(spark, tables_dir, "ratings"), read_input(spark, tables_dir, "rating_updates")
+    )
+    return replace_table(history, root or work_dir(spark, "warehouse"), table)
+
+
+MERGED_FILMS_SQL = r"""
+WITH RECURSIVE plain AS (
+  SELECT movieId, trim(regexp_replace(title, '[\s\v\p{Z}\x{85}\x{1C}-\x{1F}]+', ' ', 'g')) AS title FROM movies),
+named AS (
+  SELECT DISTINCT movieId, regexp_extract(title, '\(([0-9]{4})\)$', 1) AS year,
+         regexp_replace(lower(regexp_extract(title, '^(.+?) ?\([0-9]{4}\)$', 1)), '^(.*[^ ]) ?, (the|an?)$', '\2 \1') AS name
+  FROM plain WHERE regexp_matches(title, '^.+? ?\([0-9]{4}\)$')),
+links AS (SELECT DISTINCT a.movieId AS a, b.movieId AS b FROM named a JOIN named b USING (year, name)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+films AS (SELECT a AS movieId, min(b) AS film FROM reached GROUP BY a HAVING count(*) > 1),
+pairs AS (SELECT DISTINCT film, movieId, userId FROM ratings JOIN films USING (movieId)),
+users AS (SELECT film, count(*) AS n_users, count(*) FILTER (n > 1) AS n_twice
+          FROM (SELECT film, userId, count(*) AS n FROM pairs GROUP BY film, userId) u GROUP BY film),
+ordered AS (
+  SELECT film, movieId, row_number() OVER (PARTITION BY film ORDER BY coalesce(n, 0) DESC, movieId) AS place
+  FROM films LEFT JOIN (SELECT movieId, count(*) AS n FROM pairs GROUP BY movieId) r USING (movieId))
+SELECT min(movieId) FILTER (place = 1) AS movieId, list(movieId ORDER BY movieId) FILTER (place > 1) AS merged_ids,
+       coalesce(any_value(n_users), 0) AS n_users, coalesce(any_value(n_twice), 0) AS n_twice
+FROM ordered LEFT JOIN users USING (film) GROUP BY film
+"""
+
+
+def merge_duplicate_films(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
+    """Films catalogued under several ids, each brought under the id that most users rated.
+
+    The catalogue and the ratings are stored under the kept ids, replaced together: a film keeps the listings of its kept
+    id, and a user has one rating of a film, the latest.
+    """
+    movies, ratings = read_input(spark, tables_dir, "movies"), read_input(spark, tables_dir, "ratings")
+    merged = films.merged_films(films.films_by_id(movies), ratings).checkpoint()
+    gone = merged.select(F.explode("merged_ids").alias("movieId"))
+    latest = quality.dedupe_latest(films.under_kept_ids(ratings, merged)).select(*ratings.columns)
+    replace_tables(
+        {"movies": movies.join(F.broadcast(gone), "movieId", "left_anti").select(*movies.columns), "ratings": latest},
+        root or work_dir(spark, "warehouse"),
+    )
+    return merged

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ranking, scoring
+from ..operators.quality import dedupe_latest
 from ..schemas import SCORES
 from ..session import checkpoint_root, work_dir
 from ..sources.tables import Tables, read_input, replace_table
@@ -220,6 +221,71 @@ def recommend_unseen_top_k(
     return ranking.nested_top_k(_as_scores(top), movies, k)
 
 
+EXPLAINED_SQL = """
+WITH titles AS (SELECT movieId, min(title) AS title FROM movies GROUP BY movieId),
+items AS (
+  SELECT movieId, title, CAST(features AS DOUBLE[]) AS f FROM movie_factors JOIN titles USING (movieId)),
+ranked AS (
+  SELECT userId, movieId, title, f, predicted_rating,
+         CAST(row_number() OVER (PARTITION BY userId ORDER BY predicted_rating DESC, movieId) AS INTEGER) AS pos
+  FROM (SELECT u.userId, i.*, list_dot_product(CAST(u.features AS DOUBLE[]), i.f) AS predicted_rating
+        FROM user_factors u CROSS JOIN items i) s
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.userId = s.userId AND r.movieId = s.movieId)),
+liked AS (
+  SELECT userId, movieId, title, f
+  FROM (SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS rn FROM ratings) r
+  JOIN items USING (movieId) WHERE rn = 1 AND rating BETWEEN 4 AND 5),
+reasons AS (
+  SELECT r.userId, r.pos, l.movieId AS because_id, l.title AS because_title,
+         list_dot_product(r.f, l.f) / sqrt(list_dot_product(r.f, r.f)) / sqrt(list_dot_product(l.f, l.f)) AS similarity
+  FROM ranked r JOIN liked l USING (userId) WHERE r.pos <= 5),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, pos ORDER BY similarity DESC, because_id) AS rn
+  FROM reasons WHERE similarity > 0 AND isfinite(similarity))
+SELECT r.userId, r.pos, r.movieId, r.title, r.predicted_rating, b.because_id, b.because_title, b.similarity
+FROM ranked r LEFT JOIN best b ON r.userId = b.userId AND r.pos = b.pos AND b.rn = 1 WHERE r.pos <= 5
+"""
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: Tables, k: int = DEFAULT_K) -> DataFrame:
+    """Every user's k best catalogue movies they have not rated, each with the movie they liked that resembles it most.
+
+    Liked movies meet the recommended ones by user, so there are k rows per liked movie, reduced
+    to one reason per recommendation before they are shuffled again.
+    """
+    ratings, users, factors, movies = _inputs(spark, tables_dir, "ratings", "user_factors", "movie_factors", "movies")
+    titles = movies.groupBy("movieId").agg(F.min("title").alias("title"))
+    items = factors.join(titles, "movieId")
+    rated = ratings.select(F.col("userId").alias("qid"), F.col("movieId").alias("cid")).distinct()
+    top = scoring.top_k_scores(users, items.select("movieId", "features"), "userId", "movieId", k, exclude=rated)
+    checkpoint_root(spark)
+    top = top.withColumnsRenamed({"qid": "userId", "cid": "movieId", "score": "predicted_rating"}).checkpoint()
+
+    first = factors.select(F.size("features").alias("rank")).first()
+
+    def dot(a: str, b: str):
+        return sum((F.col(a)[i].cast("double") * F.col(b)[i].cast("double") for i in range(first.rank if first else 0)), F.lit(0.0))
+
+    vectors = items.select("movieId", "title", "features", F.sqrt(dot("features", "features")).alias("length")).where("length > 0")
+    liked = dedupe_latest(ratings).where(F.col("rating").between(4, 5)).select("userId", F.col("movieId").alias("because_id"))
+    liked = liked.join(vectors.select(F.col("movieId").alias("because_id"), F.col("features").alias("b"), F.col("length").alias("b_length")), "because_id")
+    wanted = top.join(vectors.select("movieId", F.col("features").alias("a"), F.col("length").alias("a_length")), "movieId")
+    alike = dot("a", "b") / F.col("a_length") / F.col("b_length")
+    reasons = (
+        wanted.select("userId", "pos", "a", "a_length")
+        .join(liked, "userId")
+        .select("userId", "pos", alike.alias("similarity"), "because_id")
+        .where("similarity > 0")
+        .groupBy("userId", "pos")
+        .agg(F.max(F.struct("similarity", (-F.col("because_id")).alias("id"))).alias("best"))
+        .select("userId", "pos", (-F.col("best.id")).alias("because_id"), "best.similarity")
+        .join(titles.select(F.col("movieId").alias("because_id"), F.col("title").alias("because_title")), "because_id")
+    )
+    return top.join(titles, "movieId").join(reasons, ["userId", "pos"], "left").select(
+        "userId", "pos", "movieId", "title", "predicted_rating", "because_id", "because_title", "similarity"
+    )
+
+
 DEFAULT_SINCE = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
 
 RECENT_RATERS_TOP_K_SQL = """

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import duck_rows, duck_views, spark_rows
 from reelrank.plans import quality as Q
+from reelrank.sources.tables import take_snapshot
 
 CASES = [
     (Q.dedupe_ratings_latest, Q.DEDUPE_LATEST_SQL),
@@ -14,6 +15,8 @@ CASES = [
     (Q.uncatalogued_model_movies, Q.UNCATALOGUED_MODEL_MOVIES_SQL),
     (Q.penalty_counts, Q.PENALTY_COUNTS_SQL),
     (Q.upsert_rating_updates, Q.UPSERT_RATING_UPDATES_SQL),
+    (Q.build_rating_history, Q.RATING_HISTORY_SQL),
+    (Q.merge_duplicate_films, Q.MERGED_FILMS_SQL),
 ]
 
 
@@ -24,6 +27,31 @@ def test_job_matches_sql(spark, request, tables, job, sql):
     assert spark_rows(job(spark, tables_dir)) == duck_rows(duck_views(tables_dir), sql)
 
 
+def test_the_last_versions_are_the_merged_ratings(spark, odd):
+    history = Q.build_rating_history(spark, odd)
+    last = history.where("valid_to IS NULL AND NOT (rating IS NULL AND update_id IS NOT NULL)")
+    merged = Q.upsert_rating_updates(spark, odd).select("userId", "movieId", "rating", "timestamp", "update_id")
+    assert spark_rows(last.select("userId", "movieId", "rating", "valid_from", "update_id")) == spark_rows(merged)
+
+
+def test_films_are_found_whatever_the_spelling(spark, tmp_path):
+    # Made-up titles: 1, 2 and 3 are one film, 5 joins 4 and 6 by its two listings; the others stand alone.
+    titles = [
+        (1, "The  Harbor (1997)"), (2, " harbor, THE\u00a0(1997) "), (3, "the harbor(1997)"), (4, "Anna (2001)"), (5, "ANNA (2001)"),
+        (5, "An Older Name (1999)"), (6, "older name, an (1999)"), (7, "The Harbor (1998)"), (8, "(1997)"), (9, "Harb\u00f6r, The (1997)"),
+        (10, "(1997)"), (11, "The Harbor"), (12, "The Harbor (\u0661\u0669\u0669\u0667)"),
+    ]
+    spark.createDataFrame([(i, t, ["g"]) for i, t in titles], "movieId long, title string, genres array<string>").write.parquet(f"{tmp_path}/movies.parquet")
+    rated = [(1, 2, 3.0, 10), (1, 3, 4.0, 20), (1, 3, 2.0, 5), (2, 3, 1.0, 1), (2, 7, 5.0, 1), (3, 1, 5.0, 1)]
+    spark.createDataFrame(rated, "userId long, movieId long, rating double, timestamp long").write.parquet(f"{tmp_path}/ratings.parquet")
+    merged = Q.merge_duplicate_films(spark, str(tmp_path), str(tmp_path / "stored"))
+    assert spark_rows(merged) == sorted([(3, (1, 2), 3, 1), (4, (5, 6), 0, 0)], key=repr)
+    assert spark_rows(merged) == duck_rows(duck_views(str(tmp_path)), Q.MERGED_FILMS_SQL)
+    stored = take_snapshot(spark, str(tmp_path / "stored"))
+    assert sorted(r.movieId for r in stored.read("movies").collect()) == [3, 4, 7, 8, 9, 10, 11, 12]
+    assert spark_rows(stored.read("ratings")) == sorted([(1, 3, 4.0, 20), (2, 3, 1.0, 1), (2, 7, 5.0, 1), (3, 3, 5.0, 1)], key=repr)
+
+
 def test_validation_reports_every_reason(spark, sf001):
     reasons = {r["reason"] for r in Q.validate_ratings(spark, sf001).collect()}
     assert reasons == {"not_finite", "off_scale", "unknown_movie", "repeated_row"}

@@ -13,6 +13,7 @@ CASES = [
     (R.format_recommendations, R.COHORT_TOP_K_SQL),
     (R.score_all_users_top_k, R.ALL_USERS_TOP_K_SQL),
     (R.recommend_unseen_top_k, R.UNSEEN_TOP_K_SQL),
+    (R.explain_recommendations, R.EXPLAINED_SQL),
     (R.recommend_for_recent_raters, R.RECENT_RATERS_TOP_K_SQL),
     (R.recommend_by_genre, R.BY_GENRE_TOP_K_SQL),
     (R.top_users_for_movie, R.TOP_USERS_FOR_MOVIE_SQL),
