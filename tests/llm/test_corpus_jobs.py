@@ -375,3 +375,16 @@ def test_texts_without_letters_have_no_language():
     net = langid.ByteConvNet(["de", "en"])
     langs, scores = langid.identify_texts(net, ["² ½ 42 !", None, "", "é"])
     assert langs[:3] == ["und"] * 3 and scores[:3] == [0.0] * 3 and langs[3] in net.labels
+
+
+def test_the_pipeline_packs_clean_distinct_text(spark, sf0001):
+    sequences = corpus_pipeline.run(spark, sf0001).collect()
+    documents = {r.doc_id: r for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    held = {p.doc_id for r in sequences for p in r.parts}
+    assert held <= documents.keys() and len(held) > len(documents) / 3
+    assert all(r.n_words == sum(p.n_words for p in r.parts) <= packing.SEQUENCE_WORDS for r in sequences)
+    poor = {r.doc_id for r in spark.read.parquet(f"{sf0001}/labels.parquet").filter("quality = 0").collect()}
+    assert len(held & poor) < len(poor) / 4
+    # Of texts that occur several times, one document at most is left.
+    texts = [documents[d].text for d in held if len((documents[d].text or "").split()) >= 5]
+    assert len(set(texts)) == len(texts)
