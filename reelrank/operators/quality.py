@@ -13,7 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 from ..functions.columns import is_finite, on_star_scale
 
 PAIR = ["userId", "movieId"]
@@ -133,45 +132,39 @@ def uncatalogued_model_movies(movie_factors: DataFrame, movies: DataFrame) -> Da
     )
 
 
-EXACT_BELOW = 100
+# 2**13 registers: a relative standard error of 1.2%.
+SKETCH_BITS = 13
 
 
-def approx_user_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per movie, and overall (movieId null).
+def user_sketches(ratings: DataFrame) -> DataFrame:
+    """``movieId, overall, sketch``: a HyperLogLog sketch of each movie's users, and one of all users (movieId null).
 
-    One ``rollup`` pass builds a HyperLogLog++ sketch per movie and one for
-    all rows; sketches merge map-side, so a movie holding a third of all rows
-    costs one sketch per partition. With ``rsd`` = 1% the relative standard
-    error is 1%. Groups whose estimate is small (below twice
-    ``EXACT_BELOW``) are recounted exactly, which makes counts under 100
-    exact; the recount reads only the rows of those movies.
+    Sketches are merged before the shuffle, so a movie holding a third of all rows costs one per task. A sketch starts as a list
+    of hashes and only takes its full 8 KB for movies with many users.
     """
-    checkpoint_root(ratings.sparkSession)
-    # One row per movie plus one overall: small enough to store once and read twice.
-    estimates = ratings.rollup("movieId").agg(
-        F.approx_count_distinct("userId", rsd).alias("approx"), F.grouping_id().alias("level")
-    ).checkpoint()
-    small = estimates.where((F.col("level") == 0) & (F.col("approx") < 2 * EXACT_BELOW)).select("movieId")
-    exact = (
-        ratings.join(small, "movieId", "left_semi")
-        .groupBy("movieId")
-        .agg(F.countDistinct("userId").alias("exact"))
-        .withColumn("level", F.lit(0))
-    )
-    overall_small = estimates.where((F.col("level") == 1) & (F.col("approx") < 2 * EXACT_BELOW)).limit(1).count()
-    if overall_small:
-        exact = exact.unionByName(
-            ratings.agg(F.countDistinct("userId").alias("exact"))
-            .select(F.lit(None).cast("long").alias("movieId"), "exact", F.lit(1).alias("level"))
-        )
-    e, x = estimates.alias("e"), exact.alias("x")
-    on = F.col("e.movieId").eqNullSafe(F.col("x.movieId")) & (F.col("e.level") == F.col("x.level"))
-    return e.join(x, on, "left").select(
-        F.col("e.movieId").cast("long").alias("movieId"),
-        F.coalesce(F.col("x.exact"), F.col("e.approx")).cast("long").alias("approx_users"),
+    return ratings.rollup("movieId").agg(
+        (F.grouping_id() == 1).alias("overall"), F.hll_sketch_agg("userId", F.lit(SKETCH_BITS)).alias("sketch")
     )
 
 
+def merged_sketches(sketches: DataFrame, more: DataFrame) -> DataFrame:
+    """The sketches of two sets of ratings as those of both together."""
+    return sketches.unionByName(more).groupBy("movieId", "overall").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def sketched_counts(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct users per movie, and overall (movieId null).
+
+    Up to some hundred users, the count is exact but for users whose 26-bit hashes meet: one movie in 10,000.
+    """
+    return sketches.select("movieId", F.hll_sketch_estimate("sketch").alias("approx_users"))
+
+
+def approx_user_counts(ratings: DataFrame) -> DataFrame:
+    """The estimated counts of one table of ratings, in one pass."""
+    return sketched_counts(user_sketches(ratings))
+
+
 def rescaled_penalty(l2_reg: float, n_ratings: int, n_users: int, n_items: int) -> float:
     """``l2_reg * sqrt(n_users * n_items) / n_ratings``, the per-rating penalty for MLlib."""
     return float(l2_reg) * math.sqrt(float(n_users) * float(n_items)) / float(n_ratings) if n_ratings else 0.0

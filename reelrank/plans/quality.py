@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import films, quality, updates
 from ..session import work_dir
-from ..sources.tables import Tables, read_input, replace_table, replace_tables
+from ..sources.tables import Tables, read_input, read_table, replace_table, replace_tables
 
 DEDUPE_LATEST_SQL = """
 SELECT userId, movieId, rating, timestamp, n_rows FROM (
@@ -83,9 +83,20 @@ def uncatalogued_model_movies(spark: SparkSession, tables_dir: Tables) -> DataFr
     )
 
 
-def approx_user_counts(spark: SparkSession, tables_dir: Tables) -> DataFrame:
-    """Estimated distinct raters per movie and overall (movieId null), exact below 100."""
-    return quality.approx_user_counts(read_input(spark, tables_dir, "ratings"))
+USER_SKETCHES = "user_sketches"
+
+
+def approx_user_counts(spark: SparkSession, tables_dir: Tables, root: str | None = None) -> DataFrame:
+    """Estimated distinct users per movie and overall; the sketches behind them are stored, to be added to later."""
+    sketches = quality.user_sketches(read_input(spark, tables_dir, "ratings"))
+    return quality.sketched_counts(replace_table(sketches, root or work_dir(spark, "warehouse"), USER_SKETCHES))
+
+
+def add_to_user_counts(new_ratings: DataFrame, root: str) -> DataFrame:
+    """The estimates after more ratings came in: only these are read, and their sketches merged with the stored ones."""
+    stored = read_table(new_ratings.sparkSession, root, USER_SKETCHES)
+    merged = quality.merged_sketches(stored, quality.user_sketches(new_ratings))
+    return quality.sketched_counts(replace_table(merged, root, USER_SKETCHES))
 
 
 PENALTY_COUNTS_SQL = """

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import duck_rows, duck_views, spark_rows
 from reelrank.plans import quality as Q
 from reelrank.sources.tables import take_snapshot
@@ -83,6 +85,21 @@ def test_approx_user_counts_within_bounds(spark, request, tables):
     assert close >= 0.95 * len(exact)
 
 
+def test_new_ratings_are_added_to_stored_counts(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    late = F.pmod(F.xxhash64("userId", "timestamp"), F.lit(3)) == 0
+    ratings.where(~late).write.parquet(f"{root}/early/ratings.parquet")
+    Q.approx_user_counts(spark, f"{root}/early", root)
+    counts = {r.movieId: r.approx_users for r in Q.add_to_user_counts(ratings.where(late), root).collect()}
+    exact = {r.movieId: r.n for r in ratings.rollup("movieId").agg(F.countDistinct("userId").alias("n")).collect()}
+    assert counts.keys() == exact.keys()
+    assert all(counts[m] == n if n < 100 else abs(counts[m] - n) <= 0.05 * n for m, n in exact.items())
+    # Adding the same ratings again changes nothing.
+    again = Q.add_to_user_counts(ratings.where(late), root)
+    assert {r.movieId: r.approx_users for r in again.collect()} == counts
+
+
 def test_small_tables_are_counted_exactly(spark):
     from reelrank.operators.quality import approx_user_counts
 
