@@ -197,10 +197,11 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, share: float
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         words = [lower_words(t) for t in rows["text"]]
-        rows["n_words"] = [n_words(len(w), len(t.encode("utf-8", "replace"))) for w, t in zip(words, rows["text"])]
+        rows["n_words"] = [n_words(len(w), len(t) if t.isascii() else len(t.encode("utf-8", "replace"))) for w, t in zip(words, rows["text"])]
         hashes = WordHashes()
         rows["near"] = similar_groups([shingle_set(hashes.of(w), SHINGLE_WORDS) for w in words])
-        plain = ("".join(t.lower().split()).encode("utf-8", "replace") for t in rows["text"])
+        # The words are in lower case already, but for letters beyond A-Z.
+        plain = (b"".join(w if t.isascii() else lower_words(t.lower())) for w, t in zip(words, rows["text"]))
         rows["copy"] = [blake2b(t, digest_size=16).digest() for t in plain]
         rows = rows[[len(w) > 0 for w in words]].sort_values(["n_words", "copy", "doc_id", "piece"], ascending=[False, True, True, True])
         sources = rows["source"].astype(object).where(rows["source"].notna(), None)
