@@ -34,7 +34,9 @@ RATE = 20.0
 HIGHEST = 254
 # Log-likelihood by which the wanted similarity may fall short of the best one: four and a half standard deviations.
 SLACK = 10.0
+# Documents, and shingles of them, that one task compares at most.
 BLOCK = 2048
+BLOCK_SHINGLES = 4_000_000
 _COLUMNS = 512
 _CACHED_SETS = 4000
 _ODDS = np.random.default_rng(7).integers(0, 1 << 31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -164,31 +166,35 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     )
 
 
-def _short_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and its shingle set as packed 32-bit hashes."""
+def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and its shingle set as packed 64-bit hashes."""
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(hashes.of(lower_words(t)), width) for t in batch.column("text").to_pylist()]
-            packed = pa.array([np.unique(f >> np.uint64(32)).astype(np.uint32).tobytes() for f in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "shingles"])
+            packed = [shingle_set(hashes.of(lower_words(t)), width).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(shorten, "doc_id long, shingles binary")
+    return docs.mapInArrow(pack, "doc_id long, shingles binary")
 
 
-def joining_links(root: np.ndarray, shingles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def joining_links(
+    root: np.ndarray, shingles: list[np.ndarray], percent: int, asked: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links between rows that join their components, one for each two components that a link joins.
 
-    ``root`` names the component of each row. Rows of the largest one are only looked at from the others.
+    ``root`` names the component of each row. The rows marked in ``asked`` are compared with all others;
+    if it isn't given, these are the rows outside the largest component.
     """
     root = root.copy()
     words, flat = np.unique(np.concatenate(shingles), return_inverse=True)
     size = np.array([len(s) for s in shingles])
     starts = np.cumsum(size) - size
-    names, counts = np.unique(root, return_counts=True)
+    if asked is None:
+        names, counts = np.unique(root, return_counts=True)
+        asked = root != names[counts.argmax()]
     found, present = [], np.zeros(len(words), bool)
-    for i in np.flatnonzero(root != names[counts.argmax()]):
+    for i in np.flatnonzero(asked):
         own = flat[starts[i] : starts[i] + size[i]]
         present[own] = True
         common = np.add.reduceat(present[flat], starts, dtype=np.int64)
@@ -202,47 +208,69 @@ def joining_links(root: np.ndarray, shingles: list[np.ndarray], percent: int) ->
     return found
 
 
-def _remaining_links(docs: DataFrame, members: DataFrame, roots: DataFrame, width: int, percent: int) -> DataFrame:
+def _remaining_links(
+    docs: DataFrame, sets: DataFrame, members: DataFrame, roots: DataFrame, width: int, percent: int, block: int
+) -> DataFrame:
     """Links between documents that share a bucket but are not yet connected, as far as they join components.
 
-    Buckets are split into blocks, and each pair of blocks is compared in one
-    task, so a bucket's size bounds no task. Buckets whose documents all hang together are left out.
+    In each bucket, the documents outside its largest component are compared with all others. Both
+    sides are split into blocks, and each pair of blocks is one task's work, so a bucket's size bounds no task
+    and one unconnected document costs one pass over its bucket. Buckets whose documents all hang together are left out.
     """
-    rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id")
+    rooted = (
+        members.join(sets.select("doc_id", "n_shingles"), "doc_id")
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
     )
+
+    def blocks(n, shingles):
+        return F.ceil(F.greatest(n / F.lit(block), shingles / F.lit(BLOCK_SHINGLES)))
+
+    largest = F.max(F.struct("n", "shingles", "root"))
     parted = (
-        rooted.groupBy("bucket")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+        rooted.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("bucket")
+        .agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
         # In a bucket of two, the only pair has been looked at.
-        .filter("low <> high and n > 2")
-        .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .filter("n > main.n and n > 2")
+        .select(
+            "bucket",
+            F.col("main.root").alias("main"),
+            blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
+            blocks(F.col("n"), F.col("shingles")).alias("columns"),
+        )
     )
+    row, column = F.pmod(F.xxhash64("doc_id", F.lit(1)), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
+    every_row, every_column = (F.sequence(F.lit(0).cast("long"), F.col(side) - 1) for side in ("rows", "columns"))
+    found = F.transform(every_row, lambda x: F.struct(x.alias("x"), column.alias("y")))
+    asking = F.transform(every_column, lambda y: F.struct(row.alias("x"), y.alias("y")))
+    outside = F.col("root") != F.col("main")
     dealt = stored(
         rooted.join(parted, "bucket")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "root")
+        .withColumn("cell", F.explode(F.when(outside, F.array_union(found, asking)).otherwise(found)))
+        .select("bucket", "cell.x", "cell.y", "doc_id", "root", (outside & (row == F.col("cell.x"))).alias("asked"))
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = _short_sets(texts.join(dealt.select("doc_id").distinct(), "doc_id"), width)
+    shingles = _shingle_sets(texts.join(dealt.select("doc_id").distinct(), "doc_id"), width)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        shingles = [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
+        held = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         ids = rows["doc_id"].to_numpy()
-        links = joining_links(rows["root"].to_numpy(), shingles, percent)
+        links = joining_links(rows["root"].to_numpy(), held, percent, rows["asked"].to_numpy())
         return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    return dealt.join(sets, "doc_id").groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.join(shingles, "doc_id").groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
 
 
-def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """One row per document: set size, the smallest id it is linked to (directly or not), and whether it is that one.
 
     Documents are linked when their sets of ``width``-word shingles have
     a Jaccard similarity of at least ``percent`` / 100. Null texts and texts without words
     are linked to none. A row without an id is linked to none and kept; its component_id is null. Rows
-    that share an id are one document.
+    that share an id are one document. An empty table gives an empty result. ``block`` sets how many
+    documents one task compares at most; it changes no result.
     """
     sketches = stored(sketch_documents(docs, width))
     sets = stored(
@@ -263,7 +291,7 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     pairs = members.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()
     links = stored(confirmed(_plausible(pairs, sets, percent), docs, width, percent))
     # What is not connected by then is compared with everything else in its buckets.
-    links = links.union(_remaining_links(docs, members, smallest_reachable(links), width, percent))
+    links = links.union(_remaining_links(docs, sets, members, smallest_reachable(links), width, percent, block))
 
     named = sets.select("set_name", F.col("doc_id").alias("node")).join(smallest_reachable(links), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
