@@ -5,7 +5,9 @@ string of SPAN bytes has an anchor: the 16 bytes in it with the smallest hash.
 Equal strings have equal anchors, so the strings are dealt out by anchor, and only
 anchors that several documents have are looked at. Stretches that are equal as a whole are settled by hash. The
 others go into suffix arrays, whose common-prefix intervals give the maximal repeats with all
-their occurrences. All rules follow from the input alone, not from the order of the work.
+their occurrences. An anchor that very many stretches have, such as a common phrase amid different
+text, would make one large task: its strings are dealt out again one by one, by their own hash.
+All rules follow from the input alone, not from the order of the work.
 """
 
 from __future__ import annotations
@@ -29,10 +31,13 @@ ANCHOR = 16
 BUCKET_BYTES = 4 << 20
 TEXT_AT_ONCE = 4 << 20
 SUFFIXES_AT_ONCE = 100_000
+# An anchor with more open stretches than this is common: about as many suffixes as are sorted at once.
+COMMON = 5_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64(63)
 # A stretch is a run of starts of SPAN-byte strings with one anchor: it covers the bytes from first to last + SPAN.
 STRETCHES = "bucket long, settled boolean, anchor array<int>, content array<long>, doc array<long>, first array<int>, last array<int>"
+PIECES = "bucket long, settled boolean, anchor array<int>, doc array<long>, first array<int>, last array<int>, piece array<binary>"
 
 
 def _eights(data: bytes) -> np.ndarray:
@@ -146,8 +151,11 @@ def _flat(table: pa.Table) -> list[np.ndarray]:
     return [table.column(c).combine_chunks().flatten().to_numpy() for c in ("anchor", "content", "doc", "first", "last")]
 
 
-def _compare_stretches(table: pa.Table, by_doc: int) -> pa.Table:
-    """Stretches that lie wholly in a smaller document, and those that share only their anchor with another document."""
+def _compare_stretches(table: pa.Table, by_doc: int, common: int) -> pa.Table:
+    """Stretches that lie wholly in a smaller document, and those that share only their anchor with another document.
+
+    The latter no longer need their content hash; 1 in its place marks an anchor that more than ``common`` of them have.
+    """
     done = _flat(table.filter(table.column("settled")))
     columns = _flat(table.filter(pc.invert(table.column("settled"))))
     columns[0] = columns[0].astype(np.int64)
@@ -161,6 +169,7 @@ def _compare_stretches(table: pa.Table, by_doc: int) -> pa.Table:
         group = np.cumsum(np.r_[True, anchor[1:] != anchor[:-1]]) - 1
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         shared = (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))[group]
+        columns[1] = (np.diff(np.r_[starts, len(group)]) > common)[group].astype(np.int64)
         columns = [c[shared] for c in columns]
     both = [np.concatenate(c) for c in zip(done, columns)]
     settled = np.repeat([1, 0], [len(done[0]), len(columns[0])])
@@ -209,31 +218,81 @@ def _intervals(common: np.ndarray, offset: int) -> Iterator[tuple[int, int, int]
             stack.append((left, depth))
 
 
+def _string_hashes(data: bytes, at: np.ndarray) -> np.ndarray:
+    """A hash of the SPAN bytes from each of the given positions on."""
+    eights, hashed = _eights(data), np.zeros(len(at), np.uint64)
+    for offset in (*range(0, SPAN - 8, 8), SPAN - 8):
+        hashed = mix(hashed * _A + eights[at + offset])
+    return hashed
+
+
 def _pieces(texts: pa.Table, open_stretches: pa.Table, buckets: int) -> pa.Table:
-    """The bytes of the stretches still to be compared, dealt by anchor."""
-    anchor, _, doc, first, last = _flat(open_stretches)
+    """The bytes of the stretches still to be compared, dealt by anchor, or string by string if the anchor is common.
+
+    Of equal strings of common anchors, only those of the smallest document among
+    ``texts`` are sent on. The others are settled: their rows hold spans and no bytes.
+    """
+    anchor, common, doc, first, last = _flat(open_stretches)
     order = np.argsort(doc, kind="stable")
-    anchor, doc, first, last = anchor[order], doc[order], first[order], last[order]
-    bucket, rows, pieces = [], [], []
+    anchor, common, doc, first, last = (c[order] for c in (anchor, common == 1, doc, first, last))
+    rows, pieces, held, strings = [np.empty(0, np.int64)], [], [], [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)]
     for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text")):
         low, high = np.searchsorted(doc, [doc_id, doc_id + 1]) if doc_id is not None and text.is_valid else (0, 0)
         if low < high:
             data = text.as_buffer().to_pybytes()
-            pieces += [data[f : e + SPAN] for f, e in zip(first[low:high].tolist(), last[low:high].tolist())]
-            rows.append(np.arange(low, high))
-    rows = np.concatenate(rows) if rows else np.empty(0, int)
-    bucket = anchor[rows].astype(np.int64) % buckets
+            # Rows that share an id share their stretches, which can lie beyond the end of the shorter text.
+            own = low + np.flatnonzero(last[low:high] + SPAN <= len(data))
+            whole, apart = own[~common[own]], own[common[own]]
+            pieces += [data[f : e + SPAN] for f, e in zip(first[whole].tolist(), last[whole].tolist())]
+            rows.append(whole)
+            if len(apart):
+                count = last[apart] - first[apart] + 1
+                at = np.arange(count.sum()) + np.repeat(first[apart] - np.cumsum(count) + count, count)
+                strings.append((_string_hashes(data, at), np.full(len(at), doc_id), at, np.full(len(at), len(held))))
+                held.append(data)
+    rows = np.concatenate(rows)
+    name, owner, at, text = (np.concatenate(c) for c in zip(*strings))
+    order = np.lexsort((at, owner, name))
+    name, owner, at, text = name[order], owner[order], at[order], text[order]
+    new = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.empty(0, int)
+    settled = owner > np.repeat(owner[new], np.diff(np.r_[new, len(name)]))
+    pieces += [held[t][s : s + SPAN] for t, s in zip(text[~settled].tolist(), at[~settled].tolist())]
+    numbers = np.r_[anchor[rows].astype(np.int64), (name[~settled] >> np.uint64(32)).astype(np.uint32).view(np.int32)]
+    bucket = np.r_[anchor[rows].astype(np.int64) % buckets, (name[~settled] % np.uint64(buckets)).astype(np.int64)]
     order = np.argsort(bucket, kind="stable")
-    rows, bucket = rows[order], bucket[order]
+    bucket = bucket[order]
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.empty(0, int)
+    columns = [numbers, np.r_[doc[rows], owner[~settled]], np.r_[first[rows], at[~settled]]]
+    columns = [pa.array(c[order]).cast(kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int32()))]
     offsets = pa.array(np.r_[starts, len(bucket)], pa.int32())
-    columns = [pa.array(anchor[rows]), pa.array(doc[rows]), pa.array(first[rows], pa.int32()), pa.array(pieces, pa.binary()).take(pa.array(order))]
-    lists = [pa.ListArray.from_arrays(offsets, c) for c in columns]
-    return pa.table([pa.array(bucket[starts], pa.int64()), *lists], names=["bucket", "anchor", "doc", "first", "piece"])
+    lists = [pa.ListArray.from_arrays(offsets, c) for c in (*columns, pa.array(pieces, pa.binary()).take(pa.array(order)))]
+    nothing = pa.array([[]] * len(starts), pa.list_(pa.int32()))
+    names = ["bucket", "settled", "anchor", "doc", "first", "last", "piece"]
+    dealt = pa.table([pa.array(bucket[starts], pa.int64()), pa.array([False] * len(starts), pa.bool_()), *lists[:3], nothing, lists[3]], names=names)
+    if not settled.any():
+        return dealt
+    spans = [pa.array([c], pa.list_(kind)) for c, kind in zip(_runs(owner[settled], at[settled]), (pa.int64(), pa.int32(), pa.int32()))]
+    bucket = pa.array([int(_doc_bucket(owner[0], buckets))], pa.int64())
+    done = [bucket, pa.array([True]), pa.array([[]], pa.list_(pa.int32())), *spans, pa.array([[]], pa.list_(pa.binary()))]
+    return pa.concat_tables([dealt, pa.table(done, names=names).cast(dealt.schema)])
+
+
+def _runs(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first and last of each run of adjoining positions."""
+    order = np.lexsort((at, doc))
+    doc, at = doc[order], at[order]
+    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)])
+    return doc[new], at[new], at[np.r_[new[1:], len(at)] - 1]
 
 
 def _repeats_in_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of every repeat whose string a smaller document holds too."""
+    """Document, start and end of every repeat whose string a smaller document holds too, and of the spans already settled."""
+    done = table.filter(table.column("settled"))
+    known = [done.column(c).combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("doc", "first", "last")]
+    known[2] += SPAN
+    table = table.filter(pc.invert(table.column("settled")))
+    if not len(table):
+        return tuple(known)
     anchor, doc, first = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("anchor", "doc", "first"))
     pieces = table.column("piece").combine_chunks().flatten()
     length = pc.binary_length(pieces).to_numpy().astype(np.int64)
@@ -254,9 +313,9 @@ def _repeats_in_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndar
             chosen.append(np.stack([doc[piece[later]], first[piece[later]] + starts[later] - begin[piece[later]]]))
             found.append(np.full(len(later), depth))
     if not found:
-        return (np.empty(0, np.int64),) * 3
+        return tuple(known)
     (docs, at), depth = np.concatenate(chosen, axis=1), np.concatenate(found)
-    return docs, at, at + depth
+    return tuple(np.concatenate(c) for c in zip(known, (docs, at, at + depth)))
 
 
 def _removed(length: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -272,7 +331,7 @@ def _spans_table(doc: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: i
     return pa.Table.from_batches(_packed(_doc_bucket(doc, buckets) * 2 + 1, [nothing, nothing, doc, start, end - SPAN]))
 
 
-def _with_spans(docs: DataFrame, handle, schema) -> DataFrame:
+def _with_spans(docs: DataFrame, handle, schema, common: int = COMMON) -> DataFrame:
     """Applies ``handle`` (texts, document per span, starts, ends) to buckets of the rows of ``docs``."""
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -280,7 +339,7 @@ def _with_spans(docs: DataFrame, handle, schema) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def compare(table: pa.Table) -> pa.Table:
-        return _compare_stretches(table, buckets)
+        return _compare_stretches(table, buckets, common)
 
     def cut(rows: pa.Table, open_stretches: pa.Table) -> pa.Table:
         return _pieces(rows, open_stretches, buckets)
@@ -298,7 +357,7 @@ def _with_spans(docs: DataFrame, handle, schema) -> DataFrame:
         _bucketed(texts, buckets)
         .groupBy("_bucket")
         .cogroup(compared.filter("not settled").groupBy("bucket"))
-        .applyInArrow(cut, "bucket long, anchor array<int>, doc array<long>, first array<int>, piece array<binary>")
+        .applyInArrow(cut, PIECES)
     )
     spans = compared.filter("settled").union(pieces.groupBy("bucket").applyInArrow(search, STRETCHES))
     return _bucketed(docs, buckets).groupBy("_bucket").cogroup(spans.groupBy("bucket")).applyInArrow(finish, schema)
@@ -316,12 +375,13 @@ def _without(data: bytes, gone: np.ndarray) -> bytes:
     return np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
 
 
-def repeat_report(docs: DataFrame) -> DataFrame:
+def repeat_report(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """One row per document: its bytes, how many go in how many spans, and the checksum of what is left.
 
     A byte goes if it lies in a string of SPAN bytes that also starts in a document with a smaller id. Null
     texts are empty. Rows without an id lose nothing and count as no one's earlier document;
-    rows that share an id lose the spans found in any of them.
+    rows that share an id lose the spans found in any of them. An empty table gives an empty result.
+    ``common`` sets from how many stretches on an anchor is dealt out again; it changes no result.
     """
 
     def report(rows: pa.Table, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
@@ -336,7 +396,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
         )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return _with_spans(texts, report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_spans(texts, report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", common)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

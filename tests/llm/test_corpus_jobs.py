@@ -14,6 +14,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +77,8 @@ def test_empty_tables(spark, docs, labels):
     assert permutations.nearest_vectors(vectors, vectors).count() == 0
 
 
-def test_repeats_match_brute_force(docs, rows):
+@pytest.mark.parametrize("common", [repeats.COMMON, 2, 0])
+def test_repeats_match_brute_force(docs, rows, common):
     first, want = {}, {}
     for doc_id, text in sorted((r[0], r[1] or "") for r in rows if r[0] is not None):
         data = text.encode()
@@ -87,11 +89,37 @@ def test_repeats_match_brute_force(docs, rows):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = int(np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
         want[doc_id] = (len(data), int(gone.sum()), spans, sha256(kept).hexdigest())
-    got = {r[0]: tuple(r)[1:] for r in repeats.repeat_report(docs).collect() if r[0] is not None}
+    got = {r[0]: tuple(r)[1:] for r in repeats.repeat_report(docs, common).collect() if r[0] is not None}
     assert got == want
     assert sum(w[1] for w in want.values()) > 0
 
 
+def test_a_common_phrase_is_dealt_to_many_buckets():
+    rng = random.Random(11)
+    phrase = "the same forty bytes in every document x"
+    texts = [f"{_prose(rng, 6)} {phrase} {_prose(rng, 6)}".encode() for _ in range(400)]
+    cut = [(i, *s) for i, t in enumerate(texts) for s in zip(*repeats.stretches(t))]
+    doc, anchor, content, first, last = (np.array(c) for c in zip(*cut))
+    table = pa.Table.from_batches(repeats._packed(np.zeros(len(doc), np.int64), [anchor, content, doc, first, last]))
+    docs = pa.table({"doc_id": range(400), "text": [t.decode() for t in texts]})
+
+    def largest(common: int) -> int:
+        pieces = repeats._pieces(docs, repeats._compare_stretches(table, 1, common), 1000)
+        return max(len(p) for p in pieces.column("piece").to_pylist())
+
+    assert largest(1000) > 300  # in a few texts, the surroundings hold the anchor
+    assert largest(100) < 130  # anchors of up to 100 stretches stay whole
+
+
+def test_rows_that_share_an_id_can_differ_in_length(spark):
+    rng = random.Random(12)
+    long, passage = _prose(rng, 200), _prose(rng, 20)
+    table = spark.createDataFrame([(1, f"{long} {passage}"), (2, f"{long[:700]} z {passage}"), (2, f"q {passage}")], "doc_id long, text string")
+    for common in (repeats.COMMON, 0):
+        got = {(r.doc_id, r.n_bytes): r.n_removed for r in repeats.repeat_report(table, common).collect()}
+        assert got[1, len(f"{long} {passage}".encode())] == 0 and len(got) == 3 and min(sorted(got.values())[1:]) > 0
+
+
 def test_maximal_repeats_give_all_occurrences():
     text = np.frombuffer(b"xabcdeyabcdezabcdq", np.uint8)
     groups = repeats.maximal_repeats(text, np.arange(len(text)), np.full(len(text), len(text)), least=3)
@@ -170,6 +198,23 @@ def test_similar_groups_match_all_pairs():
     assert len(set(zip(root, got))) == len(set(root)) == len(set(got)) < len(sets) - 25
 
 
+def test_a_far_document_costs_one_pass_over_its_bucket():
+    near = np.arange(100, dtype=np.uint64)
+    sets = [np.append(near, np.uint64(200 + i)) for i in range(5)] + [np.append(near[:90], np.uint64(300))]
+    asked = np.array([False] * 5 + [True])
+    assert near_duplicates.joining_links(np.array([0, 0, 0, 0, 0, 5]), sets, 80, asked) == [(5, 0)]
+    assert near_duplicates.joining_links(np.array([0, 0, 0, 0, 0, 5]), sets, 90, asked) == []
+
+
+def test_chains_within_a_bucket_are_found_in_blocks_of_any_size(spark):
+    # Each text is close to the next ones only, so most links are not with the first of a bucket.
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i : i + 200]) for i in range(0, 200, 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (near_duplicates.BLOCK, 3):
+        assert {r.component_id for r in near_duplicates.duplicate_groups(docs, block=block).collect()} == {0}
+
+
 @pytest.mark.parametrize("sources", [["one"], ["most"] * 3 + ["b", "c"], [f"s{i}" for i in range(20)]])
 def test_sequences_are_full_whatever_the_sources(spark, sources):
     rng = random.Random(7)
