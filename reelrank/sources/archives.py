@@ -504,6 +504,19 @@ def stage_members(entries: DataFrame, root: str, prefix: str = "tables") -> Data
     return dealt.mapInArrow(run, _ENTRY_SCHEMA)
 
 
+def write_markers(lines: DataFrame, root: str) -> DataFrame:
+    """Writes the completion marker of each release from its lines, in order of ``place``; returns the lines."""
+
+    def mark(lines: pa.Table) -> pa.Table:
+        lines = lines.sort_by("place").select(MARKER_SCHEMA.names)
+        rows = lines.to_pylist()
+        payload = "".join(json.dumps(row) + "\n" for row in rows).encode()
+        atomic_write_chunks(marker_path(root, rows[0]["url"], rows[0]["dataset"]), [payload])
+        return lines
+
+    return lines.groupBy("url", "dataset").applyInArrow(mark, MARKER_SCHEMA)
+
+
 def stage_raw_copies(copies: DataFrame, root: str, prefix: str = "tables") -> DataFrame:
     """Unzip and stage releases from their raw copies (``url, dataset, raw_path, raw_bytes, raw_sha256``).
 
@@ -517,14 +530,7 @@ def stage_raw_copies(copies: DataFrame, root: str, prefix: str = "tables") -> Da
     # Kept, so that copying and listing happen once.
     entries = member_entries(copies.where(F.col("raw_path").isNotNull())).checkpoint()
 
-    def mark(lines: pa.Table) -> pa.Table:
-        lines = lines.sort_by("place").select(MARKER_SCHEMA.names)
-        rows = lines.to_pylist()
-        payload = "".join(json.dumps(row) + "\n" for row in rows).encode()
-        atomic_write_chunks(marker_path(root, rows[0]["url"], rows[0]["dataset"]), [payload])
-        return lines
-
-    return stage_members(entries, root, prefix).groupBy("url", "dataset").applyInArrow(mark, MARKER_SCHEMA)
+    return write_markers(stage_members(entries, root, prefix), root)
 
 
 _DOWNLOAD_SCHEMA = T.StructType(
