@@ -67,6 +67,35 @@ def test_a_hot_user_is_sent_once_per_task():
     assert np.allclose(sent[0]["a"], (q.T @ q).ravel()) and np.allclose(sent[0]["b"], q.T @ r)
 
 
+def test_ratings_are_packed_once_and_busy_keys_in_parts(spark, monkeypatch):
+    # Made-up ratings: user 0 has 300 and three others have 20 each; movies 40 and up have no factors.
+    rows = [(0, m % 45, 1.0 + m % 5) for m in range(300)] + [(u, m, float(m % 5)) for u in (1, 2, 3) for m in range(20)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double").repartition(5)
+    factors = spark.createDataFrame([(m, [1.0, m / 8, m % 3 / 4]) for m in range(40)], "movieId bigint, features array<double>")
+
+    def solved():
+        found = model.solve_factors(ratings, "userId", "movieId", factors, 0.1).collect()
+        return {r.userId: (r.n_rows, np.round(r.features, 9).tolist()) for r in found}
+
+    assert model.packed_ratings(ratings, "userId", "movieId").count() == 4
+    whole = solved()
+    monkeypatch.setattr(model, "RATINGS_PER_ROW", 50)
+    packed = model.packed_ratings(ratings, "userId", "movieId").collect()
+    assert sorted(r.key for r in packed)[-3:] == [1, 2, 3] and 4 < len(packed) <= 9
+    assert sum(len(r.others) for r in packed) == len(rows)
+    assert solved() == whole and whole[0][0] == sum(m < 40 for u, m, _ in rows if u == 0)
+
+
+def test_models_of_the_same_ratings_share_their_training_set(spark):
+    # Made-up ratings, one user with an id beyond 32 bits.
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in [*range(1, 30), 1 << 41] for m in range(1, 20) if (u + m) % 3]
+    training = model.training_set(spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double"))
+    for rank in (2, 5):
+        factors = model.train_factors(training, rank=rank, max_iter=3)[0].collect()
+        assert {(r.kind, r.id) for r in factors} == {("user", u) for u, _, _ in rows} | {("movie", m) for _, m, _ in rows}
+        assert {len(r.features) for r in factors} == {rank}
+
+
 def test_fold_in_covers_new_users_only(spark, sf001, tmp_path):
     rows = M.fold_in_user_factors(spark, sf001, root=str(tmp_path)).collect()
     con = duck_views(sf001)
