@@ -8,15 +8,19 @@ dialect); the tests compare each job with its statement.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import on_star_scale
 from ..operators import ranking, scoring, updates
+from ..operators.model import StoredVectors, store_vectors
 from ..operators.quality import dedupe_latest
-from ..session import checkpoint_root
-from ..sources.tables import Tables, read_input
+from ..session import checkpoint_root, work_dir
+from ..sources.tables import Tables, read_input, replace_table
 
 # Ratings from 4 to 5 stars count as liking a movie.
 LIKED = (4.0, 5.0)
@@ -93,55 +97,96 @@ ranked AS (
 SELECT movieId, pos, other, n_both, overlap FROM ranked WHERE pos <= 10
 """
 
-# A user's liked movies are paired in parts of about this many, so that one busy account is shared out over tasks.
+# A user's liked movies are sent in lists of about this many.
 LIKES_PER_PART = 1000
+# The movies are dealt into this many blocks, whose partners are counted one block at a time.
+MOVIE_BLOCKS = 32
 
 
 def movies_liked_together(spark: SparkSession, tables_dir: Tables, k: int = 10, min_users: int = 3) -> DataFrame:
     """For each movie, the k others most often liked by the same users, by the Jaccard overlap of their likers.
 
-    Movies with fewer than ``min_users`` likers are in no pair and are left
-    out before pairing. Pairs are counted once, from the smaller id, and
-    partially summed before the shuffle; the number of pairs a user can have
-    is bounded by the catalogue.
+    Pairs of movies never become rows: each user's list of liked movies goes to the
+    blocks that hold one of them, and a block's task counts the lists movie by movie. Movies with fewer than
+    ``min_users`` likers are in no pair and are left out before.
+
+    The ``min_users - 1`` users with the most likes, such as an import account that likes half the
+    catalogue, cannot make a pair on their own. They are only added to pairs that some other user likes too.
     """
     likes = dedupe_latest(read_input(spark, tables_dir, "ratings")).where(F.col("rating").between(*LIKED))
     checkpoint_root(spark)
-    likes = likes.select("userId", "movieId").checkpoint()
-    likers = likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users).checkpoint()
-    likes = likes.join(likers.select("movieId"), "movieId", "left_semi")
-    parts = likes.groupBy("userId").agg(F.ceil(F.count(F.lit(1)) / LIKES_PER_PART).cast("int").alias("parts"))
-    dealt = likes.join(parts, "userId")
-    one = dealt.select("userId", F.pmod(F.xxhash64("movieId"), "parts").cast("int").alias("part"), "movieId")
-    others = dealt.select(
-        "userId", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("movieId").alias("other")
-    )
-    pairs = (
-        one.join(others, ["userId", "part"])
-        .where("movieId < other")
-        .groupBy("movieId", "other")
-        .agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= min_users)
-        .join(likers.withColumnRenamed("n", "n_one"), "movieId")
-        .join(likers.select(F.col("movieId").alias("other"), F.col("n").alias("n_other")), "other")
-        .withColumn("overlap", F.col("n_both") / (F.col("n_one") + F.col("n_other") - F.col("n_both")))
-    )
-    # Each pair is ranked for both of its movies.
-    ends = F.array(
-        F.struct(F.col("movieId").alias("a"), F.col("other").alias("b")),
-        F.struct(F.col("other").alias("a"), F.col("movieId").alias("b")),
-    )
-    both = pairs.select(F.explode(ends).alias("e"), "n_both", "overlap").select(
-        F.col("e.a").alias("movieId"), F.col("e.b").alias("other"), "n_both", "overlap"
-    )
-    order = Window.partitionBy("movieId").orderBy(F.desc("overlap"), F.desc("n_both"), "other")
+    root = work_dir(spark, "liked-together")
+    likes = replace_table(likes.select("userId", "movieId"), root, "likes")
+    per_user = likes.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    busiest = [r.userId for r in per_user.orderBy(F.desc("n"), "userId").limit(max(0, min_users - 1)).collect()]
+    likers = likes.groupBy("movieId").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), *(F.max((F.col("userId") == u).cast("double")).alias(f"by_{u}") for u in busiest)
+    ).where(F.col("n") >= min_users)
+    likers = likers.select(F.col("movieId").alias("id"), F.array("n", *(f"`by_{u}`" for u in busiest)).alias("features"))
+    catalogue = store_vectors(likers)
+
+    others = likes.where(~F.col("userId").isin(busiest)).join(likers.select(F.col("id").alias("movieId")), "movieId", "left_semi")
+    block = F.pmod(F.xxhash64("movieId"), F.lit(MOVIE_BLOCKS)).cast("int")
+    mine = others.groupBy("userId", block.alias("block")).agg(F.collect_list("movieId").alias("mine"))
+    part = F.pmod(F.xxhash64("movieId", F.lit(1)), F.ceil(F.col("n") / LIKES_PER_PART))
+    lists = others.join(per_user, "userId").groupBy("userId", part.alias("part")).agg(F.collect_list("movieId").alias("liked"))
     return (
-        both.withColumn("pos", F.row_number().over(order).cast("int"))
-        .where(F.col("pos") <= k)
-        .select("movieId", "pos", "other", "n_both", "overlap")
+        mine.join(lists, "userId")
+        .select("block", "mine", "liked")
+        .repartitionById(MOVIE_BLOCKS, "block")
+        .select("mine", "liked")
+        .mapInArrow(_best_partners(catalogue, k, min_users), "movieId long, pos int, other long, n_both long, overlap double")
     )
 
 
+def _best_partners(catalogue: StoredVectors, k: int, min_users: int) -> Callable:
+    """Per movie of ``mine``, its k best partners in the ``liked`` lists beside it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists, movies, places = [], [], []
+        ids = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if ids is None:
+                ids, order, about = catalogue.load()
+                n_likers, busy = about[order, 0].astype(np.int64), about[order, 1:]
+            mine, liked = batch.column("mine"), batch.column("liked")
+            found = np.searchsorted(ids, liked.flatten().to_numpy()).astype(np.int32)
+            ends = np.cumsum(liked.value_lengths().to_numpy())
+            places.append(np.repeat(np.arange(len(lists), len(lists) + len(ends)), mine.value_lengths().to_numpy()))
+            movies.append(np.searchsorted(ids, mine.flatten().to_numpy()).astype(np.int32))
+            lists.extend(np.split(found, ends[:-1]))
+        if ids is None:
+            return
+        movies, places = np.concatenate(movies), np.concatenate(places)
+        order = np.argsort(movies, kind="stable")
+        movies, places = movies[order], places[order]
+        starts = np.flatnonzero(np.diff(movies, prepend=-1))
+        for start, end in zip(starts, np.append(starts[1:], len(movies))):
+            one = movies[start]
+            seen = np.sort(np.concatenate([lists[i] for i in places[start:end]]))
+            first = np.flatnonzero(np.diff(seen, prepend=-1))
+            other, n_both = seen[first], np.diff(first, append=len(seen))
+            n_both = n_both + (busy[other] @ busy[one]).astype(np.int64)
+            keep = (n_both >= min_users) & (other != one)
+            other, n_both = other[keep], n_both[keep]
+            overlap = n_both / (n_likers[one] + n_likers[other] - n_both)
+            best = np.lexsort((other, -n_both, -overlap))[:k]
+            if len(best):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "movieId": np.full(len(best), ids[one]),
+                        "pos": np.arange(1, len(best) + 1, dtype=np.int32),
+                        "other": ids[other[best]],
+                        "n_both": n_both[best],
+                        "overlap": overlap[best],
+                    }
+                )
+
+    return run
+
+
 BACKTEST_SQL = """
 WITH changes AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at) AS delivery FROM rating_updates) d
