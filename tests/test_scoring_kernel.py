@@ -176,3 +176,17 @@ def test_search_by_length_ends_early_and_misses_nothing(single_precision):
         best = np.lexsort((cids, -full[q]))[:5]
         assert np.allclose(scores[q], full[q][best]) and (single_precision or ids[q].tolist() == cids[best].tolist())
     assert n_products < full.size / 2
+
+
+def test_candidates_are_read_and_not_copied_to_every_query_block(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, rng.integers(-8, 9, size=3).astype(float).tolist()) for i in range(60)]
+    df = spark.createDataFrame(vectors, "id bigint, features array<float>")
+    top = scoring.top_k_scores(df, df.withColumnRenamed("id", "other"), "id", "other", 4, query_block=7, cand_block=9)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+    found = {(r.qid, r.pos): (r.cid, r.score) for r in top.collect()}
+    m = np.array([v for _, v in vectors])
+    for q, scores in enumerate(m @ m.T):
+        best = sorted(range(60), key=lambda c: (-scores[c], c))[:4]
+        assert [found[q, p] for p in range(1, 5)] == [(c, scores[c]) for c in best]
