@@ -89,11 +89,10 @@ MIN_BUCKETS = 8
 BUCKET_FILES = 4
 
 
-def _store_base(events: DataFrame, root: str, through: int) -> None:
-    """A new base version of the events, dealt into buckets by user; it notes the last change batch in it."""
+def _store_base(events: DataFrame, at_most: int, root: str, through: int) -> None:
+    """A new base version of ``at_most`` so many events, dealt into buckets by user; it notes the last change batch in it."""
     checkpoint_root(events.sparkSession)
-    events = events.checkpoint()
-    buckets = max(MIN_BUCKETS, -(-events.count() // EVENTS_PER_BUCKET))
+    buckets = max(MIN_BUCKETS, -(-at_most // EVENTS_PER_BUCKET))
     file = _bucket(buckets) * BUCKET_FILES + F.pmod(F.xxhash64("movieId"), F.lit(BUCKET_FILES))
     dealt = events.repartitionById(buckets * BUCKET_FILES, file.cast("int"))
     version = write_version(dealt, root, EVENTS_TABLE, note={THROUGH: through, BUCKETS: buckets})
@@ -107,7 +106,7 @@ def _bucket(buckets: int) -> Column:
 def init_rating_state(ratings: DataFrame, root: str) -> None:
     """Store the base ratings as merge events, once per output folder."""
     if EVENTS_TABLE not in take_snapshot(ratings.sparkSession, root).versions:
-        _store_base(updates.base_events(ratings), root, through=-1)
+        _store_base(updates.base_events(ratings), ratings.count(), root, through=-1)
 
 
 def _changes_since(spark: SparkSession, root: str, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
@@ -151,7 +150,7 @@ def compact(spark: SparkSession, root: str) -> None:
         return
     folded = changes.where(F.col("batch") <= F.lit(last)).select(*updates.PAIR, "ev")
     merged = updates.latest_events(base.unionByName(folded))
-    _store_base(merged, root, through=last)
+    _store_base(merged, base.count() + folded.count(), root, through=last)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, root: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
@@ -337,6 +336,9 @@ def refresh_batch(
     factors = model.solve_factors(rows, "userId", "movieId", movie_factors, reg_param).select(
         "userId", F.col("features").cast("array<float>")
     )
+    # Read several times by the scorer: solved once.
+    checkpoint_root(spark)
+    factors = factors.checkpoint()
     fresh = ranking.nest_ranked(top_k_for_users(factors, movie_factors, movies, k))
     entries = users.join(fresh, "userId", "left").withColumn("batch", F.lit(batch_id).cast("long"))
     entries.write.mode("overwrite").parquet(f"{root}/{RECOMMENDATIONS}/batch={batch_id}")

@@ -190,3 +190,28 @@ def test_candidates_are_read_and_not_copied_to_every_query_block(spark):
     for q, scores in enumerate(m @ m.T):
         best = sorted(range(60), key=lambda c: (-scores[c], c))[:4]
         assert [found[q, p] for p in range(1, 5)] == [(c, scores[c]) for c in best]
+
+
+def test_most_candidates_are_never_ranked(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Vectors of equal length, so that length rules nothing out; equal vectors make ties.
+    cf = rng.choice([-1.0, 1.0], size=(6000, 16)).astype(np.float32)
+    qf, qids, cids = rng.normal(size=(50, 16)), np.arange(50), rng.permutation(6000)
+    ranked = []
+    in_full = scoring.top_k_indices
+    monkeypatch.setattr(scoring, "top_k_indices", lambda s, ids, k: ranked.append(s.size) or in_full(s, ids, k))
+    ids, scores, _ = scoring.search_by_length(scoring._Kernel(5, False, False, False), qids, qf, cids, cf, None, 500)
+    assert sum(ranked) <= 50 * 500
+    full = np.einsum("ij,kj->ik", qf, cf.astype(np.float64))
+    for q in qids:
+        assert np.allclose(scores[q], np.sort(full[q])[::-1][:5])
+        assert np.allclose(full[q][np.argsort(cids)[ids[q]]], scores[q])
+
+
+def test_candidates_are_held_in_pieces(spark):
+    rows = spark.range(1000).select("id", F.array(F.col("id").cast("float")).alias("features"))
+    stored = scoring.store_vectors(rows)
+    pieces = list(stored.pieces(64))
+    assert max(len(ids) for ids, _ in pieces) <= 64
+    assert sorted(int(i) for ids, _ in pieces for i in ids) == list(range(1000))
+    assert all((vectors[:, 0] == ids).all() for ids, vectors in pieces)
