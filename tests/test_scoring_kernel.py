@@ -215,3 +215,18 @@ def test_candidates_are_held_in_pieces(spark):
     assert max(len(ids) for ids, _ in pieces) <= 64
     assert sorted(int(i) for ids, _ in pieces for i in ids) == list(range(1000))
     assert all((vectors[:, 0] == ids).all() for ids, vectors in pieces)
+
+
+def test_most_alike_shuffles_no_vectors_and_settles_ties(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "COMPARED_AT_ONCE", 2)
+    items = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 1.0]), (4, [0.0, 5.0]), (5, [0.0, 0.0]), (6, [-1.0, 0.0])],
+        "movieId long, features array<float>",
+    )
+    wanted = spark.createDataFrame([(7, 1, 1), (7, 2, 4), (7, 3, 5), (8, 1, 1), (9, 1, 1)], "userId long, pos int, movieId long")
+    liked = spark.createDataFrame([(7, 99), (7, 3), (7, 6), (7, 2), (7, 1), (8, 6), (8, 4)], "userId long, because_id long")
+    best = scoring.most_alike(wanted, liked, items)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "features" not in plan
+    found = sorted((r.userId, r.pos, r.because_id, round(r.similarity, 9)) for r in best.collect())
+    assert found == [(7, 1, 1, 1.0), (7, 2, 3, round(0.1**0.5, 9))]
