@@ -199,3 +199,14 @@ def test_holdout_split_holds_out_each_users_latest(spark):
     train, test = M.holdout_split(ratings)
     assert sorted((r.userId, r.movieId) for r in test.collect()) == [(1, 12)]
     assert sorted((r.userId, r.movieId) for r in train.collect()) == [(1, 10), (1, 11), (2, 10), (3, 10)]
+
+
+def test_ratings_are_packed_without_grouping_them_in_spark(spark, monkeypatch):
+    monkeypatch.setattr(model, "RATINGS_PER_ROW", 10)
+    rows = [(u, m, float(u + m)) for u in range(9) for m in range(3 * u)]
+    packed = model.packed_ratings(spark.createDataFrame(rows, "u long, m int, rating double"), "u", "m")
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "Sort" not in plan
+    found = packed.collect()
+    assert sorted((r.key, m, x) for r in found for m, x in zip(r.others, r.ratings)) == rows
+    assert {r.key: r.parts for r in found} == {u: -(-3 * u // 10) for u in range(1, 9)}
