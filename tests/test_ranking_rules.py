@@ -51,3 +51,12 @@ def test_sampled_bound_keeps_the_exact_cohort(spark):
     assert bound >= exact[-1]
     assert [r.userId for r in ratings.select("userId").where(f"userId <= {bound}").distinct().orderBy("userId").limit(100).collect()] == exact
     assert [r.userId for r in ranking.select_cohort(ratings, 100).collect()] == exact
+
+
+def test_scores_are_cut_before_they_meet_the_catalogue(spark):
+    scores = spark.range(2000).selectExpr("id % 2 AS userId", "id DIV 2 AS movieId", "double(id DIV 2 % 50) AS predicted_rating")
+    movies = spark.range(500).selectExpr("id * 2 AS movieId", "string(id) AS title", "array('a') AS genres")
+    best = ranking.best_catalogued(scores, movies, 3)
+    found = sorted((r.userId, r.movieId, r.predicted_rating) for r in best.collect())
+    assert found == [(u, m, 48.0) for u in (0, 1) for m in (48, 98, 148)]
+    assert sorted(ranking.nested_top_k(best, movies, 3).collect()) == sorted(ranking.nested_top_k(scores, movies, 3).collect())
