@@ -210,3 +210,17 @@ def test_ratings_are_packed_without_grouping_them_in_spark(spark, monkeypatch):
     found = packed.collect()
     assert sorted((r.key, m, x) for r in found for m, x in zip(r.others, r.ratings)) == rows
     assert {r.key: r.parts for r in found} == {u: -(-3 * u // 10) for u in range(1, 9)}
+
+
+def test_new_users_are_sent_to_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(M.model, "solve_factors", lambda rows, *_: rows)
+    ratings = spark.createDataFrame([(1, 5, 3.0), (1, 5, 3.0), (2, 5, 4.0), (2, 6, 1.0)], "userId long, movieId long, rating double")
+    known = spark.createDataFrame([(1, [1.0])], "userId long, features array<float>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = M.fold_in_factors(ratings, known, known)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, rows.collect())) == [(2, 5, 4.0), (2, 6, 1.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
