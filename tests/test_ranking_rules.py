@@ -60,3 +60,15 @@ def test_scores_are_cut_before_they_meet_the_catalogue(spark):
     found = sorted((r.userId, r.movieId, r.predicted_rating) for r in best.collect())
     assert found == [(u, m, 48.0) for u in (0, 1) for m in (48, 98, 148)]
     assert sorted(ranking.nested_top_k(best, movies, 3).collect()) == sorted(ranking.nested_top_k(scores, movies, 3).collect())
+
+
+def test_vectors_are_not_sorted_to_find_the_catalogued_ones(spark):
+    factors = spark.range(20).selectExpr("id AS movieId", "array(float(id)) AS features")
+    movies = spark.range(5).selectExpr("id * 7 AS movieId", "'a' AS title")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ranking.catalogued_factors(factors, movies.union(movies))
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.movieId for r in found.collect()) == [0, 7, 14]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
